@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -15,11 +16,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexweave.session import broadcast_bytes
+from lexweave.session import broadcast_bytes, settings_changed
 
 WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 24
 
+# In a loop over a laid-out table the plan is known, and the same in every step. Adaptive
+# execution would forget the layout at each checkpoint and plan every stage anew.
+LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder. Only a local session falls back on a temporary one."""
@@ -53,6 +64,22 @@ def pin_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[s
     return pin(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def laid_out(table: DataFrame, n_partitions: int) -> Iterator[DataFrame]:
+    """Pin and cache a table for a loop, which then never has to shuffle or sort it again.
+
+    Inside the block, shuffles have ``n_partitions`` and checkpoints remember their partitioning.
+    Pin the loop's result before leaving. Lost parts of the cache are read from the checkpoint.
+    """
+    settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
+    with settings_changed(table.sparkSession, settings):
+        cached = pin(table).persist()
+        try:
+            yield cached
+        finally:
+            cached.unpersist()
+
+
 @dataclass(frozen=True)
 class Sized:
     """A pinned relation whose size was measured, so that broadcasting it is a checked choice."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from lexweave.operators.skew import KEY_WEIGHT, estimate_hot_keys
+from lexweave.operators.skew import estimate_hot_keys
 
 Step = Callable[[tuple, Any], tuple]
 
@@ -73,10 +73,9 @@ def fold_in_order(
     if not hot:
         return sequentially(rows)
 
-    tagged = hot.tag(rows)
     # The input partition breaks ties, so that a range can end among equal rows.
     ranges = (
-        tagged.where(F.isnotnull(KEY_WEIGHT))
+        hot.only(rows)
         .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
@@ -84,7 +83,7 @@ def fold_in_order(
     pieces = _fold_runs(ranges, [*keys, *cut_at], F.col(value), fold, fold.step)
     numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
     merged = _merge_summaries(numbered, keys, ["_piece"], fold)
-    return sequentially(tagged.where(F.isnull(KEY_WEIGHT))).unionByName(merged)
+    return sequentially(hot.without(rows)).unionByName(merged)
 
 
 def _merge_summaries(

@@ -11,15 +11,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexweave.lineage import laid_out
 from lexweave.operators.skew import KEY_WEIGHT, SALT, HotKeys, count_hot_keys, estimate_hot_keys
-from lexweave.session import hot_key_rows
+from lexweave.session import hot_key_rows, partitions_for
 
 MAX_TARGETS_PER_ROW = 4096
 
+# The least and the most messages that a task should handle in a step.
+MESSAGES_PER_TASK = (50_000, 2_000_000)
+
 
 @dataclass(frozen=True)
 class Links:
@@ -31,60 +36,70 @@ class Links:
 
     rows: DataFrame
     keys: Sequence[str]
-    run: Sequence[str]
-    locate: Callable[[DataFrame], DataFrame]
+    run: Sequence[str] = ()
+    locate: Callable[[DataFrame], DataFrame] | None = None
 
     def attach(self, state: DataFrame) -> DataFrame:
         """Each state row beside every row of its node's links, or once with null links."""
-        return self._join(self.locate(state))
+        return self._located(state).join(self.rows, list(self.keys), "left")
 
     def deliver(self, messages: DataFrame, sums: Sequence[Column]) -> DataFrame:
         """``attach`` after summing messages per run and node, within the same shuffle."""
         if not self.run:
             return self.attach(messages.groupBy("node").agg(*sums))
-        located = self.locate(messages).repartition(*self.keys)
-        return self._join(located.groupBy(*self.keys, *self.run).agg(*sums))
+        arrived = self._located(messages).repartition(*self.keys)
+        state = arrived.groupBy(*self.keys, *self.run).agg(*sums)
+        return state.join(self.rows, list(self.keys), "left")
+
+    @property
+    def is_original(self) -> Column:
+        """True for exactly one of the rows that ``attach`` makes of a state row."""
+        is_copied = SALT in self.keys and not self.run
+        return F.coalesce("is_head", F.col(SALT) == 0 if is_copied else F.lit(True))
 
-    def _join(self, located: DataFrame) -> DataFrame:
-        joined = located.join(self.rows.hint("merge"), list(self.keys), "left")
-        return joined.withColumn("is_head", F.coalesce("is_head", F.lit(True)))
+    def _located(self, state: DataFrame) -> DataFrame:
+        return self.locate(state) if self.locate else state
 
 
 @contextmanager
-def whole_graph(adjacency: DataFrame) -> Iterator[Links]:
-    """Links for state that has one row per node."""
-    chunks = _chunks(adjacency)
+def whole_graph(adjacency: DataFrame, width: int = 1) -> Iterator[Links]:
+    """Links for state that has one row per node, with ``width`` walks in each row."""
     capacity = hot_key_rows(adjacency.sparkSession)
-    hubs = count_hot_keys(chunks, ["node"], F.size("targets"), capacity)
-    if not hubs:
-        with _cached(_with_degrees(chunks), ["node"]) as rows:
-            yield Links(rows, ["node"], (), lambda state: state)
-        return
-
-    tagged = hubs.tag(chunks)
-    others = _with_degrees(tagged.where(F.isnull(KEY_WEIGHT))).withColumn(SALT, F.lit(0))
-    with _cached(others.unionByName(_hub_rows(tagged, hubs)), ["node", SALT]) as rows:
-        yield Links(rows, ["node", SALT], (), hubs.copy)
+    chunks, hubs = _chunks(adjacency), _hubs(adjacency, capacity)
+    links, keys, locate = _with_degrees(chunks), ["node"], None
+    if hubs:
+        others = _with_degrees(hubs.without(chunks)).withColumn(SALT, F.lit(0))
+        links, keys, locate = others.unionByName(_hub_rows(chunks, hubs)), ["node", SALT], hubs.copy
+    with _laid_out(links, keys, hubs.total_weight * width) as rows:
+        yield Links(rows, keys, (), locate)
 
 
 @contextmanager
-def local_graph(adjacency: DataFrame, max_degree: int, run: Sequence[str] = ()) -> Iterator[Links]:
-    """Links for runs in which no node with more than ``max_degree`` edges can ever push.
+def local_graph(
+    adjacency: DataFrame, max_degree: int, run: Sequence[str] = (), n_runs: int = 1
+) -> Iterator[Links]:
+    """Links for runs in which the nodes that push together have at most ``max_degree`` edges.
 
-    Leaving out those nodes' edges changes no result, and bounds the links of every other node.
+    A node with more can never push, so leaving out its edges changes no result.
     """
-    chunks = _chunks(adjacency)
-    hubs = count_hot_keys(chunks, ["node"], F.size("targets"), max_degree)
-    kept = hubs.tag(chunks).where(F.isnull(KEY_WEIGHT))
-    links, keys, locate = _with_degrees(kept), ["node"], lambda state: state
-    popular = run and estimate_hot_keys(kept.select(F.explode("targets").alias("node")), keys)
-    if popular:
-        links, keys = popular.copy(links), ["node", SALT]
-        locate = lambda state: popular.split(state, by=F.xxhash64(*run))
-    with _cached(links, keys) as rows:
+    hubs = _hubs(adjacency, max_degree)
+    chunks = hubs.without(_chunks(adjacency))
+    links, keys, locate = _with_degrees(chunks), ["node"], None
+    if run and n_runs * max_degree > hot_key_rows(adjacency.sparkSession):
+        popular = estimate_hot_keys(chunks.select(F.explode("targets").alias("node")), keys)
+        if popular:
+            locate = partial(popular.split, by=F.xxhash64(*run))
+            links, keys = popular.copy(links), ["node", SALT]
+    # A typical step uses a tenth of the edges that the bound allows.
+    with _laid_out(links, keys, hubs.total_weight + n_runs * max_degree // 10) as rows:
         yield Links(rows, keys, run, locate)
 
 
+def _hubs(adjacency: DataFrame, max_degree: int) -> HotKeys:
+    by_node = adjacency.withColumnRenamed("src", "node")
+    return count_hot_keys(by_node, ["node"], F.size("targets"), max_degree)
+
+
 def _chunks(adjacency: DataFrame) -> DataFrame:
     size = min(MAX_TARGETS_PER_ROW, hot_key_rows(adjacency.sparkSession))
     starts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(size)))
@@ -105,26 +120,19 @@ def _with_degrees(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _hub_rows(tagged: DataFrame, hubs: HotKeys) -> DataFrame:
-    """The hubs' targets dealt over their salts, and an empty head row for each hub."""
+def _hub_rows(chunks: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The hubs' targets dealt over their salts, and a head row without targets for each hub."""
     degree = F.col(KEY_WEIGHT).alias("degree")
     salt = F.pmod(F.xxhash64("targets", F.spark_partition_id()), hubs.n_salts).alias(SALT)
-    dealt = tagged.where(F.isnotnull(KEY_WEIGHT)).select(
-        "node", "targets", degree, F.lit(False).alias("is_head"), salt
-    )
+    dealt = hubs.only(chunks).select("node", "targets", degree, F.lit(False).alias("is_head"), salt)
     heads = hubs.weights.frame.select(
         "_key.node", degree, F.lit(True).alias("is_head"), F.lit(0).alias(SALT)
     )
     return dealt.unionByName(heads, allowMissingColumns=True)
 
 
-@contextmanager
-def _cached(links: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """A cache, unlike a checkpoint, keeps partitioning and order; lost parts are recomputed."""
-    placed = links.repartition(*keys) if SALT in keys else links
-    rows = placed.sortWithinPartitions(*keys).persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+def _laid_out(links: DataFrame, keys: Sequence[str], n_messages: int):
+    n_partitions = partitions_for(links.sparkSession, n_messages, *MESSAGES_PER_TASK)
+    # Without salts, the window that found the degrees has already placed the rows by node.
+    placed = links.repartition(n_partitions, *keys) if SALT in keys else links
+    return laid_out(placed.sortWithinPartitions(*keys), n_partitions)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lexweave.lineage import pin, pin_observed, pin_sized
 from lexweave.operators.graph.links import Links, local_graph, whole_graph
 from lexweave.operators.graph.push import Pusher, Walk
-from lexweave.operators.graph.structure import out_degrees
 from lexweave.operators.joins import lookup_join, union_all
 from lexweave.operators.labels import label_array
 from lexweave.operators.ranking import top_rows
@@ -37,7 +36,8 @@ def personalized_runs(
     """The result of ``personalized``, together with the links while they are still laid out."""
     runs = pin_sized(starts.select("start_node").distinct())
     state = runs.frame.withColumns({"node": F.col("start_node"), "p": F.lit(0.0), "r": F.lit(1.0)})
-    with local_graph(adjacency, _largest_pushing_degree(1.0, walk), ["start_node"]) as links:
+    max_degree = _largest_pushing_degree(1.0, walk)
+    with local_graph(adjacency, max_degree, ["start_node"], runs.n_rows) as links:
         yield Pusher(links, walk).settle(state), links
 
 
@@ -130,7 +130,7 @@ def propagate_labels(
     if not labels:
         return adjacency.sparkSession.createDataFrame([], "node string, label string, p double")
     candidates = []
-    with whole_graph(adjacency) as links:
+    with whole_graph(adjacency, min(len(labels), LABELS_PER_TABLE)) as links:
         for first in range(0, len(labels), LABELS_PER_TABLE):
             places = range(first, min(first + LABELS_PER_TABLE, len(labels)))
             candidates.append(_best_of(places, links, documents, labels, walk))

@@ -73,21 +73,25 @@ class Pusher:
         amounts = [name for ledger in ledgers for name in ledger]
         self._columns = [*links.run, "node", *amounts]
         self._sums = [F.sum(name).alias(name) for name in amounts]
+        self._pressure = F.greatest(F.lit(0.0), *[F.abs(r) for _, r in ledgers]) / F.col("degree")
 
-        largest = F.greatest(F.lit(0.0), *[F.abs(r) for _, r in ledgers])
-        self._pressure = largest / F.col("degree")
         # A node's own new amounts travel as a message to the null target.
         nobody = F.array().cast("array<string>")
-        itself = F.when(F.col("is_head"), F.array(F.lit(None))).otherwise(nobody)
+        itself = F.when(links.is_original, F.array(F.lit(None))).otherwise(nobody)
         others = F.coalesce(F.when(self._pressure > walk.threshold, F.col("targets")), nobody)
-        self._target = F.explode(F.concat(itself, others)).alias("target")
-        self._message = [*links.run, F.coalesce("target", "node").alias("node")]
-        for ledger in ledgers:
-            self._message += self._amounts_sent(*ledger)
+        self._recipients = F.explode(F.concat(itself, others)).alias("target")
+        self._outcome, self._message = [], [*links.run, F.coalesce("target", "node").alias("node")]
+        for p, r in ledgers:
+            self._outcome += self._divide(p, r)
+            self._message += [
+                F.expr(f"if(target IS NULL, new_{p}, 0D) AS {p}"),
+                F.expr(f"if(target IS NULL, kept_{r}, sent_{r}) AS {r}"),
+            ]
 
     def step(self, state: DataFrame) -> DataFrame:
         """The state after one step."""
-        return self._send(self._links.attach(state)).groupBy(*self._links.run, "node").agg(*self._sums)
+        messages = self._send(self._links.attach(state))
+        return messages.groupBy(*self._links.run, "node").agg(*self._sums)
 
     def settle(self, state: DataFrame, excess: Callable[[int], Column] | None = None) -> DataFrame:
         """The pinned state once no node can push, or ``NotConverged`` at the step limit.
@@ -103,9 +107,9 @@ class Pusher:
                 linked = self._links.deliver(self._send(linked), self._sums)
             done += planned
             factor = excess(done) if excess else self._pressure / self._walk.threshold
-            heads = linked.where("is_head").select(*self._columns, factor.alias("excess"))
-            pinned, seen = pin_observed(heads, excess=F.max("excess"))
-            state, worst = pinned.drop("excess"), seen["excess"] or 0.0
+            judged = linked.where(self._links.is_original).select(*self._columns, factor.alias("by"))
+            pinned, seen = pin_observed(judged, worst=F.max("by"))
+            state, worst = pinned.drop("by"), seen["worst"] or 0.0
             if worst <= 1:
                 return state
             if done >= self._walk.max_steps:
@@ -115,14 +119,15 @@ class Pusher:
             planned = min(expected, MAX_STEPS_PER_CHECKPOINT)
 
     def _send(self, linked: DataFrame) -> DataFrame:
-        return linked.select("*", self._target).select(*self._message)
+        divided = linked.select("*", *self._outcome)
+        return divided.select("*", self._recipients).select(*self._message)
 
-    def _amounts_sent(self, score: str, residual: str) -> list[Column]:
-        walk, p, r, degree = self._walk, F.col(score), F.col(residual), F.col("degree")
-        pushes, to_itself = F.abs(r) / degree > walk.threshold, F.isnull("target")
-        pushed = F.when(pushes, r).otherwise(0.0)
-        kept = F.when(pushes, walk.stays * r).otherwise(r)
+    def _divide(self, p: str, r: str) -> list[Column]:
+        """A node's new score, the residual that it keeps, and what each of its edges carries."""
+        walk, residual, degree = self._walk, F.col(r), F.col("degree")
+        pushes = F.abs(residual) / degree > walk.threshold
         return [
-            F.when(to_itself, p + walk.alpha * pushed).otherwise(0.0).alias(score),
-            F.when(to_itself, kept).otherwise(walk.leaves * pushed / degree).alias(residual),
+            (F.col(p) + F.when(pushes, walk.alpha * residual).otherwise(0.0)).alias(f"new_{p}"),
+            F.when(pushes, walk.stays * residual).otherwise(residual).alias(f"kept_{r}"),
+            F.when(pushes, walk.leaves * residual / degree).otherwise(0.0).alias(f"sent_{r}"),
         ]

@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexweave.lineage import pin
+from lexweave.lineage import laid_out, pin
 from lexweave.operators.logistic.bundles import FIT_MEASURES, Bundle, measure_fit, sum_rows
+from lexweave.session import partitions_for
 
 # Sizes in bytes of raw text. A task holds one packed shard, and works on one bundle at a time.
 MAX_SHARD_BYTES = 256 * 2**20
@@ -64,8 +65,10 @@ class Layout:
     @classmethod
     def fitting(cls, spark: SparkSession, text_bytes: int, model_bytes: int) -> Layout:
         """Enough shards to use the cluster and to bound a task's share of corpus and model."""
-        useful = min(spark.sparkContext.defaultParallelism, text_bytes // MIN_SHARD_BYTES)
-        n_shards = max(1, useful, math.ceil(max(text_bytes, model_bytes) / MAX_SHARD_BYTES))
+        n_shards = max(
+            partitions_for(spark, text_bytes, MIN_SHARD_BYTES, MAX_SHARD_BYTES),
+            math.ceil(model_bytes / MAX_SHARD_BYTES),
+        )
         return cls(n_shards, n_shards * max(1, math.ceil(text_bytes / n_shards / BUNDLE_BYTES)))
 
     def bundle_of(self, block: Column) -> Column:
@@ -122,9 +125,7 @@ def run_passes(
     def mix(changes: DataFrame) -> DataFrame:
         return by("slice", changes).applyInArrow(lambda inbox: _mix(width, inbox), message_schema)
 
-    shards = _pack(examples, layout).persist()
-    try:
-        shards.count()
+    with laid_out(_pack(examples, layout), n_shards) as shards:
         answers = None
         if start is not None:
             # A pass that learns nothing tells the slices which features each shard needs.
@@ -138,8 +139,6 @@ def run_passes(
             lambda inbox: _finish(width, inbox), from_arrow_schema(_RESULTS)
         )
         return _as_tables(pin(results))
-    finally:
-        shards.unpersist()
 
 
 def _pack(examples: DataFrame, layout: Layout) -> DataFrame:
@@ -157,7 +156,7 @@ def _pack(examples: DataFrame, layout: Layout) -> DataFrame:
         .groupBy("shard", "bundle")
         .applyInArrow(pack, from_arrow_schema(_BUNDLES))
     )
-    return pin(bundles).repartitionById(n_shards, "shard").sortWithinPartitions("shard")
+    return bundles.repartitionById(n_shards, "shard").sortWithinPartitions("shard")
 
 
 def _as_tables(results: DataFrame) -> Trained:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lexweave.lineage import Sized, pin_sized
@@ -23,6 +23,7 @@ class HotKeys:
     keys: Sequence[str]
     capacity: int
     weights: Sized
+    total_weight: int
 
     def __bool__(self) -> bool:
         return self.weights.n_rows > 0
@@ -34,6 +35,14 @@ class HotKeys:
         same_key = F.struct(*self.keys) == F.col("_key")
         return rows.join(self.weights.hinted(), same_key, "left").drop("_key")
 
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The tagged rows of hot keys."""
+        return self.tag(rows).where(F.isnotnull(KEY_WEIGHT))
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self.tag(rows).where(F.isnull(KEY_WEIGHT)).drop(KEY_WEIGHT)
+
     @property
     def n_salts(self) -> Column:
         """The number of salts of a tagged row's key."""
@@ -51,13 +60,15 @@ class HotKeys:
 
 def count_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column, capacity: int) -> HotKeys:
     """The keys whose summed ``weight`` exceeds ``capacity``. Null is a key like any other."""
+    overall = Observation()
     weights = (
         rows.groupBy(*keys)
         .agg(F.sum(weight).cast("long").alias(KEY_WEIGHT))
+        .observe(overall, F.sum(KEY_WEIGHT).alias("weight"))
         .where(F.col(KEY_WEIGHT) > capacity)
         .select(F.struct(*keys).alias("_key"), KEY_WEIGHT)
     )
-    return HotKeys(keys, capacity, pin_sized(weights))
+    return HotKeys(keys, capacity, pin_sized(weights), overall.get["weight"] or 0)
 
 
 def estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -1,16 +1,18 @@
 """Session defaults, and the library's own settings, which are read from the session."""
 
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.lexweave.broadcastBytes"
 HOT_KEY_ROWS = "spark.lexweave.hotKeyRows"
 
-# Iterative jobs run the same stages many times. These settings let them share generated code
-# and spend less time on describing plans.
+# Jobs here run many short stages. These settings keep generated code around, make building
+# plans cheaper, and let Spark remove the checkpoints that nothing refers to any more.
 TUNING = {
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -29,3 +31,25 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "500000"))
+
+
+def partitions_for(spark: SparkSession, size: int, least: int, most: int) -> int:
+    """One partition per core, but fewer if they would hold under ``least``, more if over ``most``."""
+    useful = min(spark.sparkContext.defaultParallelism, size // least)
+    return max(1, useful, math.ceil(size / most))
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -78,5 +78,9 @@ def load_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency rows without null or empty names: ``src``, ``targets`` and ``delivery``."""
     table = load_table(spark, data_dir, "adjacency")
-    named = once(F.filter("targets", lambda target: target != ""))
-    return table.where((F.col("src") != "") & F.isnotnull("targets")).withColumn("targets", named)
+    # The search is null for a list that holds a null, so only clean lists skip the slow filter.
+    named = F.when(~F.array_contains("targets", ""), F.col("targets")).otherwise(
+        F.filter("targets", lambda target: target != "")
+    )
+    rows = table.where((F.col("src") != "") & F.isnotnull("targets"))
+    return rows.withColumn("targets", once(named))
