@@ -17,18 +17,20 @@ def list_pages(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> D
     A key with more than about ``PAGE_SIZE`` values gets several rows, built by different tasks;
     ``is_split`` marks them. This is the form to store or write when a key may be arbitrarily hot.
     """
-    page_size = min(PAGE_SIZE, hot_key_rows(rows.sparkSession))
-    hot = count_hot_keys(rows, keys, F.lit(1), page_size)
-    page = F.pmod(F.xxhash64(value, F.spark_partition_id()), hot.n_salts)
-    present = F.sort_array(F.collect_list(value))
+    hot = count_hot_keys(rows, keys, F.lit(1), min(PAGE_SIZE, hot_key_rows(rows.sparkSession)))
     nulls = F.array_repeat(F.lit(None), F.count_if(F.isnull(value)).cast("int"))
-    return (
-        hot.tag(rows)
-        .select(*keys, value, page.alias("_page"), (hot.n_salts > 1).alias("is_split"))
-        .groupBy(*keys, "_page", "is_split")
-        .agg(F.concat(nulls, present).alias(name))
-        .drop("_page")
+    values = F.concat(nulls, F.sort_array(F.collect_list(value))).alias(name)
+    whole = hot.without(rows).groupBy(*keys).agg(values, F.lit(False).alias("is_split"))
+    # Dealing by position also spreads equal values. Sorting first makes a retry deal alike.
+    position = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    split = (
+        hot.only(rows)
+        .sortWithinPartitions(*keys, value)
+        .withColumn("_page", F.pmod(position, hot.n_salts))
+        .groupBy(*keys, "_page")
+        .agg(values, F.lit(True).alias("is_split"))
     )
+    return whole.unionByName(split.drop("_page"))
 
 
 def bind_pages(pages: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

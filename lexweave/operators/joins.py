@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from lexweave.lineage import Sized, pin_sized
 from lexweave.operators.skew import SALT, estimate_hot_keys
-from lexweave.session import BROADCAST_BYTES
 
 LOOKUP_JOIN_TYPES = ("inner", "left", "right", "left_semi", "left_anti")
 
+# A relation that becomes part of every row has to be far smaller than one that is broadcast.
+MAX_ATTACHED_BYTES = 16 * 2**20
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame | Sized, on: Sequence[str], how: str = "inner"
@@ -74,14 +76,11 @@ def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> Data
 def attach_rows(rows: DataFrame, side: DataFrame, name: str) -> DataFrame:
     """Add a whole small relation to every row, as an array of structs sorted by their fields.
 
-    An empty side attaches an empty array. A side that is too large to broadcast cannot be part
-    of a row either, so it is refused; look its rows up with ``lookup_join`` instead.
+    An empty side attaches an empty array. A side that is too large to be part of a row is
+    refused; look its rows up with ``lookup_join`` instead.
     """
     measured = pin_sized(side)
-    if not measured.is_small:
-        raise ValueError(
-            f"a side relation of {measured.n_bytes} bytes exceeds {BROADCAST_BYTES}; "
-            "use lookup_join"
-        )
+    if measured.n_bytes > MAX_ATTACHED_BYTES:
+        raise ValueError(f"{measured.n_bytes} bytes are too many for every row; use lookup_join")
     whole = F.sort_array(F.collect_list(F.struct(*side.columns)))
     return rows.withColumn(name, measured.frame.agg(whole).scalar())

@@ -2,73 +2,55 @@
 
 The corpus is packed once and stays where it is. A pass is two shuffles of weights only:
 
-1. Each shard learns from its bundles, and sends what changed to the slices that own the features.
+1. Each shard streams its bundles, and sends what changed to the slices that own the features.
 2. Each slice adds the changes to its decayed weights, and answers every shard with the new
    weights of just the features that it uses.
 
 Changes are summed within a shard first, so a feature that is in every document costs one row per
-shard. No process ever holds the whole corpus, and the model is never collected or broadcast.
-This is iterative parameter mixing (McDonald, Hall and Mann, 2010).
+shard, and the traffic stops growing with the corpus once each core has a shard. The model is
+never collected or broadcast. This is iterative parameter mixing (McDonald, Hall and Mann, 2010).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexweave.lineage import laid_out, pin
-from lexweave.operators.logistic.bundles import FIT_MEASURES, Bundle, measure_fit, sum_rows
+from lexweave.operators.logistic import tasks
+from lexweave.operators.logistic.bundles import FIT_MEASURES
+from lexweave.operators.logistic.tasks import FIT, MODEL, SHARD, Pass
 from lexweave.session import partitions_for
 
-# Sizes in bytes of raw text. A task holds one packed shard, and works on one bundle at a time.
-MAX_SHARD_BYTES = 256 * 2**20
-MIN_SHARD_BYTES = 256 * 2**10
+# Sizes in bytes of raw text. A task works on one bundle at a time.
+SHARD_BYTES = (256 * 2**10, 2**30)
 BUNDLE_BYTES = 4 * 2**20
 
 # A lost executor costs at most this many passes.
 PASSES_PER_CHECKPOINT = 5
 
-# Kinds of message: a shard's changes or the answer to them, a slice's own weights, and measures.
-_SHARD, _MODEL, _FIT = range(3)
-
-_BUNDLES = pa.schema([("shard", pa.int32()), *((name, pa.binary()) for name in Bundle._fields)])
-_MESSAGES = pa.schema(
-    {
-        "shard": pa.int32(),
-        "slice": pa.int32(),
-        "kind": pa.int32(),
-        "keys": pa.binary(),
-        "values": pa.binary(),
-    }
-)
-_RESULTS = pa.schema({"kind": pa.int32(), "key": pa.int32(), "values": pa.list_(pa.float64())})
+_MESSAGES = from_arrow_schema(tasks.MESSAGES)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How many shards a corpus is cut into, and how many bundles in all."""
+    """How many shards a corpus is cut into, and how many bundles in all.
+
+    The model is cut into as many slices as there are shards.
+    """
 
     n_shards: int
     n_bundles: int
 
     @classmethod
-    def fitting(cls, spark: SparkSession, text_bytes: int, model_bytes: int) -> Layout:
-        """Enough shards to use the cluster and to bound a task's share of corpus and model."""
-        n_shards = max(
-            partitions_for(spark, text_bytes, MIN_SHARD_BYTES, MAX_SHARD_BYTES),
-            math.ceil(model_bytes / MAX_SHARD_BYTES),
-        )
+    def fitting(cls, spark: SparkSession, text_bytes: int) -> Layout:
+        n_shards = partitions_for(spark, text_bytes, *SHARD_BYTES)
         return cls(n_shards, n_shards * max(1, math.ceil(text_bytes / n_shards / BUNDLE_BYTES)))
 
     def bundle_of(self, block: Column) -> Column:
@@ -77,25 +59,28 @@ class Layout:
         return F.pmod(block % self.n_bundles + F.hash(lap), F.lit(self.n_bundles)).cast("int")
 
 
-@dataclass(frozen=True)
-class Pass:
-    """One update: ``weights * keep``, plus ``learn(bundle, weights)`` summed over all bundles."""
-
-    learn: Callable[[Bundle, np.ndarray], np.ndarray] | None = None
-    keep: float | np.ndarray = 1.0
-    measure: bool = False
-
-
 class Trained(NamedTuple):
     """``weights`` has ``feature`` and ``weights``.
 
-    ``fit`` has the ``FIT_MEASURES`` that each measuring pass found before it learned, with the
-    number of earlier passes as ``n_passes``.
+    ``fit`` has each shard's ``FIT_MEASURES`` from before each measuring pass, which are numbered
+    from 0 as ``measurement``.
     """
 
     weights: DataFrame
     fit: DataFrame
 
+    @classmethod
+    def from_messages(cls, results: DataFrame) -> Trained:
+        key, values = F.col("keys")[0], F.col("values")
+        measures = [values[place].alias(name) for place, name in enumerate(FIT_MEASURES)]
+        weights = results.where(F.col("kind") == MODEL).select(key, values)
+        fit = results.where(F.col("kind") == FIT).select(key.alias("measurement"), *measures)
+        return cls(weights.toDF("feature", "weights"), fit)
+
+    @classmethod
+    def nothing(cls, spark: SparkSession) -> Trained:
+        return cls.from_messages(spark.createDataFrame([], _MESSAGES).limit(0))
+
 
 def run_passes(
     examples: DataFrame,
@@ -108,159 +93,61 @@ def run_passes(
 
     ``examples`` has ``block``, ``line_id``, ``features`` and ``targets``.
     """
-    n_shards, message_schema = layout.n_shards, from_arrow_schema(_MESSAGES)
-
-    def by(key: str, rows: DataFrame):
-        return rows.repartitionById(n_shards, key).groupBy(key)
-
-    def learn(step: Pass, answers: DataFrame | None) -> DataFrame:
-        task = partial(_learn, step, n_shards, width)
-        if answers is None:
-            return shards.groupBy("shard").applyInArrow(
-                lambda bundles: task(bundles, _MESSAGES.empty_table()), message_schema
-            )
-        together = shards.groupBy("shard").cogroup(by("shard", answers))
-        return together.applyInArrow(lambda bundles, inbox: task(bundles, inbox), message_schema)
+    n_shards = layout.n_shards
 
-    def mix(changes: DataFrame) -> DataFrame:
-        return by("slice", changes).applyInArrow(lambda inbox: _mix(width, inbox), message_schema)
+    def by_slice(messages: DataFrame) -> GroupedData:
+        return messages.repartitionById(n_shards, "slice").groupBy("slice")
 
     with laid_out(_pack(examples, layout), n_shards) as shards:
-        answers = None
-        if start is not None:
-            # A pass that learns nothing tells the slices which features each shard needs.
-            stored = start.mapInArrow(lambda rows: _slice(n_shards, width, rows), message_schema)
-            answers = mix(learn(Pass(), None).unionByName(stored))
-        for number, step in enumerate(passes[:-1], start=1):
-            answers = mix(learn(step, answers))
-            if number % PASSES_PER_CHECKPOINT == 0:
-                answers = pin(answers)
-        results = by("slice", learn(passes[-1], answers)).applyInArrow(
-            lambda inbox: _finish(width, inbox), from_arrow_schema(_RESULTS)
-        )
-        return _as_tables(pin(results))
+        changes = _first_messages(shards, start, n_shards)
+        for number, step in enumerate(passes):
+            if number and number % PASSES_PER_CHECKPOINT == 0:
+                changes = pin(changes)
+            answers = by_slice(changes).applyInArrow(tasks.mixer(width), _MESSAGES)
+            inputs = _ahead_of_bundles(answers.repartitionById(n_shards, "shard"), shards)
+            changes = inputs.mapInArrow(tasks.learner(step, width, n_shards), _MESSAGES)
+        results = by_slice(changes).applyInArrow(tasks.finisher(width), _MESSAGES)
+        return Trained.from_messages(pin(results))
 
 
 def _pack(examples: DataFrame, layout: Layout) -> DataFrame:
-    """A row per bundle, placed and sorted by shard as every pass needs it."""
+    """A partition per shard: first a head row without a ``bundle``, then a row for each."""
     n_shards = layout.n_shards
-
-    def pack(documents: pa.Table) -> pa.Table:
-        arrays = [[array.tobytes()] for array in Bundle.pack(documents)]
-        return pa.table([documents["shard"][:1], *arrays], schema=_BUNDLES)
-
     bundles = (
         examples.withColumn("bundle", layout.bundle_of(F.col("block")))
         .withColumn("shard", F.col("bundle") % n_shards)
         .repartitionById(n_shards, "shard")
         .groupBy("shard", "bundle")
-        .applyInArrow(pack, from_arrow_schema(_BUNDLES))
+        .applyInArrow(tasks.pack, from_arrow_schema(tasks.BUNDLES))
     )
-    return bundles.repartitionById(n_shards, "shard").sortWithinPartitions("shard")
-
-
-def _as_tables(results: DataFrame) -> Trained:
-    measures = [F.col("values")[place].alias(name) for place, name in enumerate(FIT_MEASURES)]
-    weights = results.where(F.col("kind") == _MODEL).select("key", "values")
-    fit = results.where(F.col("kind") == _FIT).select(F.col("key").alias("n_passes"), *measures)
-    return Trained(weights.toDF("feature", "weights"), fit)
-
-
-def _learn(step: Pass, n_slices: int, width: int, rows: pa.Table, inbox: pa.Table) -> pa.Table:
-    """One shard's part of a pass. Slice i's own weights travel by way of shard i."""
-    outbox = []
-    home, own_weights = _contents(inbox, _MODEL, width)
-    if len(home):
-        outbox.append(_to_slices(0, _MODEL, home, own_weights * step.keep, n_slices))
-    _, history = _contents(inbox, _FIT, len(FIT_MEASURES))
-    if rows.num_rows == 0:
-        return pa.concat_tables([_MESSAGES.empty_table(), *outbox])
-
-    shard = rows["shard"][0].as_py()
-    bundles = [
-        Bundle(*(np.frombuffer(cell.as_buffer(), np.int32) for cell in row))
-        for row in zip(*rows.select(Bundle._fields).columns)
-    ]
-    features, weights = _contents(inbox, _SHARD, width)
-    if not len(features):
-        features = np.unique(np.concatenate([bundle.features for bundle in bundles]))
-        weights = np.zeros((len(features), width))
-    order = np.argsort(features)
-    changes, fit = np.zeros_like(weights), np.zeros(len(FIT_MEASURES))
-    for bundle in bundles:
-        places = order[np.searchsorted(features, bundle.features, sorter=order)]
-        if step.measure:
-            fit += measure_fit(bundle, weights[places])
-        if step.learn:
-            changes[places] += step.learn(bundle, weights[places])
-    outbox.append(_to_slices(shard, _SHARD, features, changes, n_slices))
-
-    if step.measure:
-        history = np.vstack([history, fit])
-    if len(history):
-        outbox.append(_messages([(shard, shard, _FIT, np.arange(len(history)), history)]))
-    return pa.concat_tables(outbox)
-
-
-def _mix(width: int, inbox: pa.Table) -> pa.Table:
-    """One slice's part of a pass. A shard's measures go back to it untouched."""
-    home = inbox["slice"][0].as_py()
-    features, weights = _sum_by_key(_contents(inbox, (_MODEL, _SHARD), width))
-    answers = [(home, home, _MODEL, features, weights)]
-    questions = inbox.filter(pc.equal(inbox["kind"], _SHARD))
-    for shard, keys in zip(questions["shard"].to_pylist(), questions["keys"].to_pylist()):
-        asked = np.frombuffer(keys, np.int32)
-        answers.append((shard, home, _SHARD, asked, weights[np.searchsorted(features, asked)]))
-    measures = inbox.filter(pc.equal(inbox["kind"], _FIT)).cast(_MESSAGES)
-    return pa.concat_tables([_messages(answers), measures])
-
-
-def _finish(width: int, inbox: pa.Table) -> pa.Table:
-    """One slice's final weights and the measures that came its way, a row per key."""
-    parts = {
-        _MODEL: _sum_by_key(_contents(inbox, (_MODEL, _SHARD), width)),
-        _FIT: _contents(inbox, _FIT, len(FIT_MEASURES)),
-    }
-    tables = []
-    for kind, (keys, values) in parts.items():
-        vectors = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1])
-        tables.append(pa.table([np.full_like(keys, kind), keys, vectors], schema=_RESULTS))
-    return pa.concat_tables(tables)
-
-
-def _slice(n_slices: int, width: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stored weights as messages to their slices."""
-    for batch in rows:
-        weights = batch["weights"].flatten().to_numpy().reshape(-1, width)
-        features = batch["feature"].to_numpy()
-        yield from _to_slices(0, _MODEL, features, weights, n_slices).to_batches()
-
-
-def _to_slices(shard: int, kind: int, features: np.ndarray, values: np.ndarray, n_slices: int):
-    order = np.argsort(features % n_slices, kind="stable")
-    slices, starts = np.unique(features[order] % n_slices, return_index=True)
-    return _messages(
-        (shard, home, kind, features[order[first:end]], values[order[first:end]])
-        for home, (first, end) in zip(slices.tolist(), pairwise([*starts, len(order)]))
+    heads = examples.sparkSession.range(0, n_shards, 1, 1).select(F.col("id").cast("int"))
+    return (
+        bundles.unionByName(heads.toDF("shard"), allowMissingColumns=True)
+        .repartitionById(n_shards, "shard")
+        .sortWithinPartitions("shard", "bundle")
     )
 
 
-def _messages(rows) -> pa.Table:
-    cells = [
-        (*address, keys.astype(np.int32).tobytes(), values.astype(float, copy=False).tobytes())
-        for *address, keys, values in rows
-    ]
-    return pa.table(list(zip(*cells)), schema=_MESSAGES) if cells else _MESSAGES.empty_table()
-
+def _first_messages(shards: DataFrame, start: DataFrame | None, n_slices: int) -> DataFrame:
+    """Each shard asks for the features that it uses, and stored weights go to their slices."""
+    home = (F.col("feature") % n_slices).alias("slice")
+    questions = (
+        shards.select("shard", F.explode("features").alias("feature"))
+        .distinct()
+        .groupBy("shard", home, F.lit(SHARD).alias("kind"))
+        .agg(F.collect_list("feature").alias("keys"))
+        .withColumn("values", F.array().cast("array<double>"))
+    )
+    if start is None:
+        return questions
+    return questions.union(start.select(home, home, F.lit(MODEL), F.array("feature"), "weights"))
 
-def _contents(inbox: pa.Table, kinds, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and value rows of all messages of the given kinds."""
-    chosen = inbox.filter(np.isin(inbox["kind"].to_numpy(), kinds))
-    keys, values = (b"".join(chosen[name].to_pylist()) for name in ("keys", "values"))
-    return np.frombuffer(keys, np.int32), np.frombuffer(values, float).reshape(-1, width)
 
+def _ahead_of_bundles(answers: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each shard's answers in place of its head row, followed by its bundles.
 
-def _sum_by_key(contents: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = contents
-    distinct, groups = np.unique(keys, return_inverse=True)
-    return distinct, sum_rows(groups, values, len(distinct))
+    The merge join streams the laid-out side in its order, so the corpus is neither moved nor held.
+    """
+    addressed = answers.withColumnRenamed("shard", "addressee").hint("merge")
+    at_head = (F.col("shard") == F.col("addressee")) & F.isnull("bundle")
+    return shards.join(addressed, at_head, "left")

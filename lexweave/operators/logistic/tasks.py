@@ -1,0 +1,178 @@
+"""What one shard and one slice do with their messages in a pass of ``exchange``.
+
+A message has ``keys`` and a row of ``values`` for each key, stored one row after another.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from lexweave.operators.logistic.bundles import FIT_MEASURES, Bundle, measure_fit, sum_rows
+
+# Kinds of message: a shard's changes or the answer to them; a slice's own weights, which travel
+# by way of the shard with its number; and a shard's measures so far, which come back to it.
+SHARD, MODEL, FIT = range(3)
+
+MESSAGES = pa.schema(
+    {
+        "shard": pa.int32(),
+        "slice": pa.int32(),
+        "kind": pa.int32(),
+        "keys": pa.list_(pa.int32()),
+        "values": pa.list_(pa.float64()),
+    }
+)
+
+# Spark reads a bundle's features. Its other arrays pass through as bytes, which is cheaper.
+BUNDLES = pa.schema(
+    {
+        "shard": pa.int32(),
+        "bundle": pa.int32(),
+        "features": pa.list_(pa.int32()),
+        **{name: pa.binary() for name in Bundle._fields[1:]},
+    }
+)
+
+
+@dataclass(frozen=True)
+class Pass:
+    """One update: ``weights * keep``, plus ``learn(bundle, weights)`` summed over all bundles."""
+
+    learn: Callable[[Bundle, np.ndarray], np.ndarray] | None = None
+    keep: float | np.ndarray = 1.0
+    measure: bool = False
+
+
+def pack(documents: pa.Table) -> pa.Table:
+    """One bundle's documents as one row."""
+    features, *others = Bundle.pack(documents)
+    cells = [[features], *([array.tobytes()] for array in others)]
+    return pa.table([documents["shard"][:1], documents["bundle"][:1], *cells], schema=BUNDLES)
+
+
+def learner(step: Pass, width: int, n_slices: int):
+    """A shard's part of a pass, as a function of its answers followed by its bundles."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, inbox, bundles = _open_shard(batches)
+        features, weights = _contents(inbox, SHARD, width)
+        order = np.argsort(features)
+        features, weights = features[order], weights[order]
+        changes, fit = np.zeros_like(weights), np.zeros(len(FIT_MEASURES))
+        for bundle in bundles:
+            places = np.searchsorted(features, bundle.features)
+            if step.measure:
+                fit += measure_fit(bundle, weights[places])
+            if step.learn:
+                changes[places] += step.learn(bundle, weights[places])
+        yield _to_slices(shard, SHARD, features, changes, n_slices)
+
+        own_features, own_weights = _contents(inbox, MODEL, width)
+        yield _to_slices(shard, MODEL, own_features, own_weights * step.keep, n_slices)
+        _, history = _contents(inbox, FIT, len(FIT_MEASURES))
+        if step.measure:
+            history = np.vstack([history, fit])
+        yield _one_per_key(shard, FIT, np.arange(len(history)), history)
+
+    return learn
+
+
+def mixer(width: int):
+    """A slice's part of a pass, as a function of the messages to it."""
+
+    def mix(inbox: pa.Table) -> pa.Table:
+        home, features, weights = _summed(inbox, width)
+        questions = _of_kind(inbox, SHARD)
+        asked = pc.list_flatten(questions["keys"]).to_numpy()
+        answers = _messages(
+            (questions["shard"].to_numpy(), home, SHARD),
+            pc.list_value_length(questions["keys"]).to_numpy(),
+            asked,
+            weights[np.searchsorted(features, asked)],
+        )
+        own = _messages((home, home, MODEL), [len(features)], features, weights)
+        return pa.concat_tables([pa.table(answers), pa.table(own), _of_kind(inbox, FIT)])
+
+    return mix
+
+
+def finisher(width: int):
+    """Like ``mixer``, but gives a message per feature and no answers."""
+
+    def finish(inbox: pa.Table) -> pa.Table:
+        home, features, weights = _summed(inbox, width)
+        model = _one_per_key(home, MODEL, features, weights)
+        return pa.concat_tables([pa.table(model), _of_kind(inbox, FIT)])
+
+    return finish
+
+
+def _open_shard(batches: Iterator[pa.RecordBatch]) -> tuple[int, pa.Table, Iterator[Bundle]]:
+    """The shard's number and messages, and its bundles as a stream."""
+    read = []
+    for batch in batches:
+        read.append(batch)
+        if batch["bundle"][-1].is_valid:
+            break
+    inbox = pa.Table.from_batches(read).select(MESSAGES.names)
+
+    def bundles() -> Iterator[Bundle]:
+        for batch in chain(read[-1:], batches):
+            if batch is not read[-1] and batch["bundle"].null_count:
+                raise RuntimeError("a shard's weights must arrive before its bundles")
+            for features, *others in zip(*batch.select(Bundle._fields).columns):
+                if features.is_valid:
+                    arrays = (np.frombuffer(cell.as_buffer(), np.int32) for cell in others)
+                    yield Bundle(features.values.to_numpy(), *arrays)
+
+    return inbox["shard"][0].as_py(), inbox, bundles()
+
+
+def _summed(inbox: pa.Table, width: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The slice's number, all features that it is told or asked about, and their new weights."""
+    about_weights = inbox.filter(pc.not_equal(inbox["kind"], FIT))
+    features = np.unique(pc.list_flatten(about_weights["keys"]).to_numpy())
+    has_values = pc.greater(pc.list_value_length(about_weights["values"]), 0)
+    keys, values = _unpack(about_weights.filter(has_values), width)
+    weights = sum_rows(np.searchsorted(features, keys), values, len(features))
+    return inbox["slice"][0].as_py(), features, weights
+
+
+def _of_kind(inbox: pa.Table, kind: int) -> pa.Table:
+    return inbox.filter(pc.equal(inbox["kind"], kind)).cast(MESSAGES)
+
+
+def _contents(inbox: pa.Table, kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return _unpack(_of_kind(inbox, kind), width)
+
+
+def _unpack(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = (pc.list_flatten(messages[name]).to_numpy() for name in ("keys", "values"))
+    return keys, values.reshape(-1, width)
+
+
+def _to_slices(
+    shard: int, kind: int, features: np.ndarray, values: np.ndarray, n_slices: int
+) -> pa.RecordBatch:
+    order = np.argsort(features % n_slices, kind="stable")
+    slices, sizes = np.unique(features % n_slices, return_counts=True)
+    return _messages((shard, slices, kind), sizes, features[order], values[order])
+
+
+def _one_per_key(home: int, kind: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    return _messages((home, home, kind), np.ones(len(keys), int), keys, values)
+
+
+def _messages(address: tuple, sizes, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Consecutive runs of keys as messages; shard, slice and kind are each one value or many."""
+    offsets = np.r_[0, np.cumsum(sizes)]
+    columns = [
+        *(np.broadcast_to(part, len(sizes)).astype(np.int32) for part in address),
+        pa.ListArray.from_arrays(offsets, keys.astype(np.int32)),
+        pa.ListArray.from_arrays(offsets * values.shape[1], pa.array(values.ravel(), pa.float64())),
+    ]
+    return pa.record_batch(columns, schema=MESSAGES)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from lexweave.functions.hashing import hashed_features
 from lexweave.functions.numeric import sum_or_zero
 from lexweave.operators.labels import targets
-from lexweave.operators.logistic.bundles import FIT_MEASURES, Bundle, gradient, sgd_changes
-from lexweave.operators.logistic.exchange import Layout, Pass, Trained, run_passes
-from lexweave.operators.logistic.model import WEIGHTS_SCHEMA, LogisticModel
+from lexweave.operators.logistic.bundles import Bundle, gradient, sgd_changes
+from lexweave.operators.logistic.exchange import Layout, Trained, run_passes
+from lexweave.operators.logistic.model import LogisticModel
+from lexweave.operators.logistic.tasks import Pass
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class BatchGradient:
         return F.pmod(F.xxhash64("line_id"), F.lit(layout.n_bundles))
 
     def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Pass:
-        scale = rate / census.n_docs
+        scale = rate / max(1, census.n_docs)
         return Pass(lambda bundle, weights: scale * gradient(bundle, weights), decay)
 
 
@@ -139,7 +140,7 @@ def _text_bytes() -> Column:
 def _averaged_sgd(census: Census, rate: float, decay: np.ndarray, seed: tuple | None) -> Pass:
     """The mean over blocks, where a block decays even the weights that it never touches."""
     lengths = census.blocks_by_length
-    n_blocks = sum(lengths.values())
+    n_blocks = max(1, sum(lengths.values()))
 
     def learn(bundle: Bundle, weights: np.ndarray) -> np.ndarray:
         shuffle = None if seed is None else np.random.default_rng(seed)
@@ -172,34 +173,28 @@ class Trainer:
         The models share every scan and shuffle, and see the documents in the same order.
         """
         variants = [replace(self._settings, l2=l2) for l2 in l2_strengths]
-        epochs = range(1, self._settings.epochs + 1)
         labels = self._labels * len(variants)
-        trained = self._run(lambda: [self._epoch(number, variants) for number in epochs], labels)
+        trained = self._run(self._epochs(variants), len(labels))
         return LogisticModel(labels, self._settings.n_buckets, trained.weights)
 
     def trace(self) -> DataFrame:
         """The training ``log_likelihood`` after each ``epoch``, with 0 for the zero weights."""
-        n_epochs = self._settings.epochs
-
-        def passes() -> list[Pass]:
-            epochs = [self._epoch(number, [self._settings]) for number in range(1, n_epochs + 1)]
-            return [replace(each, measure=True) for each in [*epochs, Pass()]]
-
-        measured = self._run(passes, self._labels).fit.select("n_passes", "log_likelihood")
-        epochs = self._documents.sparkSession.range(n_epochs + 1)
+        passes = [replace(each, measure=True) for each in [*self._epochs([self._settings]), Pass()]]
+        measured = self._run(passes, len(self._labels)).fit.select("measurement", "log_likelihood")
+        epochs = self._documents.sparkSession.range(len(passes))
         return (
             measured.union(epochs.select(F.col("id").cast("int"), F.lit(0.0)))
-            .groupBy(F.col("n_passes").alias("epoch"))
+            .groupBy(F.col("measurement").alias("epoch"))
             .agg(F.sum("log_likelihood").alias("log_likelihood"))
         )
 
     def update(self, weights: DataFrame, epoch: int, measure: bool = False) -> Trained:
         """One epoch from the given ``weights``, optionally measuring their fit beforehand."""
+        step = replace(self._epoch(epoch, [self._settings]), measure=measure)
+        return self._run([step], len(self._labels), weights)
 
-        def passes() -> list[Pass]:
-            return [replace(self._epoch(epoch, [self._settings]), measure=measure)]
-
-        return self._run(passes, self._labels, weights)
+    def _epochs(self, variants: Sequence[Settings]) -> list[Pass]:
+        return [self._epoch(number, variants) for number in range(1, self._settings.epochs + 1)]
 
     def _epoch(self, number: int, variants: Sequence[Settings]) -> Pass:
         decay = np.array([variant.decay(number) for variant in variants])
@@ -207,17 +202,16 @@ class Trainer:
             decay = decay.repeat(len(self._labels))
         return self._method.epoch(self._census, number, self._settings.rate_in(number), decay)
 
-    def _run(self, passes, columns: Sequence[str], start: DataFrame | None = None) -> Trained:
-        spark, n_buckets = self._documents.sparkSession, self._settings.n_buckets
-        if not (self.n_docs and columns):
-            fit_schema = ", ".join(["n_passes int", *(f"{name} double" for name in FIT_MEASURES)])
-            unchanged = spark.createDataFrame([], WEIGHTS_SCHEMA) if start is None else start
-            return Trained(unchanged, spark.createDataFrame([], fit_schema))
-        layout = Layout.fitting(spark, self._census.text_bytes, n_buckets * len(columns) * 8)
+    def _run(self, passes: Sequence[Pass], width: int, start: DataFrame | None = None) -> Trained:
+        spark = self._documents.sparkSession
+        if not (self.n_docs and width):
+            nothing = Trained.nothing(spark)
+            return nothing if start is None else nothing._replace(weights=start)
+        layout = Layout.fitting(spark, self._census.text_bytes)
         examples = self._documents.select(
             self._method.block(self._census, layout).alias("block"),
             "line_id",
-            hashed_features("text", n_buckets).alias("features"),
+            hashed_features("text", self._settings.n_buckets).alias("features"),
             targets(self._labels).alias("targets"),
         )
-        return run_passes(examples, layout, passes(), len(columns), start)
+        return run_passes(examples, layout, passes, width, start)

@@ -34,9 +34,13 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, size: int, least: int, most: int) -> int:
-    """One partition per core, but fewer if they would hold under ``least``, more if over ``most``."""
+    """A partition per core, but fewer if they would hold under ``least`` of the ``size``.
+
+    If they would hold over ``most`` there are more, up to the session's shuffle partitions.
+    """
     useful = min(spark.sparkContext.defaultParallelism, size // least)
-    return max(1, useful, math.ceil(size / most))
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, useful, min(math.ceil(size / most), allowed))
 
 
 @contextmanager

@@ -1,11 +1,14 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lexweave.sources.tables import SCHEMAS
@@ -42,6 +45,32 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_rows(actual, rows_of(expected))
 
 
+def assert_all_match_sql(
+    spark: SparkSession, cases: dict[str, tuple], data_dir: str, settings: dict[str, str]
+) -> None:
+    """Check named pairs of a plan and its statement, side by side in sessions of their own."""
+
+    def check(plan, sql: str) -> None:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        assert_matches_sql(plan(session, data_dir), sql, data_dir)
+
+    assert cases
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(check, *case) for name, case in cases.items()}
+    failures = [f"{name}: {each.exception()!r}" for name, each in outcomes.items() if each.exception()]
+    assert not failures, "\n".join(failures)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that Spark settled on when it ran ``frame``."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def _order(row: tuple) -> tuple[str, list[float]]:
     floats = []
 
