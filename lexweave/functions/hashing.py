@@ -1,19 +1,18 @@
 """Feature hashing (Weinberger et al., 2009) with the JVM's string hash."""
 
-from string import ascii_letters, digits, whitespace
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexweave.functions.text import WHITE_SPACE, WORD_CHARACTERS
+
 # The hash is h = 31 * h + character code, wrapping as a signed 32-bit integer.
 MULTIPLIER = 31
 
 # Marks the end of each text in a batch. This byte never occurs in UTF-8.
 _END_OF_TEXT = 0xFF
-_WORD_BYTES = (ascii_letters + digits + "_").encode()
 
 
 def token_hash(token: Column | str) -> Column:
@@ -57,8 +56,9 @@ def _hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
 
     meaning = np.zeros(256, np.uint8)
-    meaning[list(_WORD_BYTES)] = list(_WORD_BYTES)
-    meaning[list(whitespace.encode())] = ord(" ")
+    word_bytes = list(WORD_CHARACTERS.encode())
+    meaning[word_bytes] = word_bytes
+    meaning[list(WHITE_SPACE.encode())] = ord(" ")
     codes = np.insert(meaning[raw], bounds[1:] - bounds[0], _END_OF_TEXT)
     codes = codes[codes != 0]
 

@@ -1,13 +1,15 @@
-"""Splitting text into tokens, words and labels.
+"""Splitting text into tokens, words and labels."""
 
-In Spark's regular expressions ``\\s`` is ASCII white space and ``\\w`` is ``[A-Za-z0-9_]``.
-"""
-
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What tokens are made of, and what separates them: ASCII only.
+WORD_CHARACTERS = ascii_uppercase + ascii_lowercase + digits + "_"
+WHITE_SPACE = " \t\n\x0b\f\r"
+_ESCAPED_SPACE = WHITE_SPACE.encode("unicode_escape").decode()
+
 
 def tokens(text: Column | str, lower: bool = False) -> Column:
     """The word tokens of a text, in order and with repeats.
@@ -15,7 +17,8 @@ def tokens(text: Column | str, lower: bool = False) -> Column:
     Only white space separates tokens. Any other character that is no ASCII letter, digit or
     underscore is deleted, so ``Don't stop-me`` gives ``Dont`` and ``stopme``.
     """
-    cleaned = F.regexp_replace(text, r"[^\w\s]+", "")
+    # The JVM tests a class of listed characters by table, which is faster than ranges.
+    cleaned = F.regexp_replace(text, f"[^{WORD_CHARACTERS}{_ESCAPED_SPACE}]", "")
     if lower:
         cleaned = F.translate(cleaned, ascii_uppercase, ascii_lowercase)
     return words(cleaned)
@@ -23,7 +26,7 @@ def tokens(text: Column | str, lower: bool = False) -> Column:
 
 def words(text: Column | str) -> Column:
     """The pieces of a text between white space, otherwise untouched."""
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(text, f"[{_ESCAPED_SPACE}]"), "")
 
 
 def split_labels(label_list: Column | str) -> Column:

@@ -36,6 +36,18 @@ class Fold:
     step: Step
     merge: Callable[[tuple, tuple], tuple] | None = None
 
+    def add_copies(self, summary: tuple, copies: tuple[Any, int]) -> tuple:
+        """Add a value any number of times, by doubling its summary instead of stepping."""
+        value, count = copies
+        doubled = self.step(self.start, value)
+        while count:
+            if count % 2:
+                summary = self.merge(summary, doubled)
+            count //= 2
+            if count:
+                doubled = self.merge(doubled, doubled)
+        return summary
+
 
 def fold_combined(rows: DataFrame, keys: Sequence[str], value: str, fold: Fold) -> DataFrame:
     """Fold each key's values in any order.
@@ -45,8 +57,10 @@ def fold_combined(rows: DataFrame, keys: Sequence[str], value: str, fold: Fold)
     """
     if fold.merge is None:
         raise ValueError("a combined fold needs a merge function")
-    partial = _fold_runs(rows.sortWithinPartitions(*keys), keys, F.col(value), fold, fold.step)
-    return _merge_summaries(partial, keys, [], fold)
+    # A sort by hash is cheap, and a collision only makes one more partial summary.
+    clustered = rows.sortWithinPartitions(F.xxhash64(*keys))
+    partial = _fold_runs(clustered, keys, F.col(value), fold, fold.step)
+    return _fold_keys(partial, keys, [], "_summary", fold, fold.merge)
 
 
 def fold_in_order(
@@ -59,39 +73,37 @@ def fold_in_order(
 ) -> DataFrame:
     """Fold each key's values by ascending ``order``.
 
-    With a merge function, a hot key is cut into consecutive pieces, which are folded in parallel
-    and merged from first to last. Pieces also end wherever a ``cut_at`` column changes, for
-    merges that hold only within such a stretch. Without one the fold is sequential by nature,
-    and each key streams through one task.
+    With a merge function, a hot key's equal rows are counted before the shuffle. The key is then
+    cut into consecutive pieces, which are folded in parallel and merged from first to last. Pieces
+    also end wherever a ``cut_at`` column changes, for merges that hold only within such a stretch.
+    Without one the fold is sequential by nature, and each key streams through one task.
     """
-
-    def sequentially(part: DataFrame) -> DataFrame:
-        ordered = part.repartition(*keys).sortWithinPartitions(*keys, *order)
-        return _fold_runs(ordered, keys, F.col(value), fold, fold.step).select(*keys, "_summary.*")
-
     hot = estimate_hot_keys(rows, keys) if fold.merge else None
     if not hot:
-        return sequentially(rows)
+        return _fold_keys(rows, keys, order, value, fold, fold.step)
 
-    # The input partition breaks ties, so that a range can end among equal rows.
     ranges = (
         hot.only(rows)
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .sortWithinPartitions(*keys, *order)
+        .groupBy(*dict.fromkeys([*keys, *order, *cut_at, value]))
+        .agg(F.count("*").alias("_copies"))
+        .orderBy(*keys, *order, value)
     )
-    pieces = _fold_runs(ranges, [*keys, *cut_at], F.col(value), fold, fold.step)
+    pieces = _fold_runs(ranges, [*keys, *cut_at], F.struct(value, "_copies"), fold, fold.add_copies)
     numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
-    merged = _merge_summaries(numbered, keys, ["_piece"], fold)
-    return sequentially(hot.without(rows)).unionByName(merged)
+    merged = _fold_keys(numbered, keys, ["_piece"], "_summary", fold, fold.merge)
+    return _fold_keys(hot.without(rows), keys, order, value, fold, fold.step).unionByName(merged)
 
 
-def _merge_summaries(
-    summaries: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold
+def _fold_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, fold: Fold, step: Step
 ) -> DataFrame:
-    ordered = summaries.repartition(*keys).sortWithinPartitions(*keys, *order)
-    merged = _fold_runs(ordered, keys, F.col("_summary"), fold, fold.merge)
-    return merged.select(*keys, "_summary.*")
+    """Bring each key's rows together and fold them into the summary's columns."""
+    ordered = (
+        rows.repartition(*keys)
+        .withColumn("_hash", F.xxhash64(*keys))
+        .sortWithinPartitions("_hash", *keys, *order)
+    )
+    return _fold_runs(ordered, keys, F.col(value), fold, step).select(*keys, "_summary.*")
 
 
 def _fold_runs(
@@ -138,5 +150,8 @@ def _to_python(values: pa.Array) -> list:
     """An Arrow column as Python values, with structs as tuples."""
     if pa.types.is_struct(values.type):
         return list(zip(*map(_to_python, values.flatten())))
+    if pa.types.is_list(values.type) and not values.null_count:
+        items, offsets = _to_python(values.values), _to_python(values.offsets)
+        return [items[begin:end] for begin, end in pairwise(offsets)]
     is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
     return values.to_numpy().tolist() if is_number and not values.null_count else values.to_pylist()

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.lineage import pin_observed
+from lexweave.lineage import pin_observed, pin_sized
 from lexweave.operators.graph.links import Links
+from lexweave.operators.joins import lookup_join, union_all
+from lexweave.session import hot_key_rows
 
 # Keeps a residual that equals the threshold, but for rounding, from pushing.
 THRESHOLD_SLACK = 1e-15
@@ -99,25 +101,37 @@ class Pusher:
         ``excess`` replaces that rule. Given the number of steps so far, it tells by what factor a
         row misses its goal, and the state is final when no factor is above 1.
         """
-        done, planned = 0, MAX_STEPS_PER_CHECKPOINT
+        done, planned, finished = 0, MAX_STEPS_PER_CHECKPOINT, []
         while True:
             planned = min(planned, self._walk.max_steps - done)
-            linked = self._links.attach(state)
-            for _ in range(planned):
-                linked = self._links.deliver(self._send(linked), self._sums)
             done += planned
             factor = excess(done) if excess else self._pressure / self._walk.threshold
-            judged = linked.where(self._links.is_original).select(*self._columns, factor.alias("by"))
-            pinned, seen = pin_observed(judged, worst=F.max("by"))
-            state, worst = pinned.drop("by"), seen["worst"] or 0.0
-            if worst <= 1:
-                return state
+            judged = self._advance(state, planned).select(*self._columns, factor.alias("excess"))
+            state, seen = pin_observed(judged, worst=F.max("excess"), n_rows=F.count("*"))
+            if (seen["worst"] or 0) <= 1:
+                return union_all([*finished, state]).select(*self._columns)
             if done >= self._walk.max_steps:
                 raise NotConverged(f"PageRank has not converged after {done} steps")
+            if self._links.run and seen["n_rows"] > hot_key_rows(state.sparkSession):
+                state, resting = self._split_runs(state)
+                finished.append(resting)
             # Residuals fall by about half in a step. Steps beyond the last push change nothing.
-            expected = MIN_STEPS_PER_CHECKPOINT + math.floor(math.log2(worst))
+            expected = MIN_STEPS_PER_CHECKPOINT + math.floor(math.log2(seen["worst"]))
             planned = min(expected, MAX_STEPS_PER_CHECKPOINT)
 
+    def _advance(self, state: DataFrame, n_steps: int) -> DataFrame:
+        """The state after some steps, with each node's degree."""
+        linked = self._links.attach(state)
+        for _ in range(n_steps):
+            linked = self._links.deliver(self._send(linked), self._sums)
+        return linked.where(self._links.is_original)
+
+    def _split_runs(self, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The runs that can still push and the others, which need not be shuffled any more."""
+        run = self._links.run
+        active = pin_sized(state.where(F.col("excess") > 1).select(*run).distinct())
+        return tuple(lookup_join(state, active, run, how) for how in ("left_semi", "left_anti"))
+
     def _send(self, linked: DataFrame) -> DataFrame:
         divided = linked.select("*", *self._outcome)
         return divided.select("*", self._recipients).select(*self._message)

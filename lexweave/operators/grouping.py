@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.operators.skew import count_hot_keys
+from lexweave.operators.skew import estimate_hot_keys
 from lexweave.session import hot_key_rows
 
 PAGE_SIZE = 10_000
@@ -17,7 +17,7 @@ def list_pages(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> D
     A key with more than about ``PAGE_SIZE`` values gets several rows, built by different tasks;
     ``is_split`` marks them. This is the form to store or write when a key may be arbitrarily hot.
     """
-    hot = count_hot_keys(rows, keys, F.lit(1), min(PAGE_SIZE, hot_key_rows(rows.sparkSession)))
+    hot = estimate_hot_keys(rows, keys, min(PAGE_SIZE, hot_key_rows(rows.sparkSession)))
     nulls = F.array_repeat(F.lit(None), F.count_if(F.isnull(value)).cast("int"))
     values = F.concat(nulls, F.sort_array(F.collect_list(value))).alias(name)
     whole = hot.without(rows).groupBy(*keys).agg(values, F.lit(False).alias("is_split"))

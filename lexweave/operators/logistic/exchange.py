@@ -36,6 +36,7 @@ BUNDLE_BYTES = 4 * 2**20
 PASSES_PER_CHECKPOINT = 5
 
 _MESSAGES = from_arrow_schema(tasks.MESSAGES)
+_RESULTS = from_arrow_schema(tasks.RESULTS)
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,8 @@ class Trained(NamedTuple):
     fit: DataFrame
 
     @classmethod
-    def from_messages(cls, results: DataFrame) -> Trained:
-        key, values = F.col("keys")[0], F.col("values")
+    def from_results(cls, results: DataFrame) -> Trained:
+        key, values = F.col("key"), F.col("values")
         measures = [values[place].alias(name) for place, name in enumerate(FIT_MEASURES)]
         weights = results.where(F.col("kind") == MODEL).select(key, values)
         fit = results.where(F.col("kind") == FIT).select(key.alias("measurement"), *measures)
@@ -79,7 +80,7 @@ class Trained(NamedTuple):
 
     @classmethod
     def nothing(cls, spark: SparkSession) -> Trained:
-        return cls.from_messages(spark.createDataFrame([], _MESSAGES).limit(0))
+        return cls.from_results(spark.createDataFrame([], _RESULTS).limit(0))
 
 
 def run_passes(
@@ -99,15 +100,17 @@ def run_passes(
         return messages.repartitionById(n_shards, "slice").groupBy("slice")
 
     with laid_out(_pack(examples, layout), n_shards) as shards:
-        changes = _first_messages(shards, start, n_shards)
+        changes = _first_questions(shards, n_shards)
+        if start is not None:
+            changes = changes.union(start.mapInArrow(tasks.slicer(width, n_shards), _MESSAGES))
         for number, step in enumerate(passes):
             if number and number % PASSES_PER_CHECKPOINT == 0:
                 changes = pin(changes)
             answers = by_slice(changes).applyInArrow(tasks.mixer(width), _MESSAGES)
             inputs = _ahead_of_bundles(answers.repartitionById(n_shards, "shard"), shards)
-            changes = inputs.mapInArrow(tasks.learner(step, width, n_shards), _MESSAGES)
-        results = by_slice(changes).applyInArrow(tasks.finisher(width), _MESSAGES)
-        return Trained.from_messages(pin(results))
+            changes = inputs.mapInArrow(tasks.learner(step, width), _MESSAGES)
+        results = by_slice(changes).applyInArrow(tasks.finisher(width), _RESULTS)
+        return Trained.from_results(pin(results))
 
 
 def _pack(examples: DataFrame, layout: Layout) -> DataFrame:
@@ -128,19 +131,14 @@ def _pack(examples: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _first_messages(shards: DataFrame, start: DataFrame | None, n_slices: int) -> DataFrame:
-    """Each shard asks for the features that it uses, and stored weights go to their slices."""
-    home = (F.col("feature") % n_slices).alias("slice")
-    questions = (
+def _first_questions(shards: DataFrame, n_slices: int) -> DataFrame:
+    """Each shard asks the slices for the features that it uses."""
+    return (
         shards.select("shard", F.explode("features").alias("feature"))
         .distinct()
-        .groupBy("shard", home, F.lit(SHARD).alias("kind"))
-        .agg(F.collect_list("feature").alias("keys"))
-        .withColumn("values", F.array().cast("array<double>"))
+        .groupBy("shard", (F.col("feature") % n_slices).alias("slice"), F.lit(SHARD).alias("kind"))
+        .agg(F.collect_list("feature").alias("keys"), F.lit(None).cast("binary").alias("values"))
     )
-    if start is None:
-        return questions
-    return questions.union(start.select(home, home, F.lit(MODEL), F.array("feature"), "weights"))
 
 
 def _ahead_of_bundles(answers: DataFrame, shards: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """What one shard and one slice do with their messages in a pass of ``exchange``.
 
-A message has ``keys`` and a row of ``values`` for each key, stored one row after another.
+A message has ``keys`` and a matrix of ``values`` with a row for each key. Spark only carries
+these matrices, so they travel as bytes, which it copies whole instead of number by number.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,11 +24,9 @@ MESSAGES = pa.schema(
         "slice": pa.int32(),
         "kind": pa.int32(),
         "keys": pa.list_(pa.int32()),
-        "values": pa.list_(pa.float64()),
+        "values": pa.binary(),
     }
 )
-
-# Spark reads a bundle's features. Its other arrays pass through as bytes, which is cheaper.
 BUNDLES = pa.schema(
     {
         "shard": pa.int32(),
@@ -36,6 +35,9 @@ BUNDLES = pa.schema(
         **{name: pa.binary() for name in Bundle._fields[1:]},
     }
 )
+RESULTS = pa.schema({"kind": pa.int32(), "key": pa.int32(), "values": pa.list_(pa.float64())})
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -54,64 +56,79 @@ def pack(documents: pa.Table) -> pa.Table:
     return pa.table([documents["shard"][:1], documents["bundle"][:1], *cells], schema=BUNDLES)
 
 
-def learner(step: Pass, width: int, n_slices: int):
+def slicer(width: int, n_slices: int) -> Callable[[Batches], Batches]:
+    """Turns rows of ``feature`` and ``weights`` into messages to their slices."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            features = batch["feature"].to_numpy()
+            weights = batch["weights"].flatten().to_numpy().reshape(-1, width)
+            order = np.argsort(features % n_slices)
+            homes, sizes = np.unique(features % n_slices, return_counts=True)
+            yield _messages((homes, homes, MODEL), sizes, features[order], weights[order])
+
+    return cut
+
+
+def learner(step: Pass, width: int) -> Callable[[Batches], Batches]:
     """A shard's part of a pass, as a function of its answers followed by its bundles."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Batches) -> Batches:
         shard, inbox, bundles = _open_shard(batches)
-        features, weights = _contents(inbox, SHARD, width)
+        features, weights = _contents(inbox, [SHARD], width)
         order = np.argsort(features)
-        features, weights = features[order], weights[order]
-        changes, fit = np.zeros_like(weights), np.zeros(len(FIT_MEASURES))
+        changes, fit = np.zeros(weights.shape), np.zeros(len(FIT_MEASURES))
         for bundle in bundles:
-            places = np.searchsorted(features, bundle.features)
+            places = order[np.searchsorted(features, bundle.features, sorter=order)]
+            used = weights.take(places, axis=0)
             if step.measure:
-                fit += measure_fit(bundle, weights[places])
+                fit += measure_fit(bundle, used)
             if step.learn:
-                changes[places] += step.learn(bundle, weights[places])
-        yield _to_slices(shard, SHARD, features, changes, n_slices)
+                changes[places] += step.learn(bundle, used)
+        yield _replies(inbox, features, changes)
 
-        own_features, own_weights = _contents(inbox, MODEL, width)
-        yield _to_slices(shard, MODEL, own_features, own_weights * step.keep, n_slices)
-        _, history = _contents(inbox, FIT, len(FIT_MEASURES))
+        own_features, own_weights = _contents(inbox, [MODEL], width)
+        yield _message(shard, MODEL, own_features, own_weights * step.keep)
+        _, history = _contents(inbox, [FIT], len(FIT_MEASURES))
         if step.measure:
             history = np.vstack([history, fit])
-        yield _one_per_key(shard, FIT, np.arange(len(history)), history)
+        yield _message(shard, FIT, np.arange(len(history)), history)
 
     return learn
 
 
-def mixer(width: int):
+def mixer(width: int) -> Callable[[pa.Table], pa.Table]:
     """A slice's part of a pass, as a function of the messages to it."""
 
     def mix(inbox: pa.Table) -> pa.Table:
-        home, features, weights = _summed(inbox, width)
-        questions = _of_kind(inbox, SHARD)
-        asked = pc.list_flatten(questions["keys"]).to_numpy()
-        answers = _messages(
-            (questions["shard"].to_numpy(), home, SHARD),
-            pc.list_value_length(questions["keys"]).to_numpy(),
-            asked,
-            weights[np.searchsorted(features, asked)],
+        home, (features, weights) = inbox["slice"][0].as_py(), _summed(inbox, width)
+        asked = _keys(inbox, [SHARD])
+        return pa.Table.from_batches(
+            [
+                _replies(inbox, asked, weights.take(np.searchsorted(features, asked), axis=0)),
+                _message(home, MODEL, features, weights),
+                _message(home, FIT, *_contents(inbox, [FIT], len(FIT_MEASURES))),
+            ]
         )
-        own = _messages((home, home, MODEL), [len(features)], features, weights)
-        return pa.concat_tables([pa.table(answers), pa.table(own), _of_kind(inbox, FIT)])
 
     return mix
 
 
-def finisher(width: int):
-    """Like ``mixer``, but gives a message per feature and no answers."""
+def finisher(width: int) -> Callable[[pa.Table], pa.Table]:
+    """Like ``mixer``, but gives ``RESULTS``: a row per feature and per measurement."""
 
     def finish(inbox: pa.Table) -> pa.Table:
-        home, features, weights = _summed(inbox, width)
-        model = _one_per_key(home, MODEL, features, weights)
-        return pa.concat_tables([pa.table(model), _of_kind(inbox, FIT)])
+        parts = {MODEL: _summed(inbox, width), FIT: _contents(inbox, [FIT], len(FIT_MEASURES))}
+        tables = []
+        for kind, (keys, values) in parts.items():
+            rows = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1])
+            tables.append(pa.table([np.full_like(keys, kind), keys, rows], schema=RESULTS))
+        return pa.concat_tables(tables)
 
     return finish
 
 
-def _open_shard(batches: Iterator[pa.RecordBatch]) -> tuple[int, pa.Table, Iterator[Bundle]]:
+def _open_shard(batches: Batches) -> tuple[int, pa.Table, Iterator[Bundle]]:
     """The shard's number and messages, and its bundles as a stream."""
     read = []
     for batch in batches:
@@ -132,47 +149,48 @@ def _open_shard(batches: Iterator[pa.RecordBatch]) -> tuple[int, pa.Table, Itera
     return inbox["shard"][0].as_py(), inbox, bundles()
 
 
-def _summed(inbox: pa.Table, width: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The slice's number, all features that it is told or asked about, and their new weights."""
-    about_weights = inbox.filter(pc.not_equal(inbox["kind"], FIT))
-    features = np.unique(pc.list_flatten(about_weights["keys"]).to_numpy())
-    has_values = pc.greater(pc.list_value_length(about_weights["values"]), 0)
-    keys, values = _unpack(about_weights.filter(has_values), width)
-    weights = sum_rows(np.searchsorted(features, keys), values, len(features))
-    return inbox["slice"][0].as_py(), features, weights
+def _summed(inbox: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All features that a slice is told or asked about, and their new weights."""
+    features = np.unique(_keys(inbox, [SHARD, MODEL]))
+    # A shard's first question comes without values.
+    keys, values = _contents(inbox.drop_null(), [SHARD, MODEL], width)
+    return features, sum_rows(np.searchsorted(features, keys), values, len(features))
 
 
-def _of_kind(inbox: pa.Table, kind: int) -> pa.Table:
-    return inbox.filter(pc.equal(inbox["kind"], kind)).cast(MESSAGES)
+def _column(inbox: pa.Table, kinds: list[int], name: str) -> pa.ChunkedArray:
+    return inbox[name].filter(pc.is_in(inbox["kind"], pa.array(kinds, pa.int32())))
 
 
-def _contents(inbox: pa.Table, kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return _unpack(_of_kind(inbox, kind), width)
+def _keys(inbox: pa.Table, kinds: list[int]) -> np.ndarray:
+    return pc.list_flatten(_column(inbox, kinds, "keys")).to_numpy()
 
 
-def _unpack(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = (pc.list_flatten(messages[name]).to_numpy() for name in ("keys", "values"))
-    return keys, values.reshape(-1, width)
+def _contents(inbox: pa.Table, kinds: list[int], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and value rows of all messages of the given kinds."""
+    cells = zip(inbox["kind"].to_pylist(), inbox["values"])
+    values = b"".join(cell.as_buffer() for kind, cell in cells if kind in kinds)
+    return _keys(inbox, kinds), np.frombuffer(values).reshape(-1, width)
 
 
-def _to_slices(
-    shard: int, kind: int, features: np.ndarray, values: np.ndarray, n_slices: int
-) -> pa.RecordBatch:
-    order = np.argsort(features % n_slices, kind="stable")
-    slices, sizes = np.unique(features % n_slices, return_counts=True)
-    return _messages((shard, slices, kind), sizes, features[order], values[order])
+def _replies(inbox: pa.Table, features: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """The messages between shards and slices again, with new values for the same features."""
+    shards, slices = (_column(inbox, [SHARD], name).to_numpy() for name in ("shard", "slice"))
+    sizes = pc.list_value_length(_column(inbox, [SHARD], "keys")).to_numpy()
+    return _messages((shards, slices, SHARD), sizes, features, values)
 
 
-def _one_per_key(home: int, kind: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    return _messages((home, home, kind), np.ones(len(keys), int), keys, values)
+def _message(home: int, kind: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    return _messages((home, home, kind), [len(keys)], keys, values)
 
 
 def _messages(address: tuple, sizes, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """Consecutive runs of keys as messages; shard, slice and kind are each one value or many."""
-    offsets = np.r_[0, np.cumsum(sizes)]
+    offsets, values = np.r_[0, np.cumsum(sizes)], np.ascontiguousarray(values, float)
+    byte_offsets = pa.array(offsets * values.shape[1] * values.itemsize, pa.int32())
+    buffers = [None, byte_offsets.buffers()[1], pa.py_buffer(values.ravel())]
     columns = [
         *(np.broadcast_to(part, len(sizes)).astype(np.int32) for part in address),
         pa.ListArray.from_arrays(offsets, keys.astype(np.int32)),
-        pa.ListArray.from_arrays(offsets * values.shape[1], pa.array(values.ravel(), pa.float64())),
+        pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
     ]
     return pa.record_batch(columns, schema=MESSAGES)

@@ -19,6 +19,10 @@ from lexweave.operators.logistic.exchange import Layout, Trained, run_passes
 from lexweave.operators.logistic.model import LogisticModel
 from lexweave.operators.logistic.tasks import Pass
 
+# One learner's weights sway with its last documents, so even a small corpus gets a few learners.
+STEADYING_BLOCKS = 4
+MIN_BLOCK_SIZE = 50
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -121,7 +125,8 @@ class ShuffledSgd:
 
     def census(self, documents: DataFrame) -> Census:
         n_docs, text_bytes, _ = BatchGradient().census(documents)
-        n_blocks = max(1, math.ceil(n_docs / self.block_size))
+        steadying = min(STEADYING_BLOCKS, n_docs // MIN_BLOCK_SIZE)
+        n_blocks = max(1, steadying, math.ceil(n_docs / self.block_size))
         return Census(n_docs, text_bytes, {n_docs / n_blocks: n_blocks})
 
     def block(self, census: Census, layout: Layout) -> Column:

@@ -1,18 +1,20 @@
 """Key phrase lists for years, topic words and labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.lineage import pin_sized
+from lexweave.functions.numeric import sum_vectors
+from lexweave.lineage import pin, pin_sized
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import targets
 from lexweave.operators.phrases.ngrams import PAIR, as_pairs, as_words, drop_stop_words, token_pairs
 from lexweave.operators.phrases.scoring import (
     Weights,
     best_phrases,
+    count_foregrounds,
     measure_phrases,
     per_foreground,
     weigh_phrases,
@@ -37,14 +39,25 @@ def without_stop_words(
     )
 
 
+def count_years(
+    counts: YearlyCounts, years: Collection[int], scope: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The counts of words and of pairs, with each of the years as a foreground."""
+    if not years:
+        raise ValueError("name at least one foreground year")
+    foregrounds = [F.col("pub_year") == year for year in years]
+    return (
+        count_foregrounds(counts.unigrams, ["word"], foregrounds),
+        count_foregrounds(counts.bigrams, [*scope, *PAIR], foregrounds),
+    )
+
+
 def score_years(
     counts: YearlyCounts, years: Mapping[int, Weights], scope: Sequence[str] = ()
 ) -> DataFrame:
     """Every pair's score with each ``fg_year`` as foreground and all others as background."""
-    if not years:
-        raise ValueError("name at least one foreground year")
-    foregrounds = [F.col("pub_year") == year for year in years]
-    scored = weigh_phrases(measure_phrases(*counts, foregrounds, scope), list(years.values()))
+    measured = measure_phrases(*count_years(counts, years, scope), len(years), scope)
+    scored = weigh_phrases(measured, list(years.values()))
     return scored.withColumn("fg_year", per_foreground(list(years)))
 
 
@@ -78,14 +91,19 @@ def phrases_by_label(
     if not labels:
         schema = "label string, rank int, phrase string, score double"
         return documents.sparkSession.createDataFrame([], schema)
-    stop_list = pin_sized(stop_words)
+    stop_list, width = pin_sized(stop_words), len(labels)
     marked = documents.withColumn("targets", targets(labels))
-    pairs = token_pairs(marked, ["targets"]).withColumn("n", F.lit(1))
-    unigrams = pairs.select("targets", F.col("word1").alias("word"), "n")
+    occurrences = token_pairs(marked, ["targets"]).withColumn("n", F.lit(1))
+    foregrounds = [F.col("targets")[place] for place in range(width)]
+    pairs = pin(count_foregrounds(occurrences, PAIR, foregrounds))
+    # Every token is the first word of one pair, so the texts need not be read again for words.
+    words = pairs.groupBy(F.col("word1").alias("word")).agg(
+        sum_vectors("fg", width).alias("fg"), F.sum("total").alias("total")
+    )
     measured = measure_phrases(
-        drop_stop_words(unigrams, stop_list),
+        drop_stop_words(words, stop_list),
         drop_stop_words(pairs.where(F.isnotnull("word2")), stop_list),
-        [F.col("targets")[place] for place in range(len(labels))],
+        width,
     )
-    scored = weigh_phrases(measured.where(F.col("fg") > 0), [weights] * len(labels))
+    scored = weigh_phrases(measured.where(F.col("fg") > 0), [weights] * width)
     return best_phrases(scored.withColumn("label", per_foreground(labels)), k, ["label"])

@@ -37,6 +37,13 @@ def drop_stop_words(ngrams: DataFrame, stop_words: Sized) -> DataFrame:
     return kept.select(*ngrams.columns)
 
 
+def count_listed_words(unigram_counts: DataFrame, word_list: DataFrame) -> DataFrame:
+    """The occurrences ``n`` of each listed ``word``, which shows what a stop list would remove."""
+    matches = lookup_join(as_words(unigram_counts), word_list, ["word"], "left_semi")
+    with_unused = matches.select("word", "n").union(word_list.select("word", F.lit(0)))
+    return with_unused.groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def token_pairs(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every lower-cased token as ``word1``, with the next of its document, if any, as ``word2``."""
     pairs = with_successors(F.col("_tokens"))

@@ -46,26 +46,20 @@ def corpus_totals(counts: DataFrame, kind: str, width: int, scope: Sequence[str]
 
 
 def measure_phrases(
-    unigrams: DataFrame,
-    bigrams: DataFrame,
-    foregrounds: Sequence[Column],
-    scope: Sequence[str] = (),
+    word_counts: DataFrame, pair_counts: DataFrame, width: int, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Counts, phraseness and informativeness of every word pair under every foreground.
 
-    ``unigrams`` has ``word`` and ``n``, and ``bigrams`` has ``word1``, ``word2`` and ``n``. A
-    foreground is a condition on the rows of both, and all other rows are its background. The
-    result's ``foreground`` is its place in the list. Bigrams that differ in the ``scope`` columns
-    form separate corpora, which share the unigrams. Phraseness is null without any unigram.
+    The inputs come from ``count_foregrounds``, by ``word`` and by ``word1`` and ``word2``, with
+    the same ``width`` conditions. The result's ``foreground`` is a condition's place in that list,
+    and all other rows are its background. Pairs that differ in the ``scope`` columns form separate
+    corpora, which share the words. Phraseness is null if there are no words.
     """
-    width = len(foregrounds)
-    words = pin_sized(count_foregrounds(unigrams, ["word"], foregrounds))
-    pairs = pin(count_foregrounds(bigrams, [*scope, *PAIR], foregrounds))
-
+    words, pairs = pin_sized(word_counts), pin(pair_counts)
     joined = pairs
-    word_counts = words.view(lambda counts: counts.drop("total"))
     for word, counts in zip(PAIR, ("u1", "u2")):
-        joined = lookup_join(joined, word_counts.renamed(word=word, fg=counts), [word], "left")
+        table = words.view(lambda rows: rows.drop("total")).renamed(word=word, fg=counts)
+        joined = lookup_join(joined, table, [word], "left", keys_from=pairs)
     joined = attach_totals(joined, corpus_totals(pairs, "bigram", width, scope), scope)
     joined = attach_scalars(joined, corpus_totals(words.frame, "unigram", width))
 

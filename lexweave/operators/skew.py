@@ -1,7 +1,9 @@
 """Finding the keys that are too heavy for one task, and salting only those."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.weights.n_rows > 0
 
+    def heaviest(self, n_keys: int) -> HotKeys:
+        """About the ``n_keys`` heaviest of the hot keys."""
+        if self.weights.n_rows <= n_keys:
+            return self
+        lighter_share = 1 - n_keys / self.weights.n_rows
+        cut = self.weights.frame.agg(F.percentile_approx(KEY_WEIGHT, lighter_share)).scalar()
+        return replace(self, weights=pin_sized(self.weights.frame.where(F.col(KEY_WEIGHT) > cut)))
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``KEY_WEIGHT``: the total weight of a row's key if that is hot, otherwise null."""
         if not self:
@@ -71,12 +81,12 @@ def count_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column, capacit
     return HotKeys(keys, capacity, pin_sized(weights), overall.get["weight"] or 0)
 
 
-def estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with too many rows for one task, judged from a sample.
+def estimate_hot_keys(rows: DataFrame, keys: Sequence[str], capacity: int | None = None) -> HotKeys:
+    """The keys with over ``capacity`` rows, by default too many for one task, from a sample.
 
     The estimate decides only where rows are processed, never which rows are.
     """
-    capacity = hot_key_rows(rows.sparkSession)
+    capacity = capacity or hot_key_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLE_HITS / capacity)
     sample = rows.select(*keys).sample(fraction=fraction, seed=0)
     return count_hot_keys(sample, keys, F.lit(1 / fraction), capacity)

@@ -28,8 +28,7 @@ def current_word_counts(spark: SparkSession, data_dir: str, folder: str | None =
 def merged_bigram_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each word pair's total per year, merged delivery by delivery."""
     totals = YearlyTotals(spark, folder or scratch_folder(spark, "bigram-totals"), PAIR)
-    for delivery, counts in each_delivery(load_counts(spark, data_dir, "bigram_counts")):
-        totals.apply(as_pairs(counts), f"delivery{delivery}")
+    totals.apply_deliveries(as_pairs(load_counts(spark, data_dir, "bigram_counts")))
     return totals.current()
 
 

@@ -11,12 +11,7 @@ from lexweave.operators.heavy_hitters import heavy_hitters
 from lexweave.operators.joins import attach_scalars, union_all
 from lexweave.operators.phrases import lists
 from lexweave.operators.phrases.ngrams import PAIR, count_ngrams
-from lexweave.operators.phrases.scoring import (
-    Weights,
-    corpus_totals,
-    count_foregrounds,
-    measure_phrases,
-)
+from lexweave.operators.phrases.scoring import Weights, corpus_totals, measure_phrases
 from lexweave.sources.tables import load_counts, load_documents, load_labels, load_table
 from lexweave.sources.writers import write_ngram_counts, write_phrase_lists
 
@@ -50,22 +45,21 @@ def counts_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word pair's count in the foreground year and in all other years."""
-    counts = _count_year(load_yearly_counts(spark, data_dir).bigrams, PAIR)
+    _, counts = _count_year(spark, data_dir)
     fg = F.col("fg")[0]
     return counts.select(*PAIR, fg.alias("fg"), (F.col("total") - fg).alias("bg"))
 
 
 def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count in the foreground year, which is 0 for words of other years."""
-    counts = _count_year(load_yearly_counts(spark, data_dir).unigrams, ["word"])
+    counts, _ = _count_year(spark, data_dir)
     return counts.select("word", F.col("fg")[0].alias("fg"))
 
 
 def totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five corpus totals that smooth the phrase probabilities."""
-    counts = load_yearly_counts(spark, data_dir)
-    of_bigrams = corpus_totals(_count_year(counts.bigrams, PAIR), "bigram", 1)
-    of_unigrams = corpus_totals(_count_year(counts.unigrams, ["word"]), "unigram", 1)
+    words, pairs = _count_year(spark, data_dir)
+    of_unigrams, of_bigrams = corpus_totals(words, "unigram", 1), corpus_totals(pairs, "bigram", 1)
     bigram_fg = F.col("bigram_fg")[0]
     return attach_scalars(of_bigrams, of_unigrams).select(
         "n_bigrams",
@@ -78,8 +72,7 @@ def totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word pair's counts, phraseness and informativeness, for any later weighting."""
-    counts = load_yearly_counts(spark, data_dir)
-    return measure_phrases(*counts, [F.col("pub_year") == FOREGROUND_YEAR]).drop("foreground")
+    return measure_phrases(*_count_year(spark, data_dir), width=1).drop("foreground")
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +139,5 @@ def frequent_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(load_yearly_counts(spark, data_dir).bigrams, PAIR, "n", FREQUENT_SHARE)
 
 
-def _count_year(ngrams: DataFrame, keys) -> DataFrame:
-    return count_foregrounds(ngrams, keys, [F.col("pub_year") == FOREGROUND_YEAR])
+def _count_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return lists.count_years(load_yearly_counts(spark, data_dir), [FOREGROUND_YEAR])

@@ -172,16 +172,20 @@ def recency_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_in_order(bigrams, ["ngram"], ["pub_year", "n"], "n", RECENCY, cut_at=["pub_year"])
 
 
+def _add_size(summary: tuple, n: int) -> tuple:
+    n_values, total, largest = summary
+    if n_values < N_LARGEST_COUNTS or n > largest[-1]:
+        largest = sorted([*largest, n], reverse=True)[:N_LARGEST_COUNTS]
+    return n_values + 1, total + n, largest
+
+
 def _merge_sizes(one: tuple, other: tuple) -> tuple:
     largest = sorted([*one[2], *other[2]], reverse=True)[:N_LARGEST_COUNTS]
     return one[0] + other[0], one[1] + other[1], largest
 
 
 COUNT_SUMMARY = Fold(
-    "n_values long, total double, top_counts array<long>",
-    (0, 0.0, ()),
-    lambda summary, n: _merge_sizes(summary, (1, n, (n,))),
-    _merge_sizes,
+    "n_values long, total double, top_counts array<long>", (0, 0.0, ()), _add_size, _merge_sizes
 )
 
 

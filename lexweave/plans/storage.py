@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from lexweave.functions.text import split_labels
 from lexweave.lineage import pin, scratch_folder
+from lexweave.operators.bayes.events import count_events
 from lexweave.operators.joins import union_all
+from lexweave.operators.phrases.lists import score_years
+from lexweave.operators.phrases.scoring import Weights, best_first
 from lexweave.operators.vocabulary import count_tokens
+from lexweave.plans import graph, logistic, phrases
+from lexweave.sources import formats, writers
 from lexweave.sources.lines import read_lines, tab_separated, write_lines
 from lexweave.sources.store import reuse_or_store, store_table
 from lexweave.sources.tables import load_documents, load_table
@@ -46,3 +51,33 @@ def exported_bigrams(spark: SparkSession, data_dir: str, folder: str | None = No
     bigrams = load_table(spark, data_dir, "bigram_counts")
     write_lines(bigrams, tab_separated("ngram", "pub_year", "n"), folder, replace=True)
     return read_lines(spark, folder)
+
+
+def exported_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the Naive Bayes training events as lines of key and count."""
+    folder = folder or scratch_folder(spark, "event-lines")
+    writers.write_event_counts(count_events(load_documents(spark, data_dir, "train_docs")), folder)
+    return read_lines(spark, folder)
+
+
+def exported_labels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write a line with the likely labels of each test document."""
+    folder = folder or scratch_folder(spark, "label-lines")
+    writers.write_label_predictions(logistic.likely_labels(spark, data_dir), folder)
+    return read_lines(spark, folder)
+
+
+def exported_phrases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every phrase's score for the foreground year, best first across the files."""
+    folder = folder or scratch_folder(spark, "phrase-lines")
+    counts = phrases.load_yearly_counts(spark, data_dir)
+    scores = score_years(counts, {phrases.FOREGROUND_YEAR: Weights()})
+    writers.write_phrase_scores(scores.orderBy(*best_first()), folder)
+    return formats.read_records(spark, folder, formats.phrase_score)
+
+
+def exported_community(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the scores of the pages in one page's community."""
+    folder = folder or scratch_folder(spark, "score-lines")
+    writers.write_node_scores(graph.community(spark, data_dir), folder)
+    return formats.read_records(spark, folder, formats.node_score)

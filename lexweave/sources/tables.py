@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, and the clean views of them that operators take."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ SCHEMAS = {
 
 # Below this size one task is done before a shuffle could have spread the rows.
 MIN_SPREAD_BYTES = 512 * 2**10
-COUNT_BYTES_PER_CORE = 2 * 2**20
+COUNT_BYTES_PER_CORE = 2**20
 TEXT_BYTES_PER_CORE = 64 * 2**20
 
 
@@ -34,19 +36,21 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame, bytes_per_core: int) -> DataFrame:
+def spread(table: DataFrame, by: Sequence[str], bytes_per_core: int) -> DataFrame:
     """Deal a table over all cores if it is too small to have a Parquet row group for each.
 
     A table of ``bytes_per_core`` or more for every core is returned as it is, without a shuffle.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return table.repartition(cores) if MIN_SPREAD_BYTES < size < cores * bytes_per_core else table
+    is_narrow = MIN_SPREAD_BYTES < size < cores * bytes_per_core
+    return table.repartition(cores, *by) if is_narrow else table
 
 
 def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a table whose ``text`` is about to be tokenized."""
-    return spread(load_table(spark, data_dir, name), TEXT_BYTES_PER_CORE)
+    table = load_table(spark, data_dir, name)
+    return spread(table, table.columns[:1], TEXT_BYTES_PER_CORE)
 
 
 def as_documents(table: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def as_counts(table: DataFrame) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Usable n-gram counts: ``ngram``, ``pub_year``, ``n`` and ``delivery``."""
-    return as_counts(spread(load_table(spark, data_dir, name), COUNT_BYTES_PER_CORE))
+    table = load_table(spark, data_dir, name)
+    return as_counts(spread(table, ["ngram", "pub_year"], COUNT_BYTES_PER_CORE))
 
 
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

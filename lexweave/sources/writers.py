@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.functions.numeric import format_significant
 from lexweave.sources.lines import tab_separated, write_lines
 
+# Escaping may triple a name, and file systems allow 255 bytes.
+MAX_FOLDER_NAME_BYTES = 75
+
 
 def write_event_counts(events: DataFrame, folder: str, replace: bool = False) -> None:
     """``key TAB count`` for each Naive Bayes event."""
@@ -41,10 +44,18 @@ def write_phrase_lists(
     ranked: DataFrame, folder: str, per: Sequence[str] = (), replace: bool = False
 ) -> None:
     """Each top list as one file of ``phrase:score`` lines, best first."""
+    ranked = ranked.withColumns({name: _folder_name(name) for name in per})
     together = ranked.repartition(*per) if per else ranked.repartition(1)
     write_phrase_scores(together.sortWithinPartitions(*per, "rank"), folder, per, replace)
 
 
+def _folder_name(column: str) -> Column:
+    """A value as it is, or if that is too long for a file system, its start and its digest."""
+    text = F.col(column).cast("string")
+    shortened = F.concat_ws("~", F.substring(text, 1, 16), F.md5(text))
+    return F.when(F.octet_length(text) > MAX_FOLDER_NAME_BYTES, shortened).otherwise(text)
+
+
 def write_node_scores(scores: DataFrame, folder: str, replace: bool = False) -> None:
     """``node TAB score`` for each node, in any order."""
     write_lines(scores, tab_separated("node", "p"), folder, replace=replace)

@@ -11,7 +11,7 @@ from lexweave.operators.phrases.lists import YearlyCounts, phrases_of_year
 from lexweave.operators.phrases.ngrams import PAIR, as_pairs, as_words, drop_stop_words
 from lexweave.operators.phrases.scoring import Weights
 from lexweave.sources.versions import MergedTable, VersionedTable
-from lexweave.streaming.deliveries import start_batches
+from lexweave.streaming.deliveries import each_delivery, start_batches
 
 
 class YearlyTotals(MergedTable):
@@ -25,10 +25,18 @@ class YearlyTotals(MergedTable):
 
         keys = "".join(f"{word} string, " for word in words)
         super().__init__(spark, folder, keys + "pub_year int, n long, last_delivery int", combine)
+        self._words = words
 
     def apply(self, counts: DataFrame, tag: str) -> None:
+        """Merge count rows as one update."""
         self.merge(tag, self.combine(counts.withColumnRenamed("delivery", "last_delivery")))
 
+    def apply_deliveries(self, counts: DataFrame) -> None:
+        """Merge each delivery that is not yet applied as an update of its own, in order."""
+        sums = counts.groupBy(*self._words, "pub_year", "delivery").agg(F.sum("n").alias("n"))
+        for delivery, changes in each_delivery(sums):
+            self.merge(f"delivery{delivery}", changes.withColumnRenamed("delivery", "last_delivery"))
+
 
 class PhraseTracker:
     """One year's best phrases over all counts so far, in the table ``phrases``.

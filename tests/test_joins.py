@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from lexweave.operators import joins
 from lexweave.operators.skew import SALT, count_hot_keys, estimate_hot_keys
+from lexweave.session import BROADCAST_BYTES, settings_changed
 from tests.compare import assert_rows, final_plan, rows_of
 
 
@@ -33,6 +34,18 @@ def test_a_large_table_is_joined_on_salted_keys(skewed, table, as_if_large):
     assert any("Exchange hashpartitioning" in line and SALT in line for line in plan.splitlines())
 
 
+@pytest.mark.parametrize("how", joins.LOOKUP_JOIN_TYPES)
+@pytest.mark.parametrize("budget, is_salted", [(4000, False), (400, True)])
+def test_frequent_keys_of_a_large_table_are_joined_in_place(spark, as_if_large, how, budget, is_salted):
+    rows = spark.range(1, 500).selectExpr("nullif(int(sqrt(id)), 20) AS k", "id")
+    table = spark.range(3, 300).selectExpr("int(id) AS k", "-id AS w").where("k != 21")
+    with settings_changed(spark, {BROADCAST_BYTES: str(budget)}):
+        joined = joins.lookup_join(rows, table, ["k"], how)
+    plan = final_plan(joined)
+    assert "BroadcastHashJoin [k#" in plan and (SALT in plan) == is_salted
+    assert_rows(joined, rows_of(rows.join(table, "k", how)))
+
+
 def test_full_joins_are_left_to_spark(skewed, table):
     with pytest.raises(ValueError, match="how must be"):
         joins.lookup_join(skewed, table, ["k"], "full")

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from itertools import product
 
@@ -14,7 +15,7 @@ from lexweave.operators.logistic.training import (
     ShuffledSgd,
     Trainer,
 )
-from lexweave.plans import bayes_sql, logistic
+from lexweave.plans import bayes_sql, logistic, storage
 from lexweave.session import settings_changed
 from tests import brute_force
 from tests.brute_force import DOCUMENT_SCHEMA, Document
@@ -125,6 +126,19 @@ def test_scores_predictions_and_metrics(spark, model, weights, held_out, at_both
     assert_rows(metrics, [(label, *(outcomes[label, *case] for case in cases)) for label in LABELS])
 
 
+def test_exported_lines_hold_the_likely_labels(spark, odd_tables, weights, held_out):
+    def rounded(line):
+        return re.sub(r"0\.\d+", lambda p: f"{float(p[0]):.9f}", line)
+
+    expected = []
+    for each in held_out:
+        chances = [brute_force.sigmoid(brute_force.margin(weights[label], each.text)) for label in LABELS]
+        pairs = [f"{label}\t{p:.9f}" for label, p in zip(LABELS, chances) if p > 0.5]
+        expected.append(f"{each.doc_id}\t{','.join(pairs)}")
+    lines = storage.exported_labels(spark, odd_tables).collect()
+    assert sorted(rounded(row.line) for row in lines) == sorted(expected)
+
+
 def test_auc_equals_counting_all_pairs(spark, odd_tables, weights, held_out):
     expected = []
     for label in LABELS:

@@ -47,6 +47,6 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
     assert "ReadSchema: struct<ngram:string>" in counted
 
 
-def test_texts_are_tokenized_once(spark, small_tables):
+def test_texts_are_split_on_white_space_once(spark, small_tables):
     for plan in (bayes.event_counts, bayes.word_counts, phrases.bigram_counts):
-        assert final_plan(plan(spark, small_tables)).count("regexp_extract_all(") == 1
+        assert final_plan(plan(spark, small_tables)).count(r", [ \t\n") == 1
