@@ -38,14 +38,19 @@ def hashed_features(text: Column | str, n_buckets: int) -> Column:
     """
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def hash_texts(texts: pa.Array) -> pa.Array:
-        rows, hashes = _hash_tokens(texts)
-        pairs = np.sort(rows << 32 | hashes % n_buckets)
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs.astype(np.int32))
-
-    return hash_texts(F.coalesce(text, F.lit("")).cast("binary"))
+    def features_of(texts: pa.Array) -> pa.Array:
+        rows, features = hash_texts(texts, n_buckets)
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), features.astype(np.int32))
+
+    return features_of(F.coalesce(text, F.lit("")))
+
+
+def hash_texts(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of row number and bucket in a batch of texts, in ascending order."""
+    rows, hashes = _hash_tokens(texts)
+    pairs = np.sort(rows * n_buckets + hashes % n_buckets)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], n_buckets)
 
 
 def _hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

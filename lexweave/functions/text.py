@@ -38,12 +38,3 @@ def with_successors(items: Column) -> Column:
     """Each element of an array as ``word1`` beside the next as ``word2``, null at the end."""
     following = F.slice(items, 2, F.size(items))
     return F.arrays_zip(items.alias("word1"), following.alias("word2"))
-
-
-def once(expensive: Column) -> Column:
-    """Evaluate an expression once per row, however many later filters mention it.
-
-    Catalyst copies a projected expression into every predicate that it pushes down, but it
-    leaves the output of a generator alone.
-    """
-    return F.explode(F.array(expensive))

@@ -54,7 +54,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def pin(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint and cut its lineage."""
     checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    # Otherwise the shuffle files would stay until a garbage collection, and pile up in a loop.
+    frame.rdd.cleanShuffleDependencies()
+    return pinned
 
 
 def pin_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

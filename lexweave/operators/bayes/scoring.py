@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexweave.functions.hints import once
 from lexweave.functions.numeric import sum_vectors
-from lexweave.functions.text import once, tokens
+from lexweave.functions.text import tokens
 from lexweave.lineage import Sized, pin_observed, pin_sized, total_bytes
 from lexweave.operators.bayes.model import BayesModel
 from lexweave.operators.joins import lookup_join

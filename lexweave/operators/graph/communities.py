@@ -7,7 +7,7 @@ The windows here cover one start's pushing nodes, whose edges number fewer than
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexweave.functions.text import once
+from lexweave.functions.hints import once
 from lexweave.lineage import pin
 from lexweave.operators.graph.pagerank import by_descending_score, personalized_runs
 from lexweave.operators.graph.push import Walk

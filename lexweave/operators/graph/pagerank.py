@@ -104,7 +104,7 @@ def global_pagerank(adjacency: DataFrame, walk: Walk, tolerance: float = 1e-3) -
     Every score is within the relative ``tolerance`` of the exact one; the walk's ``epsilon``
     plays no part. What flows to nodes without outgoing edges is lost.
     """
-    # A walk that never stays put and restarts more often has the same scores, and needs fewer steps.
+    # A walk that never stays put and restarts more often reaches the same scores in fewer steps.
     restart = walk.alpha / (1 - walk.stays)
     brisk = replace(walk, alpha=restart, epsilon=0.0, laziness=0.0)
 

@@ -106,8 +106,8 @@ class Pusher:
             planned = min(planned, self._walk.max_steps - done)
             done += planned
             factor = excess(done) if excess else self._pressure / self._walk.threshold
-            judged = self._advance(state, planned).select(*self._columns, factor.alias("excess"))
-            state, seen = pin_observed(judged, worst=F.max("excess"), n_rows=F.count("*"))
+            rated = self._advance(state, planned).select(*self._columns, factor.alias("excess"))
+            state, seen = pin_observed(rated, worst=F.max("excess"), n_rows=F.count("*"))
             if (seen["worst"] or 0) <= 1:
                 return union_all([*finished, state]).select(*self._columns)
             if done >= self._walk.max_steps:

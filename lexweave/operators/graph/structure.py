@@ -37,14 +37,11 @@ def in_degrees(adjacency: DataFrame) -> DataFrame:
 
 def symmetrize(adjacency: DataFrame) -> DataFrame:
     """The edges of the undirected simple graph, in both directions; ``is_added`` marks new ones."""
-    directions = F.array(
-        F.struct("src", "dst", F.lit(False).alias("is_added")),
-        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("is_added")),
-    )
+    both_ways = F.stack(F.lit(2), "src", "dst", F.lit(False), "dst", "src", F.lit(True))
     return (
         edges(adjacency)
         .where(F.col("src") != F.col("dst"))
-        .select(F.inline(directions))
+        .select(both_ways.alias("src", "dst", "is_added"))
         .groupBy("src", "dst")
         .agg(F.every("is_added").alias("is_added"))
     )

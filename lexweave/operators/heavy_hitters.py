@@ -54,4 +54,5 @@ def _cut(counters: pa.Table, keys: list[str], n_counters: int) -> pa.Table:
     counts = summed["n_estimate_sum"].to_numpy()
     if len(counts) > n_counters:
         counts = counts - np.partition(counts, -n_counters - 1)[-n_counters - 1]
-    return pa.table([*summed.select(keys).columns, counts], schema=counters.schema).filter(counts > 0)
+    lowered = pa.table([*summed.select(keys).columns, counts], schema=counters.schema)
+    return lowered.filter(counts > 0)

@@ -41,18 +41,20 @@ _RESULTS = from_arrow_schema(tasks.RESULTS)
 
 @dataclass(frozen=True)
 class Layout:
-    """How many shards a corpus is cut into, and how many bundles in all.
+    """How many shards a corpus is cut into, how many bundles in all, and its feature buckets.
 
     The model is cut into as many slices as there are shards.
     """
 
     n_shards: int
     n_bundles: int
+    n_buckets: int
 
     @classmethod
-    def fitting(cls, spark: SparkSession, text_bytes: int) -> Layout:
+    def fitting(cls, spark: SparkSession, text_bytes: int, n_buckets: int) -> Layout:
         n_shards = partitions_for(spark, text_bytes, *SHARD_BYTES)
-        return cls(n_shards, n_shards * max(1, math.ceil(text_bytes / n_shards / BUNDLE_BYTES)))
+        per_shard = max(1, math.ceil(text_bytes / n_shards / BUNDLE_BYTES))
+        return cls(n_shards, n_shards * per_shard, n_buckets)
 
     def bundle_of(self, block: Column) -> Column:
         """Deal blocks in turn, starting each lap elsewhere so that no stride can pile them up."""
@@ -92,7 +94,7 @@ def run_passes(
 ) -> Trained:
     """Train ``width`` classifiers from the weights ``start``, or from zero.
 
-    ``examples`` has ``block``, ``line_id``, ``features`` and ``targets``.
+    ``examples`` has ``block``, ``line_id``, ``text`` and ``targets``.
     """
     n_shards = layout.n_shards
 
@@ -121,7 +123,7 @@ def _pack(examples: DataFrame, layout: Layout) -> DataFrame:
         .withColumn("shard", F.col("bundle") % n_shards)
         .repartitionById(n_shards, "shard")
         .groupBy("shard", "bundle")
-        .applyInArrow(tasks.pack, from_arrow_schema(tasks.BUNDLES))
+        .applyInArrow(tasks.packer(layout.n_buckets), from_arrow_schema(tasks.BUNDLES))
     )
     heads = examples.sparkSession.range(0, n_shards, 1, 1).select(F.col("id").cast("int"))
     return (

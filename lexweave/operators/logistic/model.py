@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.functions.hashing import hashed_features, token_feature
+from lexweave.functions.hints import once
 from lexweave.functions.numeric import sigmoid, sum_vectors
-from lexweave.functions.text import once
 from lexweave.lineage import pin_sized
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import label_array

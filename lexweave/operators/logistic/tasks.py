@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lexweave.operators.logistic.bundles import FIT_MEASURES, Bundle, measure_fit, sum_rows
+from lexweave.operators.logistic.bundles import FIT_MEASURES, Bundle, measure_fit
 
 # Kinds of message: a shard's changes or the answer to them; a slice's own weights, which travel
 # by way of the shard with its number; and a shard's measures so far, which come back to it.
@@ -37,6 +37,9 @@ BUNDLES = pa.schema(
 )
 RESULTS = pa.schema({"kind": pa.int32(), "key": pa.int32(), "values": pa.list_(pa.float64())})
 
+# Adding up in chunks keeps the temporary arrays within a processor's cache.
+ROWS_PER_CHUNK = 2048
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -49,11 +52,15 @@ class Pass:
     measure: bool = False
 
 
-def pack(documents: pa.Table) -> pa.Table:
-    """One bundle's documents as one row."""
-    features, *others = Bundle.pack(documents)
-    cells = [[features], *([array.tobytes()] for array in others)]
-    return pa.table([documents["shard"][:1], documents["bundle"][:1], *cells], schema=BUNDLES)
+def packer(n_buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Turns one bundle's documents into one row."""
+
+    def pack(documents: pa.Table) -> pa.Table:
+        features, *others = Bundle.pack(documents, n_buckets)
+        cells = [[features], *([array.tobytes()] for array in others)]
+        return pa.table([documents["shard"][:1], documents["bundle"][:1], *cells], schema=BUNDLES)
+
+    return pack
 
 
 def slicer(width: int, n_slices: int) -> Callable[[Batches], Batches]:
@@ -154,7 +161,12 @@ def _summed(inbox: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     features = np.unique(_keys(inbox, [SHARD, MODEL]))
     # A shard's first question comes without values.
     keys, values = _contents(inbox.drop_null(), [SHARD, MODEL], width)
-    return features, sum_rows(np.searchsorted(features, keys), values, len(features))
+    places, weights = np.searchsorted(features, keys), np.zeros((len(features), width))
+    for first in range(0, len(keys), ROWS_PER_CHUNK):
+        chunk = slice(first, first + ROWS_PER_CHUNK)
+        cells = places[chunk, None] * width + np.arange(width)
+        np.add.at(weights.ravel(), cells.ravel(), values[chunk].ravel())
+    return features, weights
 
 
 def _column(inbox: pa.Table, kinds: list[int], name: str) -> pa.ChunkedArray:

@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.functions.hashing import hashed_features
 from lexweave.functions.numeric import sum_or_zero
 from lexweave.operators.labels import targets
 from lexweave.operators.logistic.bundles import Bundle, gradient, sgd_changes
@@ -212,11 +211,11 @@ class Trainer:
         if not (self.n_docs and width):
             nothing = Trained.nothing(spark)
             return nothing if start is None else nothing._replace(weights=start)
-        layout = Layout.fitting(spark, self._census.text_bytes)
+        layout = Layout.fitting(spark, self._census.text_bytes, self._settings.n_buckets)
         examples = self._documents.select(
             self._method.block(self._census, layout).alias("block"),
             "line_id",
-            hashed_features("text", self._settings.n_buckets).alias("features"),
+            "text",
             targets(self._labels).alias("targets"),
         )
         return run_passes(examples, layout, passes, width, start)

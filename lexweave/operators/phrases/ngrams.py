@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.functions.text import once, tokens, with_successors, words
+from lexweave.functions.hints import once
+from lexweave.functions.text import tokens, with_successors, words
 from lexweave.lineage import Sized
 from lexweave.operators.joins import lookup_join
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.functions.numeric import sum_or_zero
 from lexweave.functions.hashing import token_hash
-from lexweave.functions.text import once, tokens
+from lexweave.functions.hints import once
+from lexweave.functions.numeric import sum_or_zero
+from lexweave.functions.text import tokens
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -25,7 +25,9 @@ def current_word_counts(spark: SparkSession, data_dir: str, folder: str | None =
     return state.counts.current()
 
 
-def merged_bigram_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def merged_bigram_totals(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each word pair's total per year, merged delivery by delivery."""
     totals = YearlyTotals(spark, folder or scratch_folder(spark, "bigram-totals"), PAIR)
     totals.apply_deliveries(as_pairs(load_counts(spark, data_dir, "bigram_counts")))

@@ -102,7 +102,7 @@ def best_by_year(
     output: str | None = None,
     years: dict[int, Weights] = DECADE_WEIGHTS,
 ) -> DataFrame:
-    """The fifty best phrases of each year under its own weights, also written as a list per year."""
+    """The fifty best phrases of each year under its own weights, also written as lists."""
     best = pin(lists.phrases_by_year(load_yearly_counts(spark, data_dir), years, LONG_LIST))
     write_phrase_lists(best, output or scratch_folder(spark, "phrases"), ["fg_year"])
     return best

@@ -22,7 +22,7 @@ _DECADES = "(VALUES (1960, 50), (1970, 50), (1980, 50), (1990, 1)) decades(fg_ye
 
 
 def scoring(runs: str, is_foreground: str = "pub_year = fg_year", in_scope: str = "true") -> str:
-    """``measured`` and ``ranked`` for each row of ``runs``, which gives phraseness its ``weight``."""
+    """``measured`` for each row of ``runs``, which gives phraseness its ``weight``."""
     return f"""
 runs AS MATERIALIZED (SELECT row_number() OVER () AS run, * FROM ({runs})),
 word_sums AS (

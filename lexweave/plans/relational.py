@@ -13,6 +13,7 @@ from lexweave.operators.graph.structure import edges, in_degrees
 from lexweave.operators.phrases.ngrams import PAIR, as_pairs, as_words
 from lexweave.operators.ranking import number_rows, top_rows
 from lexweave.operators.vocabulary import count_tokens
+from lexweave.plans.phrases import FOREGROUND_YEAR
 from lexweave.sources.tables import (
     load_adjacency,
     load_counts,
@@ -21,7 +22,6 @@ from lexweave.sources.tables import (
     load_texts,
 )
 
-FOREGROUND_YEAR = 1960
 N_MOST_LINKED = 50
 N_LARGEST_COUNTS = 3
 RECENCY_DECAY = 0.9
@@ -163,7 +163,9 @@ def _merge_recent(earlier: tuple, later: tuple) -> tuple:
     return earlier[0] + later[0], recent, max(earlier[2], recent)
 
 
-RECENCY = Fold("n_rows long, recent_n double, peak_n double", (0, 0.0, 0.0), _add_recent, _merge_recent)
+RECENCY = Fold(
+    "n_rows long, recent_n double, peak_n double", (0, 0.0, 0.0), _add_recent, _merge_recent
+)
 
 
 def recency_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexweave.functions.text import once, split_labels
+from lexweave.functions.hints import once
+from lexweave.functions.text import split_labels
 from lexweave.operators.bayes.events import parse_event_key
 from lexweave.sources.lines import read_lines
 

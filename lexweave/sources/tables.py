@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexweave.functions.text import once, split_labels
+from lexweave.functions.hints import once
+from lexweave.functions.text import split_labels
 from lexweave.operators.labels import dictionary_labels
 
 _DOCUMENTS = "line_id long, doc_id string, label_list string, text string, delivery int"

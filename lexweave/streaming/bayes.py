@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lexweave.lineage import pin
 from lexweave.operators.bayes.events import count_events
@@ -10,14 +9,14 @@ from lexweave.operators.bayes.model import BayesModel, label_tokens
 from lexweave.operators.bayes.scoring import BayesScorer
 from lexweave.operators.joins import lookup_join
 from lexweave.sources.versions import MergedTable, VersionedTable
-from lexweave.streaming.deliveries import start_batches
+from lexweave.streaming.deliveries import Consumer
 
 
-class EventCounter:
+class EventCounter(Consumer):
     """The training event counts of all documents so far, in the table ``counts``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        super().__init__(folder)
         self.counts = MergedTable(
             spark,
             f"{folder}/counts",
@@ -25,34 +24,29 @@ class EventCounter:
             lambda rows: rows.groupBy("event_key").agg(F.sum("n").alias("n")),
         )
 
-    def start(self, documents: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(documents, self.apply, self._folder, interval)
-
     def apply(self, documents: DataFrame, tag: str) -> None:
         self.counts.merge(tag, count_events(documents))
 
 
-class BayesLabeller:
+class BayesLabeller(Consumer):
     """Appends each arriving document's best label to ``predictions``, exactly once.
 
     Documents are scored one by one. Label and score are null without a known token.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: BayesModel):
-        self._folder, self._scorer = folder, BayesScorer(model)
+        super().__init__(folder)
+        self._scorer = BayesScorer(model)
         schema = "line_id long, doc_id string, label string, log_score double"
         self.predictions = VersionedTable(spark, f"{folder}/predictions", schema)
 
-    def start(self, documents: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(documents, self.apply, self._folder, interval)
-
     def apply(self, documents: DataFrame, tag: str) -> None:
         best = self._scorer.predict(documents, ["line_id"])
         labelled = documents.select("line_id", "doc_id").join(best, "line_id", "left")
         self.predictions.append(tag, labelled)
 
 
-class RevisedWordCounts:
+class RevisedWordCounts(Consumer):
     """Word counts by label over the current version of every page.
 
     A page's current version is its row with the greatest ``line_id`` so far. ``documents`` holds
@@ -62,7 +56,7 @@ class RevisedWordCounts:
     _VERSION = ("line_id", "labels", "text")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        super().__init__(folder)
         self.documents = MergedTable(
             spark,
             f"{folder}/documents",
@@ -73,9 +67,6 @@ class RevisedWordCounts:
             spark, f"{folder}/counts", "word string, label string, n long", self._net_counts
         )
 
-    def start(self, documents: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(documents, self.apply, self._folder, interval)
-
     def apply(self, documents: DataFrame, tag: str) -> None:
         """Upsert documents. Only they and the versions that they replace are tokenized."""
         if self.documents.has(tag):

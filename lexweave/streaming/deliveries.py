@@ -4,7 +4,8 @@ A delivery is a folder ``delivery=N`` of text files under a landing folder. Publ
 the finished folder into place, so that a micro-batch sees all of its files or none.
 """
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +27,29 @@ def read_deliveries(
     return parse(lines, line_format, drop_malformed)
 
 
-def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, interval: str | None
-) -> StreamingQuery:
-    """Call ``apply(rows, tag)`` for each micro-batch. A replayed batch has the same tag.
+class Consumer(ABC):
+    """Keeps tables in ``folder`` up to date, from a stream or from batches given to ``apply``."""
 
-    With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it handles
-    what has landed and then ends.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch{number}"))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    def __init__(self, folder: str):
+        self._checkpoint = f"{folder}/checkpoint"
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, tag: str, /) -> None:
+        """Take in a batch. Doing so again under the same ``tag`` only finishes what was left."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Apply each micro-batch of the stream.
+
+        With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it
+        handles what has landed and then ends.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"batch{number}"))
+            .option("checkpointLocation", self._checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def each_delivery(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:

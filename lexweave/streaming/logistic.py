@@ -4,19 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lexweave.functions.numeric import f1_score, sum_or_zero
 from lexweave.operators.logistic.model import WEIGHTS_SCHEMA, LogisticModel
 from lexweave.operators.logistic.training import BatchGradient, Settings, ShuffledSgd, Trainer
 from lexweave.sources.versions import VersionedTable
-from lexweave.streaming.deliveries import each_delivery, start_batches
+from lexweave.streaming.deliveries import Consumer, each_delivery
 
 # The online learner lowers its rate after this many documents.
 DOCUMENTS_PER_EPOCH = 44_925
 
 
-class StreamTrainer:
+class StreamTrainer(Consumer):
     """Makes one gradient step per delivery, the t-th at the rate of epoch t.
 
     ``weights`` gets a version for each delivery, however the deliveries fall into micro-batches.
@@ -29,12 +28,10 @@ class StreamTrainer:
         labels: Sequence[str],
         settings: Settings = Settings(),
     ):
-        self._folder, self._labels, self._settings = folder, tuple(labels), settings
+        super().__init__(folder)
+        self._labels, self._settings = tuple(labels), settings
         self.weights = VersionedTable(spark, f"{folder}/weights", WEIGHTS_SCHEMA)
 
-    def start(self, documents: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(documents, self.apply, self._folder, interval)
-
     def apply(self, documents: DataFrame, tag: str) -> None:
         for delivery, rows in each_delivery(documents):
             step = f"{tag}.delivery{delivery}"
@@ -92,7 +89,7 @@ class OnlineLearner(StreamTrainer):
         return weights
 
 
-class LogisticLabeller:
+class LogisticLabeller(Consumer):
     """Appends each arriving document's likely labels to ``predictions``, exactly once.
 
     Every micro-batch uses the newest model that ``trainer`` has stored completely, and records
@@ -100,7 +97,8 @@ class LogisticLabeller:
     """
 
     def __init__(self, spark: SparkSession, folder: str, trainer: StreamTrainer):
-        self._folder, self._trainer = folder, trainer
+        super().__init__(folder)
+        self._trainer = trainer
         self.predictions = VersionedTable(
             spark,
             f"{folder}/predictions",
@@ -108,9 +106,6 @@ class LogisticLabeller:
             "predictions array<struct<label: string, p: double>>",
         )
 
-    def start(self, documents: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(documents, self.apply, self._folder, interval)
-
     def apply(self, documents: DataFrame, tag: str) -> None:
         version, model = self._trainer.newest_model()
         predicted = model.predict(documents, ["line_id", "doc_id", "delivery"])

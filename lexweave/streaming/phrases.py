@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lexweave.lineage import pin_sized
 from lexweave.operators.phrases.lists import YearlyCounts, phrases_of_year
 from lexweave.operators.phrases.ngrams import PAIR, as_pairs, as_words, drop_stop_words
 from lexweave.operators.phrases.scoring import Weights
 from lexweave.sources.versions import MergedTable, VersionedTable
-from lexweave.streaming.deliveries import each_delivery, start_batches
+from lexweave.streaming.deliveries import Consumer, each_delivery
 
 
 class YearlyTotals(MergedTable):
@@ -34,14 +33,21 @@ class YearlyTotals(MergedTable):
     def apply_deliveries(self, counts: DataFrame) -> None:
         """Merge each delivery that is not yet applied as an update of its own, in order."""
         sums = counts.groupBy(*self._words, "pub_year", "delivery").agg(F.sum("n").alias("n"))
-        for delivery, changes in each_delivery(sums):
-            self.merge(f"delivery{delivery}", changes.withColumnRenamed("delivery", "last_delivery"))
+        for delivery, rows in each_delivery(sums):
+            self.merge(f"delivery{delivery}", rows.withColumnRenamed("delivery", "last_delivery"))
 
 
-class PhraseTracker:
+def both_lengths(unigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Two count streams as one, told apart by ``n_words``, so that they share a checkpoint."""
+    marked = unigrams.withColumn("n_words", F.lit(1))
+    return marked.unionByName(bigrams.withColumn("n_words", F.lit(2)))
+
+
+class PhraseTracker(Consumer):
     """One year's best phrases over all counts so far, in the table ``phrases``.
 
-    The stored totals keep stop words and all years, so the list's settings may change on restart.
+    It takes the rows of ``both_lengths``. The stored totals keep stop words and all years, so the
+    list's settings may change on a restart.
     """
 
     def __init__(
@@ -53,22 +59,14 @@ class PhraseTracker:
         weights: Weights = Weights(),
         n_phrases: int = 50,
     ):
-        self._folder, self._stop_words = folder, pin_sized(stop_words)
+        super().__init__(folder)
+        self._stop_words = pin_sized(stop_words)
         self._year, self._weights, self._n_phrases = year, weights, n_phrases
         self.unigrams = YearlyTotals(spark, f"{folder}/unigrams", ["word"])
         self.bigrams = YearlyTotals(spark, f"{folder}/bigrams", PAIR)
         schema = "rank int, phrase string, score double"
         self.phrases = VersionedTable(spark, f"{folder}/phrases", schema)
 
-    def start(
-        self, unigrams: DataFrame, bigrams: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
-        """Follow both streams in one query, so that they advance under one checkpoint."""
-        both = unigrams.withColumn("n_words", F.lit(1)).unionByName(
-            bigrams.withColumn("n_words", F.lit(2))
-        )
-        return start_batches(both, self.apply, self._folder, interval)
-
     def apply(self, counts: DataFrame, tag: str) -> None:
         self.unigrams.apply(as_words(counts.where(F.col("n_words") == 1)), tag)
         self.bigrams.apply(as_pairs(counts.where(F.col("n_words") == 2)), tag)

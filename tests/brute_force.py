@@ -51,6 +51,10 @@ def margin(weights: dict[int, float], text: str) -> float:
     return sum(weights.get(each, 0.0) for each in features(text))
 
 
+def probability(weights: dict[int, float], text: str) -> float:
+    return sigmoid(margin(weights, text))
+
+
 def sgd_pass(weights: dict, examples: list[tuple[list, bool]], rate: float, decay: float) -> dict:
     """One label's weights after lazily decayed steps over examples of features and a target."""
     weights, updated = dict(weights), defaultdict(int)

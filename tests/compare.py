@@ -59,7 +59,8 @@ def assert_all_match_sql(
     assert cases
     with ThreadPoolExecutor(6) as pool:
         outcomes = {name: pool.submit(check, *case) for name, case in cases.items()}
-    failures = [f"{name}: {each.exception()!r}" for name, each in outcomes.items() if each.exception()]
+    errors = {name: outcome.exception() for name, outcome in outcomes.items()}
+    failures = [f"{name}: {error!r}" for name, error in errors.items() if error]
     assert not failures, "\n".join(failures)
 
 

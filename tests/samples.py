@@ -22,7 +22,7 @@ _TYPES = {
     "string": pa.string(),
     "array<string>": pa.list_(pa.string()),
 }
-WORDS = ["the", "the", "the", "apple", "Apple", "pie", "tree", "war", "Aa", "BB", "big", "x_1", "42"]
+WORDS = "the the the apple Apple pie tree war Aa BB big x_1 42".split()
 PAGES = ["Hub", "hub", "A, b", "C:(d)", 'E"', "Ünï", "\U0001f600", "\uff5e", *"FGHIJKLMNOPQ"]
 
 

@@ -30,16 +30,17 @@ def corpus(spark, rows):
 
 def test_worked_example(spark):
     scorer = BayesScorer(model.train(corpus(spark, ORCHARD)))
-    test = corpus(spark, [("", each) for each in ("apple pie", "war war", "tree unseen", "unseen")])
-    best = [("apple pie", "A", -3.162305), ("war war", "B", -2.392197), ("tree unseen", "B", -1.763589)]
-    rest = [("apple pie", "B", -4.471639), ("war war", "A", -5.241747), ("tree unseen", "A", -2.351375)]
+    texts = ("apple pie", "war war", "tree unseen")
+    test = corpus(spark, [("", each) for each in (*texts, "unseen")])
+    best = list(zip(texts, "ABB", (-3.162305, -2.392197, -1.763589)))
+    rest = list(zip(texts, "BAA", (-4.471639, -5.241747, -2.351375)))
     assert_rows(scorer.scores(test, ["text"]), best + rest, tolerance=1e-6)
     assert_rows(scorer.predict(test, ["text"]), best, tolerance=1e-6)
 
 
 def test_scores_agree_with_mllib_on_single_labels(spark):
     def counts(words):
-        return Vectors.dense([words.split().count(word) for word in ("apple", "pie", "tree", "war")])
+        return Vectors.dense([words.split().count(word) for word in "apple pie tree war".split()])
 
     examples = [(float(label == "B"), counts(words)) for label, words in ORCHARD]
     fitted = NaiveBayes(smoothing=1).fit(spark.createDataFrame(examples, ["label", "features"]))
@@ -87,7 +88,8 @@ def test_vocabulary_estimates_are_within_five_percent(spark, request, tables):
         for label in document.labels and [*document.labels, None]:
             seen[label].update(brute_force.tokens(document.text))
     exact = {label: len(words) for label, words in seen.items()}
-    assert dict(text.vocabulary_estimates(spark, data_dir).collect()) == pytest.approx(exact, rel=0.05)
+    estimates = dict(text.vocabulary_estimates(spark, data_dir).collect())
+    assert estimates == pytest.approx(exact, rel=0.05)
 
 
 def test_collisions_count_distinct_words(spark):

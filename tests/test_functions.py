@@ -23,7 +23,9 @@ def test_punctuation_is_deleted_and_only_ascii_space_splits(spark):
 
 
 def test_lowering_does_not_turn_other_letters_into_ascii(spark):
-    assert evaluate(spark, tokens("x", lower=True), ["\u212aelvin \u0130S OK"]) == [["elvin", "s", "ok"]]
+    kelvin_sign_and_dotted_i = ["\u212aelvin \u0130S OK"]
+    found = evaluate(spark, tokens("x", lower=True), kelvin_sign_and_dotted_i)
+    assert found == [["elvin", "s", "ok"]]
 
 
 def test_words_and_labels_stay_verbatim(spark):
@@ -57,7 +59,8 @@ def test_sigmoid_is_clamped(spark):
 
 def test_numbers_are_written_with_twelve_significant_digits(spark):
     values = [70.58838845071, -15.5, 100.0, 0.0, 1.25e-7, 1e11, 1e12, 1e20, 1 / 3, -1.02e-10]
-    assert evaluate(spark, format_significant("x"), values, "double") == [f"{v:.12g}" for v in values]
+    found = evaluate(spark, format_significant("x"), values, "double")
+    assert found == [f"{value:.12g}" for value in values]
 
 
 def test_sort_key_ignores_what_lies_beyond_twelve_digits(spark):

@@ -1,6 +1,7 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexweave.operators.graph import communities, pagerank
 from lexweave.operators.graph.links import local_graph, whole_graph
@@ -26,8 +27,13 @@ def start_at(spark, node):
     return spark.createDataFrame([(node,)], ["start_node"])
 
 
+def barbell_sweep(spark, epsilon):
+    adjacency = adjacency_of(spark, BARBELL)
+    return communities.sweep(adjacency, start_at(spark, "0"), Walk(epsilon=epsilon))
+
+
 def test_worked_example_finds_the_triangle(spark):
-    sweep = communities.sweep(adjacency_of(spark, BARBELL), start_at(spark, "0"), Walk(epsilon=0.01))
+    sweep = barbell_sweep(spark, epsilon=0.01)
     expected = [
         (1, "0", 0.529729, 2, 2),
         (2, "2", 0.180680, 3, 5),
@@ -39,12 +45,13 @@ def test_worked_example_finds_the_triangle(spark):
 
 
 def test_a_volume_limit_keeps_the_community_local(spark):
-    sweep = communities.sweep(adjacency_of(spark, BARBELL), start_at(spark, "0"), Walk(epsilon=1e-5))
+    sweep = barbell_sweep(spark, epsilon=1e-5)
     assert_rows(communities.members(sweep).select("node"), "012345")
     assert_rows(communities.members(sweep, max_volume=7).select("node"), "012")
 
     exact = brute_force.exact_pagerank(BARBELL, {"0": 1.0})
-    assert all(0 <= exact[row.node] - row.p <= 1e-5 * len(BARBELL[row.node]) for row in sweep.collect())
+    for row in sweep.collect():
+        assert 0 <= exact[row.node] - row.p <= 1e-5 * len(BARBELL[row.node])
 
 
 def test_the_step_limit_is_an_error_only_before_convergence(spark):
@@ -76,7 +83,7 @@ def test_both_kinds_of_hub_are_salted(spark, as_if_large):
     star = adjacency_of(spark, {"hub": spokes, **dict.fromkeys(spokes, ["hub"])})
     for layout in (whole_graph(star), local_graph(star, 100, ["run"], n_runs=60)):
         with layout as links:
-            salts = Counter(row.node for row in links.rows.select("node", SALT).distinct().collect())
+            salts = dict(links.rows.groupBy("node").agg(F.count_distinct(SALT)).collect())
         assert salts.pop("hub") > 5
         assert set(salts.values()) == {1}
 

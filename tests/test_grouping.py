@@ -16,9 +16,9 @@ from lexweave.session import settings_changed
 from tests.compare import assert_rows, final_plan
 
 _draw = random.Random(1)
+KEYS = ["hot", "hot", "", None, *"abcdef"]
 ROWS = [("hot", 1960, 5)] * 60 + [
-    (_draw.choice(["hot", "hot", "", None, *"abcdef"]), _draw.randrange(1960, 1964), _draw.randrange(90))
-    for _ in range(300)
+    (_draw.choice(KEYS), _draw.randrange(1960, 1964), _draw.randrange(90)) for _ in range(300)
 ]
 
 
@@ -57,7 +57,8 @@ def test_lists_keep_nulls(spark):
 
 def test_maps_add_up_by_entry_and_empty_ones_count(spark):
     maps = [("a", {1: 2, 3: 0}), ("a", {1: 5}), ("a", {}), ("b", {})]
-    merged = grouping.merge_maps(spark.createDataFrame(maps, "k string, m map<int,long>"), ["k"], "m")
+    rows = spark.createDataFrame(maps, "k string, m map<int,long>")
+    merged = grouping.merge_maps(rows, ["k"], "m")
     assert_rows(merged, [("a", 3, [(1, 7), (3, 0)]), ("b", 1, [])])
 
 
@@ -69,7 +70,8 @@ def test_an_ordered_fold_sees_every_value_in_order(rows, merge, at_both_sizes, m
 
 
 def test_recency_is_the_same_when_a_key_is_folded_in_pieces(rows, as_if_large, many_partitions):
-    expected = [(k, *reduce(RECENCY.step, ns, RECENCY.start)) for k, ns in values_in_order().items()]
+    groups = values_in_order().items()
+    expected = [(key, *reduce(RECENCY.step, ns, RECENCY.start)) for key, ns in groups]
     assert_rows(fold_in_order(rows, ["k"], ["year", "n"], "n", RECENCY, ["year"]), expected)
 
 

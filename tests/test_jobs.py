@@ -10,7 +10,13 @@ from tests.samples import read_text, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-TRAIN = ["1\tA\tapple apple pie", "2\tA\tapple tree", "3\tB\tapple tree", "4\tB\twar war", "5\tB\ttree war"]
+TRAIN = [
+    "1\tA\tapple apple pie",
+    "2\tA\tapple tree",
+    "3\tB\tapple tree",
+    "4\tB\twar war",
+    "5\tB\ttree war",
+]
 TEST = ["x\t\tapple", "x\tB\tpie", "y\t\twar war", "z\tA\tunseen"]
 UNIGRAMS = ["apple\t1960\t10", "apple\t1970\t7", "pie\t1960\t4", "tree\t1970\t6", "the\t1960\t50"]
 BIGRAMS = [
@@ -39,7 +45,8 @@ def test_event_counts_are_written_and_loaded_again(spark, run, tmp_path):
         run("bayes-count @dirty @failed")
     run("bayes-count @dirty @counts --n-files 2 --drop-malformed")
     assert len(list(tmp_path.glob("counts/part-*"))) == 2
-    assert {"Y=*\t5", "Y=B\t3", "Y=A,W=*\t5", "Y=A,W=apple\t3"} < set(read_text(tmp_path / "counts"))
+    lines = set(read_text(tmp_path / "counts"))
+    assert {"Y=*\t5", "Y=B\t3", "Y=A,W=*\t5", "Y=A,W=apple\t3"} < lines
 
     run("bayes-load-counts @counts @table")
     totals = spark.read.parquet(f"{tmp_path}/table").groupBy("event").sum("n")

@@ -16,7 +16,8 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.createDataFrame([(0, ""), (0, "b"), (1, "c"), (5, "d"), (None, "e")], "k int, w string")
+    rows = [(0, ""), (0, "b"), (1, "c"), (5, "d"), (None, "e")]
+    return spark.createDataFrame(rows, "k int, w string")
 
 
 @pytest.mark.parametrize("how", joins.LOOKUP_JOIN_TYPES)
@@ -36,7 +37,7 @@ def test_a_large_table_is_joined_on_salted_keys(skewed, table, as_if_large):
 
 @pytest.mark.parametrize("how", joins.LOOKUP_JOIN_TYPES)
 @pytest.mark.parametrize("budget, is_salted", [(4000, False), (400, True)])
-def test_frequent_keys_of_a_large_table_are_joined_in_place(spark, as_if_large, how, budget, is_salted):
+def test_frequent_keys_are_joined_in_place(spark, as_if_large, how, budget, is_salted):
     rows = spark.range(1, 500).selectExpr("nullif(int(sqrt(id)), 20) AS k", "id")
     table = spark.range(3, 300).selectExpr("int(id) AS k", "-id AS w").where("k != 21")
     with settings_changed(spark, {BROADCAST_BYTES: str(budget)}):

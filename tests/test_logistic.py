@@ -45,6 +45,10 @@ def model(spark, weights):
     return LogisticModel(LABELS, 10**6, spark.createDataFrame(rows, WEIGHTS_SCHEMA))
 
 
+def rounded_margin(weights, document):
+    return round(brute_force.margin(weights, document.text), 9)
+
+
 def weight_rows(weights):
     return [(label, *pair) for label, own in weights.items() for pair in own.items()]
 
@@ -74,7 +78,8 @@ def test_sgd_is_the_same_on_many_shards_and_bundles(spark, corpus, monkeypatch,
     with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         side_by_side = trainer.train_each([0.02, 1.0])
 
-    mild, total = (brute_force.averaged_sgd(corpus, "Folk", l2, 6, block_size) for l2 in (0.02, 1.0))
+    mild = brute_force.averaged_sgd(corpus, "Folk", 0.02, 6, block_size)
+    total = brute_force.averaged_sgd(corpus, "Folk", 1.0, 6, block_size)
     assert_rows(side_by_side.weights, [(each, [mild[each], total[each]]) for each in mild])
 
 
@@ -116,7 +121,7 @@ def test_scores_predictions_and_metrics(spark, model, weights, held_out, at_both
     documents = spark.createDataFrame(held_out, DOCUMENT_SCHEMA)
     predictions, outcomes = {each.line_id: [] for each in held_out}, Counter()
     for document, label in product(held_out, LABELS):
-        p = brute_force.sigmoid(brute_force.margin(weights[label], document.text))
+        p = brute_force.probability(weights[label], document.text)
         predictions[document.line_id] += [(label, p)] if p > 0.5 else []
         outcomes[label, p > 0.5, label in document.labels] += 1
 
@@ -132,7 +137,7 @@ def test_exported_lines_hold_the_likely_labels(spark, odd_tables, weights, held_
 
     expected = []
     for each in held_out:
-        chances = [brute_force.sigmoid(brute_force.margin(weights[label], each.text)) for label in LABELS]
+        chances = [brute_force.probability(weights[label], each.text) for label in LABELS]
         pairs = [f"{label}\t{p:.9f}" for label, p in zip(LABELS, chances) if p > 0.5]
         expected.append(f"{each.doc_id}\t{','.join(pairs)}")
     lines = storage.exported_labels(spark, odd_tables).collect()
@@ -144,7 +149,7 @@ def test_auc_equals_counting_all_pairs(spark, odd_tables, weights, held_out):
     for label in LABELS:
         margins = {True: [], False: []}
         for each in held_out:
-            margins[label in each.labels].append(round(brute_force.margin(weights[label], each.text), 9))
+            margins[label in each.labels].append(rounded_margin(weights[label], each))
         wins = [(a > b) + (a == b) / 2 for a, b in product(margins[True], margins[False])]
         auc = sum(wins) / len(wins) if wins else None
         expected.append((label, len(margins[True]), len(margins[False]), auc))
@@ -168,7 +173,7 @@ def test_comparison_with_naive_bayes(spark, odd_tables, weights, held_out):
     bayes = {row[0]: row[1] for row in rows_of(run_sql(bayes_sql.PAGE_PREDICTIONS, odd_tables))}
     counts = Counter()
     for each in held_out:
-        answer = max(LABELS, key=lambda label: round(brute_force.margin(weights[label], each.text), 9))
+        answer = max(LABELS, key=lambda label: rounded_margin(weights[label], each))
         case = bayes.get(each.doc_id) in each.labels, answer in each.labels
         counts.update((label, *case) for label in set(each.labels))
     cases = list(product([True, False], repeat=2))

@@ -47,7 +47,8 @@ def test_all_line_endings_end_a_line(spark, tmp_path):
 
 def test_feeds_survive_a_trip_through_folder_names(spark, tmp_path):
     lines = [("007", "a"), ("a/b=c", ""), ("", "c")]
-    write_lines(spark.createDataFrame(lines, ["feed", "line"]), F.col("line"), str(tmp_path), ["feed"])
+    rows = spark.createDataFrame(lines, ["feed", "line"])
+    write_lines(rows, F.col("line"), str(tmp_path), ["feed"])
     assert_rows(read_feeds(spark, str(tmp_path)), lines)
 
 
@@ -109,7 +110,8 @@ def test_written_graphs_scores_and_counts_read_back(spark, tmp_path):
     graph, scores = [("A, b", ["C", "C"]), ("C", [])], [("A", 1 / 3), ("B", 1e-9)]
     writers.write_adjacency(spark.createDataFrame(graph, ["src", "targets"]), f"{tmp_path}/graph")
     writers.write_node_scores(spark.createDataFrame(scores, ["node", "p"]), f"{tmp_path}/scores")
-    counts = spark.createDataFrame([("a", 3, 1, 9), ("a b", 3, 2, 8)], ["ngram", "day", "n_words", "n"])
+    ngrams = [("a", 3, 1, 9), ("a b", 3, 2, 8)]
+    counts = spark.createDataFrame(ngrams, ["ngram", "day", "n_words", "n"])
     writers.write_ngram_counts(counts, "day", str(tmp_path))
 
     assert_rows(read("graph", formats.adjacency), graph)

@@ -16,7 +16,7 @@ from lexweave.sources.versions import VersionedTable
 from lexweave.streaming.bayes import BayesLabeller, EventCounter, RevisedWordCounts
 from lexweave.streaming.deliveries import read_deliveries
 from lexweave.streaming.logistic import LogisticLabeller, OnlineLearner, StreamTrainer
-from lexweave.streaming.phrases import PhraseTracker
+from lexweave.streaming.phrases import PhraseTracker, both_lengths
 from tests import brute_force
 from tests.brute_force import DOCUMENT_SCHEMA, Document
 from tests.compare import assert_rows, rows_of
@@ -121,7 +121,7 @@ def test_each_delivery_with_documents_makes_one_gradient_step(spark, landing, st
         rate, arrived = 0.5 / step**2, [each for each in DOCUMENTS if each.delivery == delivery]
         before, weights = weights, {key: w * (1 - 2e-4 * rate) for key, w in weights.items()}
         for each in arrived:
-            error = ("A" in each.labels) - brute_force.sigmoid(brute_force.margin(before, each.text))
+            error = ("A" in each.labels) - brute_force.probability(before, each.text)
             for feature in brute_force.features(each.text):
                 weights[feature] = weights.get(feature, 0) + rate * error / len(arrived)
     version, model = trainer.newest_model()
@@ -162,28 +162,33 @@ def test_serving_follows_a_trainer_that_is_still_running(spark, landing, state,
 def test_the_phrase_list_takes_in_late_counts(spark, state, tmp_path):
     stop_words = spark.createDataFrame([("the",)], ["word"])
     feeds = {f"{tmp_path}/unigrams": formats.unigram, f"{tmp_path}/bigrams": formats.bigram}
-    streams = [read_deliveries(spark, *feed) for feed in feeds.items()]
+    stream = both_lengths(*(read_deliveries(spark, *feed) for feed in feeds.items()))
     tracker, stopped = (PhraseTracker(spark, state, stop_words, 1960) for _ in range(2))
 
     write_text(tmp_path / "bigrams/delivery=1/a", "apple pie\t1960\t4", "the pie\t1960\t9")
-    tracker.start(*streams).awaitTermination()
+    tracker.start(stream).awaitTermination()
     assert tracker.phrases.read().isEmpty()
 
     write_text(tmp_path / "bigrams/delivery=2/a", "apple tree\t1970\t6", "apple  pie\t1960\t4")
     write_text(tmp_path / "unigrams/delivery=2/a", "apple\t1960\t10", "tree\t1970\t6")
     with stopping_after_a_write_to(stopped.unigrams):
-        stopped.start(*streams).awaitTermination()
-    tracker.start(*streams).awaitTermination()
+        stopped.start(stream).awaitTermination()
+    tracker.start(stream).awaitTermination()
 
     whole = [formats.read_records(spark, *feed) for feed in feeds.items()]
-    expected = lists.phrases_of_year(lists.without_stop_words(*whole, stop_words), 1960, Weights(), 50)
+    counts = lists.without_stop_words(*whole, stop_words)
+    expected = lists.phrases_of_year(counts, 1960, Weights(), 50)
     assert expected.count() == 2
     assert_rows(tracker.phrases.read(), rows_of(expected))
 
 
 @pytest.mark.parametrize(
     "plan",
-    [incremental.current_word_counts, incremental.merged_bigram_totals, incremental.refreshed_ranking],
+    [
+        incremental.current_word_counts,
+        incremental.merged_bigram_totals,
+        incremental.refreshed_ranking,
+    ],
 )
 def test_applying_the_same_deliveries_again_changes_nothing(spark, odd_tables, tmp_path, plan):
     first = rows_of(plan(spark, odd_tables, str(tmp_path)))
