@@ -7,6 +7,7 @@ from lexweave.operators.graph import communities
 from lexweave.operators.graph.pagerank import global_pagerank
 from lexweave.operators.graph.push import Walk
 from lexweave.sources import formats
+from lexweave.sources.folders import check_output
 from lexweave.sources.writers import write_node_scores
 
 
@@ -24,6 +25,7 @@ def community_job(
 
     ``walk`` holds alpha, epsilon and the step limit.
     """
+    check_output(spark, output, replace)
     adjacency = formats.read_records(spark, graph, formats.adjacency, drop_malformed)
     start = spark.range(1).select(F.lit(start_node).alias("start_node"))
     sweep = communities.sweep(adjacency, start, walk)
@@ -42,6 +44,7 @@ def pagerank_job(
     replace: bool = False,
 ) -> DataFrame:
     """Write the PageRank of all linking pages as ``node TAB score`` lines."""
+    check_output(spark, output, replace)
     adjacency = formats.read_records(spark, graph, formats.adjacency, drop_malformed)
     scores = global_pagerank(adjacency, walk, tolerance)
     write_node_scores(scores, output, replace)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexweave.lineage import pin
 from lexweave.operators.logistic.training import Method, Settings, ShuffledSgd, Trainer
+from lexweave.sources.folders import check_output
 from lexweave.sources.formats import read_documents
 from lexweave.sources.writers import write_label_predictions
 
@@ -27,6 +28,7 @@ def classify_job(
     ``settings`` holds the bucket count, rate, L2 strength and epochs. With ``numbered``, each
     input line brings its ``line_id`` as a fourth field.
     """
+    check_output(spark, output, replace)
     training = read_documents(spark, train, drop_malformed, numbered)
     documents = read_documents(spark, test, drop_malformed, numbered)
     model = Trainer(training, labels, method, settings).train()

@@ -8,6 +8,7 @@ from lexweave.lineage import pin
 from lexweave.operators.phrases import lists
 from lexweave.operators.phrases.scoring import Weights
 from lexweave.sources import formats
+from lexweave.sources.folders import check_output
 from lexweave.sources.writers import write_phrase_lists
 
 
@@ -35,6 +36,7 @@ def year_job(
     replace: bool = False,
 ) -> DataFrame:
     """Write one year's best phrases as ``word1-word2:score`` lines, best first."""
+    check_output(spark, output, replace)
     counts = read_yearly_counts(spark, unigrams, bigrams, stop_words, drop_malformed)
     best = pin(lists.phrases_of_year(counts, year, weights, n_phrases))
     write_phrase_lists(best, output, replace=replace)
@@ -57,12 +59,13 @@ def years_job(
 
     With a file of ``topic_words`` there is a list per topic and year instead.
     """
+    per = ["fg_year"] if topic_words is None else ["topic", "fg_year"]
+    check_output(spark, output, replace, per)
     counts = read_yearly_counts(spark, unigrams, bigrams, stop_words, drop_malformed)
     if topic_words is None:
-        best, per = lists.phrases_by_year(counts, years, n_phrases), ["fg_year"]
+        best = pin(lists.phrases_by_year(counts, years, n_phrases))
     else:
         topics = formats.read_word_list(spark, topic_words)
-        best, per = lists.phrases_by_topic(counts, topics, years, n_phrases), ["topic", "fg_year"]
-    best = pin(best)
+        best = pin(lists.phrases_by_topic(counts, topics, years, n_phrases))
     write_phrase_lists(best, output, per, replace)
     return best

@@ -108,8 +108,8 @@ class OrderedSgd:
         return _averaged_sgd(census, rate, decay, None)
 
     def _block(self) -> Column:
-        size = F.lit(self.block_size)
-        return F.call_function("div", F.col("line_id") - F.pmod("line_id", size), size)
+        """The floor of ``line_id / block_size``, in exact integer arithmetic."""
+        return F.expr(f"line_id div {self.block_size:d} - int(line_id % {self.block_size:d} < 0)")
 
 
 @dataclass(frozen=True)

@@ -47,20 +47,25 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def save_mode(
+def check_output(
     spark: SparkSession, folder: str, replace: bool, partition_by: Sequence[str] = ()
-) -> str:
-    """The Spark save mode for a write to ``folder``, which must be unused unless ``replace``.
+) -> None:
+    """Fail unless ``folder`` is unused, or may be replaced and holds an earlier Spark output.
 
-    Even then only an earlier Spark output is replaced, so that a mistyped path costs no data.
+    A mistyped path thus costs no data. Long jobs ask this before they begin.
     """
     names = entry_names(spark, folder)
-    if not names:
-        return "append"
-    if not replace:
+    if names and not replace:
         raise FileExistsError(f"{folder} is not empty, and replacing it was not asked for")
     own = ("part-", ".part-", "_", "._", *(f"{column}=" for column in partition_by))
     foreign = sorted(name for name in names if not name.startswith(own))
     if foreign:
         raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]!r}")
-    return "overwrite"
+
+
+def save_mode(
+    spark: SparkSession, folder: str, replace: bool, partition_by: Sequence[str] = ()
+) -> str:
+    """The Spark save mode for a write to ``folder``, after ``check_output``."""
+    check_output(spark, folder, replace, partition_by)
+    return "overwrite" if entry_names(spark, folder) else "append"

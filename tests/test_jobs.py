@@ -74,6 +74,19 @@ def test_logistic_writes_a_line_for_every_test_document(run, tmp_path):
         run("logistic @train @test @other --labels A --l2 2")
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "logistic @missing @missing @train --labels A",
+        "phrases @missing @missing @missing @train --year 1960 --replace",
+        "pagerank @missing @train",
+    ],
+)
+def test_an_unusable_output_is_refused_before_any_input_is_read(run, command):
+    with pytest.raises(FileExistsError):
+        run(command)
+
+
 def test_phrases_are_written_best_first(run, tmp_path):
     run("phrases @unigrams @bigrams @stop @one --year 1960")
     phrases, scores = zip(*(line.split(":") for line in read_text(tmp_path / "one")))
