@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,11 +77,16 @@ def laid_out(table: DataFrame, n_partitions: int) -> Iterator[DataFrame]:
     """
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
     with settings_changed(table.sparkSession, settings):
-        cached = pin(table).persist()
+        pinned = pin(table)
+        # DataFrame.persist would serve only the first mention of a partitioned checkpoint in a
+        # plan, so the checkpoint's own rows are cached instead.
+        stored = pinned._jdf.queryExecution().analyzed().rdd().toJavaRDD()
+        rows = RDD(stored, table.sparkSession.sparkContext)
+        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            yield cached
+            yield pinned
         finally:
-            cached.unpersist()
+            rows.unpersist()
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from lexweave.plans import bayes_sql, logistic, storage
 from lexweave.session import settings_changed
 from tests import brute_force
 from tests.brute_force import DOCUMENT_SCHEMA, Document
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_rows, final_plan, rows_of, run_sql
 
 LABELS = ("Bird", "Unused", " misc", "Folk")
 
@@ -83,6 +83,16 @@ def test_sgd_is_the_same_on_many_shards_and_bundles(spark, corpus, monkeypatch,
     assert_rows(side_by_side.weights, [(each, [mild[each], total[each]]) for each in mild])
 
 
+def test_a_pass_shuffles_and_sorts_messages_but_never_the_corpus(spark, corpus, monkeypatch):
+    plans, pin = [], exchange.pin
+    monkeypatch.setattr(exchange, "pin", lambda rows: plans.append(final_plan(rows)) or pin(rows))
+    monkeypatch.setattr(exchange, "SHARD_BYTES", (1, 1))
+    documents = spark.createDataFrame(corpus, DOCUMENT_SCHEMA)
+    Trainer(documents, ["Folk"], BatchGradient(), Settings(epochs=2)).train()
+    (plan,) = plans
+    assert plan.count("Exchange ") == plan.count(" Sort [") == 2 * 2 + 1
+
+
 def test_a_batch_step_equals_sgd_with_one_document_per_block(spark, corpus):
     documents = spark.createDataFrame(corpus, DOCUMENT_SCHEMA)
     trained = Trainer(documents, ["Folk"], BatchGradient(), Settings(epochs=3)).train()

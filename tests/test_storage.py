@@ -8,7 +8,7 @@ from lexweave.lineage import checkpoint_root, laid_out, scratch_folder
 from lexweave.sources.lines import write_lines
 from lexweave.sources.store import reuse_or_store, store_table
 from lexweave.sources.versions import FULL, MergedTable, VersionedTable
-from tests.compare import assert_rows, final_plan
+from tests.compare import assert_rows, final_plan, rows_of
 from tests.samples import read_text, write_text
 
 
@@ -81,7 +81,16 @@ def test_a_laid_out_table_is_not_shuffled_again_and_settings_return(spark):
     with laid_out(spark.range(50).repartition(3, "id"), 3) as table:
         assert "Exchange" not in final_plan(table.groupBy("id").count())
     assert spark.conf.getAll == before
-    assert not table.storageLevel.useMemory
+
+
+def test_a_laid_out_table_is_cached_and_survives_losing_its_cache(spark):
+    context = spark.sparkContext._jsc
+    with laid_out(spark.range(50).select(F.uuid()).repartition(3), 3) as table:
+        first = rows_of(table)
+        assert [info.numCachedPartitions() for info in context.sc().getRDDStorageInfo()] == [3]
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert rows_of(table) == first
 
 
 def session_on(master: str, settings: dict):
