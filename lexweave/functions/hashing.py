@@ -1,7 +1,10 @@
 """Feature hashing (Weinberger et al., 2009) with the JVM's string hash."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,8 +51,14 @@ def hashed_features(text: Column | str, n_buckets: int) -> Column:
 
 def hash_texts(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of row number and bucket in a batch of texts, in ascending order."""
-    rows, hashes = _hash_tokens(texts)
-    pairs = np.sort(rows * n_buckets + hashes % n_buckets)
+    # Hashing needs many times the texts' memory, so it takes about a megabyte at a time.
+    megabytes = np.cumsum(pc.binary_length(texts).to_numpy()) >> 20
+    bounds = [*np.flatnonzero(np.diff(megabytes, prepend=-1)), len(texts)]
+    parts = [np.empty(0, np.int64)]
+    for first, end in pairwise(bounds):
+        rows, hashes = _hash_tokens(texts[first:end])
+        parts.append(np.sort((first + rows) * n_buckets + hashes % n_buckets))
+    pairs = np.concatenate(parts)
     return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], n_buckets)
 
 

@@ -85,13 +85,13 @@ def local_graph(
     hubs = _hubs(adjacency, max_degree)
     chunks = hubs.without(_chunks(adjacency))
     links, keys, locate = _with_degrees(chunks), ["node"], None
-    if run and n_runs * max_degree > hot_key_rows(adjacency.sparkSession):
-        popular = estimate_hot_keys(chunks.select(F.explode("targets").alias("node")), keys)
-        if popular:
-            locate = partial(popular.split, by=F.xxhash64(*run))
-            links, keys = popular.copy(links), ["node", SALT]
     # A typical step uses a tenth of the edges that the bound allows.
-    with _laid_out(links, keys, hubs.total_weight + n_runs * max_degree // 10) as rows:
+    n_messages = n_runs * max_degree // 10
+    popular = _popular(chunks, hubs.total_weight, n_messages) if run else None
+    if popular:
+        locate = partial(popular.split, by=F.xxhash64(*run))
+        links, keys = popular.copy(links), ["node", SALT]
+    with _laid_out(links, keys, hubs.total_weight + n_messages) as rows:
         yield Links(rows, keys, run, locate)
 
 
@@ -100,6 +100,16 @@ def _hubs(adjacency: DataFrame, max_degree: int) -> HotKeys:
     return count_hot_keys(by_node, ["node"], F.size("targets"), max_degree)
 
 
+def _popular(chunks: DataFrame, n_edges: int, n_messages: int) -> HotKeys | None:
+    """The nodes whose share of the edges would bring them too many of a step's messages."""
+    limit = hot_key_rows(chunks.sparkSession)
+    if n_messages <= limit:
+        return None
+    in_degree_limit = max(1, min(limit, limit * n_edges // n_messages))
+    ends = chunks.select(F.explode("targets").alias("node"))
+    return estimate_hot_keys(ends, ["node"], in_degree_limit)
+
+
 def _chunks(adjacency: DataFrame) -> DataFrame:
     size = min(MAX_TARGETS_PER_ROW, hot_key_rows(adjacency.sparkSession))
     starts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(size)))

@@ -77,12 +77,17 @@ class Pusher:
         self._sums = [F.sum(name).alias(name) for name in amounts]
         self._pressure = F.greatest(F.lit(0.0), *[F.abs(r) for _, r in ledgers]) / F.col("degree")
 
+        self._outcome = [
+            *links.run,
+            "node",
+            links.is_original.alias("is_original"),
+            F.when(self._pressure > walk.threshold, F.col("targets")).alias("targets"),
+        ]
         # A node's own new amounts travel as a message to the null target.
-        nobody = F.array().cast("array<string>")
-        itself = F.when(links.is_original, F.array(F.lit(None))).otherwise(nobody)
-        others = F.coalesce(F.when(self._pressure > walk.threshold, F.col("targets")), nobody)
+        itself = F.when(F.col("is_original"), F.array(F.lit(None))).otherwise(F.array())
+        others = F.coalesce("targets", F.array())
         self._recipients = F.explode(F.concat(itself, others)).alias("target")
-        self._outcome, self._message = [], [*links.run, F.coalesce("target", "node").alias("node")]
+        self._message = [*links.run, F.coalesce("target", "node").alias("node")]
         for p, r in ledgers:
             self._outcome += self._divide(p, r)
             self._message += [
@@ -133,8 +138,7 @@ class Pusher:
         return tuple(lookup_join(state, active, run, how) for how in ("left_semi", "left_anti"))
 
     def _send(self, linked: DataFrame) -> DataFrame:
-        divided = linked.select("*", *self._outcome)
-        return divided.select("*", self._recipients).select(*self._message)
+        return linked.select(*self._outcome).select("*", self._recipients).select(*self._message)
 
     def _divide(self, p: str, r: str) -> list[Column]:
         """A node's new score, the residual that it keeps, and what each of its edges carries."""

@@ -47,7 +47,7 @@ def test_tokens_and_features_match_their_definitions(spark, texts, n_buckets):
 
 
 def test_features_of_null_empty_and_very_long_texts(spark):
-    texts = [None, "", "!!!", "z" * 70_000 + " end", "Aa BB " * 30_000 + "last"]
+    texts = [None, "", "!!!", "z" * 70_000 + " end", "Aa BB " * 200_000 + "last", "next"] * 3
     expected = [brute_force.features(text or "") for text in texts]
     assert evaluate(spark, hashed_features("x", 10**6), texts) == expected
 

@@ -88,6 +88,13 @@ def test_both_kinds_of_hub_are_salted(spark, as_if_large):
         assert set(salts.values()) == {1}
 
 
+def test_a_modest_hub_is_salted_when_very_many_runs_share_it(spark):
+    star = adjacency_of(spark, {"hub": "a", **dict.fromkeys("abc", ["hub"])})
+    for n_runs, is_salted in ((10, False), (10**6, True)):
+        with local_graph(star, 100, ["run"], n_runs) as links:
+            assert (SALT in links.keys) == is_salted
+
+
 def test_labels_can_move_in_several_tables(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(pagerank, "LABELS_PER_TABLE", 3)
     labelled = graph.labels_from_links(spark, odd_tables)
