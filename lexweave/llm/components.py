@@ -1,0 +1,81 @@
+"""Connected components by repeated contraction, with no more than a block of links in a task."""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lexweave.lineage import Sized, pin, pin_sized
+from lexweave.llm.arrays import mix
+from lexweave.operators.joins import lookup_join
+
+LINKS = "a long, b long"
+
+
+def connected_components(links: DataFrame, block_links: int = 500_000) -> Sized:
+    """``node`` and ``component`` for every node that a link ``(a, b)`` ties to another.
+
+    A component is named after one of its nodes. Each round sorts the links by node, cuts them
+    into blocks, which splits hubs, and contracts whatever is connected inside a block to one
+    node, chosen at random. That removes a constant share of the nodes, even of a long path.
+    """
+    levels = []
+    left = pin_sized(links.where(F.col("a") != F.col("b")).select("a", "b"))
+    while left.n_rows:
+        both_ways = left.frame.union(left.frame.select("b", "a"))
+        blocks = both_ways.orderBy("a", "b").coalesce(math.ceil(2 * left.n_rows / block_links))
+        contract = partial(_contract_blocks, block_links=block_links, seed=len(levels))
+        roots = pin(blocks.mapInArrow(contract, "node long, root long, at_home boolean"))
+        homes = roots.where("at_home").groupBy("node").agg(F.min("root").alias("component"))
+        levels.append(pin_sized(homes))
+        bridges = lookup_join(roots, levels[-1], ["node"]).select(
+            F.least("root", "component").alias("a"), F.greatest("root", "component").alias("b")
+        )
+        left = pin_sized(bridges.where(F.col("a") != F.col("b")).distinct())
+
+    components = levels.pop() if levels else left.renamed(a="node", b="component")
+    for level in reversed(levels):
+        later = components.view(lambda frame: frame.toDF("component", "final"))
+        joined = lookup_join(level.frame, later, ["component"], "left")
+        final = F.coalesce("final", "component").alias("component")
+        components = pin_sized(joined.select("node", final))
+    return components
+
+
+def local_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``n_nodes - 1``, the smallest node that the links ``(a, b)`` lead to."""
+    roots = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
+def _contract_blocks(
+    batches: Iterator[pa.RecordBatch], block_links: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    waiting = np.empty((2, 0), np.int64)
+    for batch in batches:
+        waiting = np.hstack([waiting, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        while waiting.shape[1] >= block_links:
+            yield _contract(waiting[:, :block_links], seed)
+            waiting = waiting[:, block_links:]
+    if waiting.size:
+        yield _contract(waiting, seed)
+
+
+def _contract(links: np.ndarray, seed: int) -> pa.RecordBatch:
+    ends = links.ravel()
+    lots = mix(mix(ends.view(np.uint64)) + np.uint64(seed))
+    _, first, numbers = np.unique(lots, return_index=True, return_inverse=True)
+    nodes, (a, b) = ends[first], numbers.reshape(2, -1)
+    at_home = np.bincount(a, minlength=len(nodes)) > 0
+    roots = nodes[local_roots(len(nodes), a, b)]
+    return pa.record_batch({"node": nodes, "root": roots, "at_home": at_home})

@@ -1,0 +1,38 @@
+import random
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
+
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from lexweave.llm.components import connected_components
+from lexweave.llm.meetings import arrange_meetings
+from tests.llm.corpus import smallest_reachable, table
+
+LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
+
+
+def test_paths_hubs_and_random_links_are_connected_across_blocks(spark):
+    draw = random.Random(0)
+    links = [*pairwise(range(200)), *((-1, n) for n in range(300, 420)), (7, 7), (3, 4)]
+    links += [tuple(draw.sample(range(1000, 1200), 2)) for _ in range(130)]
+    expected = smallest_reachable({node for link in links for node in link}, links)
+    found = dict(connected_components(table(spark, links, LINKS), block_links=40).frame.collect())
+    assert found.keys() == expected.keys()
+    assert all(expected[name] == expected[node] for node, name in found.items())
+    assert len(set(found.values())) == len(set(expected.values()))
+
+
+def test_rows_meet_once_in_bounded_meetings(spark):
+    node = F.col("id")
+    group = F.when(node < 200, 0).when(node < 205, 1).otherwise(node)
+    rows = spark.range(210).select(node.alias("node"), group.alias("g"), (node % 4 > 0).alias("passive"))
+    meetings, pairs = defaultdict(list), Counter()
+    for seat in arrange_meetings(rows, ["g"], F.lit(1 / 20)).collect():
+        meetings[seat.g, seat.low_block, seat.high_block].append(seat)
+    for (_, low, high), seats in meetings.items():
+        facing = [(a, b) for a, b in combinations(sorted(seats), 2) if {a.block, b.block} == {low, high}]
+        pairs.update((a.node, b.node) for a, b in facing if not (a.passive and b.passive))
+    everyone = [*combinations(range(200), 2), *combinations(range(200, 205), 2)]
+    assert pairs == Counter((a, b) for a, b in everyone if a % 4 == 0 or b % 4 == 0)
+    assert max(map(len, meetings.values())) < 60
