@@ -7,31 +7,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexweave.session import broadcast_bytes, settings_changed
+from lexweave.session import broadcast_bytes
 
 WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 24
 
-# In a loop over a laid-out table the plan is known, and the same in every step. Adaptive
-# execution would forget the layout at each checkpoint and plan every stage anew.
-LOOP_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.ui.explainMode": "simple",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder. Only a local session falls back on a temporary one."""
@@ -68,27 +56,6 @@ def pin_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[s
     return pin(frame.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def laid_out(table: DataFrame, n_partitions: int) -> Iterator[DataFrame]:
-    """Pin and cache a table for a loop, which then never has to shuffle or sort it again.
-
-    Inside the block, shuffles have ``n_partitions`` and checkpoints remember their partitioning.
-    Pin the loop's result before leaving. Lost parts of the cache are read from the checkpoint.
-    """
-    settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)}
-    with settings_changed(table.sparkSession, settings):
-        pinned = pin(table)
-        # DataFrame.persist would serve only the first mention of a partitioned checkpoint in a
-        # plan, so the checkpoint's own rows are cached instead.
-        stored = pinned._jdf.queryExecution().analyzed().rdd().toJavaRDD()
-        rows = RDD(stored, table.sparkSession.sparkContext)
-        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        try:
-            yield pinned
-        finally:
-            rows.unpersist()
-
-
 @dataclass(frozen=True)
 class Sized:
     """A pinned relation whose size was measured, so that broadcasting it is a checked choice."""
@@ -115,8 +82,26 @@ class Sized:
 
 def pin_sized(frame: DataFrame) -> Sized:
     """Pin ``frame`` and measure it on the way."""
-    pinned, seen = pin_observed(frame, n_rows=F.count("*"), n_bytes=total_bytes(frame))
-    return Sized(pinned, seen["n_rows"], seen["n_bytes"])
+    return pin_measured(frame)[0]
+
+
+def pin_measured(frame: DataFrame, **metrics: Column) -> tuple[Sized, dict[str, Any]]:
+    """Pin and measure ``frame``, and evaluate further aggregates in the same pass."""
+    pinned, seen = pin_observed(frame, n_rows=F.count("*"), n_bytes=total_bytes(frame), **metrics)
+    return Sized(pinned, seen["n_rows"], seen["n_bytes"]), seen
+
+
+def pin_afresh(frame: DataFrame, **metrics: Column) -> tuple[Sized, dict[str, Any]]:
+    """``pin_measured`` for a table that a loop joins to what it was derived from.
+
+    A checkpoint inherits the optimizer's size estimate. Every such join squares that number, until
+    planning stalls. Passing the rows through the cache replaces the estimate by their true size.
+    """
+    frame.persist()
+    try:
+        return pin_measured(frame, **metrics)
+    finally:
+        frame.unpersist()
 
 
 def total_bytes(frame: DataFrame) -> Column:

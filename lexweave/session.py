@@ -1,13 +1,17 @@
 """Session defaults, and the library's own settings, which are read from the session."""
 
 import math
+import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.lexweave.broadcastBytes"
 HOT_KEY_ROWS = "spark.lexweave.hotKeyRows"
+SUPERSEDED_VERSIONS = "spark.lexweave.supersededVersions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Jobs here run many short stages. These settings keep generated code around, make building
 # plans cheaper, and let Spark remove the checkpoints that nothing refers to any more.
@@ -17,6 +21,17 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# In a loop the plan is known, and the same in every step. Adaptive execution would forget the
+# partitioning at each checkpoint and plan every stage anew.
+LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def session_builder(app_name: str = "lexweave") -> SparkSession.Builder:
     """A builder with the tuning above; master, memory and folders are left to the deployment."""
@@ -24,8 +39,15 @@ def session_builder(app_name: str = "lexweave") -> SparkSession.Builder:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured table that is broadcast. Larger ones are joined by a shuffle."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(200 * 2**20)))
+    """The largest measured table that is broadcast. Larger ones are joined by a shuffle.
+
+    The default is 200 MiB, but at most a tenth of the heap in which broadcasts are built.
+    """
+    if (chosen := spark.conf.get(BROADCAST_BYTES, None)) is not None:
+        return int(chosen)
+    heap = spark.conf.get("spark.driver.memory", "1g").strip().lower()
+    amount, unit = re.match(r"(\d+)([bkmgt]?)", heap).groups()
+    return min(200 * 2**20, int(amount) * 1024 ** "bkmgt".index(unit or "m") // 10)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -33,14 +55,39 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "500000"))
 
 
+def superseded_versions(spark: SparkSession) -> int | None:
+    """How many outdated full versions of a stored table stay readable; by default all."""
+    chosen = spark.conf.get(SUPERSEDED_VERSIONS, None)
+    return None if chosen is None else max(0, int(chosen))
+
+
 def partitions_for(spark: SparkSession, size: int, least: int, most: int) -> int:
-    """A partition per core, but fewer if they would hold under ``least`` of the ``size``.
+    """A partition per core, unless each would then hold under ``least`` or over ``most``."""
+    useful = min(spark.sparkContext.defaultParallelism, size // least)
+    return max(1, useful, math.ceil(size / most))
 
-    If they would hold over ``most`` there are more, up to the session's shuffle partitions.
+
+def loop_session(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A session of its own for a loop, so that the caller's settings are never touched.
+
+    Its shuffles have ``n_partitions``, and its checkpoints remember their partitioning and order.
     """
-    useful = min(spark.sparkContext.defaultParallelism, size // least)
-    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, useful, min(math.ceil(size / most), allowed))
+    session = spark.newSession()
+    settings = {**spark.conf.getAll, **LOOP_SETTINGS, SHUFFLE_PARTITIONS: str(n_partitions)}
+    for name, value in settings.items() - session.conf.getAll.items():
+        if name.startswith(("spark.lexweave.", "fs.")) or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def moved_to(session: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same relation in another session of the application. Nothing is computed."""
+    name = f"moving_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
 
 
 @contextmanager

@@ -72,6 +72,27 @@ def final_plan(frame: DataFrame) -> str:
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+def pinned_plans(monkeypatch, frame: DataFrame) -> list[str]:
+    """A list that gets the physical plan of every relation which is checkpointed from now on."""
+    plans, checkpoint = [], type(frame).checkpoint
+
+    def record(pinned: DataFrame) -> DataFrame:
+        with redirect_stdout(io.StringIO()) as printed:
+            pinned.explain()
+        plans.append(printed.getvalue())
+        return checkpoint(pinned)
+
+    monkeypatch.setattr(type(frame), "checkpoint", record)
+    return plans
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def _order(row: tuple) -> tuple[str, list[float]]:
     floats = []
 
