@@ -41,12 +41,13 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def sum_vectors(name: str, width: int) -> Column:
+def sum_vectors(name: str, width: int, times: str = "1") -> Column:
     """The element-wise aggregate sum of an array column; null arrays count as zeros.
 
+    Each array counts as often as the SQL expression ``times`` says.
     One plain sum per element keeps the aggregation in generated code, with map-side combining.
     """
-    sums = ", ".join(f"coalesce(sum(`{name}`[{place}]), 0)" for place in range(width))
+    sums = ", ".join(f"coalesce(sum(`{name}`[{place}] * {times}), 0)" for place in range(width))
     return F.expr(f"array({sums})") if width else F.array().cast("array<double>")
 
 

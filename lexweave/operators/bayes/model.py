@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexweave.functions.numeric import add_one, sum_or_zero
@@ -37,6 +37,21 @@ def count_words(documents: DataFrame) -> DataFrame:
     return label_tokens(documents).groupBy("word", "label").agg(F.count("*").alias("n"))
 
 
+def priors(documents: DataFrame) -> DataFrame:
+    """Each ``label``'s assignments ``n_docs`` and its smoothed ``log_prior``, without tokenizing."""
+    assignments = documents.select(F.explode("labels").alias("label"))
+    counts = pin(assignments.groupBy("label").agg(F.count("*").alias("n_docs")))
+    totals = counts.agg(F.count("*").alias("n_labels"), F.sum("n_docs").alias("n_assignments"))
+    return attach_scalars(counts, totals).select("label", "n_docs", _log_prior())
+
+
+def token_totals(documents: DataFrame) -> DataFrame:
+    """The number of token occurrences, ``n_tokens``, under each ``label``."""
+    sizes = documents.select("labels", F.size(tokens("text")).alias("size"))
+    by_label = sizes.withColumn("label", F.explode("labels")).groupBy("label")
+    return by_label.agg(F.sum("size").alias("n_tokens"))
+
+
 def tally(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Word counts and, under a null ``word``, each label's assignments, from one scan."""
     occurrences = F.explode(F.array_append(tokens("text"), F.lit(None).cast("string")))
@@ -61,9 +76,8 @@ def from_tally(counts: DataFrame, variant: Sequence[str] = ()) -> BayesModel:
         F.sum(F.when(~is_word, n)).alias("n_assignments"),
         F.count_distinct("word").alias("vocab_size"),
     )
-    prior = add_one(F.col("n_docs"), F.col("n_labels"), F.col("n_assignments"))
     labels = attach_totals(per_label, totals, variant).select(
-        *variant, "label", "n_docs", "n_tokens", F.log(prior).alias("log_prior"), "vocab_size"
+        *variant, "label", "n_docs", "n_tokens", _log_prior(), "vocab_size"
     )
     return BayesModel(counts.where(is_word), labels, variant)
 
@@ -122,6 +136,11 @@ def telling_words(word_counts: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _log_prior() -> Column:
+    prior = add_one(F.col("n_docs"), F.col("n_labels"), F.col("n_assignments"))
+    return F.log(prior).alias("log_prior")
+
+
 def _by_descending_fraction(top, bottom):
     """Sort keys for ``top / bottom`` that separate more fractions than one double can."""
     remainder = top % bottom

@@ -4,24 +4,26 @@ With m known tokens in a document, the score of label y is rearranged as::
 
     log_prior(y) + sum of ln(count(token, y) + 1) - m * ln(n_tokens(y) + vocab_size)
 
-so that a word contributes only a short vector of ``ln(count + 1)``, its evidence. A token is
-joined to one such row instead of one row per label, and the vectors of a document are summed
-before the shuffle. Many labels are dealt into bands of a few dozen, each with its own vectors,
-so that no row or broadcast has to hold them all.
+so that a word contributes only a short vector of ``ln(count + 1)``, its evidence. Each distinct
+word of a document is joined to one such row instead of one row per label, and the vectors of a
+document are summed before the shuffle. Many labels are dealt into bands of a few dozen, each with
+its own vectors, so that no row or broadcast has to hold them all.
 """
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexweave.functions.hints import once
 from lexweave.functions.numeric import sum_vectors
-from lexweave.functions.text import tokens
 from lexweave.lineage import Sized, pin_observed, pin_sized, total_bytes
 from lexweave.operators.bayes.model import BayesModel
 from lexweave.operators.joins import lookup_join
+from lexweave.operators.skew import sample_before
+from lexweave.operators.vocabulary import term_frequencies
 
 LABELS_PER_BAND = 32
 
@@ -92,15 +94,17 @@ class BayesScorer:
         """A row per key and band, with ``scores`` as an array of label and log score."""
         group = [*keys, *self._variant]
         own_variant = [name for name in self._variant if name in documents.columns]
-        occurrences = documents.select(*keys, *own_variant, F.explode(tokens("text")).alias("word"))
-        evidence = sum_vectors("evidence", self._width).alias("evidence")
+        count = partial(term_frequencies, keep=[*keys, *own_variant])
+        on, sample = [*own_variant, "word"], sample_before(documents, count)
+        weighted = sum_vectors("evidence", self._width, times="tf").alias("evidence")
         sums = (
-            lookup_join(occurrences, self._evidence, [*own_variant, "word"])
+            lookup_join(count(documents), self._evidence, on, sample=sample)
             .groupBy(*group, "band")
-            .agg(F.count("*").alias("n_known"), evidence)
+            .agg(F.sum("tf").alias("n_known"), weighted)
         )
         if self._n_bands > 1:
             # Band 0 has met every known token. It tells all bands, also those without evidence.
+            evidence = sum_vectors("evidence", self._width).alias("evidence")
             last = F.when(F.col("band") == 0, self._n_bands - 1).otherwise(F.col("band"))
             sums = (
                 sums.withColumn("told", F.explode(F.sequence("band", last)))

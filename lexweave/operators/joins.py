@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.lineage import Sized, pin_sized
-from lexweave.operators.skew import KEY_WEIGHT, SALT, HotKeys, estimate_hot_keys
-from lexweave.session import broadcast_bytes
+from lexweave.operators.skew import SALT, Sampler, estimate_hot_keys
 
 LOOKUP_JOIN_TYPES = ("inner", "left", "right", "left_semi", "left_anti")
 
@@ -21,15 +20,13 @@ def lookup_join(
     table: DataFrame | Sized,
     on: Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    sample: Sampler | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key.
 
     The table is measured first. A small one is broadcast, and ``rows`` is not shuffled at all.
-    Of a large one, only the part for the most frequent keys is broadcast, as far as it fits; with
-    words as keys that covers most rows. The others are shuffled, and salted where still hot.
-
-    ``keys_from`` may name a relation with the same keys as ``rows`` that is cheaper to sample.
+    A large one is joined in one shuffle, with salts for the keys that a sample shows to be hot.
+    Where ``rows`` are costly to compute, give a cheaper way to ``sample`` them.
     Null keys match nothing.
     """
     if how not in LOOKUP_JOIN_TYPES:
@@ -44,24 +41,11 @@ def lookup_join(
     if table.is_small:
         return rows.join(table.hinted(), keys, how)
 
-    hot = estimate_hot_keys(rows if keys_from is None else keys_from, keys)
+    hot = estimate_hot_keys(rows, keys, sample=sample)
     if not hot:
         return rows.join(table.frame, keys, how)
-    fitting_rows = table.n_rows * broadcast_bytes(rows.sparkSession) // table.n_bytes
-    frequent = hot.heaviest(fitting_rows // 2)
-    their_part = pin_sized(frequent.only(table.frame).drop(KEY_WEIGHT))
-    if not (frequent and their_part.is_small):
-        return _salted_join(rows, table.frame, hot, how)
-    in_place = frequent.only(rows).drop(KEY_WEIGHT).join(their_part.hinted(), keys, how)
-    others = frequent.without(rows)
-    if frequent is hot:
-        return in_place.union(others.join(table.frame, keys, how))
-    return in_place.union(_salted_join(others, table.frame, hot, how))
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str) -> DataFrame:
     salted = hot.split(rows, by=F.spark_partition_id())
-    return salted.join(hot.copy(table), [*hot.keys, SALT], how).drop(SALT)
+    return salted.join(hot.copy(table.frame), [*keys, SALT], how).drop(SALT)
 
 
 def join_all(relations: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ and joined once however many foregrounds there are. All probabilities are add-on
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,33 +60,36 @@ def measure_phrases(
     joined = pairs
     for word, counts in zip(PAIR, ("u1", "u2")):
         table = words.view(lambda rows: rows.drop("total")).renamed(word=word, fg=counts)
-        joined = lookup_join(joined, table, [word], "left", keys_from=pairs)
+        joined = lookup_join(joined, table, [word], "left", sample=partial(pairs.sample, seed=0))
     joined = attach_totals(joined, corpus_totals(pairs, "bigram", width, scope), scope)
     joined = attach_scalars(joined, corpus_totals(words.frame, "unigram", width))
 
-    def own(name: str) -> Column:
-        return F.coalesce(F.col(name)[F.col("foreground")], F.lit(0))
-
     def word_probability(name: str) -> Column:
-        return add_one(own(name), F.col("n_unigrams"), own("unigram_fg"))
+        return add_one(_own(name), F.col("n_unigrams"), _own("unigram_fg"))
 
-    fg, bg = F.col("own_fg"), F.col("total") - F.col("own_fg")
-    in_foreground = add_one(fg, F.col("n_bigrams"), own("bigram_fg"))
-    in_background = add_one(bg, F.col("n_bigrams"), F.col("bigram_total") - own("bigram_fg"))
+    in_foreground, in_background = _pair_probabilities()
     by_chance = word_probability("u1") * word_probability("u2")
-    return joined.select("*", F.posexplode("fg").alias("foreground", "own_fg")).select(
+    return _row_per_foreground(joined).select(
         *scope,
         "foreground",
         *PAIR,
-        fg.alias("fg"),
-        bg.alias("bg"),
-        own("u1").alias("u1"),
-        own("u2").alias("u2"),
+        F.col("own_fg").alias("fg"),
+        (F.col("total") - F.col("own_fg")).alias("bg"),
+        _own("u1").alias("u1"),
+        _own("u2").alias("u2"),
         pointwise_kl(in_foreground, by_chance).alias("phraseness"),
         pointwise_kl(in_foreground, in_background).alias("informativeness"),
     )
 
 
+def measure_informativeness(pair_counts: DataFrame, width: int) -> DataFrame:
+    """The ``informativeness`` of ``measure_phrases`` alone, which needs no counts of words."""
+    pairs = pin(pair_counts)
+    rows = _row_per_foreground(attach_scalars(pairs, corpus_totals(pairs, "bigram", width)))
+    informativeness = pointwise_kl(*_pair_probabilities())
+    return rows.select("foreground", *PAIR, informativeness.alias("informativeness"))
+
+
 def weigh_phrases(measured: DataFrame, weights: Sequence[Weights]) -> DataFrame:
     """Add ``phrase`` and ``score`` by each foreground's weights, where there is a score."""
     score = sum(
@@ -109,3 +113,18 @@ def best_first() -> list[Column | str]:
 def best_phrases(scored: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
     """``rank``, ``phrase`` and ``score`` of the ``k`` best phrases, overall or per group."""
     return top_rows(scored, best_first(), k, per).select(*per, "rank", "phrase", "score")
+
+
+def _row_per_foreground(pairs: DataFrame) -> DataFrame:
+    return pairs.select("*", F.posexplode("fg").alias("foreground", "own_fg"))
+
+
+def _own(name: str) -> Column:
+    return F.coalesce(F.col(name)[F.col("foreground")], F.lit(0))
+
+
+def _pair_probabilities() -> tuple[Column, Column]:
+    """A pair's probability in its row's foreground, and in the background."""
+    fg, all_fg, n_pairs = F.col("own_fg"), _own("bigram_fg"), F.col("n_bigrams")
+    in_background = add_one(F.col("total") - fg, n_pairs, F.col("bigram_total") - all_fg)
+    return add_one(fg, n_pairs, all_fg), in_background

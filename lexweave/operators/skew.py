@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ KEY_WEIGHT = "_key_weight"
 # A key right at the limit is expected this many times in the sample that looks for hot keys.
 SAMPLE_HITS = 200
 
+Sampler = Callable[[float], DataFrame]
+"""A function from a fraction to about that share of some rows."""
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -25,19 +28,11 @@ class HotKeys:
     keys: Sequence[str]
     capacity: int
     weights: Sized
-    total_weight: int
+    total_weight: int | None = None
 
     def __bool__(self) -> bool:
         return self.weights.n_rows > 0
 
-    def heaviest(self, n_keys: int) -> HotKeys:
-        """About the ``n_keys`` heaviest of the hot keys."""
-        if self.weights.n_rows <= n_keys:
-            return self
-        lighter_share = 1 - n_keys / self.weights.n_rows
-        cut = self.weights.frame.agg(F.percentile_approx(KEY_WEIGHT, lighter_share)).scalar()
-        return replace(self, weights=pin_sized(self.weights.frame.where(F.col(KEY_WEIGHT) > cut)))
-
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``KEY_WEIGHT``: the total weight of a row's key if that is hot, otherwise null."""
         if not self:
@@ -81,12 +76,19 @@ def count_hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column, capacit
     return HotKeys(keys, capacity, pin_sized(weights), overall.get["weight"] or 0)
 
 
-def estimate_hot_keys(rows: DataFrame, keys: Sequence[str], capacity: int | None = None) -> HotKeys:
+def estimate_hot_keys(
+    rows: DataFrame, keys: Sequence[str], capacity: int | None = None, sample: Sampler | None = None
+) -> HotKeys:
     """The keys with over ``capacity`` rows, by default too many for one task, from a sample.
 
     The estimate decides only where rows are processed, never which rows are.
     """
     capacity = capacity or hot_key_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLE_HITS / capacity)
-    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-    return count_hot_keys(sample, keys, F.lit(1 / fraction), capacity)
+    drawn = sample(fraction) if sample else rows.select(*keys).sample(fraction=fraction, seed=0)
+    return count_hot_keys(drawn, keys, F.lit(1 / fraction), capacity)
+
+
+def sample_before(source: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> Sampler:
+    """Samples ``derive(source)`` without paying for ``derive`` on the rows that are left out."""
+    return lambda fraction: derive(source.sample(fraction=fraction, seed=0))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.functions.hashing import token_hash
@@ -20,6 +20,22 @@ def count_tokens(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return occurrences.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
+def term_frequencies(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """How often (``tf``) each ``word`` occurs in each row, counted in place without a shuffle."""
+    ordered = F.col("_tokens")
+
+    def end_of_run(token: Column, place: Column) -> Column:
+        return F.when(~token.eqNullSafe(F.get(ordered, place + 1)), place + 1).otherwise(0)
+
+    end, previous = F.col("_end"), F.coalesce(F.get("_ends", F.col("_run") - 1), F.lit(0))
+    return (
+        documents.select(*keep, once(F.sort_array(tokens("text"))).alias("_tokens"))
+        .withColumn("_ends", once(F.array_remove(F.transform(ordered, end_of_run), 0)))
+        .select("*", F.posexplode("_ends").alias("_run", "_end"))
+        .select(*keep, ordered[end - 1].alias("word"), (end - previous).cast("long").alias("tf"))
+    )
+
+
 def estimate_sizes(documents: DataFrame) -> DataFrame:
     """The approximate number of distinct words per ``label``, and under null for all labels.
 

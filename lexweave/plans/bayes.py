@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexweave.operators.bayes import evaluation, model
 from lexweave.operators.bayes.events import count_events, parse_event_key
 from lexweave.operators.bayes.scoring import BayesScorer
-from lexweave.sources.tables import load_documents, load_texts
+from lexweave.sources.tables import load_documents, load_table
 
 N_TELLING_WORDS = 20
 N_FOLDS = 5
@@ -31,12 +31,12 @@ def label_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's number of assignments and smoothed log prior."""
-    return label_model(spark, data_dir).select("label", "n_docs", "log_prior")
+    return model.priors(_train(spark, data_dir))
 
 
 def label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of token occurrences under each label."""
-    return label_model(spark, data_dir).select("label", "n_tokens")
+    return model.token_totals(_train(spark, data_dir))
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def page_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every fifth prose document, learned from all the others."""
-    documents = load_texts(spark, data_dir, "documents").where(F.isnotnull("text"))
+    documents = load_table(spark, data_dir, "documents").where(F.isnotnull("text"))
     is_held_out = F.col("doc_id") % N_FOLDS == 0
     training = documents.where(~is_held_out & F.isnotnull("lang"))
     scorer = BayesScorer(model.train(training.withColumn("labels", F.array("lang"))))

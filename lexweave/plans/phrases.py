@@ -6,12 +6,18 @@ Plans that write files take an ``output`` folder; without one they use a new scr
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexweave.lineage import pin, scratch_folder
+from lexweave.lineage import pin, pin_sized, scratch_folder
 from lexweave.operators.heavy_hitters import heavy_hitters
 from lexweave.operators.joins import attach_scalars, union_all
 from lexweave.operators.phrases import lists
-from lexweave.operators.phrases.ngrams import PAIR, count_ngrams
-from lexweave.operators.phrases.scoring import Weights, corpus_totals, measure_phrases
+from lexweave.operators.phrases.ngrams import PAIR, as_pairs, count_ngrams, drop_stop_words
+from lexweave.operators.phrases.scoring import (
+    Weights,
+    corpus_totals,
+    count_foregrounds,
+    measure_informativeness,
+    measure_phrases,
+)
 from lexweave.sources.tables import load_counts, load_documents, load_labels, load_table
 from lexweave.sources.writers import write_ngram_counts, write_phrase_lists
 
@@ -87,7 +93,10 @@ def phraseness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def informativeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often each pair occurs in the foreground year than in the others."""
-    return measures(spark, data_dir).select(*PAIR, "informativeness")
+    stop_words = pin_sized(load_table(spark, data_dir, "stop_words"))
+    rows = drop_stop_words(as_pairs(load_counts(spark, data_dir, "bigram_counts")), stop_words)
+    pairs = count_foregrounds(rows, PAIR, [F.col("pub_year") == FOREGROUND_YEAR])
+    return measure_informativeness(pairs, width=1).drop("foreground")
 
 
 def best_of_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The Parquet tables of a data folder, and the clean views of them that operators take."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,34 +24,12 @@ SCHEMAS = {
     "raw_lines": "line_id long, feed string, line string",
 }
 
-# Below this size one task is done before a shuffle could have spread the rows.
-MIN_SPREAD_BYTES = 512 * 2**10
-COUNT_BYTES_PER_CORE = 2**20
-TEXT_BYTES_PER_CORE = 64 * 2**20
-
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as it is stored."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame, by: Sequence[str], bytes_per_core: int) -> DataFrame:
-    """Deal a table over all cores if it is too small to have a Parquet row group for each.
-
-    A table of ``bytes_per_core`` or more for every core is returned as it is, without a shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    is_narrow = MIN_SPREAD_BYTES < size < cores * bytes_per_core
-    return table.repartition(cores, *by) if is_narrow else table
-
-
-def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a table whose ``text`` is about to be tokenized."""
-    table = load_table(spark, data_dir, name)
-    return spread(table, table.columns[:1], TEXT_BYTES_PER_CORE)
-
-
 def as_documents(table: DataFrame) -> DataFrame:
     """The unbroken records of a document table, with ``labels`` as an array."""
     labels = split_labels("label_list").alias("labels")
@@ -62,7 +38,7 @@ def as_documents(table: DataFrame) -> DataFrame:
 
 def load_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Labelled documents: ``line_id``, ``doc_id``, ``labels``, ``text`` and ``delivery``."""
-    return as_documents(load_texts(spark, data_dir, name))
+    return as_documents(load_table(spark, data_dir, name))
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
@@ -77,8 +53,7 @@ def as_counts(table: DataFrame) -> DataFrame:
 
 def load_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Usable n-gram counts: ``ngram``, ``pub_year``, ``n`` and ``delivery``."""
-    table = load_table(spark, data_dir, name)
-    return as_counts(spread(table, ["ngram", "pub_year"], COUNT_BYTES_PER_CORE))
+    return as_counts(load_table(spark, data_dir, name))
 
 
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import defaultdict
 
@@ -6,7 +7,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
 
 from lexweave.operators import vocabulary
-from lexweave.operators.bayes import model
+from lexweave.operators.bayes import evaluation, model
 from lexweave.operators.bayes.events import count_events
 from lexweave.operators.bayes.scoring import BayesScorer
 from lexweave.plans import bayes, bayes_sql, text
@@ -21,6 +22,7 @@ ORCHARD = [
     ("B", "war war"),
     ("B", "tree war"),
 ]
+QUESTIONS = [("A", "apple pie"), ("AB", "war war"), ("A", "tree unseen"), ("B", "unseen")]
 
 
 def corpus(spark, rows):
@@ -38,6 +40,38 @@ def test_worked_example(spark):
     assert_rows(scorer.predict(test, ["text"]), best, tolerance=1e-6)
 
 
+def pages(spark, rows):
+    documents = [(n, str(n), list(labels), words, 1) for n, (labels, words) in enumerate(rows)]
+    return spark.createDataFrame(documents, brute_force.DOCUMENT_SCHEMA)
+
+
+def test_worked_example_of_accuracy_and_confusion(spark):
+    test = pages(spark, QUESTIONS)
+    predictions = BayesScorer(model.train(corpus(spark, ORCHARD))).predict(test, ["doc_id"])
+    assert_rows(evaluation.accuracy(test, predictions), [(4, 3, 2, 0.5)])
+    expected = [("A", "A", 1, 1 / 3), ("A", "B", 2, 2 / 3), ("B", "B", 1, 0.5), ("B", None, 1, 0.5)]
+    assert_rows(evaluation.confusion(test, predictions), expected)
+
+
+def test_worked_example_of_telling_words(spark):
+    # Smoothed over 4 words, A has 9 tokens and B has 10. "apple" ties with "pie" and sorts first.
+    best = model.telling_words(model.count_words(corpus(spark, ORCHARD)), 1)
+    apple, war = math.log((4 / 9) / (2 / 10)), math.log((4 / 10) / (1 / 9))
+    assert_rows(best, [("A", 1, "apple", 3, apple), ("B", 1, "war", 3, war)])
+
+
+def test_worked_example_of_cross_validation(spark):
+    # Each fold learns "apple" from the other, but "tree" under the wrong label and "war" not at all.
+    rows = [("A", "apple"), ("A", "apple"), ("A", "tree"), ("B", "tree"), ("B", "war")]
+    assert_rows(evaluation.cross_validate(pages(spark, rows), 2), [(0, 3, 1, 1 / 3), (1, 2, 1, 0.5)])
+
+
+def test_worked_example_of_pruning(spark):
+    report = evaluation.pruning_report(pages(spark, ORCHARD), pages(spark, QUESTIONS), [1, 2, 4, 5])
+    expected = [(1, 4, 6, 2, 0.5), (2, 3, 5, 2, 0.5), (4, 1, 2, 0, 0.0), (5, 0, 0, 0, 0.0)]
+    assert_rows(report, expected)
+
+
 def test_scores_agree_with_mllib_on_single_labels(spark):
     def counts(words):
         return Vectors.dense([words.split().count(word) for word in "apple pie tree war".split()])

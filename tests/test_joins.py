@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from lexweave.operators import joins
 from lexweave.operators.skew import SALT, count_hot_keys, estimate_hot_keys
-from lexweave.session import BROADCAST_BYTES, settings_changed
 from tests.compare import assert_rows, final_plan, rows_of
 
 
@@ -36,14 +35,11 @@ def test_a_large_table_is_joined_on_salted_keys(skewed, table, as_if_large):
 
 
 @pytest.mark.parametrize("how", joins.LOOKUP_JOIN_TYPES)
-@pytest.mark.parametrize("budget, is_salted", [(4000, False), (400, True)])
-def test_frequent_keys_are_joined_in_place(spark, as_if_large, how, budget, is_salted):
+def test_many_hot_keys_are_joined_in_one_pass(spark, as_if_large, how):
     rows = spark.range(1, 500).selectExpr("nullif(int(sqrt(id)), 20) AS k", "id")
     table = spark.range(3, 300).selectExpr("int(id) AS k", "-id AS w").where("k != 21")
-    with settings_changed(spark, {BROADCAST_BYTES: str(budget)}):
-        joined = joins.lookup_join(rows, table, ["k"], how)
-    plan = final_plan(joined)
-    assert "BroadcastHashJoin [k#" in plan and (SALT in plan) == is_salted
+    joined = joins.lookup_join(rows, table, ["k"], how)
+    assert final_plan(joined).count("Range (1, 500") == 1 + (how == "right")
     assert_rows(joined, rows_of(rows.join(table, "k", how)))
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from lexweave.plans import bayes, graph, logistic, phrases, relational, text
-from tests.compare import final_plan
+from lexweave.session import settings_changed
+from tests.compare import final_plan, pinned_plans
 
 
 @pytest.mark.parametrize(
@@ -34,6 +35,9 @@ def test_number_of_shuffles_after_the_last_checkpoint(spark, small_tables, plan,
         phrases.best_by_label,
         relational.documents_with_dictionary,
         relational.word_probabilities,
+        relational.recency_weighted_counts,
+        relational.count_summaries,
+        relational.record_years,
     ],
 )
 def test_side_data_needs_neither_products_nor_python(spark, small_tables, plan):
@@ -50,3 +54,32 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
 def test_texts_are_split_on_white_space_once(spark, small_tables):
     for plan in (bayes.event_counts, bayes.word_counts, phrases.bigram_counts):
         assert final_plan(plan(spark, small_tables)).count(r", [ \t\n") == 1
+
+
+@pytest.fixture
+def all_plans(spark, odd_tables, monkeypatch):
+    """Runs a plan, and gives the physical plans of its checkpoints and of its result."""
+    pinned = pinned_plans(monkeypatch, spark.range(0))
+    with settings_changed(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield lambda plan: [final_plan(plan(spark, odd_tables)), *pinned]
+
+
+@pytest.mark.parametrize(
+    "plan, table",
+    [
+        (bayes.label_scores, "test_docs"),
+        (relational.words_with_label_counts, "test_docs"),
+        (relational.bigrams_with_first_word_count, "bigram_counts"),
+    ],
+)
+def test_a_join_with_a_large_table_works_through_its_rows_once(all_plans, as_if_large, plan, table):
+    reading = [each for each in all_plans(plan) if table in each]
+    (full,), (sampling,) = ([each for each in reading if ("Sample" in each) == flag] for flag in (0, 1))
+    assert full.count(table) == 1
+    assert "split(text" not in sampling.split("Sample")[1]
+
+
+def test_small_questions_leave_out_the_work_that_they_do_not_need(all_plans):
+    assert "split(regexp_replace" not in "".join(all_plans(bayes.label_priors))
+    assert "word#" not in "".join(all_plans(bayes.label_totals))
+    assert "unigram_counts" not in "".join(all_plans(phrases.informativeness))
