@@ -1,157 +1,90 @@
-"""Per-key folds with a caller's Python functions, for what built-in aggregates cannot say.
+"""Per-key folds with a caller's Column functions, for what built-in aggregates cannot say.
 
-Spark partitions and sorts the rows, and they stream through the fold in Arrow batches. No group
-is ever held in memory.
+They run in the JVM, over lists of bounded length. ``python_folds`` takes Python functions instead.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
-from typing import Any
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from lexweave.operators.skew import estimate_hot_keys
 
-Step = Callable[[tuple, Any], tuple]
+# Spark numbers a row by its partition and, in the low 33 bits, its place there. Dropping this
+# many bits gathers first 8,192 rows into a piece, and then a partition's pieces into one.
+PIECE_BITS = (13, 33)
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A summary of values, held as a tuple with the fields of the DDL string ``schema``.
+    """A struct that summarizes values. ``start()`` makes it, and ``step(summary, value)`` adds one.
 
-    ``step(summary, value)`` adds a value. ``merge(earlier, later)`` joins two summaries that
-    both began at ``start``, which must be neutral to it. Neither may change its arguments.
+    ``merge(earlier, later)`` must give what stepping on from ``earlier`` through the values of
+    ``later`` would. A fold that names columns to ``cut_at`` is ordered by exactly these, and its
+    merge may rely on the later rows being equal in them, and thus on their values ascending.
     """
 
-    schema: str
-    start: tuple
-    step: Step
-    merge: Callable[[tuple, tuple], tuple] | None = None
+    start: Callable[[], Column]
+    step: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
+    cut_at: Sequence[str] = ()
 
-    def add_copies(self, summary: tuple, copies: tuple[Any, int]) -> tuple:
-        """Add a value any number of times, by doubling its summary instead of stepping."""
-        value, count = copies
-        doubled = self.step(self.start, value)
-        while count:
-            if count % 2:
-                summary = self.merge(summary, doubled)
-            count //= 2
-            if count:
-                doubled = self.merge(doubled, doubled)
-        return summary
+    def add_copies(self, summary: Column, copies: Column) -> Column:
+        """Add ``copies.value`` ``copies.n`` times, by doubling its summary instead of stepping."""
+        single = self.step(self.start(), copies["value"])
 
+        def double(so_far: Column, bit: Column) -> Column:
+            twice = self.merge(so_far, so_far)
+            is_set = F.getbit(copies["n"], bit) == 1
+            return F.when(is_set, self.merge(twice, single)).otherwise(twice)
 
-def fold_combined(rows: DataFrame, keys: Sequence[str], value: str, fold: Fold) -> DataFrame:
-    """Fold each key's values in any order.
+        bits = F.sequence(F.length(F.bin(copies["n"])) - 1, F.lit(0))
+        return F.aggregate(bits, self.start(), double, lambda total: self.merge(summary, total))
 
-    Every input partition is summarized where it lies, so the shuffle carries one summary per
-    key and partition, and a hot key costs no more than any other.
-    """
-    if fold.merge is None:
-        raise ValueError("a combined fold needs a merge function")
-    # A sort by hash is cheap, and a collision only makes one more partial summary.
-    clustered = rows.sortWithinPartitions(F.xxhash64(*keys))
-    partial = _fold_runs(clustered, keys, F.col(value), fold, fold.step)
-    return _fold_keys(partial, keys, [], "_summary", fold, fold.merge)
+
+def fold_combined(rows: DataFrame, keys: Sequence[str], value: str, fold: Fold) -> DataFrame:
+    """Fold each key's values in any order, into the columns of the summary."""
+    return fold_in_order(rows, keys, [], value, fold)
 
 
 def fold_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    fold: Fold,
-    cut_at: Sequence[str] = (),
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, fold: Fold
 ) -> DataFrame:
-    """Fold each key's values by ascending ``order``.
+    """Fold each key's values by ascending ``order`` and value, into the columns of the summary.
 
-    With a merge function, a hot key's equal rows are counted before the shuffle. The key is then
-    cut into consecutive pieces, which are folded in parallel and merged from first to last. Pieces
-    also end wherever a ``cut_at`` column changes, for merges that hold only within such a stretch.
-    Without one the fold is sequential by nature, and each key streams through one task.
+    A key that is too hot for one list has its equal rows counted before the shuffle. It is then
+    cut into consecutive pieces, which are folded in parallel and merged from first to last.
     """
-    hot = estimate_hot_keys(rows, keys) if fold.merge else None
-    if not hot:
-        return _fold_keys(rows, keys, order, value, fold, fold.step)
-
-    ranges = (
-        hot.only(rows)
-        .groupBy(*dict.fromkeys([*keys, *order, *cut_at, value]))
-        .agg(F.count("*").alias("_copies"))
-        .orderBy(*keys, *order, value)
-    )
-    pieces = _fold_runs(ranges, [*keys, *cut_at], F.struct(value, "_copies"), fold, fold.add_copies)
-    numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
-    merged = _fold_keys(numbered, keys, ["_piece"], "_summary", fold, fold.merge)
-    return _fold_keys(hot.without(rows), keys, order, value, fold, fold.step).unionByName(merged)
-
-
-def _fold_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, fold: Fold, step: Step
-) -> DataFrame:
-    """Bring each key's rows together and fold them into the summary's columns."""
-    ordered = (
-        rows.repartition(*keys)
-        .withColumn("_hash", F.xxhash64(*keys))
-        .sortWithinPartitions("_hash", *keys, *order)
-    )
-    return _fold_runs(ordered, keys, F.col(value), fold, step).select(*keys, "_summary.*")
-
-
-def _fold_runs(
-    ordered: DataFrame, keys: Sequence[str], value: Column, fold: Fold, step: Step
-) -> DataFrame:
-    """One ``_summary`` for each run of adjacent rows with equal keys."""
-    keys, start = list(keys), fold.start
-    summary_type = T.DataType.fromDDL(fold.schema)
-    arrow_type = to_arrow_type(summary_type)
-
-    def emit(heads: pa.RecordBatch, summaries: list[tuple]) -> pa.RecordBatch:
-        return heads.append_column("_summary", pa.array(summaries, arrow_type))
-
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key, summary = None, start
-        for batch in batches:
-            row_keys, values = batch.select(keys), _to_python(batch["_value"])
-            if open_key is None:
-                open_key = row_keys[:1]
-            lagged = pa.concat_batches([open_key, row_keys])
-            run_ends = _changes(lagged)
-            closed = []
-            for begin, end in pairwise([0, *run_ends]):
-                closed.append(reduce(step, values[begin:end], summary))
-                summary = start
-            summary = reduce(step, values[run_ends[-1] if run_ends else 0 :], summary)
-            open_key = row_keys[-1:]
-            if closed:
-                yield emit(lagged.take(run_ends), closed)
-        if open_key is not None:
-            yield emit(open_key, [summary])
-
-    schema = T.StructType([ordered.schema[key] for key in keys]).add("_summary", summary_type)
-    return ordered.select(*keys, value.alias("_value")).mapInArrow(fold_partition, schema)
-
-
-def _changes(keys: pa.RecordBatch) -> list[int]:
-    """The positions of the rows that differ from the next row. Two nulls are equal."""
-    codes = [pc.dictionary_encode(key, null_encoding="encode").indices for key in keys.columns]
-    return np.flatnonzero(np.diff([code.to_numpy() for code in codes]).any(axis=0)).tolist()
-
-
-def _to_python(values: pa.Array) -> list:
-    """An Arrow column as Python values, with structs as tuples."""
-    if pa.types.is_struct(values.type):
-        return list(zip(*map(_to_python, values.flatten())))
-    if pa.types.is_list(values.type) and not values.null_count:
-        items, offsets = _to_python(values.values), _to_python(values.offsets)
-        return [items[begin:end] for begin, end in pairwise(offsets)]
-    is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
-    return values.to_numpy().tolist() if is_number and not values.null_count else values.to_pylist()
+    check_cuts(order, fold.cut_at)
+
+    def summary(item: str, step: Callable, sort: Sequence[str]) -> Column:
+        items = F.collect_list(F.struct(*sort, F.col(item).alias("_item")))
+        in_order = F.sort_array(items) if sort else items
+        return F.aggregate(in_order["_item"], fold.start(), step).alias("_summary")
+
+    hot = estimate_hot_keys(rows, keys)
+    summaries = hot.without(rows).groupBy(*keys).agg(summary(value, fold.step, order))
+    if hot:
+        pieces = counted_in_order(hot.only(rows), [*keys, *order, value], value)
+        pieces = pieces.withColumn("_place", F.monotonically_increasing_id())
+        levels = zip(PIECE_BITS, ("_copies", "_summary"), (fold.add_copies, fold.merge))
+        for bits, item, step in levels:
+            by_piece = pieces.groupBy(*keys, *fold.cut_at, F.shiftright("_place", bits))
+            pieces = by_piece.agg(summary(item, step, ["_place"]), F.min("_place").alias("_place"))
+        merged = pieces.groupBy(*keys).agg(summary("_summary", fold.merge, ["_place"]))
+        summaries = summaries.union(merged)
+    return summaries.select(*keys, F.inline(F.array("_summary")))
+
+
+def check_cuts(order: Sequence[str], cut_at: Sequence[str]) -> None:
+    """Fail unless the order is one for which the fold's merge holds."""
+    if cut_at and list(order) != list(cut_at):
+        raise ValueError(f"this fold must be ordered by {', '.join(cut_at)}")
+
+
+def counted_in_order(rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+    """The distinct rows, sorted across partitions, with ``_copies``: their ``value`` and ``n``."""
+    order = list(dict.fromkeys(order))
+    copies = F.struct(F.col(value).alias("value"), F.count("*").alias("n"))
+    return rows.groupBy(*order).agg(copies.alias("_copies")).orderBy(*order)

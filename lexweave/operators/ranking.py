@@ -13,12 +13,17 @@ Order = Sequence[Column | str]
 def top_rows(rows: DataFrame, order: Order, k: int, per: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows in ``order``, overall or for each group, with a ``rank`` from 1.
 
-    Either way Spark keeps only each task's own best rows before it shuffles.
+    Each partition's own best rows are chosen first, so a group's task gets ``k`` from each.
     """
+
+    def best_of(table: DataFrame, groups: Sequence[str]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return table.withColumn("rank", rank).where(F.col("rank") <= k)
+
     if not per:
-        rows = rows.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+        return best_of(rows.orderBy(*order).limit(k), [])
+    finalists = best_of(rows.withColumn("_origin", F.spark_partition_id()), [*per, "_origin"])
+    return best_of(finalists.drop("_origin", "rank"), per)
 
 
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:

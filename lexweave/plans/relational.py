@@ -1,6 +1,8 @@
 """Projections, joins, groupings, orderings and unions over the document, count and link tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexweave.functions.numeric import add_one, sum_or_zero
@@ -12,15 +14,10 @@ from lexweave.operators.folds import Fold, fold_combined, fold_in_order
 from lexweave.operators.graph.structure import edges, in_degrees
 from lexweave.operators.phrases.ngrams import PAIR, as_pairs, as_words
 from lexweave.operators.ranking import number_rows, top_rows
-from lexweave.operators.vocabulary import count_tokens
+from lexweave.operators.skew import sample_before
+from lexweave.operators.vocabulary import count_tokens, term_frequencies
 from lexweave.plans.phrases import FOREGROUND_YEAR
-from lexweave.sources.tables import (
-    load_adjacency,
-    load_counts,
-    load_documents,
-    load_table,
-    load_texts,
-)
+from lexweave.sources.tables import load_adjacency, load_counts, load_documents, load_table
 
 N_MOST_LINKED = 50
 N_LARGEST_COUNTS = 3
@@ -29,7 +26,7 @@ RECENCY_DECAY = 0.9
 
 def document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of labels, characters and tokens of every training row, broken ones too."""
-    return load_texts(spark, data_dir, "train_docs").select(
+    return load_table(spark, data_dir, "train_docs").select(
         "line_id",
         "doc_id",
         F.array_size(split_labels("label_list")).alias("n_labels"),
@@ -56,9 +53,11 @@ def foreground_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words_with_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test document's words beside their training counts under every label."""
-    frequencies = count_tokens(load_documents(spark, data_dir, "test_docs"), ["line_id"])
+    documents = load_documents(spark, data_dir, "test_docs")
+    count = partial(term_frequencies, keep=["line_id"])
     counts = count_words(load_documents(spark, data_dir, "train_docs"))
-    joined = joins.lookup_join(frequencies.withColumnRenamed("n", "tf"), counts, ["word"])
+    sample = sample_before(documents, count)
+    joined = joins.lookup_join(count(documents), counts, ["word"], sample=sample)
     return joined.select("line_id", "word", "label", "tf", "n")
 
 
@@ -70,8 +69,12 @@ def bigrams_with_first_word_count(spark: SparkSession, data_dir: str) -> DataFra
         .groupBy(F.col("ngram").alias("word1"), "pub_year")
         .agg(F.sum("n").alias("word1_n"))
     )
-    with_word = bigrams.withColumn("word1", F.get(words("ngram"), 0))
-    joined = joins.lookup_join(with_word, word_counts, ["word1", "pub_year"], "left")
+
+    def with_word(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("word1", F.get(words("ngram"), 0))
+
+    on, sample = ["word1", "pub_year"], sample_before(bigrams, with_word)
+    joined = joins.lookup_join(with_word(bigrams), word_counts, on, "left", sample)
     return joined.select("ngram", "pub_year", "n", "word1", "word1_n")
 
 
@@ -148,46 +151,76 @@ def word_totals_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return unigrams.groupBy("ngram", "pub_year").agg(sum_or_zero("n").alias("total_n"))
 
 
-def _add_recent(summary: tuple, n: int) -> tuple:
-    n_rows, recent, peak = summary
-    recent = RECENCY_DECAY * recent + n
-    return n_rows + 1, recent, recent if recent > peak else peak
+def _recency(n_rows: Column, recent: Column, peak: Column) -> Column:
+    peak = F.greatest(peak, recent)
+    return F.struct(n_rows.alias("n_rows"), recent.alias("recent_n"), peak.alias("peak_n"))
 
 
-def _merge_recent(earlier: tuple, later: tuple) -> tuple:
+def _add_recent(summary: Column, n: Column) -> Column:
+    return _recency(summary.n_rows + 1, RECENCY_DECAY * summary.recent_n + n, summary.peak_n)
+
+
+def _merge_recent(earlier: Column, later: Column) -> Column:
     """Join a piece whose counts ascend, as they do within a year.
 
     Over such a piece the running value can only fall and then rise, so a new peak is at its end.
     """
-    recent = earlier[1] * RECENCY_DECAY ** later[0] + later[1]
-    return earlier[0] + later[0], recent, max(earlier[2], recent)
+    recent = earlier.recent_n * RECENCY_DECAY**later.n_rows + later.recent_n
+    return _recency(earlier.n_rows + later.n_rows, recent, earlier.peak_n)
 
 
 RECENCY = Fold(
-    "n_rows long, recent_n double, peak_n double", (0, 0.0, 0.0), _add_recent, _merge_recent
+    lambda: F.expr("struct(0L AS n_rows, 0D AS recent_n, 0D AS peak_n)"),
+    _add_recent,
+    _merge_recent,
+    cut_at=["pub_year"],
 )
 
 
 def recency_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bigram text's count with older rows fading, and the highest that it ever was."""
     bigrams = load_counts(spark, data_dir, "bigram_counts")
-    return fold_in_order(bigrams, ["ngram"], ["pub_year", "n"], "n", RECENCY, cut_at=["pub_year"])
+    return fold_in_order(bigrams, ["ngram"], ["pub_year"], "n", RECENCY)
+
 
+def _merge_records(earlier: Column, later: Column) -> Column:
+    best = F.try_element_at(earlier.records, F.lit(-1)).n
+    higher = F.filter(later.records, lambda year: best.isNull() | (year.n > best))
+    return F.struct(F.concat(earlier.records, higher).alias("records"))
 
-def _add_size(summary: tuple, n: int) -> tuple:
-    n_values, total, largest = summary
-    if n_values < N_LARGEST_COUNTS or n > largest[-1]:
-        largest = sorted([*largest, n], reverse=True)[:N_LARGEST_COUNTS]
-    return n_values + 1, total + n, largest
+
+RECORD_YEARS = Fold(
+    lambda: F.struct(F.array().cast("array<struct<pub_year: int, n: long>>").alias("records")),
+    lambda summary, year: _merge_records(summary, F.struct(F.array(year).alias("records"))),
+    _merge_records,
+)
+
+
+def record_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in which each word was more frequent than in any year before, with its counts."""
+    yearly = _unigrams(spark, data_dir).groupBy("word", "pub_year").agg(F.sum("n").alias("n"))
+    years = pin(yearly.withColumn("year", F.struct("pub_year", "n")))
+    return fold_in_order(years, ["word"], ["pub_year"], "year", RECORD_YEARS)
+
+
+def _merge_sizes(one: Column, other: Column) -> Column:
+    counts = F.sort_array(F.concat(one.top_counts, other.top_counts), asc=False)
+    return F.struct(
+        (one.n_values + other.n_values).alias("n_values"),
+        (one.total + other.total).alias("total"),
+        F.slice(counts, 1, N_LARGEST_COUNTS).alias("top_counts"),
+    )
 
 
-def _merge_sizes(one: tuple, other: tuple) -> tuple:
-    largest = sorted([*one[2], *other[2]], reverse=True)[:N_LARGEST_COUNTS]
-    return one[0] + other[0], one[1] + other[1], largest
+def _add_size(summary: Column, n: Column) -> Column:
+    alone = F.struct(F.lit(1).alias("n_values"), n.alias("total"), F.array(n).alias("top_counts"))
+    return _merge_sizes(summary, alone)
 
 
 COUNT_SUMMARY = Fold(
-    "n_values long, total double, top_counts array<long>", (0, 0.0, ()), _add_size, _merge_sizes
+    lambda: F.expr("struct(0L AS n_values, 0D AS total, array()::array<long> AS top_counts)"),
+    _add_size,
+    _merge_sizes,
 )
 
 

@@ -124,3 +124,13 @@ FROM (SELECT dst AS node, count(*) AS in_degree FROM edges GROUP BY ALL) QUALIFY
 KNOWN_TITLES = """
 SELECT doc_id AS title FROM train_docs UNION SELECT doc_id FROM test_docs
 UNION SELECT src FROM adjacency UNION SELECT unnest(targets) FROM adjacency"""
+
+RECORD_YEARS = f"""
+WITH {UNIGRAMS},
+yearly AS (SELECT word, pub_year, sum(n)::BIGINT AS n FROM unigrams GROUP BY ALL),
+records AS (
+    SELECT * FROM yearly
+    QUALIFY n > coalesce(max(n) OVER (
+        PARTITION BY word ORDER BY pub_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1))
+SELECT word, list(struct_pack(pub_year, n) ORDER BY pub_year) AS records
+FROM records GROUP BY word"""

@@ -1,15 +1,18 @@
 """Lists, maps, folds, rankings and heavy hitters, each with a key that dominates."""
 
 import random
+import re
 from collections import Counter, defaultdict
-from functools import reduce
+from dataclasses import replace
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from lexweave.operators import grouping
+from lexweave.operators import folds, grouping, python_folds
 from lexweave.operators.folds import Fold, fold_combined, fold_in_order
 from lexweave.operators.heavy_hitters import heavy_hitters
+from lexweave.operators.python_folds import PythonFold
 from lexweave.operators.ranking import number_rows, top_rows
 from lexweave.plans.relational import COUNT_SUMMARY, RECENCY
 from lexweave.session import settings_changed
@@ -62,30 +65,61 @@ def test_maps_add_up_by_entry_and_empty_ones_count(spark):
     assert_rows(merged, [("a", 3, [(1, 7), (3, 0)]), ("b", 1, [])])
 
 
-@pytest.mark.parametrize("merge", [None, lambda one, other: (one[0] + other[0],)])
-def test_an_ordered_fold_sees_every_value_in_order(rows, merge, at_both_sizes, many_partitions):
-    spell = Fold("text string", ("",), lambda summary, n: (f"{summary[0]}{n},",), merge)
+def test_an_ordered_fold_sees_every_value_in_order(rows, at_both_sizes, many_partitions, monkeypatch):
+    def spelled(*parts):
+        return F.struct(F.concat(*parts).alias("text"))
+
+    monkeypatch.setattr(folds, "PIECE_BITS", (2, 33))
+    spell = Fold(
+        lambda: spelled(F.lit("")),
+        lambda summary, n: spelled(summary.text, n, F.lit(",")),
+        lambda one, other: spelled(one.text, other.text),
+    )
     expected = [(key, "".join(f"{n}," for n in ns)) for key, ns in values_in_order().items()]
-    assert_rows(fold_in_order(rows, ["k"], ["year", "n"], "n", spell), expected)
+    assert_rows(fold_in_order(rows, ["k"], ["year"], "n", spell), expected)
 
 
-def test_recency_is_the_same_when_a_key_is_folded_in_pieces(rows, as_if_large, many_partitions):
+def test_recency_is_the_same_at_any_size(rows, at_both_sizes, many_partitions):
     groups = values_in_order().items()
-    expected = [(key, *reduce(RECENCY.step, ns, RECENCY.start)) for key, ns in groups]
-    assert_rows(fold_in_order(rows, ["k"], ["year", "n"], "n", RECENCY, ["year"]), expected)
+    histories = {key: list(accumulate(map(float, ns), lambda s, n: 0.9 * s + n)) for key, ns in groups}
+    folded = fold_in_order(rows, ["k"], ["year"], "n", replace(RECENCY, cut_at=["year"]))
+    assert_rows(folded, [(key, len(own), own[-1], max(own)) for key, own in histories.items()])
+
+
+@pytest.mark.parametrize("order", [[], ["n"], ["pub_year", "k"]])
+def test_a_fold_refuses_an_order_that_its_merge_does_not_hold_for(rows, order):
+    with pytest.raises(ValueError, match="ordered by pub_year"):
+        fold_in_order(rows, ["k"], order, "n", RECENCY)
 
 
 @pytest.mark.parametrize("n_partitions", [1, 5])
-def test_a_combined_fold_does_not_depend_on_the_split(rows, n_partitions):
+def test_a_combined_fold_does_not_depend_on_the_split(rows, n_partitions, at_both_sizes):
     expected = [
         (key, len(ns), float(sum(ns)), sorted(ns)[:-4:-1]) for key, ns in values_in_order().items()
     ]
     assert_rows(fold_combined(rows.repartition(n_partitions), ["k"], "n", COUNT_SUMMARY), expected)
 
 
-def test_a_combined_fold_needs_a_merge(rows):
+def _extend(summary: tuple, other: tuple) -> tuple:
+    summary[0].extend(other[0])
+    return summary
+
+
+APPENDING = PythonFold("seen array<long>", lambda: ([],), lambda own, n: _extend(own, ([n],)))
+
+
+@pytest.mark.parametrize("merge", [None, _extend])
+def test_a_python_step_may_change_its_summary_in_place(rows, merge, at_both_sizes, many_partitions):
+    folded = python_folds.fold_in_order(rows, ["k"], ["year"], "n", replace(APPENDING, merge=merge))
+    assert_rows(folded, values_in_order().items())
+
+
+def test_a_combined_python_fold_needs_a_merge(rows):
+    folded = python_folds.fold_combined(rows, ["k"], "n", replace(APPENDING, merge=_extend))
+    expected = [(key, sorted(ns)) for key, ns in values_in_order().items()]
+    assert_rows(folded.select("k", F.sort_array("seen")), expected)
     with pytest.raises(ValueError, match="merge"):
-        fold_combined(rows, ["k"], "n", Fold("n long", (0,), max))
+        python_folds.fold_combined(rows, ["k"], "n", APPENDING)
 
 
 def test_numbering_runs_across_partitions(spark, many_partitions):
@@ -103,6 +137,13 @@ def test_top_rows_are_cut_before_the_shuffle(rows):
     assert_rows(best, [(key, max(ns), 1) for key, ns in values_in_order().items()])
 
 
+def test_a_long_top_list_is_cut_before_its_group_comes_together(spark):
+    best = top_rows(spark.range(40_000).withColumn("k", F.col("id") % 2), [F.desc("id")], 5000, ["k"])
+    _, before_the_group = re.split(r"Exchange hashpartitioning\(k#\d+L, \d", final_plan(best))
+    assert "<= 5000)" in before_the_group
+    assert_rows(best, [(n, n % 2, 20_000 - n // 2) for n in range(30_000, 40_000)])
+
+
 def test_heavy_hitters_keep_their_bounds(spark, rows):
     draw = random.Random(2)
     weighted = [(int(draw.paretovariate(0.4)) % 10**6, draw.randrange(9)) for _ in range(4000)]
