@@ -5,19 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The dictionary is configuration, and it sets the width of rows and weight vectors.
-MAX_LABELS = 2000
-
 
 def dictionary_labels(dictionary: DataFrame) -> tuple[str, ...]:
-    """The dictionary's labels by ascending ``label_id``."""
-    rows = dictionary.orderBy("label_id").select("label").take(MAX_LABELS + 1)
-    if len(rows) > MAX_LABELS:
-        raise ValueError(
-            f"the dictionary has more than {MAX_LABELS} labels; labels are independent of each "
-            "other, so split it and run once per part"
-        )
-    return tuple(row["label"] for row in rows)
+    """The dictionary's labels by ascending ``label_id``. It is configuration, not data."""
+    return tuple(label for _, label in sorted(dictionary.select("label_id", "label").collect()))
 
 
 def label_array(labels: Sequence[str]) -> Column:
@@ -27,7 +18,7 @@ def label_array(labels: Sequence[str]) -> Column:
 
 def targets(labels: Sequence[str]) -> Column:
     """For each of the labels, whether it is among a document's own ``labels``."""
-    return F.array(*[F.array_contains("labels", label) for label in labels]).cast("array<boolean>")
+    return F.transform(label_array(labels), lambda label: F.array_contains("labels", label))
 
 
 def label_targets(documents: DataFrame, labels: Sequence[str], keys: Sequence[str]) -> DataFrame:

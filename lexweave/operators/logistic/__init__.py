@@ -1,5 +1,5 @@
 """One-vs-rest logistic regression on hashed binary word features, with L2 decay.
 
-``training`` and ``model`` are the interface. ``exchange`` moves weights between the shards of a
-corpus, and ``bundles`` holds the arithmetic that runs inside a task.
+``training`` and ``model`` are the interface. ``epochs`` joins the weights to the corpus and sums
+their changes, and ``bundles`` holds the arithmetic that runs inside a task.
 """

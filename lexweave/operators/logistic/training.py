@@ -5,22 +5,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import product
 from typing import NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.functions.numeric import sum_or_zero
+from lexweave.lineage import pin
+from lexweave.operators.joins import union_all
 from lexweave.operators.labels import targets
-from lexweave.operators.logistic.bundles import Bundle, gradient, sgd_changes
-from lexweave.operators.logistic.exchange import Layout, Trained, run_passes
+from lexweave.operators.logistic.bundles import Bundle, Fit, gradient, probabilities, sgd_changes
+from lexweave.operators.logistic.epochs import Epoch, Layout, Trained, no_weights, run_epochs
 from lexweave.operators.logistic.model import LogisticModel
-from lexweave.operators.logistic.tasks import Pass
 
-# One learner's weights sway with its last documents, so even a small corpus gets a few learners.
-STEADYING_BLOCKS = 4
-MIN_BLOCK_SIZE = 50
+# Classifiers are independent of each other. This many are trained together, band after band.
+LABELS_PER_BAND = 64
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class Method(Protocol):
 
     def block(self, census: Census, layout: Layout) -> Column: ...
 
-    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Pass: ...
+    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Epoch: ...
 
 
 @dataclass(frozen=True)
@@ -75,9 +78,8 @@ class BatchGradient:
     def block(self, census: Census, layout: Layout) -> Column:
         return F.pmod(F.xxhash64("line_id"), F.lit(layout.n_bundles))
 
-    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Pass:
-        scale = rate / max(1, census.n_docs)
-        return Pass(lambda bundle, weights: scale * gradient(bundle, weights), decay)
+    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Epoch:
+        return Epoch(partial(gradient, scale=rate / census.n_docs), decay)
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class OrderedSgd:
     def block(self, census: Census, layout: Layout) -> Column:
         return self._block()
 
-    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Pass:
+    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Epoch:
         return _averaged_sgd(census, rate, decay, None)
 
     def _block(self) -> Column:
@@ -124,15 +126,14 @@ class ShuffledSgd:
 
     def census(self, documents: DataFrame) -> Census:
         n_docs, text_bytes, _ = BatchGradient().census(documents)
-        steadying = min(STEADYING_BLOCKS, n_docs // MIN_BLOCK_SIZE)
-        n_blocks = max(1, steadying, math.ceil(n_docs / self.block_size))
+        n_blocks = max(1, math.ceil(n_docs / self.block_size))
         return Census(n_docs, text_bytes, {n_docs / n_blocks: n_blocks})
 
     def block(self, census: Census, layout: Layout) -> Column:
         n_blocks = sum(census.blocks_by_length.values())
         return F.pmod(F.xxhash64("line_id", F.lit(self.seed)), F.lit(n_blocks))
 
-    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Pass:
+    def epoch(self, census: Census, number: int, rate: float, decay: np.ndarray) -> Epoch:
         return _averaged_sgd(census, rate, decay, (self.seed, number))
 
 
@@ -141,16 +142,26 @@ def _text_bytes() -> Column:
     return sum_or_zero(F.octet_length("text").cast("long") + 64)
 
 
-def _averaged_sgd(census: Census, rate: float, decay: np.ndarray, seed: tuple | None) -> Pass:
+def _averaged_sgd(census: Census, rate: float, decay: np.ndarray, seed: tuple | None) -> Epoch:
     """The mean over blocks, where a block decays even the weights that it never touches."""
     lengths = census.blocks_by_length
-    n_blocks = max(1, sum(lengths.values()))
+    n_blocks = sum(lengths.values())
 
-    def learn(bundle: Bundle, weights: np.ndarray) -> np.ndarray:
-        shuffle = None if seed is None else np.random.default_rng(seed)
-        return sgd_changes(bundle, weights, rate, decay, shuffle) / n_blocks
+    def learn(bundle: Bundle, weights: np.ndarray) -> tuple[np.ndarray, Fit]:
+        changes, fit = sgd_changes(bundle, weights, rate, decay, seed)
+        return changes / n_blocks, fit
 
-    return Pass(learn, sum(count * decay**length for length, count in lengths.items()) / n_blocks)
+    return Epoch(learn, sum(count * decay**length for length, count in lengths.items()) / n_blocks)
+
+
+def _tested_first(epoch: Epoch) -> Epoch:
+    """The same epoch, reporting the fit of the weights that it starts from."""
+
+    def learn(bundle: Bundle, weights: np.ndarray) -> tuple[np.ndarray, Fit]:
+        changes, _ = epoch.learn(bundle, weights)
+        return changes, Fit.of(probabilities(bundle, weights), bundle.targets())
+
+    return replace(epoch, learn=learn)
 
 
 class Trainer:
@@ -174,48 +185,87 @@ class Trainer:
     def train_each(self, l2_strengths: Sequence[float]) -> LogisticModel:
         """A model per L2 strength, side by side: the labels repeat once for each strength.
 
-        The models share every scan and shuffle, and see the documents in the same order.
+        The models see the documents in the same order.
         """
-        variants = [replace(self._settings, l2=l2) for l2 in l2_strengths]
-        labels = self._labels * len(variants)
-        trained = self._run(self._epochs(variants), len(labels))
-        return LogisticModel(labels, self._settings.n_buckets, trained.weights)
+        trained = self._run(self._all_epochs, l2_strengths)
+        return self._model(trained, len(l2_strengths))
+
+    def train_traced(self) -> tuple[LogisticModel, DataFrame]:
+        """The model, and from the same run each ``epoch``'s ``log_likelihood`` and ``weight_norm``.
+
+        The likelihood is that of each document just before the epoch learns from it, and the norm
+        is that of the epoch's result.
+        """
+        trained = self._run(self._all_epochs, [self._settings.l2])
+        trace = {
+            "epoch": np.array(self._all_epochs, np.int32),
+            "log_likelihood": [fit.log_likelihood for fit in trained.fits],
+            "weight_norm": np.sqrt(trained.squared_norms),
+        }
+        return self._model(trained), self._documents.sparkSession.createDataFrame(pa.table(trace))
 
     def trace(self) -> DataFrame:
         """The training ``log_likelihood`` after each ``epoch``, with 0 for the zero weights."""
-        passes = [replace(each, measure=True) for each in [*self._epochs([self._settings]), Pass()]]
-        measured = self._run(passes, len(self._labels)).fit.select("measurement", "log_likelihood")
-        epochs = self._documents.sparkSession.range(len(passes))
-        return (
-            measured.union(epochs.select(F.col("id").cast("int"), F.lit(0.0)))
-            .groupBy(F.col("measurement").alias("epoch"))
-            .agg(F.sum("log_likelihood").alias("log_likelihood"))
-        )
+        numbers = range(1, self._settings.epochs + 2)
+        fits = self._run(numbers, [self._settings.l2], test_first=True).fits
+        trace = {
+            "epoch": np.arange(len(fits), dtype=np.int32),
+            "log_likelihood": [fit.log_likelihood for fit in fits],
+        }
+        return self._documents.sparkSession.createDataFrame(pa.table(trace))
+
+    def update(self, weights: DataFrame, epoch: int, test_first: bool = False) -> Trained:
+        """One epoch from the given ``weights``; ``test_first`` reports their fit beforehand."""
+        return self._run([epoch], [self._settings.l2], weights, test_first)
 
-    def update(self, weights: DataFrame, epoch: int, measure: bool = False) -> Trained:
-        """One epoch from the given ``weights``, optionally measuring their fit beforehand."""
-        step = replace(self._epoch(epoch, [self._settings]), measure=measure)
-        return self._run([step], len(self._labels), weights)
-
-    def _epochs(self, variants: Sequence[Settings]) -> list[Pass]:
-        return [self._epoch(number, variants) for number in range(1, self._settings.epochs + 1)]
-
-    def _epoch(self, number: int, variants: Sequence[Settings]) -> Pass:
-        decay = np.array([variant.decay(number) for variant in variants])
-        if len(variants) > 1:
-            decay = decay.repeat(len(self._labels))
-        return self._method.epoch(self._census, number, self._settings.rate_in(number), decay)
-
-    def _run(self, passes: Sequence[Pass], width: int, start: DataFrame | None = None) -> Trained:
-        spark = self._documents.sparkSession
-        if not (self.n_docs and width):
-            nothing = Trained.nothing(spark)
-            return nothing if start is None else nothing._replace(weights=start)
-        layout = Layout.fitting(spark, self._census.text_bytes, self._settings.n_buckets)
-        examples = self._documents.select(
-            self._method.block(self._census, layout).alias("block"),
-            "line_id",
-            "text",
-            targets(self._labels).alias("targets"),
-        )
-        return run_passes(examples, layout, passes, width, start)
+    @property
+    def _all_epochs(self) -> range:
+        return range(1, self._settings.epochs + 1)
+
+    def _model(self, trained: Trained, n_variants: int = 1) -> LogisticModel:
+        return LogisticModel(self._labels * n_variants, self._settings.n_buckets, trained.weights)
+
+    def _run(
+        self,
+        numbers: Sequence[int],
+        l2_strengths: Sequence[float],
+        start: DataFrame | None = None,
+        test_first: bool = False,
+    ) -> Trained:
+        """Run the epochs with these numbers for every strength and label."""
+        variants = [replace(self._settings, l2=l2) for l2 in l2_strengths]
+        classifiers = list(product(variants, self._labels))
+        if not (self.n_docs and classifiers):
+            weights = no_weights(self._documents.sparkSession) if start is None else start
+            return Trained(weights, [Fit()] * len(numbers), [0.0] * len(numbers))
+        bands = []
+        for first in range(0, len(classifiers), LABELS_PER_BAND):
+            settings, labels = zip(*classifiers[first : first + LABELS_PER_BAND])
+            epochs = [self._epoch(number, settings, test_first) for number in numbers]
+            own = F.slice("weights", first + 1, len(labels))
+            bands.append(self._run_band(labels, epochs, start and start.withColumn("weights", own)))
+        return bands[0] if len(bands) == 1 else _side_by_side(bands)
+
+    def _epoch(self, number: int, settings: Sequence[Settings], test_first: bool) -> Epoch:
+        decay = np.array([each.decay(number) for each in settings])
+        epoch = self._method.epoch(self._census, number, self._settings.rate_in(number), decay)
+        return _tested_first(epoch) if test_first else epoch
+
+    def _run_band(
+        self, labels: Sequence[str], epochs: Sequence[Epoch], start: DataFrame | None
+    ) -> Trained:
+        spark, census = self._documents.sparkSession, self._census
+        layout = Layout.fitting(spark, census.text_bytes, len(labels), self._settings.n_buckets)
+        block = self._method.block(census, layout).alias("block")
+        examples = self._documents.select(block, "line_id", "text", targets(labels).alias("targets"))
+        return run_epochs(examples, layout, epochs, start)
+
+
+def _side_by_side(bands: Sequence[Trained]) -> Trained:
+    """The bands as one model. They all have the same features."""
+    rows = [band.weights.withColumn("band", F.lit(place)) for place, band in enumerate(bands)]
+    in_order = F.sort_array(F.collect_list(F.struct("band", "weights")))
+    weights = union_all(rows).groupBy("feature").agg(F.flatten(in_order.weights).alias("weights"))
+    fits = np.sum([band.fits for band in bands], axis=0).tolist()
+    norms = np.sum([band.squared_norms for band in bands], axis=0).tolist()
+    return Trained(pin(weights), [Fit(*each) for each in fits], norms)

@@ -5,8 +5,8 @@ from itertools import product
 
 import pytest
 
-from lexweave.operators.labels import MAX_LABELS, dictionary_labels
-from lexweave.operators.logistic import evaluation, exchange
+from lexweave.operators.labels import dictionary_labels
+from lexweave.operators.logistic import epochs, evaluation, training
 from lexweave.operators.logistic.model import WEIGHTS_SCHEMA, LogisticModel
 from lexweave.operators.logistic.training import (
     BatchGradient,
@@ -19,7 +19,7 @@ from lexweave.plans import bayes_sql, logistic, storage
 from lexweave.session import settings_changed
 from tests import brute_force
 from tests.brute_force import DOCUMENT_SCHEMA, Document
-from tests.compare import assert_rows, final_plan, rows_of, run_sql
+from tests.compare import assert_rows, pinned_plans, rows_of, run_sql
 
 LABELS = ("Bird", "Unused", " misc", "Folk")
 
@@ -71,8 +71,8 @@ def test_sgd_matches_brute_force(spark, odd_tables, weights):
 
 @pytest.mark.parametrize("block_size", [40, 700])
 def test_sgd_is_the_same_on_many_shards_and_bundles(spark, corpus, monkeypatch, block_size):
-    monkeypatch.setattr(exchange, "SHARD_BYTES", (1, 1))
-    monkeypatch.setattr(exchange, "BUNDLE_BYTES", 300)
+    monkeypatch.setattr(epochs, "SHARD_BYTES", (1, 2**30))
+    monkeypatch.setattr(epochs, "BUNDLE_AREA", 300 * 16)
     documents = spark.createDataFrame(corpus, DOCUMENT_SCHEMA)
     trainer = Trainer(documents, ["Folk"], OrderedSgd(block_size), Settings(epochs=6))
     with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
@@ -83,14 +83,41 @@ def test_sgd_is_the_same_on_many_shards_and_bundles(spark, corpus, monkeypatch,
     assert_rows(side_by_side.weights, [(each, [mild[each], total[each]]) for each in mild])
 
 
-def test_a_pass_shuffles_and_sorts_messages_but_never_the_corpus(spark, corpus, monkeypatch):
-    plans, pin = [], exchange.pin
-    monkeypatch.setattr(exchange, "pin", lambda rows: plans.append(final_plan(rows)) or pin(rows))
-    monkeypatch.setattr(exchange, "SHARD_BYTES", (1, 1))
+def test_an_epoch_shuffles_changes_but_never_the_corpus(spark, corpus, monkeypatch):
     documents = spark.createDataFrame(corpus, DOCUMENT_SCHEMA)
+    plans = pinned_plans(monkeypatch, documents)
+    monkeypatch.setattr(epochs, "SHARD_BYTES", (1, 2**30))
     Trainer(documents, ["Folk"], BatchGradient(), Settings(epochs=2)).train()
-    (plan,) = plans
-    assert plan.count("Exchange ") == plan.count(" Sort [") == 2 * 2 + 1
+    assert re.findall(r" Exchange (\w+\(\w+)", plans[-1]) == ["hashpartitioning(feature"]
+
+
+def test_a_task_holds_one_bundles_features_for_one_band(spark, as_if_large, monkeypatch):
+    class Watched(OrderedSgd):
+        def epoch(self, *arguments):
+            epoch = super().epoch(*arguments)
+
+            def learn(bundle, weights):
+                assert weights.shape[0] <= 100 and weights.shape[1] <= 2
+                return epoch.learn(bundle, weights)
+
+            return epochs.Epoch(learn, epoch.keep)
+
+    monkeypatch.setattr(training, "LABELS_PER_BAND", 2)
+    monkeypatch.setattr(epochs, "BUNDLE_AREA", 1000 * 16)
+    corpus = [Document(n, "", ["abc"[n % 3]], f"the w{n} x{n} y{n % 7}") for n in range(300)]
+    settings = Settings(epochs=2)
+    trainer = Trainer(spark.createDataFrame(corpus, DOCUMENT_SCHEMA), "abc", Watched(10), settings)
+    expected = {label: brute_force.averaged_sgd(corpus, label, epochs=2, block_size=10) for label in "abc"}
+    assert_rows(trainer.train().weight_rows(), weight_rows(expected))
+
+
+def test_the_trace_comes_from_the_run_that_makes_the_model(spark):
+    rows = map(Document, (1, 2, 3), "ABC", (["y"], [], ["y"]), ("a b", "b", ""))
+    documents = spark.createDataFrame(list(rows), DOCUMENT_SCHEMA)
+    model, trace = Trainer(documents, ["y"], OrderedSgd(), Settings(l2=0, epochs=1)).train_traced()
+    p = brute_force.sigmoid(0.25)
+    assert_rows(model.weights, [(97, [0.25]), (98, [0.25 - p / 2])])
+    assert_rows(trace, [(1, math.log(0.5 * (1 - p) * 0.5), math.hypot(0.25, 0.25 - p / 2))])
 
 
 def test_a_batch_step_equals_sgd_with_one_document_per_block(spark, corpus):
@@ -122,9 +149,11 @@ def test_unusable_settings_are_rejected(wrong):
         Settings(**wrong)
 
 
-def test_an_oversized_dictionary_is_refused(spark):
-    with pytest.raises(ValueError, match="split it"):
-        dictionary_labels(spark.range(MAX_LABELS + 1).selectExpr("id label_id", "string(id) label"))
+def test_a_dictionary_of_thousands_is_trained_in_bands(spark):
+    labels = dictionary_labels(spark.range(2001).selectExpr("id label_id", "string(id) label"))
+    documents = spark.createDataFrame([Document(1, "A", ["7", "2000"], "a")], DOCUMENT_SCHEMA)
+    model = Trainer(documents.coalesce(1).cache(), labels, OrderedSgd(), Settings(epochs=1)).train()
+    assert_rows(model.predict(documents, ["line_id"]).select("predictions.label"), [(["7", "2000"],)])
 
 
 def test_scores_predictions_and_metrics(spark, model, weights, held_out, at_both_sizes):
