@@ -28,27 +28,27 @@ def sweep(adjacency: DataFrame, starts: DataFrame, walk: Walk) -> DataFrame:
     is_edge, rank = F.col("place") > 0, F.col("rank")
     end_rank = F.max(F.when(~is_edge, rank)).over(Window.partitionBy("start_node", "end"))
     so_far = of_run.orderBy("rank")
-    with personalized_runs(adjacency, starts, walk) as (state, links):
-        return pin(
-            links.attach(state.where(F.col("p") > 0))
-            .withColumn("rank", F.dense_rank().over(ranking))
-            .select("start_node", "rank", "node", "p", end)
-            .withColumn("end_rank", end_rank)
-            .groupBy("start_node", "rank", "node", "p")
-            .agg(
-                F.count_if(is_edge).alias("degree"),
-                F.count_if(F.col("end_rank") < rank).alias("n_back"),
-            )
-            .select(
-                "start_node",
-                "rank",
-                "node",
-                "p",
-                F.sum("degree").over(so_far).alias("volume"),
-                F.sum(F.col("degree") - 2 * F.col("n_back")).over(so_far).alias("boundary"),
-            )
-            .withColumn("conductance", F.col("boundary") / F.col("volume"))
+    state, walks = personalized_runs(adjacency, starts, walk)
+    return pin(
+        walks.with_targets(state.where(F.col("p") > 0))
+        .withColumn("rank", F.dense_rank().over(ranking))
+        .select("start_node", "rank", "node", "p", end)
+        .withColumn("end_rank", end_rank)
+        .groupBy("start_node", "rank", "node", "p")
+        .agg(
+            F.count_if(is_edge).alias("degree"),
+            F.count_if(F.col("end_rank") < rank).alias("n_back"),
         )
+        .select(
+            "start_node",
+            "rank",
+            "node",
+            "p",
+            F.sum("degree").over(so_far).alias("volume"),
+            F.sum(F.col("degree") - 2 * F.col("n_back")).over(so_far).alias("boundary"),
+        )
+        .withColumn("conductance", F.col("boundary") / F.col("volume"))
+    )
 
 
 def members(sweeps: DataFrame, max_volume: int | None = None) -> DataFrame:
@@ -96,11 +96,10 @@ def describe(communities: DataFrame, documents: DataFrame) -> DataFrame:
 
     ``share`` is relative to the community's nodes that carry any label.
     """
-    page_labels = (
-        documents.select(F.col("doc_id").alias("node"), F.explode("labels").alias("label"))
-        .distinct()
-    )
-    pages = communities.select("request_id", F.explode("nodes").alias("node"))
+    pages = pin(communities.select("request_id", F.explode("nodes").alias("node")))
+    labelled = documents.select(F.col("doc_id").alias("node"), "labels")
+    relevant = lookup_join(labelled, pages.select("node").distinct(), ["node"], "left_semi")
+    page_labels = relevant.select("node", F.explode("labels").alias("label")).distinct()
     of_request = Window.partitionBy("request_id")
     return (
         lookup_join(pages, page_labels, ["node"])

@@ -1,24 +1,18 @@
-"""A graph laid out for repeated joins: shuffled and sorted once, after which only state moves.
+"""A whole graph laid out for repeated joins: shuffled and sorted once, after which only state moves.
 
-Two kinds of hub need care, and both are salted:
-
-* A node with very many targets has its targets split over salts, and its state copied to each.
-* A node that very many independent runs reach has its targets copied, and the runs split.
+A node with very many targets has them split over salts, and its state is copied to each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexweave.lineage import laid_out
-from lexweave.operators.skew import KEY_WEIGHT, SALT, HotKeys, count_hot_keys, estimate_hot_keys
-from lexweave.session import hot_key_rows, partitions_for
+from lexweave.lineage import pin
+from lexweave.operators.skew import KEY_WEIGHT, SALT, HotKeys, count_hot_keys
+from lexweave.session import hot_key_rows, loop_session, moved_to, partitions_for
 
 MAX_TARGETS_PER_ROW = 4096
 
@@ -30,87 +24,39 @@ MESSAGES_PER_TASK = (50_000, 2_000_000)
 class Links:
     """Rows of ``node``, ``degree`` and some ``targets``. One row of each node ``is_head``.
 
-    State tables have a row per ``run`` key and node. They meet the links on ``keys``, after
-    ``locate`` has given them a salt if there are hubs.
+    They belong to a ``loop_session``, where they keep their layout.
     """
 
     rows: DataFrame
-    keys: Sequence[str]
-    run: Sequence[str] = ()
-    locate: Callable[[DataFrame], DataFrame] | None = None
+    hubs: HotKeys
+
+    @classmethod
+    def of(cls, adjacency: DataFrame) -> Links:
+        spark, by_node = adjacency.sparkSession, adjacency.withColumnRenamed("src", "node")
+        hubs = count_hot_keys(by_node, ["node"], F.size("targets"), hot_key_rows(spark))
+        session = loop_session(spark, partitions_for(spark, hubs.total_weight, *MESSAGES_PER_TASK))
+        rows = moved_to(session, short_rows(adjacency))
+        if not hubs:
+            # The window that finds the degrees also places the rows by node.
+            return cls(pin(_with_degrees(rows).sortWithinPartitions("node")), hubs)
+        others = _with_degrees(hubs.without(rows)).withColumn(SALT, F.lit(0))
+        salted = others.unionByName(_hub_rows(rows, hubs)).repartition("node", SALT)
+        return cls(pin(salted.sortWithinPartitions("node", SALT)), hubs)
 
     def attach(self, state: DataFrame) -> DataFrame:
-        """Each state row beside every row of its node's links, or once with null links."""
-        return self._located(state).join(self.rows, list(self.keys), "left")
-
-    def deliver(self, messages: DataFrame, sums: Sequence[Column]) -> DataFrame:
-        """``attach`` after summing messages per run and node, within the same shuffle."""
-        if not self.run:
-            return self.attach(messages.groupBy("node").agg(*sums))
-        arrived = self._located(messages).repartition(*self.keys)
-        state = arrived.groupBy(*self.keys, *self.run).agg(*sums)
-        return state.join(self.rows, list(self.keys), "left")
+        """Each node's state beside every row of its links, or once per salt with null links."""
+        if self.hubs:
+            return self.hubs.copy(state).join(self.rows, ["node", SALT], "left")
+        return state.join(self.rows, "node", "left")
 
     @property
     def is_original(self) -> Column:
         """True for exactly one of the rows that ``attach`` makes of a state row."""
-        is_copied = SALT in self.keys and not self.run
-        return F.coalesce("is_head", F.col(SALT) == 0 if is_copied else F.lit(True))
-
-    def _located(self, state: DataFrame) -> DataFrame:
-        return self.locate(state) if self.locate else state
-
-
-@contextmanager
-def whole_graph(adjacency: DataFrame, width: int = 1) -> Iterator[Links]:
-    """Links for state that has one row per node, with ``width`` walks in each row."""
-    capacity = hot_key_rows(adjacency.sparkSession)
-    chunks, hubs = _chunks(adjacency), _hubs(adjacency, capacity)
-    links, keys, locate = _with_degrees(chunks), ["node"], None
-    if hubs:
-        others = _with_degrees(hubs.without(chunks)).withColumn(SALT, F.lit(0))
-        links, keys, locate = others.unionByName(_hub_rows(chunks, hubs)), ["node", SALT], hubs.copy
-    with _laid_out(links, keys, hubs.total_weight * width) as rows:
-        yield Links(rows, keys, (), locate)
+        return F.coalesce("is_head", F.col(SALT) == 0 if self.hubs else F.lit(True))
 
 
-@contextmanager
-def local_graph(
-    adjacency: DataFrame, max_degree: int, run: Sequence[str] = (), n_runs: int = 1
-) -> Iterator[Links]:
-    """Links for runs in which the nodes that push together have at most ``max_degree`` edges.
-
-    A node with more can never push, so leaving out its edges changes no result.
-    """
-    hubs = _hubs(adjacency, max_degree)
-    chunks = hubs.without(_chunks(adjacency))
-    links, keys, locate = _with_degrees(chunks), ["node"], None
-    # A typical step uses a tenth of the edges that the bound allows.
-    n_messages = n_runs * max_degree // 10
-    popular = _popular(chunks, hubs.total_weight, n_messages) if run else None
-    if popular:
-        locate = partial(popular.split, by=F.xxhash64(*run))
-        links, keys = popular.copy(links), ["node", SALT]
-    with _laid_out(links, keys, hubs.total_weight + n_messages) as rows:
-        yield Links(rows, keys, run, locate)
-
-
-def _hubs(adjacency: DataFrame, max_degree: int) -> HotKeys:
-    by_node = adjacency.withColumnRenamed("src", "node")
-    return count_hot_keys(by_node, ["node"], F.size("targets"), max_degree)
-
-
-def _popular(chunks: DataFrame, n_edges: int, n_messages: int) -> HotKeys | None:
-    """The nodes whose share of the edges would bring them too many of a step's messages."""
-    limit = hot_key_rows(chunks.sparkSession)
-    if n_messages <= limit:
-        return None
-    in_degree_limit = max(1, min(limit, limit * n_edges // n_messages))
-    ends = chunks.select(F.explode("targets").alias("node"))
-    return estimate_hot_keys(ends, ["node"], in_degree_limit)
-
-
-def _chunks(adjacency: DataFrame) -> DataFrame:
+def short_rows(adjacency: DataFrame) -> DataFrame:
+    """Rows of ``node`` and ``targets``, of which each has at least one and a bounded number."""
     size = min(MAX_TARGETS_PER_ROW, hot_key_rows(adjacency.sparkSession))
     starts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(size)))
     return (
@@ -120,9 +66,9 @@ def _chunks(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def _with_degrees(chunks: DataFrame) -> DataFrame:
+def _with_degrees(rows: DataFrame) -> DataFrame:
     of_node = Window.partitionBy("node")
-    return chunks.select(
+    return rows.select(
         "node",
         "targets",
         F.sum(F.size("targets")).over(of_node).alias("degree"),
@@ -130,19 +76,12 @@ def _with_degrees(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _hub_rows(chunks: DataFrame, hubs: HotKeys) -> DataFrame:
+def _hub_rows(rows: DataFrame, hubs: HotKeys) -> DataFrame:
     """The hubs' targets dealt over their salts, and a head row without targets for each hub."""
     degree = F.col(KEY_WEIGHT).alias("degree")
     salt = F.pmod(F.xxhash64("targets", F.spark_partition_id()), hubs.n_salts).alias(SALT)
-    dealt = hubs.only(chunks).select("node", "targets", degree, F.lit(False).alias("is_head"), salt)
+    dealt = hubs.only(rows).select("node", "targets", degree, F.lit(False).alias("is_head"), salt)
     heads = hubs.weights.frame.select(
         "_key.node", degree, F.lit(True).alias("is_head"), F.lit(0).alias(SALT)
     )
     return dealt.unionByName(heads, allowMissingColumns=True)
-
-
-def _laid_out(links: DataFrame, keys: Sequence[str], n_messages: int):
-    n_partitions = partitions_for(links.sparkSession, n_messages, *MESSAGES_PER_TASK)
-    # Without salts, the window that found the degrees has already placed the rows by node.
-    placed = links.repartition(n_partitions, *keys) if SALT in keys else links
-    return laid_out(placed.sortWithinPartitions(*keys), n_partitions)

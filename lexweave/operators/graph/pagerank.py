@@ -1,44 +1,39 @@
 """PageRank from single pages, from all pages of a label, and from every page."""
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_observed, pin_sized
-from lexweave.operators.graph.links import Links, local_graph, whole_graph
+from lexweave.operators.graph.links import Links
+from lexweave.operators.graph.local import LocalWalks
 from lexweave.operators.graph.push import Pusher, Walk
-from lexweave.operators.joins import lookup_join, union_all
+from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import label_array
 from lexweave.operators.ranking import top_rows
+from lexweave.session import moved_to
 
 # Scores are compared at this many decimals, so that symmetric nodes tie despite rounding.
 SCORE_DECIMALS = 12
 LABEL_SCORE_DECIMALS = 9
 
-# This many labels move together as columns of one table. More would leave generated code.
-LABELS_PER_TABLE = 24
-
 
 def push_once(adjacency: DataFrame, state: DataFrame, walk: Walk) -> DataFrame:
     """A table of ``node``, ``p`` and ``r`` after one step of pushes."""
-    with whole_graph(adjacency) as links:
-        return pin(Pusher(links, walk).step(state))
+    links = Links.of(adjacency)
+    pushed = Pusher(links, walk).step(moved_to(links.rows.sparkSession, state))
+    return moved_to(state.sparkSession, pin(pushed))
 
 
-@contextmanager
 def personalized_runs(
     adjacency: DataFrame, starts: DataFrame, walk: Walk
-) -> Iterator[tuple[DataFrame, Links]]:
-    """The result of ``personalized``, together with the links while they are still laid out."""
-    runs = pin_sized(starts.select("start_node").distinct())
-    state = runs.frame.withColumns({"node": F.col("start_node"), "p": F.lit(0.0), "r": F.lit(1.0)})
-    max_degree = _largest_pushing_degree(1.0, walk)
-    with local_graph(adjacency, max_degree, ["start_node"], runs.n_rows) as links:
-        yield Pusher(links, walk).settle(state), links
+) -> tuple[DataFrame, LocalWalks]:
+    """The result of ``personalized``, together with the links that it has fetched."""
+    runs = starts.select("start_node", F.col("start_node").alias("node")).distinct()
+    walks = LocalWalks(adjacency, walk, mass=1, run=["start_node"])
+    return walks.settle(_unsettled(runs)), walks
 
 
 def personalized(adjacency: DataFrame, starts: DataFrame, walk: Walk) -> DataFrame:
@@ -48,8 +43,22 @@ def personalized(adjacency: DataFrame, starts: DataFrame, walk: Walk) -> DataFra
     that push for one start have fewer than ``1 / (alpha * epsilon)`` edges in all, so the rows
     per start are bounded by the walk's settings, whatever the size of the graph.
     """
-    with personalized_runs(adjacency, starts, walk) as (state, _):
-        return state
+    return personalized_runs(adjacency, starts, walk)[0]
+
+
+def sample_around(
+    adjacency: DataFrame, starts: DataFrame, walk: Walk
+) -> tuple[DataFrame, DataFrame]:
+    """The ``node``s that push in one joint run from all ``start_node``s, and the edges among them.
+
+    The first table has each node's score ``p``, and the second ``src`` and ``dst``.
+    """
+    nodes = pin_sized(starts.select(F.col("start_node").alias("node")).distinct())
+    walks = LocalWalks(adjacency, walk, mass=nodes.n_rows)
+    scores = pin_sized(walks.settle(_unsettled(nodes.frame)).where("p > 0").select("node", "p"))
+    leaving = walks.with_targets(scores.frame).select("node", F.explode("targets")).toDF("src", "dst")
+    inside = lookup_join(leaving, scores.renamed(node="dst"), ["dst"], "left_semi")
+    return scores.frame, inside.select("src", "dst")
 
 
 def by_descending_score() -> list:
@@ -94,8 +103,7 @@ def refresh(state: DataFrame, known: DataFrame, added: DataFrame, walk: Walk) ->
         .agg(F.sum("p").alias("p"), F.sum("r").alias("r")),
         mass=F.sum(F.abs("r")),
     )
-    with local_graph(graph, _largest_pushing_degree(seen["mass"] or 0.0, walk)) as links:
-        return Pusher(links, walk).settle(corrected).where("p != 0 OR r != 0")
+    return LocalWalks(graph, walk, seen["mass"] or 0).settle(corrected).where("p != 0 OR r != 0")
 
 
 def global_pagerank(adjacency: DataFrame, walk: Walk, tolerance: float = 1e-3) -> DataFrame:
@@ -113,10 +121,10 @@ def global_pagerank(adjacency: DataFrame, walk: Walk, tolerance: float = 1e-3) -
         # its limit by more than a share x * n_steps.
         return F.try_divide(n_steps * restart * F.col("r"), tolerance * F.col("p"))
 
-    with whole_graph(adjacency) as links:
-        sources = links.rows.where("is_head").select("node")
-        start = sources.withColumns({"p": F.lit(0.0), "r": F.lit(1.0)})
-        scored = Pusher(links, brisk).settle(start, excess).where(F.col("p") > 0)
+    links = Links.of(adjacency)
+    start = _unsettled(links.rows.where("is_head").select("node"))
+    settled = Pusher(links, brisk).settle(start, excess)
+    scored = moved_to(adjacency.sparkSession, settled.where(F.col("p") > 0))
     return scored.select("node", (F.col("p") / scored.agg(F.count("*")).scalar()).alias("p"))
 
 
@@ -127,37 +135,16 @@ def propagate_labels(
 
     Each label has its own walk, which starts with a residual of 1 on every page that carries it.
     """
-    if not labels:
-        return adjacency.sparkSession.createDataFrame([], "node string, label string, p double")
-    candidates = []
-    with whole_graph(adjacency, min(len(labels), LABELS_PER_TABLE)) as links:
-        for first in range(0, len(labels), LABELS_PER_TABLE):
-            places = range(first, min(first + LABELS_PER_TABLE, len(labels)))
-            candidates.append(_best_of(places, links, documents, labels, walk))
-    best = union_all(candidates)
-    if len(candidates) > 1:
-        best = best.groupBy("node").agg(F.min("best").alias("best"))
+    carried = F.explode(F.array_intersect("labels", label_array(labels))).alias("label")
+    place = F.array_position(label_array(labels), F.col("label")).cast("int") - 1
+    pages = documents.select(F.col("doc_id").alias("node"), carried)
+    starts = pin_sized(pages.select(place.alias("place"), "node").distinct())
+    walks = LocalWalks(adjacency, walk, mass=starts.n_rows, run=["place"])
+    scored = walks.settle(_unsettled(starts.frame)).where(F.col("p") > 0)
+    merit = F.struct(-F.round("p", LABEL_SCORE_DECIMALS), "place", "p")
+    best = scored.groupBy("node").agg(F.min(merit).alias("best"))
     return best.select("node", label_array(labels)[F.col("best.place")].alias("label"), "best.p")
 
 
-def _best_of(
-    places: range, links: Links, documents: DataFrame, labels: Sequence[str], walk: Walk
-) -> DataFrame:
-    amounts, candidates = [], []
-    for place in places:
-        carries = F.max(F.array_contains("labels", labels[place]))
-        amounts += [F.lit(0.0).alias(f"p{place}"), carries.cast("double").alias(f"r{place}")]
-        p = F.col(f"p{place}")
-        merit = (-F.round(p, LABEL_SCORE_DECIMALS)).alias("order")
-        candidates.append(F.when(p > 0, F.struct(merit, F.lit(place).alias("place"), p.alias("p"))))
-    start = documents.groupBy(F.col("doc_id").alias("node")).agg(*amounts)
-    pusher = Pusher(links, walk, [(f"p{place}", f"r{place}") for place in places])
-    best = F.array_min(F.array(*candidates)).alias("best")
-    return pusher.settle(start).select("node", best).where(F.isnotnull("best"))
-
-
-def _largest_pushing_degree(mass: float, walk: Walk) -> int:
-    """No residual ever exceeds the total mass, so a node with more edges than this never pushes."""
-    if walk.epsilon <= 0:
-        raise ValueError("a personalized walk needs an epsilon above 0")
-    return math.ceil(mass / walk.epsilon) + 1
+def _unsettled(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumns({"p": F.lit(0.0), "r": F.lit(1.0)})

@@ -7,16 +7,14 @@ between two checkpoints.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.lineage import pin_observed, pin_sized
+from lexweave.lineage import pin_observed
 from lexweave.operators.graph.links import Links
-from lexweave.operators.joins import lookup_join, union_all
-from lexweave.session import hot_key_rows
 
 # Keeps a residual that equals the threshold, but for rounding, from pushing.
 THRESHOLD_SLACK = 1e-15
@@ -24,11 +22,6 @@ THRESHOLD_SLACK = 1e-15
 MIN_STEPS_PER_CHECKPOINT = 3
 MAX_STEPS_PER_CHECKPOINT = 8
 
-Ledgers = Sequence[tuple[str, str]]
-"""Names of score and residual columns. Several pairs are independent walks that move together."""
-
-ONE_LEDGER = (("p", "r"),)
-
 
 class NotConverged(RuntimeError):
     """The step limit was reached while the result was still outside its error bound."""
@@ -66,86 +59,65 @@ class Walk:
     def threshold(self) -> float:
         return self.epsilon + THRESHOLD_SLACK if self.epsilon else 0.0
 
+    @property
+    def pressure(self) -> Column:
+        """The residual per edge of a row with ``r`` and ``degree``; null without edges."""
+        return F.try_divide(F.abs("r"), "degree")
 
-class Pusher:
-    """Advances state tables that have the links' run keys, ``node`` and the ``ledgers``."""
-
-    def __init__(self, links: Links, walk: Walk, ledgers: Ledgers = ONE_LEDGER):
-        self._links, self._walk = links, walk
-        amounts = [name for ledger in ledgers for name in ledger]
-        self._columns = [*links.run, "node", *amounts]
-        self._sums = [F.sum(name).alias(name) for name in amounts]
-        self._pressure = F.greatest(F.lit(0.0), *[F.abs(r) for _, r in ledgers]) / F.col("degree")
-
-        self._outcome = [
-            *links.run,
-            "node",
-            links.is_original.alias("is_original"),
-            F.when(self._pressure > walk.threshold, F.col("targets")).alias("targets"),
+    @property
+    def pushes(self) -> Column:
+        return self.pressure > self.threshold
+
+    def amounts(self, is_own: Column) -> list[Column]:
+        """``p`` and ``r`` after a step: a node's own, or else what one of its edges carries."""
+        p, r = F.col("p"), F.col("r")
+        score = F.when(self.pushes, p + self.alpha * r).otherwise(p)
+        kept = F.when(self.pushes, self.stays * r).otherwise(r)
+        return [
+            F.when(is_own, score).otherwise(0.0).alias("p"),
+            F.when(is_own, kept).otherwise(self.leaves * r / F.col("degree")).alias("r"),
         ]
+
+
+def steps_to_plan(excess: float) -> int:
+    """How many steps to chain when the worst node misses its goal by the factor ``excess``.
+
+    Residuals fall by about half in a step. Steps beyond the last push change nothing.
+    """
+    return min(MIN_STEPS_PER_CHECKPOINT + math.floor(math.log2(excess)), MAX_STEPS_PER_CHECKPOINT)
+
+
+class Pusher:
+    """Advances tables of ``node``, ``p`` and ``r`` over a whole graph, in the links' session."""
+
+    def __init__(self, links: Links, walk: Walk):
+        self._links, self._max_steps = links, walk.max_steps
         # A node's own new amounts travel as a message to the null target.
-        itself = F.when(F.col("is_original"), F.array(F.lit(None))).otherwise(F.array())
-        others = F.coalesce("targets", F.array())
+        itself = F.when(links.is_original, F.array(F.lit(None))).otherwise(F.array())
+        others = F.coalesce(F.when(walk.pushes, F.col("targets")), F.array())
         self._recipients = F.explode(F.concat(itself, others)).alias("target")
-        self._message = [*links.run, F.coalesce("target", "node").alias("node")]
-        for p, r in ledgers:
-            self._outcome += self._divide(p, r)
-            self._message += [
-                F.expr(f"if(target IS NULL, new_{p}, 0D) AS {p}"),
-                F.expr(f"if(target IS NULL, kept_{r}, sent_{r}) AS {r}"),
-            ]
+        self._message = [F.coalesce("target", "node").alias("node")]
+        self._message += walk.amounts(is_own=F.isnull("target"))
+        self._sums = [F.sum(name).alias(name) for name in ("p", "r")]
 
     def step(self, state: DataFrame) -> DataFrame:
         """The state after one step."""
-        messages = self._send(self._links.attach(state))
-        return messages.groupBy(*self._links.run, "node").agg(*self._sums)
+        messages = self._links.attach(state).select("*", self._recipients).select(self._message)
+        return messages.groupBy("node").agg(*self._sums)
 
-    def settle(self, state: DataFrame, excess: Callable[[int], Column] | None = None) -> DataFrame:
-        """The pinned state once no node can push, or ``NotConverged`` at the step limit.
+    def settle(self, state: DataFrame, excess: Callable[[int], Column]) -> DataFrame:
+        """The pinned state once it is final, or ``NotConverged`` at the step limit.
 
-        ``excess`` replaces that rule. Given the number of steps so far, it tells by what factor a
-        row misses its goal, and the state is final when no factor is above 1.
+        Given the number of steps so far, ``excess`` tells by what factor a row misses its goal.
+        The state is final when no factor is above 1.
         """
-        done, planned, finished = 0, MAX_STEPS_PER_CHECKPOINT, []
+        done, planned = 0, MAX_STEPS_PER_CHECKPOINT
         while True:
-            planned = min(planned, self._walk.max_steps - done)
-            done += planned
-            factor = excess(done) if excess else self._pressure / self._walk.threshold
-            rated = self._advance(state, planned).select(*self._columns, factor.alias("excess"))
-            state, seen = pin_observed(rated, worst=F.max("excess"), n_rows=F.count("*"))
+            for _ in range(min(planned, self._max_steps - done)):
+                state, done = self.step(state), done + 1
+            state, seen = pin_observed(state, worst=F.max(excess(done)))
             if (seen["worst"] or 0) <= 1:
-                return union_all([*finished, state]).select(*self._columns)
-            if done >= self._walk.max_steps:
+                return state
+            if done >= self._max_steps:
                 raise NotConverged(f"PageRank has not converged after {done} steps")
-            if self._links.run and seen["n_rows"] > hot_key_rows(state.sparkSession):
-                state, resting = self._split_runs(state)
-                finished.append(resting)
-            # Residuals fall by about half in a step. Steps beyond the last push change nothing.
-            expected = MIN_STEPS_PER_CHECKPOINT + math.floor(math.log2(seen["worst"]))
-            planned = min(expected, MAX_STEPS_PER_CHECKPOINT)
-
-    def _advance(self, state: DataFrame, n_steps: int) -> DataFrame:
-        """The state after some steps, with each node's degree."""
-        linked = self._links.attach(state)
-        for _ in range(n_steps):
-            linked = self._links.deliver(self._send(linked), self._sums)
-        return linked.where(self._links.is_original)
-
-    def _split_runs(self, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The runs that can still push and the others, which need not be shuffled any more."""
-        run = self._links.run
-        active = pin_sized(state.where(F.col("excess") > 1).select(*run).distinct())
-        return tuple(lookup_join(state, active, run, how) for how in ("left_semi", "left_anti"))
-
-    def _send(self, linked: DataFrame) -> DataFrame:
-        return linked.select(*self._outcome).select("*", self._recipients).select(*self._message)
-
-    def _divide(self, p: str, r: str) -> list[Column]:
-        """A node's new score, the residual that it keeps, and what each of its edges carries."""
-        walk, residual, degree = self._walk, F.col(r), F.col("degree")
-        pushes = F.abs(residual) / degree > walk.threshold
-        return [
-            (F.col(p) + F.when(pushes, walk.alpha * residual).otherwise(0.0)).alias(f"new_{p}"),
-            F.when(pushes, walk.stays * residual).otherwise(residual).alias(f"kept_{r}"),
-            F.when(pushes, walk.leaves * residual / degree).otherwise(0.0).alias(f"sent_{r}"),
-        ]
+            planned = steps_to_plan(seen["worst"])

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, scratch_folder
-from lexweave.operators.graph import communities, pagerank, structure
+from lexweave.operators.graph import communities, components, pagerank, structure
 from lexweave.operators.graph.push import Walk
 from lexweave.operators.grouping import bind_pages
-from lexweave.sources.tables import as_documents, load_adjacency, load_labels, load_table
+from lexweave.sources.tables import load_adjacency, load_documents, load_labels, load_table
 from lexweave.sources.writers import write_adjacency, write_node_scores
 
 FINE_WALK = Walk(epsilon=1e-5)
@@ -30,6 +30,11 @@ def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.out_degrees(load_adjacency(spark, data_dir))
 
 
+def connected_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's connected part and its size, which tells cut-off clusters from communities."""
+    return components.describe_components(load_adjacency(spark, data_dir))
+
+
 def first_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and residuals after one step from a residual of 1 on every page."""
     adjacency = load_adjacency(spark, data_dir)
@@ -90,15 +95,13 @@ def requested_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requested community is about, by the labels of its pages."""
-    documents = as_documents(load_table(spark, data_dir, "train_docs"))
+    documents = load_documents(spark, data_dir, "train_docs")
     return communities.describe(requested_communities(spark, data_dir), documents)
 
 
 def labels_from_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label for each test page from links alone: the one whose training pages reach it most."""
-    training, test = (
-        as_documents(load_table(spark, data_dir, name)) for name in ("train_docs", "test_docs")
-    )
+    training, test = (load_documents(spark, data_dir, name) for name in ("train_docs", "test_docs"))
     labelled = pagerank.propagate_labels(
         load_adjacency(spark, data_dir), training, load_labels(spark, data_dir), LABEL_WALK
     )

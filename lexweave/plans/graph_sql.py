@@ -2,7 +2,7 @@
 
 from lexweave.plans.shared_sql import EDGES, TEST, TRAIN
 
-_GRAPH = f"""WITH RECURSIVE {EDGES},
+WITH_DEGREES = f"""WITH RECURSIVE {EDGES},
 degrees AS (SELECT src AS node, count(*) AS degree FROM edges GROUP BY src)"""
 
 _ALL_REQUESTS = "SELECT request_id AS run, start_node AS node FROM community_requests"
@@ -33,7 +33,7 @@ state AS (SELECT * FROM history QUALIFY step = max(step) OVER (PARTITION BY run)
 
 def sweep(starts: str, epsilon: float) -> str:
     """``prefixes``: the measures of every prefix of each request's ranking."""
-    return f"""{_GRAPH}, {pushes(starts, epsilon)},
+    return f"""{WITH_DEGREES}, {pushes(starts, epsilon)},
 ranking AS (
     SELECT run, node, p, max_volume, (row_number() OVER (
                PARTITION BY run ORDER BY node <> start_node, round(p, 12) DESC, node
@@ -62,12 +62,12 @@ winners AS (
 members AS (
     SELECT prefixes.* FROM prefixes JOIN winners USING (run) WHERE prefixes.rank <= winners.rank)"""
 
-OUT_DEGREES = f"{_GRAPH} SELECT * FROM degrees"
+OUT_DEGREES = f"{WITH_DEGREES} SELECT * FROM degrees"
 
 _EVERY_NODE = "SELECT 0 AS run, src AS node FROM edges UNION SELECT 0, dst FROM edges"
-FIRST_PUSH = f"{_GRAPH}, {pushes(_EVERY_NODE, 0.1, max_steps=1)} SELECT node, p, r FROM state"
+FIRST_PUSH = f"{WITH_DEGREES}, {pushes(_EVERY_NODE, 0.1, max_steps=1)} SELECT node, p, r FROM state"
 
-PERSONALIZED_SCORES = f"""{_GRAPH}, {pushes(_FIRST_REQUEST, 1e-5)}
+PERSONALIZED_SCORES = f"""{WITH_DEGREES}, {pushes(_FIRST_REQUEST, 1e-5)}
 SELECT node, nullif(p, 0) AS p, r FROM state"""
 
 CONDUCTANCE_PROFILE = f"""{sweep(_FIRST_REQUEST, 1e-5)}
@@ -78,7 +78,7 @@ COMMUNITY = f"{_COMMUNITY} SELECT * FROM members"
 COMMUNITY_EDGES = f"""{_COMMUNITY}
 SELECT * FROM edges WHERE src IN (SELECT node FROM members) AND dst IN (SELECT node FROM members)"""
 
-UNDIRECTED_GRAPH = f"""{_GRAPH},
+UNDIRECTED_GRAPH = f"""{WITH_DEGREES},
 links AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
 added AS (SELECT dst AS src, src AS dst FROM links EXCEPT SELECT * FROM links)
 SELECT src AS node, list(dst ORDER BY dst) AS neighbours, count(*) FILTER (is_added) AS n_added
@@ -105,8 +105,20 @@ USING (run) GROUP BY run, label, n_labelled"""
 _LABELLED_PAGES = """
 SELECT DISTINCT label_id AS run, doc_id AS node
 FROM train JOIN label_dictionary ON list_contains(labels, label)"""
-LABELS_FROM_LINKS = f"""{_GRAPH}, {TRAIN}, {TEST}, {pushes(_LABELLED_PAGES, 1e-3)},
+LABELS_FROM_LINKS = f"""{WITH_DEGREES}, {TRAIN}, {TEST}, {pushes(_LABELLED_PAGES, 1e-3)},
 winners AS (
     SELECT node AS doc_id, label, p FROM state JOIN label_dictionary ON label_id = run WHERE p > 0
     QUALIFY row_number() OVER (PARTITION BY node ORDER BY round(p, 9) DESC, run) = 1)
 SELECT doc_id, label, p FROM (SELECT DISTINCT doc_id FROM test) LEFT JOIN winners USING (doc_id)"""
+
+CONNECTED_PARTS = f"""{WITH_DEGREES},
+links AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+smallest(node, component) USING KEY (node) AS (
+    SELECT DISTINCT src, src FROM links
+    UNION ALL (
+        SELECT dst, min(changed.component)
+        FROM smallest changed JOIN links ON src = changed.node
+        JOIN recurring.smallest known ON known.node = dst
+        WHERE changed.component < known.component GROUP BY dst))
+SELECT node, component, count(*) OVER whole AS n_nodes, (sum(degree) OVER whole)::BIGINT AS volume
+FROM smallest LEFT JOIN degrees USING (node) WINDOW whole AS (PARTITION BY component)"""

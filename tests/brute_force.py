@@ -99,3 +99,12 @@ def exact_pagerank(targets: dict[str, list[str]], restart: dict[str, float]) ->
                 system[places[target], places[node]] -= 0.35 / len(listed)
     scores = np.linalg.solve(system, [0.3 * restart.get(node, 0.0) for node in places])
     return dict(zip(places, scores.tolist()))
+
+
+def smallest_reachable(nodes, links) -> dict:
+    """Each node's smallest connected node, by repeating until nothing changes."""
+    smallest, links = {node: node for node in nodes}, list(links)
+    while stale := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
+        for a, b in stale:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return smallest

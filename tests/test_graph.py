@@ -1,18 +1,21 @@
+import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from lexweave.operators.graph import communities, pagerank
-from lexweave.operators.graph.links import local_graph, whole_graph
+from lexweave.operators.graph import communities, components, pagerank
+from lexweave.operators.graph.links import Links
 from lexweave.operators.graph.push import NotConverged, Pusher, Walk
 from lexweave.operators.graph.structure import edges
-from lexweave.operators.skew import SALT
-from lexweave.plans import graph, graph_sql, incremental
+from lexweave.operators.skew import SALT, HotKeys
+from lexweave.plans import graph, incremental
+from lexweave.session import HOT_KEY_ROWS, settings_changed
 from lexweave.sources import formats
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, final_plan
-from tests.samples import read_table
+from tests.compare import assert_rows, final_plan, shuffled_bytes
+from tests.samples import AS_IF_LARGE, read_table
 
 # Two triangles joined by the edge between 2 and 3.
 BARBELL = {"0": "12", "1": "02", "2": "013", "3": "245", "4": "35", "5": "34"}
@@ -71,34 +74,84 @@ def test_unusable_walks_are_rejected(wrong):
 
 
 def test_a_step_shuffles_messages_but_never_links(spark):
-    state = spark.createDataFrame([("0", 0.0, 1.0)], ["node", "p", "r"])
-    with whole_graph(adjacency_of(spark, BARBELL)) as links:
-        pusher = Pusher(links, Walk())
-        plans = [final_plan(pusher.step(each)) for each in (state, pusher.step(state))]
+    links = Links.of(adjacency_of(spark, BARBELL))
+    state = links.rows.sparkSession.createDataFrame([("0", 0.0, 1.0)], ["node", "p", "r"])
+    pusher = Pusher(links, Walk())
+    plans = [final_plan(pusher.step(each)) for each in (state, pusher.step(state))]
     assert [plan.count("Exchange") for plan in plans] == [2, 3]
 
 
-def test_both_kinds_of_hub_are_salted(spark, as_if_large):
+def test_a_hub_of_the_whole_graph_is_salted(spark, as_if_large):
     spokes = [f"page{number}" for number in range(60)]
-    star = adjacency_of(spark, {"hub": spokes, **dict.fromkeys(spokes, ["hub"])})
-    for layout in (whole_graph(star), local_graph(star, 100, ["run"], n_runs=60)):
-        with layout as links:
-            salts = dict(links.rows.groupBy("node").agg(F.count_distinct(SALT)).collect())
-        assert salts.pop("hub") > 5
-        assert set(salts.values()) == {1}
-
-
-def test_a_modest_hub_is_salted_when_very_many_runs_share_it(spark):
-    star = adjacency_of(spark, {"hub": "a", **dict.fromkeys("abc", ["hub"])})
-    for n_runs, is_salted in ((10, False), (10**6, True)):
-        with local_graph(star, 100, ["run"], n_runs) as links:
-            assert (SALT in links.keys) == is_salted
-
-
-def test_labels_can_move_in_several_tables(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(pagerank, "LABELS_PER_TABLE", 3)
-    labelled = graph.labels_from_links(spark, odd_tables)
-    assert_matches_sql(labelled, graph_sql.LABELS_FROM_LINKS, odd_tables)
+    links = Links.of(adjacency_of(spark, {"hub": spokes, **dict.fromkeys(spokes, ["hub"])}))
+    salts = dict(links.rows.groupBy("node").agg(F.count_distinct(SALT)).collect())
+    assert salts.pop("hub") > 5
+    assert set(salts.values()) == {1}
+
+
+def test_a_page_behind_a_hub_is_salted_by_the_runs_that_reach_it(spark, monkeypatch):
+    loads, split = defaultdict(list), HotKeys.split
+
+    def record(hot, rows, by):
+        salted = split(hot, rows, by)
+        for row in salted.groupBy(*hot.keys, SALT).count().collect():
+            loads[row[0]].append(row["count"])
+        return salted
+
+    monkeypatch.setattr(HotKeys, "split", record)
+    spokes = [f"page{number}" for number in range(200)]
+    adjacency = adjacency_of(spark, {**dict.fromkeys(spokes, ["hub"]), "hub": "x", "x": "y"})
+    starts = spark.createDataFrame(spokes, "string").toDF("start_node")
+    with settings_changed(spark, {**AS_IF_LARGE, HOT_KEY_ROWS: "50"}):
+        state = pagerank.personalized(adjacency, starts, Walk(alpha=0.1, epsilon=0.25))
+    assert state.where("node = 'x' AND p > 0").count() == 200
+    assert max(loads["hub"]) <= 100 and max(loads["x"]) <= 100
+
+
+def test_what_a_walk_never_reaches_is_never_shuffled(spark):
+    near = adjacency_of(spark, BARBELL)
+    far = spark.range(100, 200_000).selectExpr("string(id)", "array(string(id + 1), uuid())")
+    costs = []
+    for adjacency in (near, near.union(far)):
+        before = shuffled_bytes(spark)
+        communities.sweep(adjacency, start_at(spark, "0"), Walk(epsilon=0.01))
+        costs.append(shuffled_bytes(spark) - before)
+    assert 0 < costs[1] < 1.5 * costs[0] < 100_000
+
+
+def test_worked_examples_of_related_pages_topics_and_labels(spark):
+    adjacency, walk = adjacency_of(spark, BARBELL), Walk(epsilon=0.01)
+    requests = spark.sql("SELECT 7L AS request_id, '0' AS start_node, 100L AS max_volume")
+    related = pagerank.related_pages(adjacency, requests, walk, k=2)
+    assert_rows(related, [(7, 1, "2", 0.180680), (7, 2, "1", 0.166094)], tolerance=1e-4)
+
+    pages = [("0", ["A"]), ("0", ["A"]), ("1", ["A", "C"]), ("2", []), ("5", ["B"])]
+    documents = spark.createDataFrame(pages, "doc_id string, labels array<string>")
+    topics = communities.describe(communities.answer_requests(adjacency, requests, walk), documents)
+    assert_rows(topics, [(7, "A", 2, 1.0), (7, "C", 1, 0.5)])
+
+    labelled = pagerank.propagate_labels(adjacency, documents.where("doc_id != '1'"), "AB", walk)
+    scores = [0.529729, 0.166094, 0.180680]
+    assert_rows(labelled, zip("012543", "AAABBB", scores * 2), tolerance=1e-4)
+
+
+def test_components_ignore_direction_and_count_every_edge(spark):
+    adjacency = adjacency_of(spark, {"b": "cc", "d": "ca", "x": "x", "y": "z"})
+    expected = [(node, "a", 4, 4) for node in "abcd"]
+    expected += [("x", "x", 1, 1), ("y", "y", 2, 1), ("z", "y", 2, 1)]
+    assert_rows(components.describe_components(adjacency), expected)
+
+
+def test_paths_hubs_and_random_links_are_connected_across_blocks(spark):
+    draw = random.Random(0)
+    links = [*pairwise(range(200)), *((-1, n) for n in range(300, 420)), (7, 7), (3, 4)]
+    links += [tuple(draw.sample(range(1000, 1200), 2)) for _ in range(130)]
+    expected = brute_force.smallest_reachable({node for link in links for node in link}, links)
+    table = spark.createDataFrame(links, "a long, b long")
+    found = dict(components.connected_components(table, block_links=40).frame.collect())
+    assert found.keys() == expected.keys()
+    assert all(expected[name] == expected[node] for node, name in found.items())
+    assert len(set(found.values())) == len(set(expected.values()))
 
 
 def test_the_written_undirected_graph_has_every_edge_both_ways(spark, odd_tables, tmp_path):
