@@ -12,7 +12,7 @@ from lexweave.operators.phrases.ngrams import PAIR, as_pairs
 from lexweave.plans.graph import FINE_WALK, first_request
 from lexweave.sources.tables import load_adjacency, load_counts, load_documents, load_table
 from lexweave.streaming.bayes import RevisedWordCounts
-from lexweave.streaming.deliveries import each_delivery
+from lexweave.streaming.deliveries import new_deliveries
 from lexweave.streaming.graph import StoredRanking
 from lexweave.streaming.phrases import YearlyTotals
 
@@ -20,8 +20,9 @@ from lexweave.streaming.phrases import YearlyTotals
 def current_word_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Word counts by label over the newest version of each page, kept up by upserts."""
     state = RevisedWordCounts(spark, folder or scratch_folder(spark, "word-counts"))
-    for delivery, documents in each_delivery(load_documents(spark, data_dir, "train_docs")):
-        state.apply(documents, f"delivery{delivery}")
+    documents = load_documents(spark, data_dir, "train_docs")
+    for tag, delivered in new_deliveries(documents, state.documents):
+        state.apply(delivered, tag)
     return state.counts.current()
 
 

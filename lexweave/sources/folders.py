@@ -36,6 +36,14 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def remove_own_parts(spark: SparkSession, folder: str) -> None:
+    """Remove the data files of a folder that this run has named and written. Its marker stays."""
+    for name in entry_names(spark, folder):
+        if name.startswith("part-"):
+            file_system, location = _locate(spark, f"{folder}/{name}")
+            file_system.delete(location, False)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new scratch folder with a random name, which is removed when the block ends."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexweave.functions.hints import once
 from lexweave.functions.text import split_labels
 from lexweave.operators.bayes.events import parse_event_key
-from lexweave.sources.lines import read_lines
+from lexweave.sources.lines import number_lines, read_lines, read_lines_with_origin
 
 YEAR_PATTERN = r"\A\d{1,9}\z"
 COUNT_PATTERN = r"\A\d{1,18}\z"
@@ -116,14 +116,20 @@ def first_fault(record: Record) -> Column:
     return F.coalesce(*[F.when(applies, reason) for reason, applies in record.faults.items()])
 
 
-def parse(lines: DataFrame, line_format: LineFormat, drop_malformed: bool = False) -> DataFrame:
+def parse(
+    lines: DataFrame,
+    line_format: LineFormat,
+    drop_malformed: bool = False,
+    exempt: Column | bool = False,
+) -> DataFrame:
     """Replace ``line`` by the format's columns, in a batch or a stream.
 
     Empty lines are skipped. A malformed line fails the query unless ``drop_malformed``.
+    Lines for which ``exempt`` holds are passed on unchecked.
     """
     record = line_format(F.col("fields"))
     fault = first_fault(record)
-    accepted = fault.isNull()
+    accepted = fault.isNull() | exempt
     if not drop_malformed:
         message = F.format_string("malformed line (%s): %.200s", fault, "line")
         accepted = F.assert_true(accepted, message).isNull()
@@ -144,13 +150,12 @@ def read_documents(
 ) -> DataFrame:
     """Labelled documents with a unique ``line_id``.
 
-    The number is each line's fourth field if ``numbered``, and otherwise follows its place in
-    the files.
+    The number is each line's fourth field if ``numbered``, and otherwise its place among the
+    documents of all files, by file name. Every run on the same files gives the same numbers.
     """
     if numbered:
         return read_records(spark, path, numbered_document, drop_malformed)
-    lines = read_lines(spark, path).withColumn("line_id", F.monotonically_increasing_id())
-    return parse(lines, document, drop_malformed)
+    return number_lines(parse(read_lines_with_origin(spark, path), document, drop_malformed))[0]
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:

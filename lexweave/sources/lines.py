@@ -2,17 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexweave.lineage import pin, pin_measured
 from lexweave.sources.folders import save_mode
 
+# A struct that names, in sortable form, the stretch of a file in which a line was read.
+ORIGIN = "origin"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of a file, folder or glob, without its ending (LF, CRLF or CR)."""
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def read_lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` with its ``ORIGIN``, for ``number_lines``."""
+    origin = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return spark.read.text(path).select(F.col("value").alias("line"), origin.alias(ORIGIN))
+
+
+def number_lines(rows: DataFrame, first: int = 0) -> tuple[DataFrame, int]:
+    """Replace the ``ORIGIN`` of unshuffled rows by a gapless ``line_id``, and count them.
+
+    The numbers follow the files' names and the places in them, whichever way Spark splits the
+    files. Only one row per split is shuffled.
+    """
+    placed = pin(rows.withColumn("line_id", F.monotonically_increasing_id()))
+    splits = placed.groupBy(ORIGIN).agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
+    shift = F.sum("n").over(Window.orderBy(ORIGIN)) - 1 + first - F.col("last_id")
+    shifts, seen = pin_measured(splits.withColumn("_shift", shift), n_lines=F.sum("n"))
+    shifted = placed.join(shifts.view(lambda table: table.select(ORIGIN, "_shift")).hinted(), ORIGIN)
+    numbered = shifted.withColumn("line_id", F.col("line_id") + F.col("_shift"))
+    return numbered.drop(ORIGIN, "_shift"), seen["n_lines"] or 0
+
+
 def read_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Every ``line`` with its ``feed``, from folders named ``feed=NAME`` under ``root``."""
     lines = spark.read.schema("value string, feed string").option("basePath", root)

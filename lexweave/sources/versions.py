@@ -1,8 +1,11 @@
 """Parquet tables that are updated step by step and survive a stop at any moment.
 
 Every update goes to a new folder, which counts only once Spark has marked it complete. It bears
-the tag of the input that caused it, so a replayed input is recognized. Nothing is overwritten
-or removed, which lets readers work while the one writer goes on.
+the tag of the input that caused it, so a replayed input is recognized. Nothing is overwritten,
+which lets readers work while the one writer goes on.
+
+Nothing is removed either, unless the session sets ``spark.lexweave.supersededVersions``. A writer
+then empties the outdated versions that it wrote itself, beyond that many.
 """
 
 import re
@@ -12,7 +15,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexweave.sources.folders import entry_names, is_complete, stored_bytes
+from lexweave.session import superseded_versions
+from lexweave.sources.folders import entry_names, is_complete, remove_own_parts, stored_bytes
 
 FULL, CHANGES = "full", "changes"
 _TAG = r"[A-Za-z0-9.-]+"
@@ -34,6 +38,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root, schema
         self._complete: dict[str, Version] = {}
+        self._written: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
@@ -73,9 +78,22 @@ class VersionedTable:
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag is made of letters, digits, dots and hyphens, not {tag!r}")
         versions = self.versions()
-        if all(version.tag != tag for version in versions):
-            number = versions[-1].number + 1 if versions else 1
-            rows.write.parquet(f"{self.root}/{number:08d}_{kind}_{tag}_{uuid.uuid4().hex[:8]}")
+        if any(version.tag == tag for version in versions):
+            return
+        number = versions[-1].number + 1 if versions else 1
+        folder = f"{self.root}/{number:08d}_{kind}_{tag}_{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(folder)
+        if not is_complete(self.spark, folder):
+            raise OSError(f"{folder} got no success marker; the output committer must write one")
+        self._written.append(Version(number, kind, tag, folder))
+        self._empty_outdated([*versions, self._written[-1]])
+
+    def _empty_outdated(self, versions: Sequence[Version]) -> None:
+        n_kept = superseded_versions(self.spark)
+        fulls = [version.number for version in versions if version.kind == FULL]
+        if n_kept is not None and len(fulls) > n_kept:
+            while self._written[0].number < fulls[-1 - n_kept]:
+                remove_own_parts(self.spark, self._written.pop(0).folder)
 
 
 class MergedTable(VersionedTable):

@@ -9,7 +9,7 @@ from lexweave.operators.bayes.model import BayesModel, label_tokens
 from lexweave.operators.bayes.scoring import BayesScorer
 from lexweave.operators.joins import lookup_join
 from lexweave.sources.versions import MergedTable, VersionedTable
-from lexweave.streaming.deliveries import Consumer
+from lexweave.streaming.deliveries import Consumer, DocumentConsumer
 
 
 class EventCounter(Consumer):
@@ -28,14 +28,14 @@ class EventCounter(Consumer):
         self.counts.merge(tag, count_events(documents))
 
 
-class BayesLabeller(Consumer):
+class BayesLabeller(DocumentConsumer):
     """Appends each arriving document's best label to ``predictions``, exactly once.
 
     Documents are scored one by one. Label and score are null without a known token.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: BayesModel):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self._scorer = BayesScorer(model)
         schema = "line_id long, doc_id string, label string, log_score double"
         self.predictions = VersionedTable(spark, f"{folder}/predictions", schema)

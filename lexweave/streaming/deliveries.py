@@ -1,7 +1,8 @@
 """Streams of deliveries.
 
-A delivery is a folder ``delivery=N`` of text files under a landing folder. Publish it by renaming
-the finished folder into place, so that a micro-batch sees all of its files or none.
+A delivery is a folder ``delivery=N`` of text files under a landing folder. Its files may arrive one
+by one. The last is named ``COMPLETE`` and holds one line of any text; consumers that need whole
+deliveries wait for it.
 """
 
 from abc import ABC, abstractmethod
@@ -13,18 +14,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexweave.sources.folders import entry_names, temporary_folder
 from lexweave.sources.formats import LineFormat, parse
+from lexweave.sources.lines import ORIGIN, number_lines
+from lexweave.sources.versions import VersionedTable
 
-_PREFIX = "delivery="
+END_MARKER = "COMPLETE"
+CLOSES = "closes_delivery"
 
 
 def read_deliveries(
     spark: SparkSession, landing: str, line_format: LineFormat, drop_malformed: bool = False
 ) -> DataFrame:
-    """The typed records of arriving files, each with the number of its ``delivery``."""
-    files = spark.readStream.schema("value string").text(f"{landing}/{_PREFIX}*")
-    number = F.substring_index(F.substring_index("_metadata.file_path", _PREFIX, -1), "/", 1)
-    lines = files.select(F.col("value").alias("line"), number.cast("int").alias("delivery"))
-    return parse(lines, line_format, drop_malformed)
+    """The typed records of arriving files, each with its ``delivery`` and its ``ORIGIN``.
+
+    A delivery's end marker is one more row, the only one in which ``CLOSES`` is true.
+    """
+    files = spark.readStream.schema("value string").text(f"{landing}/delivery=*")
+    path = F.substring_index("_metadata.file_path", "delivery=", -1)
+    delivery = F.substring_index(path, "/", 1).cast("int").alias("delivery")
+    lines = files.select(
+        F.col("value").alias("line"),
+        delivery,
+        F.struct(delivery, path.alias("path"), "_metadata.file_block_start").alias(ORIGIN),
+        (F.col("_metadata.file_name") == END_MARKER).alias(CLOSES),
+    )
+    return parse(lines, line_format, drop_malformed, exempt=F.col(CLOSES))
 
 
 class Consumer(ABC):
@@ -38,30 +51,66 @@ class Consumer(ABC):
         """Take in a batch. Doing so again under the same ``tag`` only finishes what was left."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Apply each micro-batch of the stream.
+        """Apply each micro-batch of a stream from ``read_deliveries``.
 
         With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it
         handles what has landed and then ends.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, f"batch{number}"))
+            stream.writeStream.foreachBatch(lambda rows, n: self._receive(rows, f"batch{n}"))
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .start()
         )
 
+    def _receive(self, rows: DataFrame, tag: str) -> None:
+        self.apply(rows.where(~F.col(CLOSES)).drop(CLOSES, ORIGIN), tag)
+
+
+class DocumentConsumer(Consumer):
+    """A consumer that needs a ``line_id``. Lines without one are numbered from 0 as they arrive.
+
+    Within a micro-batch that is by delivery, file name and place in the file. A replayed
+    micro-batch gets the same numbers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self._n_lines = VersionedTable(spark, f"{folder}/n_lines", "n_lines long")
+
+    def _receive(self, rows: DataFrame, tag: str) -> None:
+        super()._receive(self._numbered(rows, tag), tag)
+
+    def _numbered(self, rows: DataFrame, tag: str) -> DataFrame:
+        if "line_id" in rows.columns:
+            return rows
+        earlier = [version for version in self._n_lines.versions() if version.tag != tag]
+        first = self._n_lines.read(earlier[-1:]).first().n_lines if earlier else 0
+        documents, n_new = number_lines(rows.where(~F.col(CLOSES)), first)
+        total = F.lit(first + n_new).cast("long").alias("n_lines")
+        self._n_lines.replace(tag, rows.sparkSession.range(0, 1, 1, 1).select(total))
+        return documents.unionByName(rows.where(CLOSES).drop(ORIGIN), allowMissingColumns=True)
+
 
-def each_delivery(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The rows of each ``delivery``, by ascending number. They are valid during the iteration.
+def each_part(rows: DataFrame, column: str) -> Iterator[tuple[int, DataFrame]]:
+    """The rows of each value of an integer column, ascending. They are valid during the iteration.
 
-    The rows are written out by delivery once, so that a backlog is not scanned again for each.
+    The rows are written out by that column once, so that a backlog is not scanned again for each.
     """
-    spark = rows.sparkSession
-    with temporary_folder(spark, "deliveries") as folder:
-        rows.write.partitionBy("delivery").parquet(folder)
-        names = [name for name in entry_names(spark, folder) if name.startswith(_PREFIX)]
-        reader = spark.read.schema(rows.drop("delivery").schema)
-        for number in sorted(int(name.removeprefix(_PREFIX)) for name in names):
-            own = reader.parquet(f"{folder}/{_PREFIX}{number}")
-            yield number, own.withColumn("delivery", F.lit(number))
+    spark, prefix = rows.sparkSession, f"{column}="
+    with temporary_folder(spark, "parts") as folder:
+        rows.write.partitionBy(column).parquet(folder)
+        names = [name for name in entry_names(spark, folder) if name.startswith(prefix)]
+        reader = spark.read.schema(rows.drop(column).schema)
+        for number in sorted(int(name.removeprefix(prefix)) for name in names):
+            own = reader.parquet(f"{folder}/{prefix}{number}")
+            yield number, own.withColumn(column, F.lit(number))
+
+
+def new_deliveries(rows: DataFrame, table: VersionedTable) -> Iterator[tuple[str, DataFrame]]:
+    """The tag and rows of each ``delivery`` that ``table`` lacks. The scan filters out the others."""
+    tags = [version.tag for version in table.versions() if version.tag.startswith("delivery")]
+    applied = [int(tag.removeprefix("delivery")) for tag in tags]
+    for number, own in each_part(rows.where(~F.col("delivery").isin(applied)), "delivery"):
+        yield f"delivery{number}", own

@@ -1,24 +1,49 @@
 """Logistic regression on arriving documents: training, and serving the newest model."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexweave.functions.numeric import f1_score, sum_or_zero
 from lexweave.operators.logistic.model import WEIGHTS_SCHEMA, LogisticModel
-from lexweave.operators.logistic.training import BatchGradient, Settings, ShuffledSgd, Trainer
+from lexweave.operators.logistic.training import (
+    BatchGradient,
+    OrderedSgd,
+    Settings,
+    ShuffledSgd,
+    Trainer,
+)
 from lexweave.sources.versions import VersionedTable
-from lexweave.streaming.deliveries import Consumer, each_delivery
+from lexweave.streaming.deliveries import CLOSES, DocumentConsumer, each_part, new_deliveries
 
-# The online learner lowers its rate after this many documents.
+# Learners that count documents lower their rate after this many.
 DOCUMENTS_PER_EPOCH = 44_925
 
+_EXAMPLES = "line_id long, labels array<string>, text string"
 
-class StreamTrainer(Consumer):
+
+class Learner(DocumentConsumer):
+    """A consumer that stores a new version of ``weights`` whenever it has learned something."""
+
+    def __init__(self, spark: SparkSession, folder: str, labels: Sequence[str], settings: Settings):
+        super().__init__(spark, folder)
+        self._labels, self._settings = tuple(labels), settings
+        self.weights = VersionedTable(spark, f"{folder}/weights", WEIGHTS_SCHEMA)
+
+    def newest_model(self) -> tuple[int, LogisticModel]:
+        """The number of versions so far, and the newest model. Any process may ask."""
+        newest = self.weights.live_versions()
+        model = LogisticModel(self._labels, self._settings.n_buckets, self.weights.read(newest))
+        return (newest[-1].number if newest else 0), model
+
+
+class StreamTrainer(Learner):
     """Makes one gradient step per delivery, the t-th at the rate of epoch t.
 
-    ``weights`` gets a version for each delivery, however the deliveries fall into micro-batches.
+    In a stream, a delivery waits until it and all known earlier ones are complete. A document that
+    arrives for a finished delivery, or for one before it, fails the stream.
     """
 
     def __init__(
@@ -28,23 +53,29 @@ class StreamTrainer(Consumer):
         labels: Sequence[str],
         settings: Settings = Settings(),
     ):
-        super().__init__(folder)
-        self._labels, self._settings = tuple(labels), settings
-        self.weights = VersionedTable(spark, f"{folder}/weights", WEIGHTS_SCHEMA)
+        super().__init__(spark, folder, labels, settings)
+        # The rows of unfinished deliveries, and the end marker of the last finished one.
+        schema = f"{_EXAMPLES}, delivery int, {CLOSES} boolean, is_finished boolean"
+        self._waiting = VersionedTable(spark, f"{folder}/waiting", schema)
 
     def apply(self, documents: DataFrame, tag: str) -> None:
-        for delivery, rows in each_delivery(documents):
-            step = f"{tag}.delivery{delivery}"
-            if not self.weights.has(step):
-                self.weights.replace(step, self._learn(rows, delivery, step))
-
-    def newest_model(self) -> tuple[int, LogisticModel]:
-        """The number of deliveries learned, and the model after them. Any process may ask."""
-        newest = self.weights.live_versions()
-        model = LogisticModel(self._labels, self._settings.n_buckets, self.weights.read(newest))
-        return (newest[-1].number if newest else 0), model
-
-    def _learn(self, documents: DataFrame, delivery: int, step: str) -> DataFrame:
+        """Learn from whole deliveries. Each counts once, whatever the ``tag``."""
+        for step, rows in new_deliveries(documents, self.weights):
+            self.weights.replace(step, self._learn(rows, step))
+
+    def _receive(self, rows: DataFrame, tag: str) -> None:
+        if self._waiting.has(tag):
+            return
+        waiting, delivery, closes = self._waiting.read(), F.col("delivery"), F.col(CLOSES)
+        arrived = self._numbered(rows, tag).withColumn("is_finished", F.lit(False))
+        known = arrived.select(waiting.columns).union(waiting)
+        through = _last_ready_delivery(known)
+        is_ready = F.lit(False) if through is None else delivery <= through
+        self.apply(known.where(is_ready & ~closes).drop(CLOSES, "is_finished"), tag)
+        rest = known.where(~is_ready | (closes & (delivery == through)))
+        self._waiting.replace(tag, rest.withColumn("is_finished", is_ready))
+
+    def _learn(self, documents: DataFrame, step: str) -> DataFrame:
         n_learned, model = self.newest_model()
         trainer = Trainer(documents, self._labels, BatchGradient(), self._settings)
         return trainer.update(model.weights, epoch=n_learned + 1).weights
@@ -63,41 +94,83 @@ class OnlineLearner(StreamTrainer):
         labels: Sequence[str],
         settings: Settings = Settings(),
         documents_per_epoch: int = DOCUMENTS_PER_EPOCH,
+        method: ShuffledSgd = ShuffledSgd(),
     ):
         super().__init__(spark, folder, labels, settings)
-        self._documents_per_epoch = documents_per_epoch
+        self._documents_per_epoch, self._method = documents_per_epoch, method
         schema = "delivery int, n_docs long, mean_log_likelihood double, micro_f1 double"
         self.measures = VersionedTable(spark, f"{folder}/measures", schema)
 
-    def _learn(self, documents: DataFrame, delivery: int, step: str) -> DataFrame:
+    def _learn(self, documents: DataFrame, step: str) -> DataFrame:
         # A stop may have come after this step's measures were stored, and before its weights.
         earlier = [version for version in self.measures.versions() if version.tag != step]
         (n_seen,) = self.measures.read(earlier).agg(sum_or_zero("n_docs")).first()
-        trainer = Trainer(documents, self._labels, ShuffledSgd(), self._settings)
+        trainer = Trainer(documents, self._labels, self._method, self._settings)
         epoch = 1 + n_seen // self._documents_per_epoch
-        weights, fit = trainer.update(self.weights.read(), epoch, measure=True)
-
-        n_targets = F.lit(trainer.n_docs * len(self._labels))
-        f1 = f1_score(F.sum("tp"), F.sum("fp"), F.sum("fn"))
-        measures = fit.agg(
-            F.lit(delivery).alias("delivery"),
-            F.lit(trainer.n_docs).cast("long").alias("n_docs"),
-            F.try_divide(F.sum("log_likelihood"), n_targets).alias("mean_log_likelihood"),
-            F.coalesce(f1, F.lit(0.0)).alias("micro_f1"),
+        weights, (fit,), _ = trainer.update(self.weights.read(), epoch, test_first=True)
+
+        log_likelihood, *outcomes = map(F.lit, fit)
+        n_targets = F.count("*") * len(self._labels)
+        measures = documents.groupBy("delivery").agg(
+            F.count("*").alias("n_docs"),
+            F.try_divide(log_likelihood, n_targets).alias("mean_log_likelihood"),
+            F.coalesce(f1_score(*outcomes), F.lit(0.0)).alias("micro_f1"),
         )
         self.measures.append(step, measures)
         return weights
 
 
-class LogisticLabeller(Consumer):
+class LineTrainer(Learner):
+    """Learns documents in the order of their arrival, and starts a new epoch after a fixed count.
+
+    Its documents must be numbered from 0 without gaps, as plain lines of a stream are. Those of an
+    unfinished epoch are kept and learned anew with each micro-batch, so ``weights`` is always up
+    to date and does not depend on how the lines were cut into files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        labels: Sequence[str],
+        settings: Settings = Settings(),
+        documents_per_epoch: int = DOCUMENTS_PER_EPOCH,
+        method: OrderedSgd = OrderedSgd(),
+    ):
+        super().__init__(spark, folder, labels, settings)
+        self._documents_per_epoch, self._method = documents_per_epoch, method
+        self._epochs = VersionedTable(spark, f"{folder}/epochs", WEIGHTS_SCHEMA)
+        self._unfinished = VersionedTable(spark, f"{folder}/unfinished", _EXAMPLES)
+
+    def apply(self, documents: DataFrame, tag: str) -> None:
+        if self._unfinished.has(tag):
+            return
+        stored, length = self._unfinished.read(), self._documents_per_epoch
+        known = documents.select(stored.columns).union(stored)
+
+        def unlearned() -> DataFrame:
+            return known.where(F.col("line_id") >= len(self._epochs.versions()) * length)
+
+        places = {"epoch": F.expr(f"line_id div {length:d} + 1"), "line_id": F.col("line_id") % length}
+        weights = self._epochs.read()
+        for epoch, rows in each_part(unlearned().withColumns(places), "epoch"):
+            trainer = Trainer(rows, self._labels, self._method, self._settings)
+            weights = trainer.update(weights, epoch).weights
+            if trainer.n_docs == length:
+                self._epochs.replace(f"epoch{epoch}", weights)
+        self.weights.replace(tag, weights)
+        self._unfinished.replace(tag, unlearned())
+
+
+class LogisticLabeller(DocumentConsumer):
     """Appends each arriving document's likely labels to ``predictions``, exactly once.
 
     Every micro-batch uses the newest model that ``trainer`` has stored completely, and records
     it as ``model_version``. Version 0 is the untrained model, which predicts nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, trainer: StreamTrainer):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, trainer: Learner):
+        super().__init__(spark, folder)
         self._trainer = trainer
         self.predictions = VersionedTable(
             spark,
@@ -110,3 +183,16 @@ class LogisticLabeller(Consumer):
         version, model = self._trainer.newest_model()
         predicted = model.predict(documents, ["line_id", "doc_id", "delivery"])
         self.predictions.append(tag, predicted.withColumn("model_version", F.lit(version)))
+
+
+def _last_ready_delivery(known: DataFrame) -> int | None:
+    """The last delivery up to which all are complete."""
+    flags = {"is_complete": CLOSES, "has_documents": f"NOT {CLOSES}", "is_finished": "is_finished"}
+    summaries = [F.bool_or(F.expr(flag)).alias(name) for name, flag in flags.items()]
+    deliveries = sorted(known.groupBy("delivery").agg(*summaries).collect())
+    finished = [each.delivery for each in deliveries if each.is_finished]
+    for each in deliveries:
+        if each.has_documents and finished and each.delivery <= finished[-1]:
+            raise ValueError(f"new files came for delivery {each.delivery}, whose turn is over")
+    ready = list(takewhile(lambda each: each.is_complete, deliveries))
+    return ready[-1].delivery if ready else None

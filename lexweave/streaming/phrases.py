@@ -10,7 +10,7 @@ from lexweave.operators.phrases.lists import YearlyCounts, phrases_of_year
 from lexweave.operators.phrases.ngrams import PAIR, as_pairs, as_words, drop_stop_words
 from lexweave.operators.phrases.scoring import Weights
 from lexweave.sources.versions import MergedTable, VersionedTable
-from lexweave.streaming.deliveries import Consumer, each_delivery
+from lexweave.streaming.deliveries import Consumer, new_deliveries
 
 
 class YearlyTotals(MergedTable):
@@ -33,8 +33,8 @@ class YearlyTotals(MergedTable):
     def apply_deliveries(self, counts: DataFrame) -> None:
         """Merge each delivery that is not yet applied as an update of its own, in order."""
         sums = counts.groupBy(*self._words, "pub_year", "delivery").agg(F.sum("n").alias("n"))
-        for delivery, rows in each_delivery(sums):
-            self.merge(f"delivery{delivery}", rows.withColumnRenamed("delivery", "last_delivery"))
+        for tag, rows in new_deliveries(sums, self):
+            self.merge(tag, rows.withColumnRenamed("delivery", "last_delivery"))
 
 
 def both_lengths(unigrams: DataFrame, bigrams: DataFrame) -> DataFrame:

@@ -4,7 +4,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lexweave.lineage import checkpoint_root, laid_out, scratch_folder
+from lexweave.lineage import checkpoint_root, pin, scratch_folder
+from lexweave.session import (
+    SUPERSEDED_VERSIONS,
+    hot_key_rows,
+    loop_session,
+    moved_to,
+    settings_changed,
+)
 from lexweave.sources.lines import write_lines
 from lexweave.sources.store import reuse_or_store, store_table
 from lexweave.sources.versions import FULL, MergedTable, VersionedTable
@@ -76,21 +83,30 @@ def test_merged_changes_are_compacted_without_changing_the_totals(spark, tmp_pat
     assert_rows(table.current(), [(key, 8 - key) for key in range(8)])
 
 
-def test_a_laid_out_table_is_not_shuffled_again_and_settings_return(spark):
+def test_overlapping_loops_keep_their_layout_and_leave_the_session_alone(spark, as_if_large):
     before = spark.conf.getAll
-    with laid_out(spark.range(50).repartition(3, "id"), 3) as table:
+    for session, n_partitions in [(loop_session(spark, n), n) for n in (3, 5)]:
+        table = pin(moved_to(session, spark.range(50).repartition("id")))
         assert "Exchange" not in final_plan(table.groupBy("id").count())
+        assert table.rdd.getNumPartitions() == n_partitions and hot_key_rows(session) == 5
+        assert moved_to(spark, table).sparkSession is spark
     assert spark.conf.getAll == before
 
 
-def test_a_laid_out_table_is_cached_and_survives_losing_its_cache(spark):
-    context = spark.sparkContext._jsc
-    with laid_out(spark.range(50).select(F.uuid()).repartition(3), 3) as table:
-        first = rows_of(table)
-        assert [info.numCachedPartitions() for info in context.sc().getRDDStorageInfo()] == [3]
-        for cached in context.getPersistentRDDs().values():
-            cached.unpersist(True)
-        assert rows_of(table) == first
+def test_retention_empties_only_outdated_versions_of_the_same_writer(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id long").replace("inherited", spark.range(1))
+    table = VersionedTable(spark, str(tmp_path), "id long")
+    with settings_changed(spark, {SUPERSEDED_VERSIONS: "1"}):
+        for size, write in enumerate([table.replace, table.append, table.replace, table.replace], 2):
+            write(f"v{size}", spark.range(size))
+    assert [table.read([each]).count() for each in table.versions()] == [1, 0, 0, 4, 5]
+    assert VersionedTable(spark, str(tmp_path), "id long").has("v2")
+
+
+def test_a_committer_without_success_markers_is_an_error(spark, tmp_path):
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    with settings_changed(spark, unmarked), pytest.raises(OSError, match="success marker"):
+        VersionedTable(spark, str(tmp_path), "id long").append("first", spark.range(1))
 
 
 def session_on(master: str, settings: dict):

@@ -8,14 +8,16 @@ from pyspark.errors import StreamingQueryException
 
 from lexweave.operators.bayes import model as bayes
 from lexweave.operators.bayes.events import count_events
+from lexweave.operators.logistic.training import OrderedSgd
 from lexweave.operators.phrases import lists
 from lexweave.operators.phrases.scoring import Weights
 from lexweave.plans import incremental
 from lexweave.sources import formats
 from lexweave.sources.versions import VersionedTable
+from lexweave.streaming import deliveries
 from lexweave.streaming.bayes import BayesLabeller, EventCounter, RevisedWordCounts
-from lexweave.streaming.deliveries import read_deliveries
-from lexweave.streaming.logistic import LogisticLabeller, OnlineLearner, StreamTrainer
+from lexweave.streaming.deliveries import END_MARKER, read_deliveries
+from lexweave.streaming.logistic import LineTrainer, LogisticLabeller, OnlineLearner, StreamTrainer
 from lexweave.streaming.phrases import PhraseTracker, both_lengths
 from tests import brute_force
 from tests.brute_force import DOCUMENT_SCHEMA, Document
@@ -35,18 +37,23 @@ DOCUMENTS = [
 class Landing:
     """A landing folder for the deliveries of ``DOCUMENTS``."""
 
-    def __init__(self, spark, folder):
-        self._folder = folder
-        self.stream = read_deliveries(spark, str(folder), formats.numbered_document, True)
+    def __init__(self, spark, folder, line_format=formats.numbered_document):
+        self._folder, self._n_fields = folder, 3 if line_format is formats.document else 4
+        self.stream = read_deliveries(spark, str(folder), line_format, True)
+
+    def send(self, *documents):
+        for each in documents:
+            fields = [each.doc_id, ",".join(each.labels), each.text, str(each.line_id)]
+            path = self._folder / f"delivery={each.delivery}/{each.line_id}"
+            write_text(path, "\t".join(fields[: self._n_fields]))
+        return self.stream
 
     def deliver(self, *deliveries):
         for number in deliveries:
             # A made-up broken line, so that no delivery is without files.
             write_text(self._folder / f"delivery={number}/broken", "no tabs here")
-            for each in DOCUMENTS:
-                if each.delivery == number:
-                    line = f"{each.doc_id}\t{','.join(each.labels)}\t{each.text}\t{each.line_id}"
-                    write_text(self._folder / f"delivery={number}/{each.line_id}", line)
+            self.send(*(each for each in DOCUMENTS if each.delivery == number))
+            write_text(self._folder / f"delivery={number}/{END_MARKER}", "done")
         return self.stream
 
 
@@ -55,6 +62,11 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
 
 
+@pytest.fixture
+def plain_landing(spark, tmp_path):
+    return Landing(spark, tmp_path / "landing", formats.document)
+
+
 @pytest.fixture
 def state(tmp_path):
     return str(tmp_path / "state")
@@ -114,8 +126,8 @@ def test_revisions_take_back_counts_and_late_rows_replace_nothing(spark, landing
     assert_rows(revised.documents.current().select("line_id"), [(6,), (7,), (8,), (9,)])
 
 
-def test_each_delivery_with_documents_makes_one_gradient_step(spark, landing, state):
-    trainer = run_with_a_stop(lambda: StreamTrainer(spark, state, ["A"]), "weights", landing)
+def test_each_delivery_with_documents_makes_one_gradient_step(spark, plain_landing, state):
+    trainer = run_with_a_stop(lambda: StreamTrainer(spark, state, ["A"]), "weights", plain_landing)
     weights = {}
     for step, delivery in enumerate([1, 3, 10], start=1):
         rate, arrived = 0.5 / step**2, [each for each in DOCUMENTS if each.delivery == delivery]
@@ -143,6 +155,39 @@ def test_online_learning_tests_on_each_delivery_before_learning_it(spark, landin
     assert len(learner.weights.versions()) == 3
 
 
+def test_a_delivery_in_two_parts_makes_one_step_and_then_takes_no_more(spark, plain_landing, state):
+    learner = OnlineLearner(spark, state, ["A"])
+    plain_landing.send(DOCUMENTS[0])
+    learner.start(plain_landing.deliver(3)).awaitTermination()
+    assert learner.weights.versions() == []
+    learner.start(plain_landing.deliver(1)).awaitTermination()
+    assert [version.tag for version in learner.weights.versions()] == ["delivery1", "delivery3"]
+    assert_rows(learner.measures.read().select("delivery", "n_docs"), [(1, 2), (3, 2)])
+    with pytest.raises(StreamingQueryException, match="new files came for delivery 1"):
+        learner.start(plain_landing.send(DOCUMENTS[0]._replace(line_id=50))).awaitTermination()
+
+
+@pytest.mark.parametrize("table", ["_epochs", "weights"])
+def test_plain_lines_form_epochs_across_deliveries_and_stops(spark, plain_landing, state, table):
+    def make():
+        return LineTrainer(spark, state, ["A"], documents_per_epoch=5, method=OrderedSgd(3))
+
+    examples = [(brute_force.features(each.text), "A" in each.labels) for each in DOCUMENTS]
+    weights = {feature: 0.0 for used, _ in examples for feature in used}
+    for rate, blocks in ((0.5, [examples[:3], examples[3:5]]), (0.125, [examples[5:]])):
+        results = [brute_force.sgd_pass(weights, block, rate, 1 - 2e-4 * rate) for block in blocks]
+        weights = {each: sum(one[each] for one in results) / len(results) for each in weights}
+    _, model = run_with_a_stop(make, table, plain_landing).newest_model()
+    assert_rows(model.weight_rows().drop("label"), weights.items())
+
+
+def test_plain_lines_keep_their_numbers_in_a_replay(spark, plain_landing, state, documents):
+    model = bayes.train(documents)
+    labeller = run_with_a_stop(lambda: BayesLabeller(spark, state, model), "_n_lines", plain_landing)
+    numbered = labeller.predictions.read().select("line_id", "doc_id")
+    assert_rows(numbered, enumerate(each.doc_id for each in DOCUMENTS))
+
+
 def test_serving_follows_a_trainer_that_is_still_running(spark, landing, state, tmp_path):
     requests, trainer = Landing(spark, tmp_path / "requests"), StreamTrainer(spark, state, ["A"])
     labeller = LogisticLabeller(spark, f"{tmp_path}/served", StreamTrainer(spark, state, ["A"]))
@@ -195,3 +240,12 @@ def test_applying_the_same_deliveries_again_changes_nothing(spark, odd_tables, t
     files = set(tmp_path.rglob("*"))
     assert_rows(plan(spark, odd_tables, str(tmp_path)), first)
     assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("plan", [incremental.current_word_counts, incremental.merged_bigram_totals])
+def test_applied_deliveries_are_not_written_again(spark, odd_tables, tmp_path, plan, monkeypatch):
+    plan(spark, odd_tables, str(tmp_path))
+    offered = []
+    monkeypatch.setattr(deliveries, "each_part", lambda rows, _: offered.append(rows) or [])
+    plan(spark, odd_tables, str(tmp_path))
+    assert offered[0].isEmpty()
