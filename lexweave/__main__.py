@@ -5,6 +5,7 @@ On a cluster, give this file to ``spark-submit`` and ship the package with ``--p
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +23,12 @@ FLAGS = {
 }
 
 
-def _logistic(spark: SparkSession, buckets: int, rate: float, l2: float, epochs: int, **others):
-    return logistic.classify_job(spark, settings=Settings(buckets, rate, l2, epochs), **others)
+def _logistic(job, spark: SparkSession, buckets: int, rate: float, l2: float, epochs: int, **others):
+    return job(spark, settings=Settings(buckets, rate, l2, epochs), **others)
+
+
+def _logistic_stream(spark: SparkSession, **others):
+    _logistic(logistic.follow_lines_job, spark, epochs=1, **others).awaitTermination()
 
 
 def _phrases(spark: SparkSession, phraseness: float, informativeness: float, **others):
@@ -34,8 +39,8 @@ def _phrases_by_year(spark: SparkSession, years: list[tuple[int, Weights]], **ot
     return phrases.years_job(spark, dict(years), **others)
 
 
-def _community(spark: SparkSession, alpha: float, epsilon: float, max_steps: int, **others):
-    return graph.community_job(spark, walk=Walk(alpha, epsilon, max_steps), **others)
+def _walking(job, spark: SparkSession, alpha: float, epsilon: float, max_steps: int, **others):
+    return job(spark, walk=Walk(alpha, epsilon, max_steps), **others)
 
 
 def _pagerank(spark: SparkSession, alpha: float, max_steps: int, **others):
@@ -75,12 +80,22 @@ def build_parser() -> argparse.ArgumentParser:
     add("bayes", bayes.classify_job, summary, "train test output", "--drop-malformed --reuse")
 
     summary = "train logistic classifiers and label test documents"
-    job = add("logistic", _logistic, summary, "train test output", f"{usual} --numbered")
-    job.add_argument("--labels", nargs="+", required=True, help="the labels, in output order")
-    job.add_argument("--buckets", type=int, default=Settings.n_buckets)
-    job.add_argument("--rate", type=float, default=Settings.rate)
-    job.add_argument("--l2", type=float, default=Settings.l2)
-    job.add_argument("--epochs", type=int, default=Settings.epochs)
+    run = partial(_logistic, logistic.classify_job)
+    classify = add("logistic", run, summary, "train test output", f"{usual} --numbered")
+    summary = "train logistic classifiers and store them with their likelihood trace"
+    run = partial(_logistic, logistic.train_job)
+    train = add("logistic-train", run, summary, "train output", "--drop-malformed --numbered")
+    summary = "train logistic classifiers on arriving lines"
+    follow = add("logistic-stream", _logistic_stream, summary, "landing state", "--drop-malformed")
+    follow.add_argument("--documents-per-epoch", type=int, default=logistic.DOCUMENTS_PER_EPOCH)
+    follow.add_argument("--interval", help="keep looking for files this often, as in '1 minute'")
+    for job in (classify, train, follow):
+        job.add_argument("--labels", nargs="+", required=True, help="the labels, in output order")
+        job.add_argument("--buckets", type=int, default=Settings.n_buckets)
+        job.add_argument("--rate", type=float, default=Settings.rate)
+        job.add_argument("--l2", type=float, default=Settings.l2)
+    for job in (classify, train):
+        job.add_argument("--epochs", type=int, default=Settings.epochs)
 
     job = add("phrases", _phrases, "find a year's key phrases", counts, usual)
     job.add_argument("--year", type=int, required=True)
@@ -94,11 +109,16 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--topic-words", help="a file of words that each get lists of their own")
     job.add_argument("--n-phrases", type=int, default=50)
 
-    job = add("community", _community, "find a page's community", "graph start_node output", usual)
-    job.add_argument("--alpha", type=float, default=Walk.alpha)
-    job.add_argument("--epsilon", type=float, default=Walk.epsilon)
-    job.add_argument("--max-steps", type=int, default=Walk.max_steps)
-    job.add_argument("--max-volume", type=int)
+    run = partial(_walking, graph.community_job)
+    community = add("community", run, "find a page's community", "graph start_node output", usual)
+    community.add_argument("--max-volume", type=int)
+    summary, run = "cut out the graph around some pages", partial(_walking, graph.sample_job)
+    sample = add("sample-graph", run, summary, "graph output", "--drop-malformed")
+    sample.add_argument("--start-nodes", nargs="+", required=True)
+    for job in (community, sample):
+        job.add_argument("--alpha", type=float, default=Walk.alpha)
+        job.add_argument("--epsilon", type=float, default=Walk.epsilon)
+        job.add_argument("--max-steps", type=int, default=Walk.max_steps)
 
     job = add("pagerank", _pagerank, "rank all pages", "graph output", usual)
     job.add_argument("--alpha", type=float, default=Walk.alpha)

@@ -1,6 +1,6 @@
 """Naive Bayes from labelled document files."""
 
-from functools import cache
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from lexweave.operators.bayes.model import BayesModel, train
 from lexweave.operators.bayes.scoring import BayesScorer
 from lexweave.sources import formats
 from lexweave.sources.folders import is_complete
-from lexweave.sources.store import reuse_or_store, store_table
+from lexweave.sources.store import store_table
 from lexweave.sources.writers import write_event_counts
 
 MODEL_TABLES = ("word_counts", "labels")
@@ -48,26 +48,22 @@ def train_job(
 ) -> BayesModel:
     """Train on document files and store the model's tables under ``output``.
 
-    With ``reuse``, tables that an earlier run stored completely are kept, and the documents are
-    read only if one is missing.
+    With ``reuse``, a model that an earlier run stored completely is kept, and the documents are
+    not read. Each table bears the id of its run, so tables of two runs never pass for one model.
     """
-
-    @cache
-    def trained() -> BayesModel:
-        return train(formats.read_records(spark, documents, formats.document, drop_malformed))
-
-    def table(name: str) -> DataFrame:
-        return reuse_or_store(spark, f"{output}/{name}", lambda: getattr(trained(), name), reuse)
-
-    return BayesModel(*map(table, MODEL_TABLES))
+    if reuse and (stored := _stored_model(spark, output)):
+        return stored
+    model = train(formats.read_records(spark, documents, formats.document, drop_malformed))
+    stamp = {"run": uuid.uuid4().hex}
+    tables = {name: getattr(model, name).withMetadata("label", stamp) for name in MODEL_TABLES}
+    return BayesModel(*(store_table(table, f"{output}/{name}") for name, table in tables.items()))
 
 
 def load_model(spark: SparkSession, folder: str) -> BayesModel:
     """The model that ``train_job`` stored in ``folder``."""
-    tables = [f"{folder}/{name}" for name in MODEL_TABLES]
-    if not all(is_complete(spark, table) for table in tables):
-        raise FileNotFoundError(f"{folder} holds no complete Naive Bayes model")
-    return BayesModel(*map(spark.read.parquet, tables))
+    if stored := _stored_model(spark, folder):
+        return stored
+    raise FileNotFoundError(f"{folder} holds no complete Naive Bayes model")
 
 
 def classify_job(
@@ -85,3 +81,12 @@ def classify_job(
     model = train_job(spark, train, f"{output}/model", reuse, drop_malformed)
     documents = formats.read_records(spark, test, formats.document, drop_malformed)
     return store_table(BayesScorer(model).predict(documents, ["doc_id"]), f"{output}/predictions")
+
+
+def _stored_model(spark: SparkSession, folder: str) -> BayesModel | None:
+    paths = [f"{folder}/{name}" for name in MODEL_TABLES]
+    if not all(is_complete(spark, path) for path in paths):
+        return None
+    tables = [spark.read.parquet(path) for path in paths]
+    runs = {table.schema["label"].metadata.get("run") for table in tables}
+    return BayesModel(*tables) if len(runs) == 1 and None not in runs else None

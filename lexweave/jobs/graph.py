@@ -1,14 +1,18 @@
 """PageRank and communities from adjacency files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexweave.lineage import pin
 from lexweave.operators.graph import communities
-from lexweave.operators.graph.pagerank import global_pagerank
+from lexweave.operators.graph.pagerank import global_pagerank, sample_around
 from lexweave.operators.graph.push import Walk
+from lexweave.operators.graph.structure import to_adjacency
 from lexweave.sources import formats
 from lexweave.sources.folders import check_output
-from lexweave.sources.writers import write_node_scores
+from lexweave.sources.writers import write_adjacency, write_node_scores
 
 
 def community_job(
@@ -34,6 +38,33 @@ def community_job(
     return members
 
 
+def sample_job(
+    spark: SparkSession,
+    graph: str,
+    start_nodes: Sequence[str] | DataFrame,
+    output: str,
+    walk: Walk = Walk(),
+    drop_malformed: bool = False,
+) -> DataFrame:
+    """Cut out the pages that push in one joint run from ``start_nodes``, a list or a column.
+
+    Their scores go to ``output/scores`` and the links among them to ``output/graph``, as adjacency
+    lines. The folder must be unused. The result has ``node``, ``target``, ``n_edges`` and the
+    node's ``p``; the target is null for a node without links in the sample.
+    """
+    check_output(spark, output, replace=False)
+    if not isinstance(start_nodes, DataFrame):
+        start_nodes = spark.createDataFrame(list(start_nodes), "string")
+    adjacency = formats.read_records(spark, graph, formats.adjacency, drop_malformed)
+    scores, edges = sample_around(adjacency, start_nodes.toDF("start_node"), walk)
+    edges = pin(edges)
+    write_node_scores(scores, f"{output}/scores")
+    write_adjacency(to_adjacency(edges), f"{output}/graph")
+    counts = edges.groupBy("src", "dst").count().toDF("node", "target", "n_edges")
+    linked = scores.join(counts, "node", "left").fillna(0, "n_edges")
+    return linked.select("node", "target", "n_edges", "p")
+
+
 def pagerank_job(
     spark: SparkSession,
     graph: str,

@@ -3,12 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lexweave.lineage import pin
-from lexweave.operators.logistic.training import Method, Settings, ShuffledSgd, Trainer
-from lexweave.sources.folders import check_output
-from lexweave.sources.formats import read_documents
+from lexweave.operators.logistic.model import LogisticModel
+from lexweave.operators.logistic.training import Method, OrderedSgd, Settings, ShuffledSgd, Trainer
+from lexweave.sources.folders import check_output, is_complete
+from lexweave.sources.formats import document, read_documents
+from lexweave.sources.lines import tab_separated, write_lines
+from lexweave.sources.store import store_table
 from lexweave.sources.writers import write_label_predictions
+from lexweave.streaming.deliveries import read_deliveries
+from lexweave.streaming.logistic import DOCUMENTS_PER_EPOCH, LineTrainer
 
 
 def classify_job(
@@ -35,3 +41,54 @@ def classify_job(
     predictions = pin(model.predict(documents, ["line_id", "doc_id"]))
     write_label_predictions(predictions, output, replace)
     return predictions
+
+
+def train_job(
+    spark: SparkSession,
+    train: str,
+    output: str,
+    labels: Sequence[str],
+    settings: Settings = Settings(),
+    method: Method = OrderedSgd(),
+    numbered: bool = False,
+    drop_malformed: bool = False,
+) -> DataFrame:
+    """Train once, and return each ``epoch``'s ``log_likelihood`` and ``weight_norm``.
+
+    The trace goes to ``output/trace`` as ``epoch TAB log_likelihood`` lines, and then the model to
+    ``output/model``. The folder must be unused, so the two always come from one run.
+    """
+    check_output(spark, output, replace=False)
+    training = read_documents(spark, train, drop_malformed, numbered)
+    model, trace = Trainer(training, labels, method, settings).train_traced()
+    in_order = trace.coalesce(1).sortWithinPartitions("epoch")
+    write_lines(in_order, tab_separated("epoch", "log_likelihood"), f"{output}/trace")
+    description = {"labels": list(model.labels), "n_buckets": model.n_buckets}
+    store_table(model.weights.withMetadata("weights", description), f"{output}/model")
+    return trace
+
+
+def load_model(spark: SparkSession, folder: str) -> LogisticModel:
+    """The model that ``train_job`` stored in ``folder``, with its labels and bucket count."""
+    if not is_complete(spark, f"{folder}/model"):
+        raise FileNotFoundError(f"{folder} holds no complete logistic model")
+    weights = spark.read.parquet(f"{folder}/model")
+    return LogisticModel(**weights.schema["weights"].metadata, weights=weights)
+
+
+def follow_lines_job(
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    labels: Sequence[str],
+    settings: Settings = Settings(),
+    documents_per_epoch: int = DOCUMENTS_PER_EPOCH,
+    drop_malformed: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start or resume a ``LineTrainer`` in the folder ``state`` on arriving plain document lines.
+
+    Without an ``interval`` the stream ends once it has learned what has landed.
+    """
+    trainer = LineTrainer(spark, state, labels, settings, documents_per_epoch)
+    return trainer.start(read_deliveries(spark, landing, document, drop_malformed), interval)

@@ -4,8 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lexweave.__main__ import main
+from lexweave.jobs import bayes, logistic
 from lexweave.jobs.bayes import load_model
-from tests.compare import assert_rows
+from lexweave.session import settings_changed
+from lexweave.sources.formats import read_documents
+from lexweave.sources.store import store_table
+from lexweave.streaming.logistic import LineTrainer
+from tests.compare import assert_rows, rows_of
 from tests.samples import read_text, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -66,6 +71,45 @@ def test_bayes_pools_pages_and_restarts_from_its_stored_model(spark, run, tmp_pa
     assert load_model(spark, f"{tmp_path}/out/model").labels.count() == 2
 
 
+def test_a_retraining_that_stopped_between_its_tables_mixes_no_models(spark, run, tmp_path):
+    def store_and_stop(table, folder):
+        store_table(table, folder)
+        raise RuntimeError("stopped by the test")
+
+    write_text(tmp_path / "other", "1\tC\tapple", "2\tD\twar")
+    run("bayes @train @test @out")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(bayes, "store_table", store_and_stop)
+        run("bayes @other @test @out")
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, f"{tmp_path}/out/model")
+    run("bayes @other @test @out --reuse")
+    predictions = spark.read.parquet(f"{tmp_path}/out/predictions")
+    assert_rows(predictions.drop("log_score"), [("x", "C"), ("y", "D")])
+
+
+@pytest.mark.parametrize("split_bytes", ["20", "1m"])
+def test_plain_lines_get_the_same_numbers_however_files_are_split(spark, tmp_path, split_bytes):
+    write_text(tmp_path / "a", *TRAIN[:2], "broken")
+    write_text(tmp_path / "b", *TRAIN[2:])
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        documents = read_documents(spark, str(tmp_path), drop_malformed=True)
+    assert_rows(documents.select("line_id", "doc_id"), enumerate("12345"))
+
+
+def test_a_stored_model_equals_that_of_a_stream_of_the_same_lines(spark, run, tmp_path):
+    run("logistic-train @train @out --labels B A --epochs 2 --buckets 1000")
+    model = logistic.load_model(spark, f"{tmp_path}/out")
+    assert (model.labels, model.n_buckets) == (["B", "A"], 1000)
+    epochs, likelihoods = zip(*map(str.split, read_text(tmp_path / "out/trace")))
+    assert epochs == ("1", "2") and float(likelihoods[0]) < float(likelihoods[1]) < 0
+
+    write_text(tmp_path / "landing/delivery=1/lines", *TRAIN, *TRAIN)
+    run("logistic-stream @landing @state --labels B A --buckets 1000 --documents-per-epoch 5")
+    _, streamed = LineTrainer(spark, f"{tmp_path}/state", model.labels).newest_model()
+    assert_rows(streamed.weights, rows_of(model.weights))
+
+
 def test_logistic_writes_a_line_for_every_test_document(run, tmp_path):
     run("logistic @train @test @out --labels A B --epochs 3 --buckets 1000")
     lines = [line.split("\t")[:2] for line in read_text(tmp_path / "out")]
@@ -112,6 +156,14 @@ def test_community_and_pagerank_write_node_scores(run, tmp_path):
     assert sum(scores("all").values()) == pytest.approx(1, rel=1e-3)
 
 
+def test_a_graph_sample_has_uncut_scores_and_the_links_among_them(run, tmp_path):
+    run("sample-graph @graph @sample --start-nodes 0 0 unknown --epsilon 0.01")
+    scores = {node: float(p) for node, p in map(str.split, read_text(tmp_path / "sample/scores"))}
+    assert scores == pytest.approx({"0": 0.52973, "1": 0.16609, "2": 0.18068, "3": 0.02205}, abs=1e-5)
+    lines = sorted(read_text(tmp_path / "sample/graph"))
+    assert lines == ["0\t1\t2", "1\t0\t2", "2\t0\t1\t3", "3\t2"]
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, run, tmp_path):
     write_text(tmp_path / "landing/feed=graph/a", "A\tB\r", "", "\tB", "\tB")
     write_text(tmp_path / "landing/feed=bigrams/a", "a b\t1960\t1", "a\t1960\tmany")
