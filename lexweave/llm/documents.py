@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lexweave.lineage import Sized
 from lexweave.llm.arrays import slices
-from lexweave.operators.joins import lookup_join
 
 # Python works on this much text at a time, so that its arrays stay small and in the CPU's cache.
 CHUNK_BYTES = 2**19
@@ -38,7 +37,7 @@ def attach_by_row(documents: DataFrame, values: Sized, name: str) -> DataFrame:
     """Set the column ``name`` from a table of ``row`` keys and their ``value``; else to null."""
     key = unused_name(documents, "row")
     keyed = documents.drop(name).withColumn(key, row_key())
-    return lookup_join(keyed, values.renamed(row=key, value=name), [key], "left").drop(key)
+    return keyed.join(values.renamed(row=key, value=name).hinted(), key, "left").drop(key)
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_observed
 from lexweave.llm.arrays import offsets_of, owners_of
-from lexweave.llm.components import connected_components, local_roots
 from lexweave.llm.documents import bounded_sample
 from lexweave.llm.meetings import MEETING, arrange_meetings, even_block_rows, sides
 from lexweave.llm.multi_index import MultiIndex, borderline_partners, unit_rows
+from lexweave.operators.graph.components import connected_components, local_roots
 from lexweave.operators.joins import lookup_join
 
 FOUND = "node long, n_links long, root long"
@@ -188,7 +188,9 @@ def _search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> DataFra
         return _verify(meeting, tile_cells, closeness.cosine)
 
     seats = arrange_meetings(visits, [*COMPARABLE, "tile"], F.lit(1 / block_rows))
-    return seats.groupBy(*COMPARABLE, "tile", *MEETING).applyInArrow(verify, FOUND)
+    by_meeting = [*COMPARABLE, "tile", *MEETING]
+    # Rows that a join has placed by tile would otherwise stay there, a hot tile in one task.
+    return seats.repartition(*by_meeting).groupBy(by_meeting).applyInArrow(verify, FOUND)
 
 
 def _verify(meeting: pa.Table, tile_cells: int, cosine: float) -> pa.Table:

@@ -30,13 +30,14 @@ from lexweave.llm.arrays import (
     slices,
     sorted_sets,
 )
-from lexweave.llm.components import LINKS, connected_components, local_roots
 from lexweave.llm.documents import CHUNK_BYTES, attach_by_row, map_texts, row_key, unused_name, whole_text
 from lexweave.llm.meetings import MEETING, arrange_meetings, even_block_rows, sides
 from lexweave.llm.words import spaced_words
+from lexweave.operators.graph.components import connected_components, local_roots
 from lexweave.operators.joins import lookup_join
 
 SKETCH = "struct<n_shingles: long, digest: binary, registers: binary>"
+LINKS = "a long, b long"
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
 PAIRS_AT_ONCE = 2**15

@@ -66,15 +66,6 @@ def odd_documents() -> list[tuple]:
     ]
 
 
-def smallest_reachable(nodes, links) -> dict:
-    """Each node's smallest connected node, by repeating until nothing changes."""
-    smallest, links = {node: node for node in nodes}, list(links)
-    while stale := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
-        for a, b in stale:
-            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    return smallest
-
-
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

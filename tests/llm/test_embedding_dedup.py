@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from lexweave.llm.embedding_dedup import Closeness, embedding_duplicates, plan_search
 from lexweave.llm.multi_index import MultiIndex, borderline_partners
+from tests.brute_force import smallest_reachable
 from tests.compare import assert_rows
-from tests.llm.corpus import smallest_reachable, table, with_clashes
+from tests.llm.corpus import table, with_clashes
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from lexweave.llm import near_dedup, setsketch
 from lexweave.llm.arrays import mix, offsets_of
 from lexweave.llm.near_dedup import Resemblance, drop_near_duplicates, near_duplicates
+from tests.brute_force import smallest_reachable
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import odd_documents, prose, reworded, table, with_clashes
@@ -29,7 +30,7 @@ def brute_force(rows, width, percent):
         for a, b in combinations(nodes, 2)
         if 100 * len(sets[a[1]] & sets[b[1]]) >= percent * len(sets[a[1]] | sets[b[1]])
     ]
-    smallest = corpus.smallest_reachable(nodes, links)
+    smallest = smallest_reachable(nodes, links)
     for n, (doc_id, _) in enumerate(rows):
         first, _ = smallest.get((doc_id, n), (doc_id, n))
         yield doc_id, len(sets[n]), first, first == doc_id
