@@ -70,9 +70,9 @@ class Walks:
     def keys(
         self, words: np.ndarray, starts: np.ndarray, limits: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All keys of the windows, with the number of each key's window, a bounded part at a time."""
+        """All keys of the windows, each with its window's number, in parts of bounded size."""
         walk, n_at_once = np.arange(self.n_walks)[:, None], WALKS_AT_ONCE // self.n_walks
-        salts = np.arange(self.n_walks * KEYS_PER_WALK, dtype=np.uint64).reshape(self.n_walks, -1, 1)
+        salts = (walk * KEYS_PER_WALK + np.arange(KEYS_PER_WALK)).astype(np.uint64)[..., None]
         for first in range(0, len(starts), n_at_once):
             windows = np.arange(first, min(first + n_at_once, len(starts)))
             embedded, keys = self.embed(words, starts[windows], limits[windows]), salts
@@ -149,8 +149,12 @@ class PassageIndex:
                 best[text, item] = min(match, best.get((text, item), match))
         return list(best.values())
 
-    def _regions(self, texts: Words) -> Iterator[list[int]]:
-        """Text, item, start and end of the stretches around candidates, in ascending order."""
+    def _regions(self, texts: Words) -> list[list[int]]:
+        """Text, item, start and end of the stretches to verify.
+
+        Presumed starts are rounded down to a multiple of the item's length, so that the many
+        candidates of one passage share a stretch. It reaches a length beyond them on both sides.
+        """
         n_known = offsets_of(self._known_pairs[self._pair_slots(texts)])
         lengths, found = self._items.counts, [np.empty((0, 3), int)]
         for table, n_edits in self._tables:
@@ -161,7 +165,7 @@ class PassageIndex:
         text, item, origin = _distinct_rows(np.vstack(found)).T
         start = np.maximum(origin - lengths[item], texts.offsets[text])
         end = np.minimum(origin + 3 * lengths[item], texts.offsets[text + 1])
-        return iter(np.column_stack([text, item, start, end]).tolist())
+        return np.column_stack([text, item, start, end]).tolist()
 
     def _pair_slots(self, words: Words) -> np.ndarray:
         pairs = words.hashes[:-1] * GOLDEN + words.hashes[1:]
@@ -199,10 +203,11 @@ def closest_substring(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     best = distance, 0
     for end, symbol in enumerate(text, 1):
         equal = rows_of.get(symbol, 0) | falls
-        level = ((equal & rises) + rises ^ rises) | equal
+        level = (((equal & rises) + rises) ^ rises) | equal
         gains, losses = falls | ~(level | rises), rises & level
         distance += (gains >> last_row & 1) - (losses >> last_row & 1)
-        rises, falls = (losses << 1 | ~(level | gains << 1)) & all_rows, gains << 1 & level & all_rows
+        rises = (losses << 1 | ~(level | gains << 1)) & all_rows
+        falls = gains << 1 & level & all_rows
         if distance < best[0]:
             best = distance, end
     return best
@@ -227,7 +232,7 @@ def _distinct_rows(rows: np.ndarray) -> np.ndarray:
 
 
 def _edited(words: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:
-    """A copy in which ``n_edits`` words were deleted, replaced or had a new word put before them."""
+    """A copy in which ``n_edits`` words were deleted, replaced or preceded by a new one."""
     n_written = np.ones(len(words), int)
     places = random.choice(len(words), n_edits, replace=False)
     n_written[places] = random.integers(3, size=n_edits)

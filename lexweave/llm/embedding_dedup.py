@@ -67,7 +67,7 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness = Closeness
     rows link with each other. No link is below the limit. Other columns are ignored.
     """
     content = [F.col("label"), F.col("embedding")]
-    digest = F.struct(F.xxhash64(*content).alias("high"), F.xxhash64(F.lit(1), *content).alias("low"))
+    digest = F.struct(F.xxhash64(*content), F.xxhash64(F.lit(1), *content))
     rows = embeddings.select("vec_id", *content, F.when(_is_usable(), digest).alias("digest"))
     distinct = rows.where(F.isnotnull("digest")).groupBy("digest", "label").agg(
         F.first("embedding").alias("embedding"),
@@ -88,7 +88,8 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness = Closeness
         .where(F.col("n_links") > 0)
     )
     firsts = in_groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(in_groups, firsts, ["component"]).select("digest", "n_links", "component_id")
+    named = lookup_join(in_groups, firsts, ["component"])
+    named = named.select("digest", "n_links", "component_id")
     component_id = F.coalesce("component_id", "vec_id").cast("long")
     return lookup_join(rows.select("vec_id", "digest"), named, ["digest"], "left").select(
         "vec_id",
@@ -107,7 +108,8 @@ def plan_search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> Sea
     largest = vectors.groupBy(COMPARABLE).count().orderBy(F.desc("count"), "width").first()
     limit = max(1, closeness.max_sample_values // largest.width)
     cut = vectors.select(
-        F.xxhash64(*COMPARABLE).alias("kind"), F.slice("embedding", 1, largest.width).alias("vector")
+        F.xxhash64(*COMPARABLE).alias("kind"),
+        F.slice("embedding", 1, largest.width).alias("vector"),
     )
     drawn = bounded_sample(cut, n_vectors, limit, F.xxhash64("kind", "vector")).toArrow()
     sample = np.vstack([unit_rows(part, largest.width) for part in drawn["vector"].chunks])
@@ -116,15 +118,16 @@ def plan_search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> Sea
 
     queries = sample[: closeness.n_recall_queries]
     kinds = drawn["kind"].to_numpy()[: len(queries)]
-    measure = partial(_true_ranks, index=index, queries=queries, kinds=kinds, cosine=closeness.cosine)
+    measure = partial(
+        _true_ranks, index=index, queries=queries, kinds=kinds, cosine=closeness.cosine
+    )
     tally = cut.mapInArrow(measure, "rank long, n long").groupBy("rank").sum("n").orderBy("rank")
     ranks, counts = np.array(tally.collect(), np.int64).reshape(-1, 2).T
     starts = np.resize(sample, (closeness.n_recall_queries, index.width))
     homes = index.nearest_cells(borderline_partners(starts, closeness.cosine), 1)[:, 0]
-    needed = [np.quantile(index.visit_ranks(starts, homes), closeness.recall, method="inverted_cdf")]
-    if len(ranks):
-        needed.append(np.quantile(ranks, closeness.recall, weights=counts, method="inverted_cdf"))
-    n_visits = int(max(needed)) + 1
+    last_needed = partial(np.quantile, q=closeness.recall, method="inverted_cdf")
+    for_true_links = last_needed(ranks, weights=counts) if len(ranks) else 0
+    n_visits = int(max(for_true_links, last_needed(index.visit_ranks(starts, homes)))) + 1
     return Search(index, n_visits, 1 - counts[ranks >= n_visits].sum() / max(1, counts.sum()))
 
 
@@ -203,7 +206,8 @@ def _verify(meeting: pa.Table, tile_cells: int, cosine: float) -> pa.Table:
     for cell in np.unique(homes[homes // tile_cells == meeting["tile"][0].as_py()]):
         callers = owners[cells == cell]
         for may_visit, may_host in facing:
-            visitors, hosts = callers[may_visit[callers]], np.flatnonzero(may_host & (homes == cell))
+            visitors = callers[may_visit[callers]]
+            hosts = np.flatnonzero(may_host & (homes == cell))
             for start in range(0, len(visitors), ROWS_AT_ONCE):
                 guests = visitors[start : start + ROWS_AT_ONCE]
                 is_due = (homes[guests, None] != cell) | (nodes[guests, None] < nodes[hosts])

@@ -15,7 +15,7 @@ from lexweave.llm.arrays import owners_of, ranges
 
 
 class Slot(NamedTuple):
-    """Room for ``repeats`` pieces of one ``length``, from ``offset`` on, in each of some sequences."""
+    """Room for ``repeats`` pieces of one ``length``, from ``offset`` on, in each sequence."""
 
     length: int
     first_sequence: int

@@ -10,7 +10,8 @@ from lexweave.operators.joins import lookup_join
 
 # The standard's name for a revisit with an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+MEDIA_TYPE = "text/html; charset=utf-8"
+HTTP_HEAD = f"HTTP/1.1 200 OK\r\nContent-Type: {MEDIA_TYPE}\r\nContent-Length: %d\r\n\r\n"
 PAGE_ID, ORIGINAL_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 
@@ -25,7 +26,8 @@ def archive_pages(
     are grouped, so a payload may be repeated any number of times.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    rows = pages.select("page_id", "url", payload.alias("payload"), digest)
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -80,18 +82,19 @@ def read_revisits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived rows ``(page_id, url, html)``, with each revisit's html taken from its original."""
+    """The archived rows ``(page_id, url, html)``; a revisit gets the html of its original."""
     responses, revisits = read_responses(spark, folder), read_revisits(spark, folder)
     wanted = lookup_join(responses, revisits.select("record_id").distinct(), ["record_id"])
     payloads = wanted.select("record_id", "payload").dropDuplicates(["record_id"])
     columns = ["page_id", "url", F.col("payload").cast("string").alias("html")]
-    return responses.select(columns).union(lookup_join(revisits, payloads, ["record_id"]).select(columns))
+    resolved = lookup_join(revisits, payloads, ["record_id"])
+    return responses.select(columns).union(resolved.select(columns))
 
 
 def _record_id(page_id: str) -> Column:
     """A UUID made from id and payload, so that a revisit can name its original without a join."""
-    digits = F.md5(F.concat_ws(":", page_id, "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    digits, groups = F.md5(F.concat_ws(":", page_id, "digest")), "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _number(field: str) -> Column:

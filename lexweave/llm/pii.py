@@ -47,7 +47,8 @@ def is_ip(text: str) -> bool:
 
 
 def is_email(text: str) -> bool:
-    return bool(re.fullmatch(r"(?i)\S+?\s?(@|[\[({]at[\])}])\s?\S+?\s?(\.|[\[({]dot[\])}]).*\w", text))
+    at, dot = r"@|[\[(]at[\])]", r"\.|[\[(]dot[\])]"
+    return bool(re.fullmatch(rf"(?i)\S+?\s?({at})\s?\S+?\s?({dot}).*\w", text))
 
 
 PATTERNS = (

@@ -16,23 +16,24 @@ from pyspark.sql import functions as F
 from lexweave.lineage import pin_observed
 from lexweave.llm import pii
 from lexweave.llm.documents import bounded_sample, whole_text
-from lexweave.llm.spans import SPANS, Span, span_lists
+from lexweave.llm.spans import SPANS, Span, coverage, span_lists
 from lexweave.llm.tagger import Tagger
 from lexweave.llm.tagger_training import Example, Schedule, fit_tagger
 
 # In these templates # is a digit, ^ a hexadecimal digit, ~ a word, B a byte and T a domain ending.
 NOTATIONS = {
     "email": [
-        "~@~.T", "~.~@~.T", "~.##@~#.~.T", "~_~##@~.T", "~ @ ~.T", "~.~ @ ~.T", "~(at)~.T",
-        "~.~[at]~.T", "~ [at] ~ [dot] T", "~.~ [at] ~ [dot] T", "~## (at) ~ (dot) T", "~[at]~[dot]T",
+        "~@~.T", "~.~@~.T", "~.##@~#.~.T", "~_~##@~.T", "~ @ ~.T", "~.~ @ ~.T",
+        "~(at)~.T", "~.~[at]~.T", "~ [at] ~ [dot] T", "~.~ [at] ~ [dot] T",
+        "~## (at) ~ (dot) T", "~[at]~[dot]T",
     ],
     "ip": [
-        "B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2###:^^^:^^^^::^^^:^^^^", "fe80::^^^^:^^^:^^^^:^^^^",
-        "2###:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^",
+        "B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B", "2###:^^^:^^^^::^^^:^^^^",
+        "fe80::^^^^:^^^:^^^^:^^^^", "2###:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^",
     ],
     "card": [
-        "################", "#### #### #### ####", "####-####-####-####", "####.####.####.####",
-        "#### ###### #####", "####/####/####/####",
+        "################", "#### #### #### ####", "####-####-####-####",
+        "####.####.####.####", "#### ###### #####", "####/####/####/####",
     ],
     "phone": [
         "+# (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "(###) ### ####",
@@ -40,11 +41,17 @@ NOTATIONS = {
     ],
 }
 LOOK_ALIKES = [
-    "#", "##", "###", "####", "######", "#.#", "#.##.#", "v#.#.##", "##.##%", "$#,###.##", "#,###,###",
-    "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-##-## ##:##:##", "####-####",
-    "(####)", "[##]", "(~)", "[~]", "###-###", "ISBN ###-#-##-######-#", "@~", "~ @ ~", "~ at ~", "~.T",
-    "www.~.T", "https://~.T/~/####", "~_~.~", "~ = \"" + "^" * 40 + "\"", "^^^^^^^^-^^^^-^^^^-^^^^",
+    "#", "##", "###", "####", "######", "#.#", "#.##.#", "v#.#.##", "##.##%", "$#,###.##",
+    "#,###,###", "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##",
+    "####-##-## ##:##:##", "####-####", "(####)", "[##]", "(~)", "[~]", "###-###",
+    "ISBN ###-#-##-######-#", "@~", "~ @ ~", "~ at ~", "~.T", "www.~.T", "https://~.T/~/####",
+    "~_~.~", f'~ = "{"^" * 40}"', "^^^^^^^^-^^^^-^^^^-^^^^",
 ]
+# What stands before and after a value, with how often.
+SURROUNDINGS = {
+    ("", " "): 12, ("", ". "): 3, ("", ", "): 3, ("", "\n"): 2,
+    ("(", ") "): 1, ("<", "> "): 1, ('"', '" '): 1,
+}
 DOMAIN_ENDINGS = ["com", "org", "net", "edu", "io", "de", "fr", "es"]
 
 EXCERPT_LENGTH = 240
@@ -86,8 +93,8 @@ def train_tagger(
     rows = labelled.select(whole_text().alias("text"), "spans")
     rows, seen = pin_observed(rows, size=F.sum(F.length("text") + 1))
     place = F.pmod(F.xxhash64("text"), F.lit(2**32)) / 2**32
-    examples = []
-    for text, spans in rows.where(place * (seen["size"] or 0) <= max_characters).distinct().collect():
+    sample, examples = rows.where(place * (seen["size"] or 0) <= max_characters).distinct(), []
+    for text, spans in sample.collect():
         fields = [(span.kind, span.start, span.end) for span in spans or [] if span]
         examples.append((text, [Span(*each) for each in fields if None not in each]))
     return fit_tagger(sorted(examples), kinds, schedule)
@@ -104,15 +111,15 @@ def invent_example(excerpt: str, random: Random) -> Example:
         text += "".join(f"{word} " for word in words[start:end])
         kind = random.choice(list(NOTATIONS)) if random.random() < 0.55 else None
         value = fill(random.choice(NOTATIONS[kind] if kind else LOOK_ALIKES), names, random)
-        before, after = random.choices(["  ", " .", " ,", " \n", "()", "<>", '""'], [12, 3, 3, 2, 1, 1, 1])[0]
-        text += before.strip()
+        before, after = random.choices([*SURROUNDINGS], SURROUNDINGS.values())[0]
+        text += before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
-        text += value + (after if after.isspace() else f"{after} ")
+        text += value + after
     text += " ".join(words[cuts[-1] :])
     matches = [span for pattern in pii.PATTERNS for span in pattern.find(text)]
-    apart = [m for m in matches if all(m.end <= span.start or span.end <= m.start for span in spans)]
-    return text, spans + apart
+    invented = coverage(len(text), spans)
+    return text, spans + [span for span in matches if not invented[span.start : span.end].any()]
 
 
 def fill(template: str, names: Sequence[str], random: Random) -> str:

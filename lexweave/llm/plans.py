@@ -82,7 +82,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
     deduped = dedup_lines(load(spark, data_dir, "documents"), min_length=10)
-    return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return deduped.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by three-word shingles and a similarity of 0.85 or more."""
-    return near_duplicates(load(spark, data_dir, "documents"), Resemblance(words=3, similarity=0.85))
+    documents = load(spark, data_dir, "documents")
+    return near_duplicates(documents, Resemblance(words=3, similarity=0.85))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

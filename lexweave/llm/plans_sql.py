@@ -25,8 +25,8 @@ WITH RECURSIVE words AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([concat_ws(' ', w[i], w[i + 1], w[i + 2]) FOR i IN range(1, greatest(len(w) - 1, 2))])
-            AS shingle
+        unnest([concat_ws(' ', w[i], w[i + 1], w[i + 2])
+                FOR i IN range(1, greatest(len(w) - 1, 2))]) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),

@@ -45,7 +45,7 @@ def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def band_width(similarity: float, miss: float) -> int:
-    """The widest bands in which sets of this similarity fail to meet with at most chance ``miss``."""
+    """The widest bands that miss a pair of this similarity with at most the chance ``miss``."""
     widths = range(1, N_REGISTERS + 1)
     safe = [each for each in widths if (1 - similarity**each) ** (N_REGISTERS // each) <= miss]
     return max(safe, default=1)
@@ -79,7 +79,7 @@ class JointLikelihood:
         return low + width / 2
 
     def may_reach(self, similarity: float, miss: float) -> np.ndarray:
-        """Whether the estimate reaches ``similarity``, or is at most ``1 / miss`` times as likely."""
+        """Whether the estimate reaches ``similarity``, or is under ``1 / miss`` times as likely."""
         best = np.minimum(self.estimate(), similarity)
         odds = self.log_likelihood(similarity) - self.log_likelihood(best)
         return (odds >= math.log(miss)) & (self._highest >= similarity - 1e-9)

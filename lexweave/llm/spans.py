@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from lexweave.llm.documents import whole_text
 
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+SPAN_FIELDS = dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), by_pattern=pa.bool_())
 
 
 class Span(NamedTuple):
-    """Code points ``start`` to ``end``, exclusive, found by a pattern or by a statistical method."""
+    """Code points ``start`` to ``end``, exclusive, found by a pattern or by statistics."""
 
     kind: str
     start: int

@@ -6,7 +6,7 @@ matrices. Tag 0 is outside any span; kind k begins with tag ``2k + 1`` and goes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,8 @@ from lexweave.llm.spans import Span
 
 # ASCII characters are symbols of their own, but all digits are one and so is everything else.
 N_SYMBOLS = 129
-SYMBOLS = np.array([ord("0") if chr(code).isdigit() else code for code in range(N_SYMBOLS)], np.uint8)
+SYMBOLS = np.arange(N_SYMBOLS, dtype=np.uint8)
+SYMBOLS[ord("0") : ord("9") + 1] = ord("0")
 PADDING = "\n"
 
 # A window scores ``STRIDE`` characters, and reads ``MARGIN`` more of each neighbour's.
@@ -84,7 +85,9 @@ class Tagger:
     def parameters(self) -> list[np.ndarray]:
         return [self.embedding, self.recurrent, self.readout, self.bias, self.transitions]
 
-    def emissions(self, windows: np.ndarray, remember: bool = False) -> tuple[np.ndarray, list[Memory]]:
+    def emissions(
+        self, windows: np.ndarray, remember: bool = False
+    ) -> tuple[np.ndarray, list[Memory]]:
         """The score of each step, tag and window, and both directions' runs."""
         inputs = np.ascontiguousarray(self.embedding.take(windows, axis=0).transpose(0, 2, 1))
         onward = run_lstm(self.recurrent[0], inputs, remember)
@@ -104,35 +107,37 @@ class Tagger:
         lengths = np.array([len(text) for text in texts])
         n_windows = lengths // STRIDE + 1
         # Each text fills whole strides, and a stride of padding keeps it apart from the next.
-        padded = [text.ljust((n + 1) * STRIDE, PADDING) for text, n in zip(texts, n_windows.tolist())]
+        padded = [text.ljust((n + 1) * STRIDE, PADDING) for text, n in zip(texts, n_windows)]
         symbols = to_symbols("".join([PADDING * MARGIN, *padded]))
         every_window = np.lib.stride_tricks.sliding_window_view(symbols, STRIDE + 2 * MARGIN)
         windows = every_window[::STRIDE][ranges(offsets_of(n_windows + 1)[:-1], n_windows)]
         origins = offsets_of(n_windows) * STRIDE
+        padding = ranges(origins[:-1] + lengths, n_windows * STRIDE - lengths)
+        tags = self._best_tags(windows, padding)
+
+        begins, spans = np.flatnonzero(tags & 1), [[] for _ in texts]
+        breaks = np.union1d(begins, runs(tags > 0)[1])
+        ends = breaks[np.searchsorted(breaks, begins, "right")]
+        for row, begin, end in zip(np.searchsorted(origins, begins, "right") - 1, begins, ends):
+            kind, origin = self.kinds[tags[begin] // 2], origins[row]
+            spans[row].append(Span(kind, int(begin - origin), int(end - origin)))
+        return spans
 
+    def _best_tags(self, windows: np.ndarray, padding: np.ndarray) -> np.ndarray:
+        """The tags of the windows' strides, end to end. Only open places keep all their scores."""
         leads = [(part[:, 1:].max(axis=1) - part[:, 0]).T for part in self._scores(windows)]
         leads = np.vstack(leads).ravel()
-        leads[ranges(origins[:-1] + lengths, n_windows * STRIDE - lengths)] = -np.inf
+        leads[padding] = -np.inf
         starts, ends = runs(self._may_be_inside(leads))
-        spans = [[] for _ in texts]
-        if not len(starts):
-            return spans
-        places = ranges(starts, ends - starts)
-        needed, window_of = np.unique(places // STRIDE, return_inverse=True)
-        scores = np.concatenate(list(self._scores(windows[needed])), axis=2)
-        tags = np.zeros(len(leads), np.int8)
-        tags[places] = viterbi(scores[places % STRIDE, :, window_of], ends - starts, self.transitions)
-
-        begins = places[tags[places] % 2 == 1]
-        breaks = np.union1d(begins, np.append(places[tags[places] == 0], ends))
-        stops = breaks[np.searchsorted(breaks, begins, "right")]
-        rows = np.searchsorted(origins, begins, "right") - 1
-        found = np.column_stack([rows, tags[begins] // 2, begins - origins[rows], stops - origins[rows]])
-        for row, kind, start, end in found.tolist():
-            spans[row].append(Span(self.kinds[kind], start, end))
-        return spans
-
-    def _scores(self, windows: np.ndarray):
+        places, tags = ranges(starts, ends - starts), np.zeros(len(leads), np.int8)
+        if len(places):
+            needed, window_of = np.unique(places // STRIDE, return_inverse=True)
+            scores = np.concatenate(list(self._scores(windows[needed])), axis=2)
+            own_scores = scores[places % STRIDE, :, window_of]
+            tags[places] = viterbi(own_scores, ends - starts, self.transitions)
+        return tags
+
+    def _scores(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         for part in np.array_split(windows, -(-len(windows) // WINDOWS_AT_ONCE)):
             yield self.emissions(np.ascontiguousarray(part.T))[0][MARGIN:-MARGIN]
 

@@ -16,7 +16,7 @@ MAX_GRADIENT_NORM = 5.0
 
 @dataclass(frozen=True)
 class Schedule:
-    """The network's size, and ``steps`` of training on ``batch`` windows of ``window`` characters."""
+    """The network's size, and its ``steps``, each on ``batch`` stretches of ``window`` symbols."""
 
     n_embedding: int = 8
     n_hidden: int = 12
@@ -47,7 +47,9 @@ def fit_tagger(examples: Sequence[Example], kinds: Sequence[str], schedule: Sche
     return tagger
 
 
-def untrained_tagger(kinds: Sequence[str], schedule: Schedule, random: np.random.Generator) -> Tagger:
+def untrained_tagger(
+    kinds: Sequence[str], schedule: Schedule, random: np.random.Generator
+) -> Tagger:
     """Small random weights, open forget gates, and no way into a span but by its beginning."""
     n, n_tags = schedule.n_hidden, 2 * len(kinds) + 1
     embedding = random.normal(0, 0.5, (N_SYMBOLS, schedule.n_embedding))
@@ -57,7 +59,8 @@ def untrained_tagger(kinds: Sequence[str], schedule: Schedule, random: np.random
     for inside in range(2, n_tags, 2):
         transitions[:, inside] = FORBIDDEN
         transitions[inside - 1 : inside + 1, inside] = 0
-    arrays = embedding, recurrent, random.normal(0, 0.2, (2, n_tags, n)), np.zeros(n_tags), transitions
+    readout = random.normal(0, 0.2, (2, n_tags, n))
+    arrays = embedding, recurrent, readout, np.zeros(n_tags), transitions
     return Tagger(tuple(kinds), *(each.astype(np.float32) for each in arrays))
 
 
@@ -84,8 +87,8 @@ def loss_and_gradients(
         by_input = by_input + by_state[::way, readout.shape[1] : -1]
     columns = by_input.transpose(1, 0, 2)
     by_embedding = [np.bincount(windows.ravel(), each.ravel(), N_SYMBOLS) for each in columns]
-    gradients = np.transpose(by_embedding), by_recurrent, by_readout, by_score.sum((0, 2)), by_transition
-    n_windows = windows.shape[1]
+    by_bias, n_windows = by_score.sum(axis=(0, 2)), windows.shape[1]
+    gradients = np.transpose(by_embedding), by_recurrent, by_readout, by_bias, by_transition
     return loss / n_windows, [np.asarray(each) / n_windows for each in gradients]
 
 
@@ -148,7 +151,7 @@ def _summed_outer(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _as_stream(examples: Sequence[Example], kinds: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All symbols and tags, with padding between examples. Of overlapping spans the first counts."""
+    """All symbols and tags, with padding between examples. Of spans that overlap, one counts."""
     symbols, tags = [], []
     for number, (text, spans) in enumerate(examples):
         symbols.append(to_symbols(text + PADDING * (1 + number % MARGIN)))

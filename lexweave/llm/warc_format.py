@@ -27,8 +27,8 @@ def encode_record(fields: Mapping[str, str], block: bytes, compress: bool) -> by
         return record
     deflated = zlib.compress(record, level=3, wbits=-zlib.MAX_WBITS)
     stored = len(GZIP_HEADER) + len(deflated) + 2 * TWO_WORDS_BYTES
-    lengths, check = (struct.pack(TWO_WORDS, each, len(record)) for each in (stored, zlib.crc32(record)))
-    return GZIP_HEADER + lengths + deflated + check
+    header = GZIP_HEADER + struct.pack(TWO_WORDS, stored, len(record))
+    return header + deflated + struct.pack(TWO_WORDS, zlib.crc32(record), len(record))
 
 
 class Record:

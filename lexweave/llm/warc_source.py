@@ -59,6 +59,7 @@ TESTS = {
 BATCH_BYTES = 4 * 2**20
 HEADER_BYTES = 1024
 BUFFER_BYTES = 2**16
+ROWS_AT_ONCE = 256
 
 
 def read_warc(
@@ -208,7 +209,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
                     current.close()
                     file_system.create_dir(folder)
                     names.append(f"part-{uuid.uuid4().hex}.warc{'.gz' * self.compress}")
-                    stream = file_system.open_output_stream(f"{folder}/_{names[-1]}", None, BUFFER_BYTES)
+                    hidden = f"{folder}/_{names[-1]}"
+                    stream = file_system.open_output_stream(hidden, None, BUFFER_BYTES)
                     file, n_bytes = current.enter_context(stream), 0
                 n_bytes += file.write(record)
         return Written(names)
@@ -220,7 +222,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
             file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
 
     def _encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-        parts = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(ROWS_AT_ONCE))
         for row in (row for part in parts for row in part.to_pylist()):
             named = {field: row.get(column) for column, field in FIELDS.items()}
             fields = named | dict(row.get("headers") or ())
@@ -244,7 +246,8 @@ def _list_archives(file_system: pafs.FileSystem, path: str) -> list[pafs.FileInf
     if (itself := file_system.get_file_info(path)).is_file:
         return [itself]
     found = file_system.get_file_info(pafs.FileSelector(path, recursive=True))
-    return [each for each in found if each.is_file and not re.search("/[_.]", each.path[len(path) :])]
+    hidden = re.compile("/[_.]")
+    return [each for each in found if each.is_file and not hidden.search(each.path, len(path))]
 
 
 def _is_on_header(condition: ds.Filter) -> bool:

@@ -72,5 +72,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         expected = connection.sql(sql).to_arrow_table()
     found = actual.toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (found.schema.names, found.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert_rows(found, rows_of(expected))

@@ -46,7 +46,9 @@ def test_words_ignore_case_and_punctuation():
 
 def test_the_embedding_turns_few_edits_into_a_small_hamming_distance():
     text = prose(0, 65).split()
-    words = plain_words(pa.array([" ".join(each) for each in (text, text[:5] + text[6:], text[::-1])]))
+    words = plain_words(
+        pa.array([" ".join(each) for each in (text, text[:5] + text[6:], text[::-1])])
+    )
     embedded = Walks.draw(64, 200).embed(words.hashes, words.offsets[:-1], words.offsets[1:])
     assert (embedded[..., 0] != embedded[..., 1]).mean() < 0.25
     assert (embedded[..., 0] != embedded[..., 2]).mean() > 0.9
@@ -60,7 +62,8 @@ def test_edited_items_are_found_with_their_exact_distance():
     for share in (0, 0.1, 0.2, 0.2, 0.3):
         for number, item in enumerate(items):
             n_words = len(item.split())
-            text = f"{prose(900, number % 9)} {edited(item, int(share * n_words), draw)} {prose(901, number % 7)}"
+            passage = edited(item, int(share * n_words), draw)
+            text = f"{prose(900, number % 9)} {passage} {prose(901, number % 7)}"
             if (distance := min(distance_table(item.split(), text.split()))) <= n_words // 5:
                 expected[len(texts), number] = distance
             texts.append(text)
@@ -74,13 +77,22 @@ def test_edited_items_are_found_with_their_exact_distance():
 def test_odd_rows_and_items(spark, block_bytes):
     items = [(1, prose(2999, 60)), (2, prose(6, 20)), (2, prose(6, 20)), (None, prose(9, 40))]
     items += [(3, None), (4, ""), (5, "word"), (6, prose(50, 30))]
-    rows = [*odd_documents(), (8, f"It says: «{reworded(prose(50, 29), 2, 0).upper()}», {prose(6, 20)}")]
+    rows = [
+        *odd_documents(), (8, f"It says: «{reworded(prose(50, 29), 2, 0).upper()}», {prose(6, 20)}")
+    ]
     documents, leakage = with_clashes(table(spark, rows)), Leakage(block_bytes=block_bytes)
     found = find_leaks(documents, table(spark, items, ITEMS), leakage)
     assert found.count() == len(rows)
     assert_rows(
         found.selectExpr("doc_id", "inline(leaks)"),
-        [(4, 1, 0, 120_000), (6, 2, 0, 20), (6, 2, 0, 20), (None, None, 0, 40), (8, 2, 0, 51), (8, 6, 3, 31)],
+        [
+            (4, 1, 0, 120_000),
+            (6, 2, 0, 20),
+            (6, 2, 0, 20),
+            (None, None, 0, 40),
+            (8, 2, 0, 51),
+            (8, 6, 3, 31),
+        ],
     )
     corpus.assert_extras_survive(found, but=["leaks"])
 

@@ -10,7 +10,9 @@ from tests.brute_force import smallest_reachable
 from tests.compare import assert_rows
 from tests.llm.corpus import table, with_clashes
 
-VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+VECTORS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
+)
 
 
 def units(seed: int, n: int, width: int = 32) -> np.ndarray:
@@ -22,10 +24,13 @@ def crowded_vectors():
     """Pairs on both sides of the limit, a crowd whose cosines straddle it, and exact copies."""
     spread = units(1, 900)
     crowd = spread[0] + 0.14 * units(2, 700)
-    close, apart = borderline_partners(spread[:400], 0.981), borderline_partners(spread[400:], 0.979)
+    close = borderline_partners(spread[:400], 0.981)
+    apart = borderline_partners(spread[400:], 0.979)
     vectors = np.vstack([spread, close, apart, crowd, [crowd[0]] * 50])
     labels = np.r_[np.tile(np.arange(900) % 2, 2), np.zeros(750, int)]
-    return vectors, labels, [(n, *row) for n, row in enumerate(zip(vectors.tolist(), labels.tolist()))]
+    return vectors, labels, [
+        (n, *row) for n, row in enumerate(zip(vectors.tolist(), labels.tolist()))
+    ]
 
 
 def test_cells_are_visited_by_ascending_distance():
@@ -41,30 +46,42 @@ def test_cells_are_visited_by_ascending_distance():
 def test_links_are_true_and_nearly_all_are_found(spark):
     vectors, labels, rows = crowded_vectors()
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    is_link = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
+    is_link = (
+        vectors @ vectors.T >= 0.98
+    ) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
     smallest = smallest_reachable(range(len(rows)), np.argwhere(np.triu(is_link)).tolist())
     found = embedding_duplicates(table(spark, rows, VECTORS)).orderBy("vec_id").toPandas()
     truth, first = is_link.sum(axis=1), np.array([*smallest.values()])
     assert (found.n_links <= truth).all() and found.n_links.sum() >= 0.99 * truth.sum()
     assert found.n_links[truth == 1].mean() >= 0.98
-    assert (first[found.component_id] == first).all() and (found.component_id == first).mean() > 0.99
+    assert (
+        first[found.component_id] == first
+    ).all() and (found.component_id == first).mean() > 0.99
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
 def test_a_higher_recall_visits_more_cells_but_far_from_all(spark):
     rows = crowded_vectors()[2][:1800]
     vectors = table(spark, rows, VECTORS).withColumn("width", F.size("embedding"))
-    loose, strict = (plan_search(vectors, len(rows), Closeness(recall=each)) for each in (0.9, 0.999))
+    loose, strict = (
+        plan_search(vectors, len(rows), Closeness(recall=each)) for each in (0.9, 0.999)
+    )
     assert loose.measured_recall >= 0.9 and strict.measured_recall >= 0.999
     assert loose.n_visits < strict.n_visits < strict.index.side**2 / 8
 
 
 def test_odd_vectors_link_with_nothing(spark, as_if_large):
-    useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
+    useless = [
+        None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
+    ]
     rows = [(n, vector, 1) for n, vector in enumerate(useless * 2)]
-    alone = [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (None, [1.0, 2.0], 1)]
+    alone = [
+        (20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (None, [1.0, 2.0], 1)
+    ]
     alone += [(23, [1.0, 2.0, 0.0], 1), (24, [-1.0, -2.0], 1), (25, [3.0], 1)]
-    linked = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1)]
+    linked = [
+        (30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1)
+    ]
     assert_rows(
         embedding_duplicates(with_clashes(table(spark, rows + alone + linked, VECTORS))),
         [(n, 0, n, True) for n, *_ in rows + alone] + [(n, 3, 30, n == 30) for n, *_ in linked],

@@ -33,7 +33,11 @@ def test_a_worked_example(spark):
     ]
     assert_rows(
         dedup_lines(table(spark, rows)).select(RESULT),
-        [(2, 4, 0, rows[0][1]), (5, 5, 1, "short\nécole normale\nits own line here\n"), (9, 1, 1, "")],
+        [
+            (2, 4, 0, rows[0][1]),
+            (5, 5, 1, "short\nécole normale\nits own line here\n"),
+            (9, 1, 1, ""),
+        ],
     )
 
 

@@ -9,12 +9,16 @@ from lexweave.llm.meetings import arrange_meetings
 def test_rows_meet_once_in_bounded_meetings(spark):
     node = F.col("id")
     group = F.when(node < 200, 0).when(node < 205, 1).otherwise(node)
-    rows = spark.range(210).select(node.alias("node"), group.alias("g"), (node % 4 > 0).alias("passive"))
+    rows = spark.range(210).select(
+        node.alias("node"), group.alias("g"), (node % 4 > 0).alias("passive")
+    )
     meetings, pairs = defaultdict(list), Counter()
     for seat in arrange_meetings(rows, ["g"], F.lit(1 / 20)).collect():
         meetings[seat.g, seat.low_block, seat.high_block].append(seat)
     for (_, low, high), seats in meetings.items():
-        facing = [(a, b) for a, b in combinations(sorted(seats), 2) if {a.block, b.block} == {low, high}]
+        facing = [
+            (a, b) for a, b in combinations(sorted(seats), 2) if {a.block, b.block} == {low, high}
+        ]
         pairs.update((a.node, b.node) for a, b in facing if not (a.passive and b.passive))
     everyone = [*combinations(range(200), 2), *combinations(range(200, 205), 2)]
     assert pairs == Counter((a, b) for a, b in everyone if a % 4 == 0 or b % 4 == 0)

@@ -48,7 +48,9 @@ def test_hashed_sets_are_as_large_as_the_true_ones(texts, width):
 
 
 def test_merged_sketches_equal_the_sketch_of_the_union():
-    one, other, single, empty, union = sketches(range(900), range(500, 5000), [7000], [], [*range(5000), 7000])
+    one, other, single, empty, union = sketches(
+        range(900), range(500, 5000), [7000], [], [*range(5000), 7000]
+    )
     assert np.array_equal(setsketch.merge(setsketch.merge(one, other), single), union)
     assert not empty.any()
 
@@ -56,7 +58,9 @@ def test_merged_sketches_equal_the_sketch_of_the_union():
 @pytest.mark.parametrize(("size", "shared"), [(20, 19), (200, 100), (200, 178), (2000, 400)])
 def test_the_joint_estimate_is_unbiased_and_spares_true_links(size, shared):
     starts, truth = range(0, 300 * 10_000, 10_000), shared / (2 * size - shared)
-    one, other = (sketches(*(range(n + k, n + k + size) for n in starts)) for k in (0, size - shared))
+    one, other = (
+        sketches(*(range(n + k, n + k + size) for n in starts)) for k in (0, size - shared)
+    )
     joint = setsketch.JointLikelihood(one, other, np.full(300, size), np.full(300, size))
     assert joint.estimate().mean() == pytest.approx(truth, abs=0.01)
     assert joint.estimate().std() < 1.15 * np.sqrt(truth * (1 - truth) / 128)

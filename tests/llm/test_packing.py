@@ -37,7 +37,9 @@ def test_a_full_memo_starts_afresh(tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 100)
     encoder = tokens.WordEncoder(tokenizer)
     for text in (prose(1, 50), prose(1, 80), prose(2, 50)):
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(
+            text, add_special_tokens=False
+        ).ids
 
 
 def test_a_tokenizer_that_keeps_spaces_is_refused_by_word():
@@ -91,12 +93,16 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, name, by_word):
 
     found, expected, tokenizer = Counter(), Counter(), Tokenizer.from_file(tokenizer_file(name))
     for sequence in sequences:
-        *parts, padding = np.split(np.frombuffer(sequence.ids, "<u4"), [*accumulate(sequence.lengths)])
+        *parts, padding = np.split(
+            np.frombuffer(sequence.ids, "<u4"), [*accumulate(sequence.lengths)]
+        )
         found.update(zip(sequence.doc_ids, map(tuple, parts)))
         assert sum(sequence.lengths) + len(padding) == 256 and not padding.any()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        expected.update((doc_id, tuple(ids[start : start + 256])) for start in range(0, len(ids), 256))
+        expected.update(
+            (doc_id, tuple(ids[start : start + 256])) for start in range(0, len(ids), 256)
+        )
     assert found == expected
     assert sum(sum(each.lengths) for each in sequences) > 0.99 * 256 * len(sequences)
 

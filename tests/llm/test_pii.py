@@ -19,7 +19,9 @@ from lexweave.llm.tagger_training import Schedule, loss_and_gradients, untrained
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_extras_survive, odd_documents, prose, table, with_clashes
 
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "1", "25.", "256.", "007.", "+", " ", "-", "(", "é", "4111", "1111"]
+FRAGMENTS = [
+    "a", "_", "@", "b.c", ".", "1", "25.", "256.", "007.", "+", " ", "-", "(", "é", "4111", "1111"
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,9 @@ def test_patterns_match_a_plain_search(text):
     forms = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda *_: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) < 256),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda _, digits: 13 < len(digits) < 20 and luhn(digits)),
+        "card": (
+            r"[0-9]([\x20-]?[0-9])+", lambda _, digits: 13 < len(digits) < 20 and luhn(digits)
+        ),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda _, digits: 9 < len(digits) < 16),
     }
     expected = [
@@ -71,7 +75,9 @@ def test_viterbi_finds_the_best_of_all_paths():
 
     def best(part):
         def total(tags):
-            return part[range(len(tags)), tags].sum() + sum(moves[m] for m in pairwise([0, *tags, 0]))
+            return part[range(len(tags)), tags].sum() + sum(
+                moves[m] for m in pairwise([0, *tags, 0])
+            )
 
         return max(product(range(3), repeat=len(part)), key=total)
 
@@ -106,7 +112,10 @@ def test_odd_rows_are_read_to_their_end(spark, tagger):
     filler = f"{'a' * 300_000} {'7' * 5_000}.1.1.1"
     rows = [
         (8, f"{filler} to a.b@example.com or (202) 555-0143 here"),
-        (None, "🙂 from 192[.]0[.]2[.]44 by 4111 1111 1111 1111 not 4111 1111 1111 1112 on 2021-03-04"),
+        (
+            None,
+            "🙂 from 192[.]0[.]2[.]44 by 4111 1111 1111 1111 not 4111 1111 1111 1112 on 2021-03-04",
+        ),
     ]
     found = pii.find_personal_data(with_clashes(table(spark, odd_documents() + rows)), tagger)
     assert_rows(

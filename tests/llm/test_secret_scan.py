@@ -18,8 +18,11 @@ from tests.compare import assert_rows
 from tests.llm.corpus import assert_extras_survive, odd_documents, table, with_clashes
 
 KEY = "q7Zr2LmX9vKc4TnB8wYd3HsP"
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ["Token", "api_KEY", "ſecret", "=", ": ", '"', " ", "\n", "é", "AKIA", "B7C2", "0a1b2c3d" * 2]
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+FRAGMENTS = [
+    "Token", "api_KEY", "ſecret", "=", ": ", '"', " ", "\n", "é", "AKIA", "B7C2", "0a1b2c3d" * 2
+]
 
 
 def scan(text: str, allowed: AllowList = AllowList()) -> list[tuple]:
@@ -31,12 +34,16 @@ def scan(text: str, allowed: AllowList = AllowList()) -> list[tuple]:
 def test_running_counts_give_each_window_its_entropy(data, window):
     windows = [Counter(data[start : start + window]) for start in range(len(data) - window + 1)]
     expected = [-sum(n / window * math.log2(n / window) for n in each.values()) for each in windows]
-    assert sliding_entropy(np.frombuffer(data, np.uint8), window) == pytest.approx(expected, abs=1e-6)
+    assert sliding_entropy(
+        np.frombuffer(data, np.uint8), window
+    ) == pytest.approx(expected, abs=1e-6)
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
 def test_known_forms_match_a_plain_search(text):
-    forms = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    forms = [
+        ("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    ]
     expected = [
         (kind, *match.span())
         for kind, regex, group, least in forms
@@ -49,7 +56,11 @@ def test_known_forms_match_a_plain_search(text):
 
 @pytest.mark.parametrize(
     "alphabet",
-    ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + "0123456789+/"],
+    [
+        "0123456789ABCDEF",
+        string.ascii_lowercase + string.digits,
+        string.ascii_letters + "0123456789+/",
+    ],
 )
 def test_random_keys_of_each_class_are_found(alphabet):
     keys = ["".join(random.Random(seed).choices(alphabet, k=40)) for seed in range(200)]
@@ -86,6 +97,10 @@ def test_odd_rows_are_scanned_to_their_end(spark):
     found = find_secrets(with_clashes(table(spark, rows)))
     assert_rows(
         found.select("doc_id", masked_text("spans")),
-        [*((n, text or "") for n, text in rows[:-2]), (8, f"{filler} [ENTROPY]"), (None, '[ASSIGN]" é')],
+        [
+            *((n, text or "") for n, text in rows[:-2]),
+            (8, f"{filler} [ENTROPY]"),
+            (None, '[ASSIGN]" é'),
+        ],
     )
     assert_extras_survive(found, but=["spans"])

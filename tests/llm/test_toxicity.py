@@ -66,8 +66,12 @@ def test_words_bigrams_and_skip_grams_are_learned_with_few_weights(model):
 @pytest.mark.parametrize("bound", [{"max_examples": 200}, {"max_sample_bytes": 50_000}])
 def test_the_sample_is_bounded_and_independent_of_partitions(training, bound, monkeypatch):
     seen, fit = [], toxicity.fit_ftrl
-    monkeypatch.setattr(toxicity, "fit_ftrl", lambda *given: seen.append(len(given[0])) or fit(*given))
-    one, other = (train_toxicity_model(training[0].repartition(n), training[1], Ftrl(**bound)) for n in (1, 5))
+    monkeypatch.setattr(
+        toxicity, "fit_ftrl", lambda *given: seen.append(len(given[0])) or fit(*given)
+    )
+    one, other = (
+        train_toxicity_model(training[0].repartition(n), training[1], Ftrl(**bound)) for n in (1, 5)
+    )
     assert 100 < seen[0] <= 200
     assert np.array_equal(one.weights, other.weights)
 

@@ -18,7 +18,8 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 
 # Records as another tool might write them, made up for the test.
 FOREIGN = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\n"
+    b"Content-Length: 4\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\n"
     b"Content-Type: application/http\r\nContent-Length: 29\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n\r\n",
@@ -70,7 +71,9 @@ def test_unwanted_payloads_are_not_inflated(tmp_path):
     # The first payload is damaged on purpose, so inflating it would fail.
     damaged = bytearray(encode_record({"WARC-Type": "request"}, prose(0, 9000).encode(), True))
     damaged[3000:-8] = b"\xff" * (len(damaged) - 3008)
-    (tmp_path / "a.warc.gz").write_bytes(damaged + encode_record({"WARC-Type": "resource"}, b"x", True))
+    (tmp_path / "a.warc.gz").write_bytes(
+        damaged + encode_record({"WARC-Type": "resource"}, b"x", True)
+    )
     assert read(tmp_path, ["record_type"]) == [("request",), ("resource",)]
     assert read(tmp_path, ["payload"], ds.EqualTo(("record_type",), "resource")) == [(b"x",)]
 
@@ -109,7 +112,10 @@ def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
     expected = [*rows, (1, "about:blank", ""), (2, "a%0D%0Ab: c", "")]
     assert_rows(restore_pages(spark, str(tmp_path)), expected)
     revisits = read_revisits(spark, str(tmp_path))
-    assert_rows(revisits.select("page_id", "original_page_id", "payload_bytes"), [(5, 3, 100), (None, 3, 100)])
+    assert_rows(
+        revisits.select("page_id", "original_page_id", "payload_bytes"),
+        [(5, 3, 100), (None, 3, 100)],
+    )
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir())
     assert plain.count(b"WARC-Date: 2024-05-06T00:00:00Z\r\n") == 10
     assert plain.count(html.encode()) == 2
