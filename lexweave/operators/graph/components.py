@@ -75,7 +75,9 @@ def local_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _contract_blocks(batches: Iterator[pa.RecordBatch], block_links: int) -> Iterator[pa.RecordBatch]:
+def _contract_blocks(
+    batches: Iterator[pa.RecordBatch], block_links: int
+) -> Iterator[pa.RecordBatch]:
     waiting, n_waiting = [], 0
     for batch in batches:
         waiting.append(batch)

@@ -1,4 +1,4 @@
-"""A whole graph laid out for repeated joins: shuffled and sorted once, after which only state moves.
+"""A whole graph laid out for repeated joins: it is shuffled once, and then only state moves.
 
 A node with very many targets has them split over salts, and its state is copied to each.
 """

@@ -6,6 +6,7 @@ go back for more when a walk is about to leave them.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,10 @@ from lexweave.session import (
 MESSAGES_PER_ROW = 10
 # A new node with this many times the pressure to push will soon make further new nodes push.
 SPREADING_PRESSURE = 4
+# Walks that have reached over a few nodes and this share of the graph get all of it, which spares
+# them further scans.
+FEW_NODES = 2_000
+WHOLE_GRAPH_SHARE = 0.1
 HOT_KEY_BYTES = 64
 
 
@@ -59,11 +64,12 @@ class LocalWalks:
         self._part_edges = hot_key_rows(self._home)
         self._degrees = self._nothing("node string, degree long")
         self._links = self._nothing("node string, targets array<string>, part long")
+        self._has_all_links = False
 
         # Part 0 of a node has no links. It carries the node's own new amounts.
         self._n_parts = F.ceil(F.col("degree") / self._part_edges)
         is_own, size = F.col("part") == 0, F.abs("r")
-        self._parts = F.sequence(F.lit(0), F.when(walk.pushes, self._n_parts).otherwise(0))
+        self._parts = F.when(walk.pushes, F.sequence(F.lit(0), self._n_parts)).otherwise(F.lit([0]))
         self._message = [
             *run,
             F.coalesce("target", "node").alias("node"),
@@ -71,6 +77,8 @@ class LocalWalks:
             F.when(is_own, walk.pressure).alias("pressure"),
             F.when(F.isnull("degree"), F.greatest("unserved", size)).alias("unserved"),
         ]
+        self._is_restless = size > walk.threshold
+        self._sender = F.when(self._is_restless, F.col("node"))
         self._target = F.explode_outer("targets")
         self._blank_notes = dict.fromkeys(["pressure", "unserved"], F.lit(None).cast("double"))
         self._sums = [F.sum(name).alias(name) for name in ("p", "r")]
@@ -88,22 +96,25 @@ class LocalWalks:
         self._resize(start.n_rows)
         state, done, planned = start.frame, 0, 1
         survey = self._survey(state.withColumns(self._blank_notes))
+        highest_notes = {name: F.max(name) for name in self._blank_notes}
         while True:
             # The last step may be one that only shows that nothing moves any more.
             planned = min(planned if self._is_small else 1, self._walk.max_steps + 1 - done)
             store = pin_measured if self._is_small else pin_afresh
-            trial, seen = store(self._advance(state, planned, survey.hot), worst=F.max("pressure"))
+            trial, seen = store(self._advance(state, planned, survey.hot), **highest_notes)
             self._resize(trial.n_rows)
-            outcome = self._survey(trial.frame)
+            may_lack_links = planned == 1 or (seen["unserved"] or 0) > limit
+            is_due = not self._is_small or (may_lack_links and not self._has_all_links)
+            outcome = self._survey(trial.frame) if is_due else Survey(survey.hot, 0, 0)
             if outcome.missed > limit:
                 continue
             state, survey, done = trial.frame, outcome, done + planned
-            if (seen["worst"] or 0) <= limit:
+            if (seen["pressure"] or 0) <= limit:
                 return moved_to(self._home, state.drop(*self._blank_notes))
             if done > self._walk.max_steps:
                 raise NotConverged(f"PageRank has not converged after {done - 1} steps")
-            is_spreading = survey.waiting > SPREADING_PRESSURE * limit
-            planned = 1 if is_spreading else steps_to_plan(seen["worst"] / limit)
+            is_spreading = survey.waiting > SPREADING_PRESSURE * limit and not self._has_all_links
+            planned = 1 if is_spreading else steps_to_plan(seen["pressure"] / limit)
 
     def with_targets(self, pushed: DataFrame) -> DataFrame:
         """Each row whose ``node`` has pushed, beside every row of that node's ``targets``."""
@@ -115,26 +126,33 @@ class LocalWalks:
         parts = lookup_join(pushed, degrees, ["node"]).withColumn("part", part)
         return lookup_join(parts, links, ["node", "part"]).drop("degree", "part")
 
+    @cached_property
+    def _n_graph_rows(self) -> int:
+        return self._adjacency.count()
+
     @property
     def _is_small(self) -> bool:
         return self._links.is_small and self._degrees.is_small
 
     def _advance(self, state: DataFrame, n_steps: int, hot: HotKeys) -> DataFrame:
-        """With broadcast links, a run stays in its partition. Else only restless rows go to them."""
+        """With broadcast links, a run stays in its partition. Else only restless rows move."""
         state = state.withColumns(self._blank_notes)
+        tables = [self._degrees, self._links]
+        tables = [table.hinted() if self._is_small else hot.copy(table.frame) for table in tables]
+        tables = [table.withColumnRenamed("node", "sender") for table in tables]
         if self._is_small:
             state = state.repartition(*self._run) if self._run else state
             for _ in range(n_steps):
-                state = self._push(state, self._degrees.hinted(), self._links.hinted(), ["node"])
+                state = self._push(state, *tables, ["sender"])
             return state
-        is_restless = F.abs("r") > self._walk.threshold
-        salted = hot.split(state.where(is_restless), by=F.xxhash64(*self._run, "node"))
-        tables = (hot.copy(table.frame) for table in (self._degrees, self._links))
-        pushed = self._push(salted, *tables, ["node", SALT])
-        return self._add_up(pushed.unionByName(state.where(~is_restless)))
+        salted = hot.split(state.where(self._is_restless), by=F.xxhash64(*self._run, "node"))
+        pushed = self._push(salted, *tables, ["sender", SALT])
+        return self._add_up(pushed.unionByName(state.where(~self._is_restless)))
 
     def _push(self, state: DataFrame, degrees: DataFrame, links: DataFrame, on: list) -> DataFrame:
-        parts = state.join(degrees, on, "left").withColumn("part", F.explode(self._parts))
+        """A resting row has a null ``sender``, which spares it both lookups."""
+        parts = state.withColumn("sender", self._sender).join(degrees, on, "left")
+        parts = parts.withColumn("part", F.explode(self._parts))
         sent = parts.join(links, [*on, "part"], "left").withColumn("target", self._target)
         return self._add_up(sent.where("part = 0 OR target IS NOT NULL").select(self._message))
 
@@ -148,7 +166,7 @@ class LocalWalks:
         reached = state.groupBy("node").agg(
             F.max("unserved").alias("before"),
             F.max(F.abs("r")).alias("now"),
-            F.count_if(F.abs("r") > limit).alias(KEY_WEIGHT),
+            F.count_if(self._is_restless).alias(KEY_WEIGHT),
         )
         notable, seen = pin_measured(
             reached.join(self._degrees.hinted(), "node", "left").where(is_new | is_hot),
@@ -158,17 +176,21 @@ class LocalWalks:
         )
         weights = notable.frame.where(is_hot).select(F.struct("node").alias("_key"), KEY_WEIGHT)
         hot = HotKeys(["node"], self._part_edges, Sized(weights, seen["n_hot"], seen["hot_bytes"]))
-        if (seen["highest"] or 0) <= limit:
+        if self._has_all_links or (seen["highest"] or 0) <= limit:
             return Survey(hot, 0, 0)
         new = notable.view(lambda rows: rows.where(is_new).select("node", "before", "now"))
         return Survey(hot, *self._fetch(new))
 
     def _fetch(self, new: Sized) -> tuple[float, float]:
         """Add the links of new nodes. Returns their highest pressure ``before`` and ``now``."""
-        sources = new.view(lambda rows: moved_to(self._home, rows.select(F.col("node").alias("src"))))
-        rows = short_rows(lookup_join(self._adjacency, sources, ["src"], "left_semi"))
-        known = moved_to(self._home, self._links.frame)
-        links = pin_sized(rows.withColumn("part", F.lit(1)).union(known))
+        adjacency, known = self._adjacency, moved_to(self._home, self._links.frame)
+        n_reached = self._degrees.n_rows + new.n_rows
+        if n_reached > FEW_NODES and n_reached > WHOLE_GRAPH_SHARE * self._n_graph_rows:
+            self._has_all_links, known = True, known.limit(0)
+        else:
+            sources = new.view(lambda rows: moved_to(self._home, rows.select("node").toDF("src")))
+            adjacency = lookup_join(adjacency, sources, ["src"], "left_semi")
+        links = pin_sized(short_rows(adjacency).withColumn("part", F.lit(1)).union(known))
         self._links = links.view(lambda frame: moved_to(self._session, frame))
 
         counted = self._links.frame.select("node", F.size("targets").alias("size"))

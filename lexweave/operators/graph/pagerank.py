@@ -10,6 +10,7 @@ from lexweave.lineage import pin, pin_observed, pin_sized
 from lexweave.operators.graph.links import Links
 from lexweave.operators.graph.local import LocalWalks
 from lexweave.operators.graph.push import Pusher, Walk
+from lexweave.operators.graph.structure import edges
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import label_array
 from lexweave.operators.ranking import top_rows
@@ -56,7 +57,7 @@ def sample_around(
     nodes = pin_sized(starts.select(F.col("start_node").alias("node")).distinct())
     walks = LocalWalks(adjacency, walk, mass=nodes.n_rows)
     scores = pin_sized(walks.settle(_unsettled(nodes.frame)).where("p > 0").select("node", "p"))
-    leaving = walks.with_targets(scores.frame).select("node", F.explode("targets")).toDF("src", "dst")
+    leaving = edges(walks.with_targets(scores.frame).withColumnRenamed("node", "src"))
     inside = lookup_join(leaving, scores.renamed(node="dst"), ["dst"], "left_semi")
     return scores.frame, inside.select("src", "dst")
 

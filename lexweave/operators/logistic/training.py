@@ -257,8 +257,8 @@ class Trainer:
         spark, census = self._documents.sparkSession, self._census
         layout = Layout.fitting(spark, census.text_bytes, len(labels), self._settings.n_buckets)
         block = self._method.block(census, layout).alias("block")
-        examples = self._documents.select(block, "line_id", "text", targets(labels).alias("targets"))
-        return run_epochs(examples, layout, epochs, start)
+        columns = [block, "line_id", "text", targets(labels).alias("targets")]
+        return run_epochs(self._documents.select(columns), layout, epochs, start)
 
 
 def _side_by_side(bands: Sequence[Trained]) -> Trained:

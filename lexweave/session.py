@@ -22,10 +22,11 @@ TUNING = {
 }
 
 # In a loop the plan is known, and the same in every step. Adaptive execution would forget the
-# partitioning at each checkpoint and plan every stage anew.
+# partitioning at each checkpoint and plan every stage anew. A broadcast may wait for whole steps.
 LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.broadcastTimeout": "-1",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.codegen.useIdInClassName": "false",
