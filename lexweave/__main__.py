@@ -23,7 +23,9 @@ FLAGS = {
 }
 
 
-def _logistic(job, spark: SparkSession, buckets: int, rate: float, l2: float, epochs: int, **others):
+def _logistic(
+    job, spark: SparkSession, buckets: int, rate: float, l2: float, epochs: int, **others
+):
     return job(spark, settings=Settings(buckets, rate, l2, epochs), **others)
 
 

@@ -38,7 +38,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def priors(documents: DataFrame) -> DataFrame:
-    """Each ``label``'s assignments ``n_docs`` and its smoothed ``log_prior``, without tokenizing."""
+    """Each ``label``'s assignments ``n_docs`` and smoothed ``log_prior``, without tokenizing."""
     assignments = documents.select(F.explode("labels").alias("label"))
     counts = pin(assignments.groupBy("label").agg(F.count("*").alias("n_docs")))
     totals = counts.agg(F.count("*").alias("n_labels"), F.sum("n_docs").alias("n_assignments"))

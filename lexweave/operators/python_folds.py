@@ -86,7 +86,12 @@ def fold_in_order(
 
 
 def _fold_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, fold: PythonFold, step: Step
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    fold: PythonFold,
+    step: Step,
 ) -> DataFrame:
     """Bring each key's rows together and fold them into the summary's columns."""
     ordered = (

@@ -33,7 +33,7 @@ def number_lines(rows: DataFrame, first: int = 0) -> tuple[DataFrame, int]:
     splits = placed.groupBy(ORIGIN).agg(F.count("*").alias("n"), F.max("line_id").alias("last_id"))
     shift = F.sum("n").over(Window.orderBy(ORIGIN)) - 1 + first - F.col("last_id")
     shifts, seen = pin_measured(splits.withColumn("_shift", shift), n_lines=F.sum("n"))
-    shifted = placed.join(shifts.view(lambda table: table.select(ORIGIN, "_shift")).hinted(), ORIGIN)
+    shifted = placed.join(shifts.hinted().select(ORIGIN, "_shift"), ORIGIN)
     numbered = shifted.withColumn("line_id", F.col("line_id") + F.col("_shift"))
     return numbered.drop(ORIGIN, "_shift"), seen["n_lines"] or 0
 

@@ -109,7 +109,7 @@ def each_part(rows: DataFrame, column: str) -> Iterator[tuple[int, DataFrame]]:
 
 
 def new_deliveries(rows: DataFrame, table: VersionedTable) -> Iterator[tuple[str, DataFrame]]:
-    """The tag and rows of each ``delivery`` that ``table`` lacks. The scan filters out the others."""
+    """The tag and rows of each ``delivery`` that ``table`` lacks. The scan skips the others."""
     tags = [version.tag for version in table.versions() if version.tag.startswith("delivery")]
     applied = [int(tag.removeprefix("delivery")) for tag in tags]
     for number, own in each_part(rows.where(~F.col("delivery").isin(applied)), "delivery"):

@@ -151,9 +151,10 @@ class LineTrainer(Learner):
         def unlearned() -> DataFrame:
             return known.where(F.col("line_id") >= len(self._epochs.versions()) * length)
 
-        places = {"epoch": F.expr(f"line_id div {length:d} + 1"), "line_id": F.col("line_id") % length}
+        number, place = F.expr(f"line_id div {length:d} + 1"), F.col("line_id") % length
+        placed = unlearned().withColumns({"epoch": number, "line_id": place})
         weights = self._epochs.read()
-        for epoch, rows in each_part(unlearned().withColumns(places), "epoch"):
+        for epoch, rows in each_part(placed, "epoch"):
             trainer = Trainer(rows, self._labels, self._method, self._settings)
             weights = trainer.update(weights, epoch).weights
             if trainer.n_docs == length:

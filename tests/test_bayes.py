@@ -61,9 +61,11 @@ def test_worked_example_of_telling_words(spark):
 
 
 def test_worked_example_of_cross_validation(spark):
-    # Each fold learns "apple" from the other, but "tree" under the wrong label and "war" not at all.
+    # Each fold learns "apple" from the other, but "tree" under the wrong label and "war" never.
     rows = [("A", "apple"), ("A", "apple"), ("A", "tree"), ("B", "tree"), ("B", "war")]
-    assert_rows(evaluation.cross_validate(pages(spark, rows), 2), [(0, 3, 1, 1 / 3), (1, 2, 1, 0.5)])
+    assert_rows(
+        evaluation.cross_validate(pages(spark, rows), 2), [(0, 3, 1, 1 / 3), (1, 2, 1, 0.5)]
+    )
 
 
 def test_worked_example_of_pruning(spark):

@@ -65,7 +65,9 @@ def test_maps_add_up_by_entry_and_empty_ones_count(spark):
     assert_rows(merged, [("a", 3, [(1, 7), (3, 0)]), ("b", 1, [])])
 
 
-def test_an_ordered_fold_sees_every_value_in_order(rows, at_both_sizes, many_partitions, monkeypatch):
+def test_an_ordered_fold_sees_every_value_in_order(
+    rows, at_both_sizes, many_partitions, monkeypatch
+):
     def spelled(*parts):
         return F.struct(F.concat(*parts).alias("text"))
 
@@ -81,7 +83,9 @@ def test_an_ordered_fold_sees_every_value_in_order(rows, at_both_sizes, many_par
 
 def test_recency_is_the_same_at_any_size(rows, at_both_sizes, many_partitions):
     groups = values_in_order().items()
-    histories = {key: list(accumulate(map(float, ns), lambda s, n: 0.9 * s + n)) for key, ns in groups}
+    histories = {
+        key: list(accumulate(map(float, ns), lambda s, n: 0.9 * s + n)) for key, ns in groups
+    }
     folded = fold_in_order(rows, ["k"], ["year"], "n", replace(RECENCY, cut_at=["year"]))
     assert_rows(folded, [(key, len(own), own[-1], max(own)) for key, own in histories.items()])
 
@@ -138,7 +142,9 @@ def test_top_rows_are_cut_before_the_shuffle(rows):
 
 
 def test_a_long_top_list_is_cut_before_its_group_comes_together(spark):
-    best = top_rows(spark.range(40_000).withColumn("k", F.col("id") % 2), [F.desc("id")], 5000, ["k"])
+    best = top_rows(
+        spark.range(40_000).withColumn("k", F.col("id") % 2), [F.desc("id")], 5000, ["k"]
+    )
     _, before_the_group = re.split(r"Exchange hashpartitioning\(k#\d+L, \d", final_plan(best))
     assert "<= 5000)" in before_the_group
     assert_rows(best, [(n, n % 2, 20_000 - n // 2) for n in range(30_000, 40_000)])

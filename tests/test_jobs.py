@@ -159,7 +159,9 @@ def test_community_and_pagerank_write_node_scores(run, tmp_path):
 def test_a_graph_sample_has_uncut_scores_and_the_links_among_them(run, tmp_path):
     run("sample-graph @graph @sample --start-nodes 0 0 unknown --epsilon 0.01")
     scores = {node: float(p) for node, p in map(str.split, read_text(tmp_path / "sample/scores"))}
-    assert scores == pytest.approx({"0": 0.52973, "1": 0.16609, "2": 0.18068, "3": 0.02205}, abs=1e-5)
+    assert scores == pytest.approx(
+        {"0": 0.52973, "1": 0.16609, "2": 0.18068, "3": 0.02205}, abs=1e-5
+    )
     lines = sorted(read_text(tmp_path / "sample/graph"))
     assert lines == ["0\t1\t2", "1\t0\t2", "2\t0\t1\t3", "3\t2"]
 

@@ -107,7 +107,9 @@ def test_a_task_holds_one_bundles_features_for_one_band(spark, as_if_large, monk
     corpus = [Document(n, "", ["abc"[n % 3]], f"the w{n} x{n} y{n % 7}") for n in range(300)]
     settings = Settings(epochs=2)
     trainer = Trainer(spark.createDataFrame(corpus, DOCUMENT_SCHEMA), "abc", Watched(10), settings)
-    expected = {label: brute_force.averaged_sgd(corpus, label, epochs=2, block_size=10) for label in "abc"}
+    expected = {
+        label: brute_force.averaged_sgd(corpus, label, epochs=2, block_size=10) for label in "abc"
+    }
     assert_rows(trainer.train().weight_rows(), weight_rows(expected))
 
 
@@ -153,7 +155,9 @@ def test_a_dictionary_of_thousands_is_trained_in_bands(spark):
     labels = dictionary_labels(spark.range(2001).selectExpr("id label_id", "string(id) label"))
     documents = spark.createDataFrame([Document(1, "A", ["7", "2000"], "a")], DOCUMENT_SCHEMA)
     model = Trainer(documents.coalesce(1).cache(), labels, OrderedSgd(), Settings(epochs=1)).train()
-    assert_rows(model.predict(documents, ["line_id"]).select("predictions.label"), [(["7", "2000"],)])
+    assert_rows(
+        model.predict(documents, ["line_id"]).select("predictions.label"), [(["7", "2000"],)]
+    )
 
 
 def test_scores_predictions_and_metrics(spark, model, weights, held_out, at_both_sizes):

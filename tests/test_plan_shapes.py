@@ -74,7 +74,9 @@ def all_plans(spark, odd_tables, monkeypatch):
 )
 def test_a_join_with_a_large_table_works_through_its_rows_once(all_plans, as_if_large, plan, table):
     reading = [each for each in all_plans(plan) if table in each]
-    (full,), (sampling,) = ([each for each in reading if ("Sample" in each) == flag] for flag in (0, 1))
+    (full,), (sampling,) = (
+        [each for each in reading if ("Sample" in each) == flag] for flag in (0, 1)
+    )
     assert full.count(table) == 1
     assert "split(text" not in sampling.split("Sample")[1]
 

@@ -15,7 +15,7 @@ from lexweave.session import (
 from lexweave.sources.lines import write_lines
 from lexweave.sources.store import reuse_or_store, store_table
 from lexweave.sources.versions import FULL, MergedTable, VersionedTable
-from tests.compare import assert_rows, final_plan, rows_of
+from tests.compare import assert_rows, final_plan
 from tests.samples import read_text, write_text
 
 
@@ -97,7 +97,9 @@ def test_retention_empties_only_outdated_versions_of_the_same_writer(spark, tmp_
     VersionedTable(spark, str(tmp_path), "id long").replace("inherited", spark.range(1))
     table = VersionedTable(spark, str(tmp_path), "id long")
     with settings_changed(spark, {SUPERSEDED_VERSIONS: "1"}):
-        for size, write in enumerate([table.replace, table.append, table.replace, table.replace], 2):
+        for size, write in enumerate(
+            [table.replace, table.append, table.replace, table.replace], 2
+        ):
             write(f"v{size}", spark.range(size))
     assert [table.read([each]).count() for each in table.versions()] == [1, 0, 0, 4, 5]
     assert VersionedTable(spark, str(tmp_path), "id long").has("v2")

@@ -183,7 +183,9 @@ def test_plain_lines_form_epochs_across_deliveries_and_stops(spark, plain_landin
 
 def test_plain_lines_keep_their_numbers_in_a_replay(spark, plain_landing, state, documents):
     model = bayes.train(documents)
-    labeller = run_with_a_stop(lambda: BayesLabeller(spark, state, model), "_n_lines", plain_landing)
+    labeller = run_with_a_stop(
+        lambda: BayesLabeller(spark, state, model), "_n_lines", plain_landing
+    )
     numbered = labeller.predictions.read().select("line_id", "doc_id")
     assert_rows(numbered, enumerate(each.doc_id for each in DOCUMENTS))
 
@@ -242,7 +244,9 @@ def test_applying_the_same_deliveries_again_changes_nothing(spark, odd_tables, t
     assert set(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("plan", [incremental.current_word_counts, incremental.merged_bigram_totals])
+@pytest.mark.parametrize(
+    "plan", [incremental.current_word_counts, incremental.merged_bigram_totals]
+)
 def test_applied_deliveries_are_not_written_again(spark, odd_tables, tmp_path, plan, monkeypatch):
     plan(spark, odd_tables, str(tmp_path))
     offered = []
