@@ -1,9 +1,10 @@
 """Groups of documents with nearly the same word shingles.
 
 Equal shingle sets collapse first. Sets that agree in a band of SetSketch registers share a bucket,
-and each is compared with its bucket's hub, which settles most groups in linear time. Buckets that
-still span several groups then compare what is left, in blocks. A comparison asks the sketches'
-joint likelihood first and lets the full sets decide.
+and each is compared with its bucket's hub, which settles most groups in linear time. Of the sets in
+buckets that still span several groups, those with too many shingles of their own can have no link.
+The rest are compared in blocks. A comparison asks the sketches' joint likelihood first and lets the
+full sets decide.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexweave.lineage import Sized, pin, pin_observed, pin_sized
@@ -154,8 +155,9 @@ def _links(documents: DataFrame, sets: DataFrame, n_sets: int, resemblance: Rese
 
     block_rows = even_block_rows(documents.sparkSession, n_sets, BLOCK_ROWS)
     load = F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES)
-    unsettled = _unsettled(members, connected_components(to_hubs))
-    seats = arrange_meetings(unsettled, ["bucket"], load).drop("n_shingles", "passive")
+    unsettled = pin(_unsettled(members, connected_components(to_hubs)))
+    hopeful = _without_loners(unsettled, candidates, resemblance)
+    seats = arrange_meetings(hopeful, ["bucket"], load).drop("n_shingles", "passive")
 
     def shortlist(meeting: pa.Table) -> pa.Table:
         return meeting.take(np.union1d(*_open_pairs(meeting, resemblance))).select(seat_columns)
@@ -174,13 +176,19 @@ def _links(documents: DataFrame, sets: DataFrame, n_sets: int, resemblance: Rese
 
 
 def _bucket_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """A row for each set and each bucket that it shares, with the bucket's ``hub`` and ``size``."""
+    """A row for each set and each bucket that it shares, with the bucket's ``size`` and ``hub``.
+
+    The hub is the member with the most company in all its buckets, and so the most central.
+    """
     width = resemblance.band_width
     band = F.explode(F.sequence(F.lit(0), F.lit(resemblance.n_bands - 1)))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, F.lit(width)))
     banded = sets.withColumn("band", band).select(bucket.alias("bucket"), "band", "node", "n_shingles")
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return pin(lookup_join(banded, buckets.where(F.col("size") > 1), ["bucket"]))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    company = F.sum("size").over(Window.partitionBy("node"))
+    members = pin(lookup_join(banded, shared, ["bucket"]).withColumn("company", company))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("hub"))
+    return lookup_join(members.drop("company"), hubs, ["bucket"])
 
 
 def _with_texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -194,19 +202,51 @@ def _with_texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> Data
 def _unsettled(members: DataFrame, components: Sized) -> DataFrame:
     """The members, hubs aside, of buckets that span several components.
 
-    Those of a bucket's largest component are ``passive``.
+    Those of a bucket's largest component are ``passive``. Its smallest set has ``fewest`` shingles.
     """
     others = members.where((F.col("size") > 2) & (F.col("node") != F.col("hub"))).drop("size", "hub")
     placed = lookup_join(others, components, ["node"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
-    shares = placed.groupBy("bucket", "component").count()
+    shares = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("n_members"), F.min("n_shingles").alias("fewest")
+    )
     mixed = shares.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components")
+        F.max_by("component", "n_members").alias("largest"),
+        F.min("fewest").alias("fewest"),
+        F.count("*").alias("n_components"),
     )
     in_mixed = lookup_join(placed, mixed.where("n_components > 1").drop("n_components"), ["bucket"])
     return in_mixed.withColumn("passive", F.col("component") == F.col("largest")).drop("largest")
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that could be similar enough to a set of their bucket. No link is lost.
+
+    A shingle that no other member has is in no intersection. What is left bounds a set's
+    similarity with any other, and finding it takes one count of shingles, not a comparison of pairs.
+    """
+
+    def shingle_lists(chunk: pa.Array) -> pa.Array:
+        shingles, offsets = resemblance.shingle_sets(chunk)
+        return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+    shingles = map_texts(shingle_lists, "array<long>")
+    own = (
+        lookup_join(texts, members.select("node").distinct(), ["node"], "left_semi")
+        .select("node", F.explode(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("n_sets"))
+        .where(F.col("n_sets") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("n_own"))
+    )
+    size = F.col("n_shingles")
+    most_shared = size - F.coalesce("n_own", F.lit(0))
+    least_union = size + F.greatest(F.col("fewest") - most_shared, F.lit(0))
+    may_link = most_shared / least_union >= resemblance.similarity - 1e-9
+    return pin(lookup_join(members, own, ["node"], "left").where(may_link).drop("n_own", "fewest"))
+
+
 def _pair_linker(resemblance: Resemblance):
     def link_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
