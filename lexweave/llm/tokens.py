@@ -1,7 +1,8 @@
 """Token ids of whole documents, cut into pieces that fit a training window."""
 
+import string
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexweave.llm.arrays import as_binaries, offsets_of, owners_of, ranges
+from lexweave.llm.arrays import as_binaries, bytes_of, offsets_of, owners_of, ranges
 from lexweave.llm.documents import text_chunks, whole_text
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -19,9 +20,8 @@ ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 2 * 2**20
 MEMO_BYTES = 32 * 2**20
 
-# A call of the tokenizer costs more than a word does, so words go in lines, with a marker after each.
+# A call of the tokenizer costs as much as a word does, so words go in lines.
 WORDS_PER_LINE = 100
-MARKER = "\x01"
 
 
 def cut_into_pieces(
@@ -34,7 +34,8 @@ def cut_into_pieces(
     Every row is cut, even if its id is null or repeated. Other columns are ignored.
 
     ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library. If that tokenizer
-    discards white space, ``by_word`` gives the same ids several times faster.
+    discards white space and never joins a letter to the punctuation after it, ``by_word`` gives
+    the same ids several times faster.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
@@ -71,19 +72,32 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        if self._ids_of(f" a\n\n{MARKER}\tb") != sum(map(self._ids_of, ["a", MARKER, "b"]), []):
+        if self._ids_of(" a,\n\n\tb") != sum(map(self._ids_of, "a,b"), []):
             raise ValueError("this tokenizer keeps white space, so it cannot work word by word")
-        self._marker = self._ids_of(MARKER)
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = {*string.punctuation} - {*added}
+        self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
+        self._is_letter = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+        self._ends_word = _word_ending_ids(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = pc.ascii_split_whitespace(self._with_marks_apart(texts))
         words = split.flatten().dictionary_encode()
-        numbers = self._learn(words.dictionary)[words.indices.to_numpy()]
-        lengths = np.diff(self._offsets)[numbers]
-        ids = self._ids[ranges(self._offsets[numbers], lengths)]
+        known, numbers = self._learn(words.dictionary), words.indices.to_numpy()
+        starts, ends = self._offsets[known], self._offsets[known + 1]
+        lengths = (ends - starts)[numbers]
+        ids = self._ids[ranges(starts[numbers], lengths)]
         return ids, offsets_of(lengths)[split.offsets.to_numpy()]
 
+    def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
+        """A space between a letter and punctuation spares the memo a word's many endings."""
+        data, bounds = bytes_of(texts)
+        marks = np.flatnonzero(self._is_mark.take(data))
+        gaps = marks[self._is_letter[data[marks - 1]]]
+        spaced = np.insert(data, gaps, ord(" "))
+        return as_binaries(spaced, bounds + np.searchsorted(gaps, bounds)).view(pa.string())
+
     def _learn(self, distinct: pa.Array) -> np.ndarray:
         """The place of each word in the memo."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
@@ -91,30 +105,48 @@ class WordEncoder(TextEncoder):
         numbers = np.full(len(distinct), -1)
         asked_at = pc.index_in(self._words, distinct)
         numbers[asked_at.drop_null().to_numpy()] = np.flatnonzero(asked_at.is_valid())
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._words) + np.arange(len(new))
-        words = distinct.take(new)
-        lines = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_LINE)
-        marked = np.concatenate([np.empty(0, int), *map(self._marked_ids, lines)])
-        ends = len(self._ids) + np.flatnonzero(marked < 0) - np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.concatenate([self._offsets, ends])
-        self._ids = np.concatenate([self._ids, marked[marked >= 0].astype(ID_TYPE)])
+        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_plain, self._encode_together), (~is_plain, self._encode_each)):
+            new = np.flatnonzero(chosen & (numbers < 0))
+            if len(new):
+                numbers[new], words = len(self._words) + np.arange(len(new)), distinct.take(new)
+                lines = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_LINE)
+                ids, lengths = map(np.concatenate, zip(*map(encode, lines)))
+                self._words = pa.concat_arrays([self._words, words])
+                self._offsets = np.concatenate([self._offsets, len(self._ids) + lengths.cumsum()])
+                self._ids = np.concatenate([self._ids, ids])
         return numbers
 
-    def _marked_ids(self, words: Sequence[str]) -> np.ndarray:
-        """The ids of some words, with -1 after each word."""
-        ids = np.array(self._ids_of(f" {MARKER} ".join([*words, ""])))
-        if len(self._marker) == 1 and (is_marker := ids == self._marker[0]).sum() == len(words):
-            return np.where(is_marker, -1, ids)
-        return np.concatenate([[*self._ids_of(word), -1] for word in words])
+    def _encode_together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words made of letters, and how many each has, from the ids that end a word."""
+        ids = np.array(self._ids_of(" ".join(words)), ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _encode_each(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), int)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, window: int) -> pa.RecordBatch:
+def _word_ending_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks it as the end of a word."""
+    vocabulary = tokenizer.get_vocab()
+    is_ending = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        is_ending[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+    return is_ending
+
+
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, window: int
+) -> pa.RecordBatch:
     n_pieces = -(-n_tokens // window)
     owners, starts = owners_of(n_pieces), ranges(0, n_pieces) * window
     lengths = np.minimum(n_tokens[owners] - starts, window)
