@@ -27,7 +27,7 @@ from lexweave.operators.joins import lookup_join
 
 FOUND = "node long, n_links long, root long"
 COMPARABLE = ["label", "width"]
-MIN_SIDE = 16
+MIN_SIDE, MAX_SIDE = 16, 2**15
 SAMPLE_ROWS_PER_WORD = 16
 BLOCK_ROWS = 4096
 ROWS_AT_ONCE = 512
@@ -113,7 +113,7 @@ def plan_search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> Sea
     )
     drawn = bounded_sample(cut, n_vectors, limit, F.xxhash64("kind", "vector")).toArrow()
     sample = np.vstack([unit_rows(part, largest.width) for part in drawn["vector"].chunks])
-    side = max(MIN_SIDE, math.isqrt(largest["count"] // closeness.cell_rows))
+    side = min(max(MIN_SIDE, math.isqrt(largest["count"] // closeness.cell_rows)), MAX_SIDE)
     index = MultiIndex.fit(sample, max(1, min(side, len(sample) // SAMPLE_ROWS_PER_WORD)))
 
     queries = sample[: closeness.n_recall_queries]

@@ -9,7 +9,7 @@ full sets decide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -31,7 +31,14 @@ from lexweave.llm.arrays import (
     slices,
     sorted_sets,
 )
-from lexweave.llm.documents import CHUNK_BYTES, attach_by_row, map_texts, row_key, unused_name, whole_text
+from lexweave.llm.documents import (
+    CHUNK_BYTES,
+    attach_by_row,
+    map_texts,
+    row_key,
+    unused_name,
+    whole_text,
+)
 from lexweave.llm.meetings import MEETING, arrange_meetings, even_block_rows, sides
 from lexweave.llm.words import spaced_words
 from lexweave.operators.graph.components import connected_components, local_roots
@@ -46,7 +53,7 @@ PAIRS_AT_ONCE = 2**15
 
 @dataclass(frozen=True)
 class Resemblance:
-    """Two texts are linked if their sets of ``words``-word shingles have this Jaccard ``similarity``.
+    """Texts are linked if their sets of ``words``-word shingles have this Jaccard ``similarity``.
 
     ``miss`` bounds the chance that the bands, and again that the likelihood test, lose a pair
     which is right at that limit. More similar pairs are far safer, and no link is ever false.
@@ -91,11 +98,16 @@ def near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance
     """
     doc_id, first_id = F.col("row.doc_id"), F.col("first.doc_id")
     return _first_rows(documents, resemblance).select(
-        doc_id, "n_shingles", first_id.alias("component_id"), doc_id.eqNullSafe(first_id).alias("kept")
+        doc_id,
+        "n_shingles",
+        first_id.alias("component_id"),
+        doc_id.eqNullSafe(first_id).alias("kept"),
     )
 
 
-def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, resemblance: Resemblance = Resemblance()
+) -> DataFrame:
     """One row of each group of ``near_duplicates``, that with the smallest id, with all columns."""
     grouped = _first_rows(documents, resemblance).where("has_company")
     fates = grouped.groupBy("row").agg(
@@ -118,10 +130,8 @@ def _first_rows(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     takes_part = F.isnotnull("row.doc_id") & (F.col("n_shingles") > 0)
     sketched = sketched.toDF("row", "sketch").select("row", "sketch.*")
     rows = pin(sketched.withColumn("digest", F.when(takes_part, F.col("digest"))))
-    distinct = (
-        rows.where(F.isnotnull("digest"))
-        .groupBy("digest")
-        .agg(F.min(F.struct("row", "n_shingles", "registers")).alias("set"), F.count("*").alias("n"))
+    distinct = rows.where(F.isnotnull("digest")).groupBy("digest").agg(
+        F.min(F.struct("row", "n_shingles", "registers")).alias("set"), F.count("*").alias("n")
     )
     sets, seen = pin_observed(
         distinct.select("digest", "n", "set.*", F.monotonically_increasing_id().alias("node")),
@@ -144,7 +154,9 @@ def _first_rows(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
 
 
-def _links(documents: DataFrame, sets: DataFrame, n_sets: int, resemblance: Resemblance) -> DataFrame:
+def _links(
+    documents: DataFrame, sets: DataFrame, n_sets: int, resemblance: Resemblance
+) -> DataFrame:
     """Enough verified links between the sets' nodes to connect every group."""
     members = _bucket_members(sets, resemblance)
     candidates = _with_texts(documents, sets, members.select("node").distinct())
@@ -183,7 +195,8 @@ def _bucket_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     width = resemblance.band_width
     band = F.explode(F.sequence(F.lit(0), F.lit(resemblance.n_bands - 1)))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, F.lit(width)))
-    banded = sets.withColumn("band", band).select(bucket.alias("bucket"), "band", "node", "n_shingles")
+    banded = sets.withColumn("band", band).withColumn("bucket", bucket)
+    banded = banded.select("bucket", "band", "node", "n_shingles")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     company = F.sum("size").over(Window.partitionBy("node"))
     members = pin(lookup_join(banded, shared, ["bucket"]).withColumn("company", company))
@@ -195,7 +208,7 @@ def _with_texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> Data
     """``node``, ``n_shingles``, ``registers`` and one ``text`` for each of the nodes."""
     wanted = lookup_join(sets.select("row", "node", "n_shingles", "registers"), nodes, ["node"])
     texts = documents.select(row_key().alias("row"), whole_text().alias("text"))
-    found = lookup_join(texts, wanted.select("row", "node"), ["row"]).select("node", "text")
+    found = texts.join(pin_sized(wanted.select("row", "node")).hinted(), "row").drop("row")
     return pin(found.dropDuplicates(["node"]).join(wanted.drop("row"), "node"))
 
 
@@ -204,7 +217,7 @@ def _unsettled(members: DataFrame, components: Sized) -> DataFrame:
 
     Those of a bucket's largest component are ``passive``. Its smallest set has ``fewest`` shingles.
     """
-    others = members.where((F.col("size") > 2) & (F.col("node") != F.col("hub"))).drop("size", "hub")
+    others = members.where("size > 2 AND node != hub").drop("size", "hub")
     placed = lookup_join(others, components, ["node"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     shares = placed.groupBy("bucket", "component").agg(
@@ -223,7 +236,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, resemblance: Resemblan
     """The members that could be similar enough to a set of their bucket. No link is lost.
 
     A shingle that no other member has is in no intersection. What is left bounds a set's
-    similarity with any other, and finding it takes one count of shingles, not a comparison of pairs.
+    similarity with any other, and it takes one count of shingles, not a comparison of pairs.
     """
 
     def shingle_lists(chunk: pa.Array) -> pa.Array:
@@ -247,7 +260,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, resemblance: Resemblan
     return pin(lookup_join(members, own, ["node"], "left").where(may_link).drop("n_own", "fewest"))
 
 
-def _pair_linker(resemblance: Resemblance):
+def _pair_linker(resemblance: Resemblance) -> Callable:
     def link_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = sum(pc.binary_length(side.field("text")).to_numpy() for side in batch.columns)
@@ -286,7 +299,9 @@ def _likely(
     for start in range(0, len(a), PAIRS_AT_ONCE):
         part = slice(start, start + PAIRS_AT_ONCE)
         one, other = a[part], b[part]
-        joint = setsketch.JointLikelihood(registers[one], registers[other], sizes[one], sizes[other])
+        joint = setsketch.JointLikelihood(
+            registers[one], registers[other], sizes[one], sizes[other]
+        )
         passes[part] = joint.may_reach(resemblance.similarity, resemblance.miss)
     return a[passes], b[passes]
 

@@ -75,8 +75,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of documents that have a row ``(doc_id, toxic)`` in ``labels``.
 
-    Null ids and null labels teach nothing, and a document with several labels is toxic if any
-    says so. Without a toxic example, every text scores practically 0.
+    Null ids and null labels teach nothing, repeated rows count once, and a document with several
+    labels is toxic if any says so. Without a toxic example, every text scores practically 0.
     """
     examples, toxic, n_labelled = _sample_examples(documents, labels, settings)
     if toxic.all() or not toxic.any():
@@ -159,14 +159,14 @@ def _sample_examples(
     )
     chosen = documents.select("doc_id", "text").join(F.broadcast(clean.union(offensive)), "doc_id")
     grams = map_texts(lambda texts: as_binaries(*hashed_grams(texts, settings.hash_bits)), "binary")
-    place = F.pmod(draw, F.lit(2**32)) / 2**32
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**32)) / 2**32
     hashed, seen = pin_observed(
         chosen.select(place.alias("place"), "toxic", grams.alias("grams")),
         n_bytes=F.sum(F.octet_length("grams")),
     )
     fitting = hashed.where(F.col("place") * (seen["n_bytes"] or 0) <= settings.max_sample_bytes)
     n_parts = min(seen["n_bytes"] or 0, settings.max_sample_bytes) // TRANSFER_BYTES + 1
-    rows = sorted(fitting.repartition(n_parts).toLocalIterator())
+    rows = sorted(fitting.repartition(n_parts, "place").distinct().toLocalIterator())
     examples = [np.frombuffer(row.grams, np.int32) for row in rows]
     return examples, np.array([row.toxic for row in rows], bool), n_labelled
 

@@ -56,6 +56,7 @@ TESTS = {
     ds.StringContains: operator.contains,
     ds.In: lambda value, listed: value in listed or (None if None in listed else False),
 }
+TASK_BYTES = 128 * 2**20
 BATCH_BYTES = 4 * 2**20
 HEADER_BYTES = 1024
 BUFFER_BYTES = 2**16
@@ -67,7 +68,7 @@ def read_warc(
     path: str,
     columns: Sequence[str] = tuple(COLUMNS),
     where: Column | None = None,
-    partition_bytes: int = 128 * 2**20,
+    partition_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """The records of an archive, or of all archives under a folder, plain or gzipped.
 
@@ -92,7 +93,7 @@ def read_warc(
 
 
 def write_warc(
-    records: DataFrame, folder: str, compress: bool = True, file_bytes: int = 128 * 2**20
+    records: DataFrame, folder: str, compress: bool = True, file_bytes: int = TASK_BYTES
 ) -> None:
     """Add archives to a folder, from rows with any of the ``COLUMNS``; others are ignored.
 
@@ -106,7 +107,7 @@ def write_warc(
 
 
 class WarcSource(ds.DataSource):
-    """Registered and configured by ``read_warc`` and ``write_warc``."""
+    """Best used through ``read_warc`` and ``write_warc``, whose arguments are its options."""
 
     @classmethod
     def name(cls) -> str:
@@ -116,14 +117,16 @@ class WarcSource(ds.DataSource):
         return _schema(COLUMNS)
 
     def reader(self, schema: StructType) -> WarcReader:
-        sizes = int(self.options["partition_bytes"]), int(self.options["n_cores"])
-        return WarcReader(self.options["path"], schema.names, *sizes)
+        partition_bytes = int(self.options.get("partition_bytes", TASK_BYTES))
+        n_cores = int(self.options.get("n_cores", 1))
+        return WarcReader(self.options["path"], schema.names, partition_bytes, n_cores)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are never overwritten")
-        compress = self.options["compress"] == "true"
-        return WarcWriter(self.options["path"], compress, int(self.options["file_bytes"]))
+        compress = self.options.get("compress", "true") == "true"
+        file_bytes = int(self.options.get("file_bytes", TASK_BYTES))
+        return WarcWriter(self.options["path"], compress, file_bytes)
 
 
 @dataclass
