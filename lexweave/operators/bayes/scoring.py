@@ -118,5 +118,6 @@ class BayesScorer:
             score = member["log_prior"] + F.col("evidence")[place] - cost
             return F.struct(member["label"].alias("label"), score.alias("log_score"))
 
-        with_members = lookup_join(sums, self._bands, [*self._variant, "band"])
+        # Every document has every band, so none is hotter than the others.
+        with_members = sums.join(self._bands.hinted(), [*self._variant, "band"])
         return with_members.select(*group, once(F.transform("members", scored)).alias("scores"))

@@ -37,7 +37,7 @@ WHOLE_GRAPH_SHARE = 0.1
 HOT_KEY_BYTES = 64
 
 
-class Survey(NamedTuple):
+class Outlook(NamedTuple):
     """The nodes at which too many runs are restless, and the highest pressure on a new node.
 
     ``missed`` is that during the steps just tried, and ``waiting`` that after them.
@@ -95,25 +95,25 @@ class LocalWalks:
         start = pin_sized(moved_to(self._session, state))
         self._resize(start.n_rows)
         state, done, planned = start.frame, 0, 1
-        survey = self._survey(state.withColumns(self._blank_notes))
+        outlook = self._look_around(state.withColumns(self._blank_notes))
         highest_notes = {name: F.max(name) for name in self._blank_notes}
         while True:
             # The last step may be one that only shows that nothing moves any more.
             planned = min(planned if self._is_small else 1, self._walk.max_steps + 1 - done)
             store = pin_measured if self._is_small else pin_afresh
-            trial, seen = store(self._advance(state, planned, survey.hot), **highest_notes)
+            trial, seen = store(self._advance(state, planned, outlook.hot), **highest_notes)
             self._resize(trial.n_rows)
             may_lack_links = planned == 1 or (seen["unserved"] or 0) > limit
             is_due = not self._is_small or (may_lack_links and not self._has_all_links)
-            outcome = self._survey(trial.frame) if is_due else Survey(survey.hot, 0, 0)
-            if outcome.missed > limit:
+            after = self._look_around(trial.frame) if is_due else Outlook(outlook.hot, 0, 0)
+            if after.missed > limit:
                 continue
-            state, survey, done = trial.frame, outcome, done + planned
+            state, outlook, done = trial.frame, after, done + planned
             if (seen["pressure"] or 0) <= limit:
                 return moved_to(self._home, state.drop(*self._blank_notes))
             if done > self._walk.max_steps:
                 raise NotConverged(f"PageRank has not converged after {done - 1} steps")
-            is_spreading = survey.waiting > SPREADING_PRESSURE * limit and not self._has_all_links
+            is_spreading = outlook.waiting > SPREADING_PRESSURE * limit and not self._has_all_links
             planned = 1 if is_spreading else steps_to_plan(seen["pressure"] / limit)
 
     def with_targets(self, pushed: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ class LocalWalks:
     def _add_up(self, messages: DataFrame) -> DataFrame:
         return messages.groupBy(*self._run, "node").agg(*self._sums)
 
-    def _survey(self, state: DataFrame) -> Survey:
+    def _look_around(self, state: DataFrame) -> Outlook:
         """Count the restless rows per node, and fetch links if a new node might push."""
         limit, is_new = self._walk.threshold, F.isnull("degree")
         is_hot = F.col(KEY_WEIGHT) > self._part_edges
@@ -177,9 +177,9 @@ class LocalWalks:
         weights = notable.frame.where(is_hot).select(F.struct("node").alias("_key"), KEY_WEIGHT)
         hot = HotKeys(["node"], self._part_edges, Sized(weights, seen["n_hot"], seen["hot_bytes"]))
         if self._has_all_links or (seen["highest"] or 0) <= limit:
-            return Survey(hot, 0, 0)
+            return Outlook(hot, 0, 0)
         new = notable.view(lambda rows: rows.where(is_new).select("node", "before", "now"))
-        return Survey(hot, *self._fetch(new))
+        return Outlook(hot, *self._fetch(new))
 
     def _fetch(self, new: Sized) -> tuple[float, float]:
         """Add the links of new nodes. Returns their highest pressure ``before`` and ``now``."""

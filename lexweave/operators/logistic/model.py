@@ -13,6 +13,7 @@ from lexweave.lineage import pin_sized
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import label_array
 from lexweave.operators.ranking import top_rows
+from lexweave.operators.skew import sample_before
 from lexweave.operators.vocabulary import count_tokens
 
 WEIGHTS_SCHEMA = "feature int, weights array<double>"
@@ -44,8 +45,9 @@ class LogisticModel:
         ``keys`` are the columns to keep, and together they must identify a document.
         """
         feature = F.explode_outer(hashed_features("text", self.n_buckets)).alias("feature")
+        sample = sample_before(documents, lambda rows: rows.select(feature))
         return (
-            lookup_join(documents.select(*keys, feature), self.weights, ["feature"], "left")
+            lookup_join(documents.select(*keys, feature), self.weights, ["feature"], "left", sample)
             .groupBy(*keys)
             .agg(sum_vectors("weights", len(self.labels)).alias("margins"))
         )

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from lexweave.plans import phrases, phrases_sql
@@ -24,6 +26,15 @@ ORCHARD = {
 }
 
 
+def test_worked_example_by_label(spark, tmp_path):
+    documents = [(1, "One", "A", "Apple pie", 1), (2, "Two", "B", "the apple tree", 1)]
+    tables = {"train_docs": documents, "label_dictionary": [(1, "A"), (2, "B")]}
+    best = phrases.best_by_label(spark, write_tables(tmp_path, ORCHARD | tables))
+    # Smoothed, a label's pair has 2/3 of its own and 1/3 of the other's mass, and its words 2/5.
+    score = 2 / 3 * (math.log((2 / 3) / (2 / 5) ** 2) + 100 * math.log(2))
+    assert_rows(best, [("A", 1, "apple-pie", score), ("B", 1, "apple-tree", score)])
+
+
 def test_worked_example(spark, tmp_path):
     tables = write_tables(tmp_path, ORCHARD)
     expected = [
