@@ -38,7 +38,7 @@ HOT_KEY_BYTES = 64
 
 
 class Outlook(NamedTuple):
-    """The nodes at which too many runs are restless, and the highest pressure on a new node.
+    """The nodes that are too busy for one task, and the highest pressure on a new node.
 
     ``missed`` is that during the steps just tried, and ``waiting`` that after them.
     """
@@ -92,9 +92,9 @@ class LocalWalks:
         are repeated with its links, so the result is that of pushing on the whole graph.
         """
         limit = self._walk.threshold
-        start = pin_sized(moved_to(self._session, state))
+        start = pin_sized(state)
         self._resize(start.n_rows)
-        state, done, planned = start.frame, 0, 1
+        state, done, planned = moved_to(self._session, start.frame), 0, 1
         outlook = self._look_around(state.withColumns(self._blank_notes))
         highest_notes = {name: F.max(name) for name in self._blank_notes}
         while True:
@@ -160,16 +160,21 @@ class LocalWalks:
         return messages.groupBy(*self._run, "node").agg(*self._sums)
 
     def _look_around(self, state: DataFrame) -> Outlook:
-        """Count the restless rows per node, and fetch links if a new node might push."""
+        """Weigh nodes by the messages that they may send, and fetch links that new ones need."""
         limit, is_new = self._walk.threshold, F.isnull("degree")
         is_hot = F.col(KEY_WEIGHT) > self._part_edges
         reached = state.groupBy("node").agg(
             F.max("unserved").alias("before"),
             F.max(F.abs("r")).alias("now"),
-            F.count_if(self._is_restless).alias(KEY_WEIGHT),
+            F.count_if(self._is_restless).alias("n_runs"),
+            (F.sum(F.abs("r")) / limit).alias("affordable"),
         )
+        # Salts divide runs. The links of one run's push are already divided into parts.
+        per_run = F.least(F.col("degree") + 1, F.lit(self._part_edges))
+        weight = F.least(F.col("n_runs") * per_run, "affordable").cast("long")
+        with_degrees = reached.join(self._degrees.hinted(), "node", "left")
         notable, seen = pin_measured(
-            reached.join(self._degrees.hinted(), "node", "left").where(is_new | is_hot),
+            with_degrees.withColumn(KEY_WEIGHT, weight).where(is_new | is_hot),
             highest=F.max(F.when(is_new, F.greatest("before", "now"))),
             n_hot=F.count_if(is_hot),
             hot_bytes=sum_or_zero(F.when(is_hot, F.octet_length("node") + HOT_KEY_BYTES)),

@@ -33,6 +33,9 @@ LOOP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# What a new session takes over besides Spark's SQL settings.
+INHERITED_PREFIXES = ("spark.lexweave.", "fs.")
+
 
 def session_builder(app_name: str = "lexweave") -> SparkSession.Builder:
     """A builder with the tuning above; master, memory and folders are left to the deployment."""
@@ -68,19 +71,20 @@ def partitions_for(spark: SparkSession, size: int, least: int, most: int) -> int
     return max(1, useful, math.ceil(size / most))
 
 
-def loop_session(spark: SparkSession, n_partitions: int) -> SparkSession:
-    """A session of its own for a loop, so that the caller's settings are never touched.
-
-    Its shuffles have ``n_partitions``, and its checkpoints remember their partitioning and order.
-    """
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A new session with the caller's settings and some changes. The caller's stay as they are."""
     session = spark.newSession()
-    settings = {**spark.conf.getAll, **LOOP_SETTINGS, SHUFFLE_PARTITIONS: str(n_partitions)}
-    for name, value in settings.items() - session.conf.getAll.items():
-        if name.startswith(("spark.lexweave.", "fs.")) or session.conf.isModifiable(name):
+    for name, value in {**spark.conf.getAll, **changes}.items() - session.conf.getAll.items():
+        if name.startswith(INHERITED_PREFIXES) or session.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
 
 
+def loop_session(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A session whose shuffles have ``n_partitions``, and whose checkpoints keep their layout."""
+    return session_with(spark, {**LOOP_SETTINGS, SHUFFLE_PARTITIONS: str(n_partitions)})
+
+
 def moved_to(session: SparkSession, frame: DataFrame) -> DataFrame:
     """The same relation in another session of the application. Nothing is computed."""
     name = f"moving_{uuid.uuid4().hex}"

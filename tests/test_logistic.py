@@ -83,12 +83,14 @@ def test_sgd_is_the_same_on_many_shards_and_bundles(spark, corpus, monkeypatch,
     assert_rows(side_by_side.weights, [(each, [mild[each], total[each]]) for each in mild])
 
 
-def test_an_epoch_shuffles_changes_but_never_the_corpus(spark, corpus, monkeypatch):
+def test_an_epoch_shuffles_weights_but_never_the_corpus(spark, corpus, monkeypatch, at_both_sizes):
     documents = spark.createDataFrame(corpus, DOCUMENT_SCHEMA)
     plans = pinned_plans(monkeypatch, documents)
     monkeypatch.setattr(epochs, "SHARD_BYTES", (1, 2**30))
     Trainer(documents, ["Folk"], BatchGradient(), Settings(epochs=2)).train()
-    assert re.findall(r" Exchange (\w+\(\w+)", plans[-1]) == ["hashpartitioning(feature"]
+    is_broadcast = "BroadcastHashJoin [feature" in plans[-1]
+    assert plans[-1].count(" Exchange ") == 1 or not is_broadcast
+    assert re.search(r"CoGroupsInArrow.*\n(.*Project.*\n)?.*Scan ExistingRDD", plans[-1])
 
 
 def test_a_task_holds_one_bundles_features_for_one_band(spark, as_if_large, monkeypatch):
