@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.lineage import pin_observed
+from lexweave.lineage import pin, pin_observed
 from lexweave.llm import pii
 from lexweave.llm.documents import bounded_sample, whole_text
 from lexweave.llm.spans import SPANS, Span, coverage, span_lists
@@ -64,11 +64,11 @@ def bootstrap_spans(documents: DataFrame, n_examples: int = 6_000) -> DataFrame:
     The excerpts of a small corpus are used several times; an empty one gives no rows.
     """
     draw = F.xxhash64("doc_id")
-    drawn = bounded_sample(documents.select("doc_id", "text"), documents.count(), n_examples, draw)
     start = F.pmod(draw, F.greatest(F.length(whole_text()) - EXCERPT_LENGTH, F.lit(1))) + 1
     excerpt = F.substring(whole_text(), start.cast("int"), F.lit(EXCERPT_LENGTH))
-    excerpts, seen = pin_observed(drawn.select(draw, excerpt).toDF("seed", "text"), n=F.count("*"))
-    n_uses = n_examples // max(1, seen["n"])
+    cut = documents.select(draw.alias("seed"), excerpt.alias("text"))
+    excerpts = pin(bounded_sample(cut, documents.count(), n_examples, F.col("seed")))
+    n_uses = n_examples // max(1, excerpts.count())
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
