@@ -192,7 +192,7 @@ def _bucket_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     The hub is the member with the most company in all its buckets, and so the most central.
     """
-    width = resemblance.band_width
+    width = resemblance.band_width * setsketch.REGISTER.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(resemblance.n_bands - 1)))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, F.lit(width)))
     banded = sets.withColumn("band", band).withColumn("bucket", bucket)
@@ -275,7 +275,8 @@ def _pair_linker(resemblance: Resemblance) -> Callable:
 
 
 def _registers(sets: pa.Table) -> np.ndarray:
-    return bytes_of(sets["registers"].combine_chunks())[0].reshape(-1, setsketch.N_REGISTERS)
+    data, _ = bytes_of(sets["registers"].combine_chunks())
+    return data.view(setsketch.REGISTER).reshape(-1, setsketch.N_REGISTERS)
 
 
 def _open_pairs(meeting: pa.Table, resemblance: Resemblance) -> tuple[np.ndarray, np.ndarray]:

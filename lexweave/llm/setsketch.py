@@ -1,4 +1,4 @@
-"""SetSketch (Ertl, 2021): one byte per register, mergeable, and sensitive to set similarity.
+"""SetSketch (Ertl, 2021): two bytes per register, mergeable, and sensitive to set similarity.
 
 Every element gives each register an exponentially distributed number, and the register keeps the
 logarithm of the smallest, truncated to a whole number. Similar sets agree in many registers.
@@ -11,10 +11,11 @@ import numpy as np
 from lexweave.llm.arrays import GOLDEN, mix, owners_of
 
 N_REGISTERS = 128
-# With this base and rate, a byte resolves the minima of sets of 1 to about 10**8 elements.
-BASE = 1.1
+# Steps this fine make a register of unrelated sets agree only once in 4,000 times, so that their
+# bands stay apart even among many billions of sets.
+BASE = 1.001
 RATE = 20.0
-MAX_LEVEL = 255
+REGISTER = np.dtype("<u2")
 
 
 def sketch(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -36,7 +37,7 @@ def sketch(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         elements, owners, clocks = elements[going], owners[going], arrivals[-1, going]
         n_drawn += len(draws)
     levels = np.floor(1 - np.log(minima) / math.log(BASE))
-    return np.clip(levels, 0, MAX_LEVEL).astype(np.uint8)
+    return np.clip(levels, 0, np.iinfo(REGISTER).max).astype(REGISTER)
 
 
 def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -55,6 +55,11 @@ def test_merged_sketches_equal_the_sketch_of_the_union():
     assert not empty.any()
 
 
+def test_registers_of_unrelated_sets_hardly_ever_agree():
+    registers = sketches(*(range(start, start + 50) for start in range(0, 100_000, 50)))
+    assert (registers[1:] == registers[:-1]).mean() < 1 / 2000
+
+
 @pytest.mark.parametrize(("size", "shared"), [(20, 19), (200, 100), (200, 178), (2000, 400)])
 def test_the_joint_estimate_is_unbiased_and_spares_true_links(size, shared):
     starts, truth = range(0, 300 * 10_000, 10_000), shared / (2 * size - shared)
