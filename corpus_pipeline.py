@@ -13,11 +13,20 @@ from lexweave.llm.decontamination import drop_contaminated
 from lexweave.llm.line_dedup import drop_repeated_lines
 from lexweave.llm.near_dedup import Resemblance, drop_near_duplicates
 from lexweave.llm.toxicity import drop_toxic
+from lexweave.session import moved_to, session_with
+
+# Executors keep the buffers in which texts went to Python, and here they serve stage after stage.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    return moved_to(session_with(docs.sparkSession, SMALL_BATCHES), docs)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model of the folder's labels rejects. A null text is scored as an empty one."""
-    return drop_toxic(docs, plans.toxicity_model(spark, sf_dir), plans.TOXIC_FROM)
+    docs = in_small_batches(docs)
+    return drop_toxic(docs, plans.toxicity_model(docs.sparkSession, sf_dir), plans.TOXIC_FROM)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,17 +39,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group. Rows without id or words all stay."""
-    return drop_near_duplicates(docs, Resemblance(words=5, similarity=0.8))
+    return drop_near_duplicates(in_small_batches(docs), Resemblance(words=5, similarity=0.8))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, plans.load(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), plans.load(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in sequences. A null or empty text is one end token."""
-    return plans.packing_manifest(docs)
+    return plans.packing_manifest(in_small_batches(docs))
 
 
 STAGES = [

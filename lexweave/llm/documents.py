@@ -45,6 +45,12 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``work`` computes from chunks of whole texts, none of them null."""
 
@@ -52,6 +58,8 @@ def map_texts(work: Callable[[pa.Array], pa.Array], returns: str) -> Column:
         for texts in batches:
             for chunk in text_chunks(texts):
                 yield work(texts[chunk])
+            del texts
+            release_memory()
 
     return F.arrow_udf(on_texts, returns)(whole_text())
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexweave.llm.arrays import as_binaries, bytes_of, offsets_of, owners_of, ranges
-from lexweave.llm.documents import text_chunks, whole_text
+from lexweave.llm.documents import release_memory, text_chunks, whole_text
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ID_TYPE = np.dtype("<u4")
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 MEMO_BYTES = 32 * 2**20
 
 # A call of the tokenizer costs as much as a word does, so words go in lines.
@@ -46,6 +46,9 @@ def cut_into_pieces(
                 ids, offsets = encoder.encode(batch["text"][chunk])
                 ids = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][chunk], ids, np.diff(offsets) + 1, window)
+                release_memory()
+        del encoder
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, PIECES)
