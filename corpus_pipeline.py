@@ -12,6 +12,7 @@ from lexweave.llm import plans
 from lexweave.llm.decontamination import drop_contaminated
 from lexweave.llm.line_dedup import drop_repeated_lines
 from lexweave.llm.near_dedup import Resemblance, drop_near_duplicates
+from lexweave.llm.packing import pack_with_ids
 from lexweave.llm.toxicity import drop_toxic
 from lexweave.session import moved_to, session_with
 
@@ -48,8 +49,12 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences. A null or empty text is one end token."""
-    return plans.packing_manifest(in_small_batches(docs))
+    """Every row's token ``ids`` in pieces, each with its ``sequence_id`` and ``offset``.
+
+    A null or empty text is one end token. ``assemble_sequences`` makes padded rows of the result.
+    """
+    placed = pack_with_ids(plans.token_pieces(in_small_batches(docs)), plans.WINDOW)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexweave.lineage import pin
+from lexweave.lineage import pin, pin_sized
 from lexweave.llm.arrays import offsets_of
 from lexweave.llm.packing_plan import Slot, plan_slots
 from lexweave.llm.tokens import ID_TYPE
@@ -44,6 +44,19 @@ def pack_pieces(pieces: DataFrame, window: int, n_classes: int = 512, depth: int
     )
 
 
+def pack_with_ids(pieces: DataFrame, window: int, **planning: int) -> DataFrame:
+    """The rows of ``pack_pieces``, for pieces that are too bulky to take through its sort.
+
+    They are stored once, and their places are joined to them afterwards.
+    """
+    piece, number = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
+    stored = pin(pieces.drop("sequence_id", "offset").select(piece, number))
+    outlines = stored.select("piece.doc_id", "piece.start", "piece.length", "number")
+    places = pack_pieces(outlines, window, **planning).select("number", "sequence_id", "offset")
+    placed = stored.join(pin_sized(places).hinted(), "number")
+    return placed.select("piece.*", "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame, window: int) -> DataFrame:
     """One row per ``sequence_id``, with ``ids`` padded by zeros to the ``window``.
 

@@ -37,18 +37,18 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(load(spark, data_dir, "documents"))
+    return pack_pieces(token_pieces(load(spark, data_dir, "documents")).drop("ids"), WINDOW)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces, each with a checksum in place of its ids.
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces, each with its ``ids`` and their checksum.
 
     The folder of tokenizers defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_into_pieces(documents, tokenizer, WINDOW, END_ID, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), WINDOW)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lexweave.llm import tokens
-from lexweave.llm.packing import assemble_sequences, pack_pieces
+from lexweave.llm.packing import assemble_sequences, pack_pieces, pack_with_ids
 from lexweave.llm.packing_plan import filling_combinations, nonnegative_least_squares, plan_slots
 from tests.llm.corpus import odd_documents, prose, table, with_clashes
 
@@ -84,12 +84,15 @@ def test_slots_hold_every_piece_without_gaps(counts, n_classes, depth):
     assert all(each <= len(counts) for each in filled.values())
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
-def test_sequences_hold_every_id_of_odd_rows_once(spark, name, by_word):
+@pytest.mark.parametrize(
+    ("name", "by_word", "pack"),
+    [("word_bpe_49k", True, pack_with_ids), ("byte_bpe_50k", False, pack_pieces)],
+)
+def test_sequences_hold_every_id_of_odd_rows_once(spark, name, by_word, pack):
     rows = odd_documents() + [(n, prose(n % 150, 5 + n % 150)) for n in range(100, 500)]
     documents = with_clashes(table(spark, rows))
     pieces = tokens.cut_into_pieces(documents, tokenizer_file(name), 256, 2, by_word)
-    sequences = assemble_sequences(pack_pieces(pieces, 256, n_classes=128), 256).collect()
+    sequences = assemble_sequences(pack(pieces, 256, n_classes=128), 256).collect()
 
     found, expected, tokenizer = Counter(), Counter(), Tokenizer.from_file(tokenizer_file(name))
     for sequence in sequences:

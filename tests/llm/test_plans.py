@@ -102,8 +102,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, planted_tables):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
         for start in range(0, len(ids), 4096):
             piece = ids[start : start + 4096]
-            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
-            expected.append((doc_id, start, len(piece), checksum, len(ids)))
+            stored = struct.pack(f"<{len(piece)}I", *piece)
+            expected.append((doc_id, start, len(piece), zlib.crc32(stored), len(ids), stored))
     assert_rows(corpus_pipeline.run(spark, planted_tables).drop("sequence_id", "offset"), expected)
 
 
