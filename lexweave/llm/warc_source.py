@@ -12,7 +12,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -103,7 +103,8 @@ def write_warc(
     records.sparkSession.dataSource.register(WarcSource)
     known = [F.col(name).cast(kind) for name, kind in COLUMNS.items() if name in records.columns]
     writer = records.select(*known).write.format(WarcSource.name()).mode("append")
-    writer.options(compress=compress, file_bytes=file_bytes).save(folder)
+    with _active(records.sparkSession):
+        writer.options(compress=compress, file_bytes=file_bytes).save(folder)
 
 
 class WarcSource(ds.DataSource):
@@ -234,6 +235,18 @@ class WarcWriter(ds.DataSourceArrowWriter):
             yield encode_record(present, block, self.compress)
 
 
+@contextmanager
+def _active(spark: SparkSession) -> Iterator[None]:
+    """A writer looks for Python sources in its thread's active session, not in that of its rows."""
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def _schema(columns: Iterable[str]) -> str:
     return ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
 

@@ -1,6 +1,7 @@
 import gzip
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexweave.llm.page_archive import archive_pages, read_revisits, restore_pages
 from lexweave.llm.warc_format import encode_record, scan_records
-from lexweave.llm.warc_source import WarcReader, WarcWriter, read_warc
+from lexweave.llm.warc_source import WarcReader, WarcWriter, read_warc, write_warc
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, table, with_clashes
 
@@ -103,6 +104,15 @@ def test_one_query_on_a_source_does_not_filter_another(spark, tmp_path):
     assert_rows(records.where("content_length = 4").union(records), [(4,), (4,), (29,)])
 
 
+def test_any_thread_and_session_can_write_and_read(spark, tmp_path):
+    def round_trip(session):
+        write_warc(session.sql("SELECT 'resource' AS record_type, 'x' AS payload"), str(tmp_path))
+        return read_warc(session, str(tmp_path), ["record_type", "payload"]).collect()
+
+    with ThreadPoolExecutor(1) as thread:
+        assert thread.submit(round_trip, spark.newSession()).result() == [("resource", b"x")]
+
+
 def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
     html, long = "é" * 50, f"\r\n\r\nWARC/1.1\r\n{prose(1, 200_000)}"
     rows = [(5, "u5", html), (3, "u3", html), (3, "u3", html), (None, "u", html), (9, "u9", long)]
