@@ -1,12 +1,12 @@
 """Packing pieces of tokenized documents into training sequences with little padding."""
 
+import json
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_sized
-from lexweave.llm.arrays import offsets_of
 from lexweave.llm.packing_plan import Slot, plan_slots
 from lexweave.llm.tokens import ID_TYPE
 from lexweave.operators.ranking import number_rows
@@ -75,7 +75,10 @@ def assemble_sequences(packed: DataFrame, window: int) -> DataFrame:
 
 def _slot_table(spark: SparkSession, slots: list[Slot]) -> DataFrame:
     """The slots by length, each with the rank of its first piece."""
-    values = np.array(sorted(slots), np.int64).reshape(-1, len(Slot._fields))
-    columns = dict(zip(Slot._fields, values.T))
-    first_rank = offsets_of(columns["n_sequences"] * columns["repeats"])[:-1] + 1
-    return spark.createDataFrame(pa.table({**columns, "first_rank": first_rank}))
+    rows, first_rank = [], 1
+    for slot in sorted(slots):
+        rows.append([*slot, first_rank])
+        first_rank += slot.n_sequences * slot.repeats
+    row = F.explode(F.from_json(F.lit(json.dumps(rows)), "array<array<long>>")).alias("row")
+    fields = [F.col("row")[n].alias(name) for n, name in enumerate([*Slot._fields, "first_rank"])]
+    return spark.range(0, 1, 1, 1).select(row).select(fields)
