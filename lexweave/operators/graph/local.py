@@ -20,6 +20,7 @@ from lexweave.operators.joins import lookup_join
 from lexweave.operators.skew import KEY_WEIGHT, SALT, HotKeys
 from lexweave.session import (
     SHUFFLE_PARTITIONS,
+    empty_table,
     hot_key_rows,
     loop_session,
     moved_to,
@@ -226,4 +227,4 @@ class LocalWalks:
         self._session.conf.set(SHUFFLE_PARTITIONS, n_partitions)
 
     def _nothing(self, schema: str) -> Sized:
-        return Sized(self._session.createDataFrame([], schema).limit(0), 0, 0)
+        return Sized(empty_table(self._session, schema), 0, 0)

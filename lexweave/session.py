@@ -95,6 +95,11 @@ def moved_to(session: SparkSession, frame: DataFrame) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows of a DDL schema. ``createDataFrame`` would make ``spark`` the active session."""
+    return spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")
+
+
 @contextmanager
 def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexweave.session import superseded_versions
+from lexweave.session import empty_table, superseded_versions
 from lexweave.sources.folders import entry_names, is_complete, remove_own_parts, stored_bytes
 
 FULL, CHANGES = "full", "changes"
@@ -63,7 +63,7 @@ class VersionedTable:
         if versions is None:
             versions = self.live_versions()
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[each.folder for each in versions])
 
     def replace(self, tag: str, rows: DataFrame) -> None:

@@ -47,6 +47,13 @@ def test_worked_example_finds_the_triangle(spark):
     assert_rows(communities.members(sweep).select("node"), "012")
 
 
+def test_a_walk_leaves_the_active_session_and_its_settings_alone(spark):
+    adjacency, start = adjacency_of(spark, BARBELL), start_at(spark, "0")
+    before = spark.conf.getAll
+    assert pagerank.personalized(adjacency, start, Walk(epsilon=0.2)).sparkSession is spark
+    assert spark.getActiveSession() is spark and spark.conf.getAll == before
+
+
 def test_a_volume_limit_keeps_the_community_local(spark):
     sweep = barbell_sweep(spark, epsilon=1e-5)
     assert_rows(communities.members(sweep).select("node"), "012345")
