@@ -15,6 +15,7 @@ from lexweave.llm.near_dedup import Resemblance, drop_near_duplicates
 from lexweave.llm.packing import pack_with_ids
 from lexweave.llm.toxicity import drop_toxic
 from lexweave.session import moved_to, session_with
+from lexweave.sources.folders import temporary_folder
 
 # Executors keep the buffers in which texts went to Python, and here they serve stage after stage.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
@@ -70,10 +71,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each stage's result is stored as Parquet in the shared checkpoint folder, and read from there.
+    Only the last one is left in the end.
     """
-    folder = scratch_folder(spark, "corpus")
-    docs = plans.load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    docs, result = plans.load(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    with temporary_folder(spark, "stages") as between:
+        folders = [*(f"{between}/{name}" for name, _ in STAGES[:-1]), result]
+        for (_, stage), folder in zip(STAGES, folders):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+            docs = spark.read.parquet(folder)
     return docs
