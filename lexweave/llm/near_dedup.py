@@ -43,6 +43,7 @@ from lexweave.llm.meetings import MEETING, arrange_meetings, even_block_rows, si
 from lexweave.llm.words import spaced_words
 from lexweave.operators.graph.components import connected_components, local_roots
 from lexweave.operators.joins import lookup_join
+from lexweave.operators.skew import SALT, count_hot_keys
 
 SKETCH = "struct<n_shingles: long, digest: binary, registers: binary>"
 LINKS = "a long, b long"
@@ -160,10 +161,7 @@ def _links(
     """Enough verified links between the sets' nodes to connect every group."""
     members = _bucket_members(sets, resemblance)
     candidates = _with_texts(documents, sets, members.select("node").distinct())
-    spokes = members.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
-    whole = candidates.select("node", F.struct("*").alias("one"))
-    facing = spokes.join(whole, "node").join(whole.toDF("hub", "other"), "hub")
-    to_hubs = pin(facing.select("one", "other").mapInArrow(_pair_linker(resemblance), LINKS))
+    to_hubs = pin(_facing_hubs(members, candidates).mapInArrow(_pair_linker(resemblance), LINKS))
 
     block_rows = even_block_rows(documents.sparkSession, n_sets, BLOCK_ROWS)
     load = F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES)
@@ -212,6 +210,19 @@ def _with_texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> Data
     return pin(found.dropDuplicates(["node"]).join(wanted.drop("row"), "node"))
 
 
+def _facing_hubs(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate as ``one``, beside each of its hubs as ``other``.
+
+    A hub is salted by the shingles of its spokes, so a huge group is compared by many tasks.
+    """
+    spokes = members.where(F.col("node") != F.col("hub")).select("node", "hub", "n_shingles")
+    spokes = pin(spokes.distinct())
+    hot = count_hot_keys(spokes, ["hub"], F.col("n_shingles"), BLOCK_SHINGLES)
+    whole = candidates.select("node", F.struct("*").alias("one"))
+    salted = hot.split(spokes.join(whole, "node"), by=F.xxhash64("node"))
+    return salted.join(hot.copy(whole.toDF("hub", "other")), ["hub", SALT]).select("one", "other")
+
+
 def _unsettled(members: DataFrame, components: Sized) -> DataFrame:
     """The members, hubs aside, of buckets that span several components.
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -7,10 +8,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lexweave.llm import near_dedup, setsketch
 from lexweave.llm.arrays import mix, offsets_of
 from lexweave.llm.near_dedup import Resemblance, drop_near_duplicates, near_duplicates
+from lexweave.session import settings_changed
 from tests.brute_force import smallest_reachable
 from tests.compare import assert_rows
 from tests.llm import corpus
@@ -91,6 +94,23 @@ def test_a_crowd_around_the_limit_matches_brute_force(spark, monkeypatch):
     assert_rows(near_duplicates(table(spark, rows), Resemblance(3, 0.85)), expected)
 
 
+def test_a_huge_group_meets_its_hub_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    members = spark.range(2001).selectExpr("id AS node", "0L AS hub", "20L AS n_shingles")
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings_changed(spark, shuffled):
+        pairs = near_dedup._facing_hubs(members, members.drop("hub"))
+        rows = pairs.select("one.node", "other.node", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(node, 0) for node in range(1, 2001)]
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 3
+
+
+def test_salted_hubs_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    rows = [(n, reworded(prose(n % 2, 150), 1 + n % 3, n)) for n in range(100)]
+    assert_rows(near_duplicates(table(spark, rows)), brute_force(rows, 5, 80))
+
+
 def test_odd_rows_match_brute_force(spark, as_if_large):
     rows = odd_documents()
     rows += [(10, rows[3][1] + " more"), (11, prose(8, 41)), (12, prose(9, 40)), (13, "")]
