@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from lexweave.lineage import pin, pin_observed
 from lexweave.llm.arrays import as_binaries, list_sums, sorted_sets
 from lexweave.llm.documents import bounded_sample, map_texts
-from lexweave.llm.words import plain_words
+from lexweave.llm.words import words_and_stems
 
+# A word also counts cut to these lengths, so that its rare forms learn from each other.
+STEM_LENGTHS = (4, 6)
 # The distances of a gram's words from its first: bigrams, and bigrams that skip a word.
 PAIR_SHAPES = ((0, 1), (0, 2))
-# Pairs are many and rarely recur, so each counts less than a single word.
-PAIR_VALUE = 0.3
+# The value of a feature by its quarter of the hash range: words, stems, and two of pairs. Stems
+# are vague, and pairs are many and rarely recur, so each counts less than a word.
+VALUES = np.array([1.0, 0.4, 0.3, 0.3])
 # A text with more features than this is scaled down to the same Euclidean length.
 FULL_FEATURES = 600
 MAX_LOGIT = 35.0
@@ -105,11 +108,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 
 
 def hashed_grams(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct features. Words take the lower half of the range, pairs the upper."""
-    words, shift = plain_words(texts), 65 - hash_bits
-    singles = words.hashes >> shift
-    pairs = [(words.grams(shape) >> shift) + 2 ** (hash_bits - 1) for shape in PAIR_SHAPES]
-    features = np.stack([singles, *pairs], axis=1).astype(np.int32)
+    """Each text's distinct features. The range of hashes is shared out as in ``VALUES``."""
+    words, stems = words_and_stems(texts, STEM_LENGTHS)
+    quarter, shift = 2 ** (hash_bits - 2), 66 - hash_bits
+    singles = [words.hashes >> shift, *((hashes >> shift) + quarter for hashes in stems)]
+    pairs = [(words.grams(shape) >> (shift - 1)) + 2 * quarter for shape in PAIR_SHAPES]
+    features = np.stack([*singles, *pairs], axis=1).astype(np.int32)
     return sorted_sets(features.ravel(), words.offsets * features.shape[1])
 
 
@@ -172,7 +176,7 @@ def _sample_examples(
 
 
 def _values(features: np.ndarray, hash_bits: int) -> np.ndarray:
-    return np.where(features < 2 ** (hash_bits - 1), 1.0, PAIR_VALUE)
+    return VALUES[features >> (hash_bits - 2)]
 
 
 def _damping(n_features: np.ndarray | int) -> np.ndarray:

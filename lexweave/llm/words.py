@@ -77,14 +77,27 @@ def plain_words(texts: pa.Array) -> Words:
 
     In scripts without spaces every character is a word.
     """
+    return words_and_stems(texts, ())[0]
+
+
+def words_and_stems(texts: pa.Array, lengths: Sequence[int]) -> tuple[Words, list[np.ndarray]]:
+    """The ``plain_words``, and for each of the ``lengths`` the hashes of the words cut to it.
+
+    Cutting joins the inflected forms of a word in any language. A short word is its own stem.
+    """
     encoded = [f"{text} ".replace("ß", "ss").encode("utf-16-le") for text in texts.to_pylist()]
     units = FOLDED.take(np.frombuffer(b"".join(encoded), "<u2"))
     starts, ends = runs((units != 0) & (units < FIRST_UNSPACED))
     singles = np.flatnonzero(units >= FIRST_UNSPACED)
     if len(singles):
         starts, ends = np.sort(np.r_[starts, singles]), np.sort(np.r_[ends, singles + 1])
-    hashes = _hash_stretches(units.view(np.uint8), 2 * starts, 2 * (ends - starts))
-    return Words(hashes, np.searchsorted(starts, offsets_of([len(each) // 2 for each in encoded])))
+    sizes = ends - starts
+    hashes, *stems = (
+        _hash_stretches(units.view(np.uint8), 2 * starts, 2 * np.minimum(sizes, length))
+        for length in (sizes, *lengths)
+    )
+    offsets = np.searchsorted(starts, offsets_of([len(each) // 2 for each in encoded]))
+    return Words(hashes, offsets), stems
 
 
 def _hash_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

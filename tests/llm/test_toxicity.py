@@ -9,6 +9,7 @@ import pytest
 
 from lexweave.llm import toxicity
 from lexweave.llm.toxicity import Ftrl, drop_toxic, score_toxicity, train_toxicity_model
+from lexweave.llm.words import plain_words, words_and_stems
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_extras_survive, odd_documents, prose, table, with_clashes
 
@@ -63,6 +64,17 @@ def test_words_bigrams_and_skip_grams_are_learned_with_few_weights(model):
     assert len(model.features) < 300
 
 
+def test_stems_are_the_beginnings_of_words():
+    _, (stems,) = words_and_stems(pa.array(["Grumbitest, ÉCOLES!", "", "go 東京"]), [4])
+    assert np.array_equal(stems, plain_words(pa.array(["grum écol go 東 京"])).hashes)
+
+
+def test_unseen_forms_of_an_insult_are_recognized(model):
+    endings = ["grumbits", "Snarlopping", "grain", "snail"]
+    scores = model.scores(pa.array([f"{prose(5, 20)} {ending}" for ending in endings]))
+    assert (scores.to_numpy() >= 0.3).tolist() == [True, True, False, False]
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 200}, {"max_sample_bytes": 50_000}])
 def test_the_sample_is_bounded_and_independent_of_partitions(training, bound, monkeypatch):
     seen, fit = [], toxicity.fit_ftrl
