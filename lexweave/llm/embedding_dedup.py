@@ -2,13 +2,14 @@
 
 Every vector lives in its nearest cell and visits the next nearest ones, as many as the target
 recall needs. Visitors are verified against residents by their exact cosine. Tasks return counts
-and spanning trees, never the pairs.
+and spanning trees, never the pairs. Exact copies and the cores of crowds of near copies are counted
+beforehand, so that a hot group neither fills the codebooks nor has its pairs compared.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_observed
 from lexweave.llm.arrays import offsets_of, owners_of
+from lexweave.llm.crowds import Crowds
 from lexweave.llm.documents import bounded_sample
 from lexweave.llm.meetings import MEETING, arrange_meetings, even_block_rows, sides
 from lexweave.llm.multi_index import MultiIndex, borderline_partners, unit_rows
@@ -27,6 +29,7 @@ from lexweave.operators.joins import lookup_join
 
 FOUND = "node long, n_links long, root long"
 COMPARABLE = ["label", "width"]
+CARRIED = ["node", "n_copies", "embedding"]
 MIN_SIDE, MAX_SIDE = 16, 2**15
 SAMPLE_ROWS_PER_WORD = 16
 BLOCK_ROWS = 4096
@@ -39,7 +42,8 @@ class Closeness:
 
     Codebooks are fitted on a sample of at most ``max_sample_values`` numbers, and sized so that a
     cell holds about ``cell_rows`` vectors of the commonest label. Recall is measured for
-    ``n_recall_queries`` sampled vectors, by brute force against all rows.
+    ``n_recall_queries`` sampled vectors, by brute force against all rows. As many are searched
+    for crowds.
     """
 
     cosine: float = 0.98
@@ -49,6 +53,19 @@ class Closeness:
     n_recall_queries: int = 2_000
 
 
+@dataclass(frozen=True)
+class Sample:
+    """Random ``units`` as wide as the ``n_largest`` vectors of the commonest label and width.
+
+    ``kinds`` tells which are comparable, and ``is_whole`` which were neither cut nor padded.
+    """
+
+    units: np.ndarray
+    kinds: np.ndarray
+    is_whole: np.ndarray
+    n_largest: int
+
+
 @dataclass(frozen=True)
 class Search:
     """An index, the cells that each vector visits, and the share of brute-force links so found."""
@@ -76,7 +93,7 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness = Closeness
     )
     numbered = {"width": F.size("embedding"), "node": F.monotonically_increasing_id()}
     vectors, seen = pin_observed(distinct.withColumns(numbered), n_vectors=F.count("*"))
-    found = pin(_search(vectors, seen["n_vectors"], closeness))
+    found = pin(_links(vectors, seen["n_vectors"], closeness))
 
     components = connected_components(found.select("node", "root").toDF("a", "b"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -99,25 +116,21 @@ def embedding_duplicates(embeddings: DataFrame, closeness: Closeness = Closeness
     )
 
 
-def plan_search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> Search:
+def plan_search(
+    vectors: DataFrame, n_vectors: int, closeness: Closeness, drawn: Sample | None = None
+) -> Search:
     """Fit an index to distinct usable ``(label, width, embedding)`` rows, and tune the visits.
 
     The target recall must hold both for the links that brute force finds and for artificial
     partners right at the limit, since the sampled vectors may have few real ones.
     """
-    largest = vectors.groupBy(COMPARABLE).count().orderBy(F.desc("count"), "width").first()
-    limit = max(1, closeness.max_sample_values // largest.width)
-    cut = vectors.select(
-        F.xxhash64(*COMPARABLE).alias("kind"),
-        F.slice("embedding", 1, largest.width).alias("vector"),
-    )
-    drawn = bounded_sample(cut, n_vectors, limit, F.xxhash64("kind", "vector")).toArrow()
-    sample = np.vstack([unit_rows(part, largest.width) for part in drawn["vector"].chunks])
-    side = min(max(MIN_SIDE, math.isqrt(largest["count"] // closeness.cell_rows)), MAX_SIDE)
+    drawn = drawn or _draw_sample(vectors, n_vectors, closeness)
+    sample, cut = drawn.units, _cut_to(vectors, drawn.units.shape[1])
+    side = min(max(MIN_SIDE, math.isqrt(drawn.n_largest // closeness.cell_rows)), MAX_SIDE)
     index = MultiIndex.fit(sample, max(1, min(side, len(sample) // SAMPLE_ROWS_PER_WORD)))
 
     queries = sample[: closeness.n_recall_queries]
-    kinds = drawn["kind"].to_numpy()[: len(queries)]
+    kinds = drawn.kinds[: len(queries)]
     measure = partial(
         _true_ranks, index=index, queries=queries, kinds=kinds, cosine=closeness.cosine
     )
@@ -131,6 +144,23 @@ def plan_search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> Sea
     return Search(index, n_visits, 1 - counts[ranks >= n_visits].sum() / max(1, counts.sum()))
 
 
+def _draw_sample(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> Sample:
+    largest = vectors.groupBy(COMPARABLE).count().orderBy(F.desc("count"), "width").first()
+    limit, cut = closeness.max_sample_values // largest.width, _cut_to(vectors, largest.width)
+    drawn = bounded_sample(cut, n_vectors, max(1, limit), F.xxhash64("kind", "vector")).toArrow()
+    units = np.vstack([unit_rows(part, largest.width) for part in drawn["vector"].chunks])
+    is_whole = drawn["width"].to_numpy() == largest.width
+    return Sample(units, drawn["kind"].to_numpy(), is_whole, largest["count"])
+
+
+def _cut_to(vectors: DataFrame, width: int) -> DataFrame:
+    return vectors.select(_kind(), "width", F.slice("embedding", 1, width).alias("vector"))
+
+
+def _kind() -> Column:
+    return F.xxhash64(*COMPARABLE).alias("kind")
+
+
 def _is_usable() -> Column:
     # Spark sorts NaN above infinity.
     top, bottom = F.array_max("embedding"), F.array_min("embedding")
@@ -161,12 +191,58 @@ def _true_ranks(
             yield pa.record_batch({"rank": index.visit_ranks(queries[query], cells), "n": counts})
 
 
-def _search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> DataFrame:
-    """For each meeting and linked node: its links there, and the root of its tree there."""
-    spark = vectors.sparkSession
+def _links(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> DataFrame:
+    """For each core or meeting and each linked node: its links there, and its tree's root."""
     if not n_vectors:
         return vectors.select("node", "node", "node").toDF("node", "n_links", "root")
-    search = plan_search(vectors, n_vectors, closeness)
+    drawn = _draw_sample(vectors, n_vectors, closeness)
+    units, kinds = drawn.units[drawn.is_whole], drawn.kinds[drawn.is_whole]
+    crowds = Crowds.find(units, kinds, closeness.cosine, closeness.n_recall_queries)
+    if not crowds:
+        return _search(vectors, n_vectors, closeness, drawn)
+
+    placed = vectors.withColumn("place", _place_among(crowds))
+    rest, seen = pin_observed(placed.where("NOT place.in_core").drop("place"), n=F.count("*"))
+    counted = _crowd_links(placed, n_vectors, closeness.cosine)
+    return counted.union(_search(rest, seen["n"], closeness)) if seen["n"] else counted
+
+
+def _place_among(crowds: Crowds) -> Column:
+    @F.arrow_udf("struct<in_core: boolean, crowds: array<long>>")
+    def place(embeddings: pa.Array, kinds: pa.Array) -> pa.Array:
+        in_core, is_near = crowds.place(unit_rows(embeddings, crowds.width), kinds.to_numpy())
+        near = pa.ListArray.from_arrays(offsets_of(is_near.sum(axis=1)), np.nonzero(is_near)[1])
+        return pa.StructArray.from_arrays([pa.array(in_core), near], ["in_core", "crowds"])
+
+    return place("embedding", _kind())
+
+
+def _crowd_links(placed: DataFrame, n_vectors: int, cosine: float) -> DataFrame:
+    """All links of the cores: those inside by one sum, those to the rim by exact cosines."""
+    crowd, passive = F.explode("place.crowds").alias("crowd"), F.col("place.in_core")
+    near = pin(placed.select(crowd, "width", *CARRIED, passive.alias("passive")))
+    members = near.where("passive").select("crowd", "node", "n_copies")
+    cores = members.groupBy("crowd").agg(F.sum("n_copies").alias("n"), F.min("node").alias("root"))
+    n_others = (F.col("n") - F.col("n_copies")).alias("n_links")
+    inside = lookup_join(members, cores, ["crowd"]).select("node", n_others, "root")
+
+    def verify(meeting: pa.Table) -> pa.Table:
+        tally, in_core = _Tally(meeting, cosine), meeting["passive"].to_numpy()
+        for may_visit, may_host in sides(meeting):
+            hosts = np.flatnonzero(may_host & in_core)
+            for guests in _few_at_once(np.flatnonzero(may_visit & ~in_core)):
+                tally.compare(guests, hosts)
+        return tally.table()
+
+    block_rows = even_block_rows(placed.sparkSession, n_vectors, BLOCK_ROWS)
+    return inside.union(_meet(near, ["crowd"], block_rows, verify))
+
+
+def _search(
+    vectors: DataFrame, n_vectors: int, closeness: Closeness, drawn: Sample | None = None
+) -> DataFrame:
+    """The links that the index finds among the vectors."""
+    spark, search = vectors.sparkSession, plan_search(vectors, n_vectors, closeness, drawn)
     index = search.index
 
     # Of two cells, the lower visits the higher, so that a pair meets once.
@@ -182,7 +258,7 @@ def _search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> DataFra
     tiles = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / tile_cells)))
     cells = cells_of("embedding").alias("cells")
     visits = (
-        pin(vectors.select(*COMPARABLE, "node", "n_copies", "embedding", cells))
+        pin(vectors.select(*COMPARABLE, *CARRIED, cells))
         .withColumn("tile", F.explode(tiles))
         .withColumn("passive", F.floor(F.col("cells")[0] / tile_cells) != F.col("tile"))
     )
@@ -190,31 +266,51 @@ def _search(vectors: DataFrame, n_vectors: int, closeness: Closeness) -> DataFra
     def verify(meeting: pa.Table) -> pa.Table:
         return _verify(meeting, tile_cells, closeness.cosine)
 
-    seats = arrange_meetings(visits, [*COMPARABLE, "tile"], F.lit(1 / block_rows))
-    by_meeting = [*COMPARABLE, "tile", *MEETING]
-    # Rows that a join has placed by tile would otherwise stay there, a hot tile in one task.
+    return _meet(visits, [*COMPARABLE, "tile"], block_rows, verify)
+
+
+def _meet(rows: DataFrame, group: Sequence[str], block_rows: int, verify: Callable) -> DataFrame:
+    seats, by_meeting = arrange_meetings(rows, group, F.lit(1 / block_rows)), [*group, *MEETING]
+    # Rows that a join has placed by group would otherwise stay there, a hot group in one task.
     return seats.repartition(*by_meeting).groupBy(by_meeting).applyInArrow(verify, FOUND)
 
 
 def _verify(meeting: pa.Table, tile_cells: int, cosine: float) -> pa.Table:
-    units = unit_rows(meeting["embedding"].combine_chunks(), meeting["width"][0].as_py())
-    nodes, n_copies = meeting["node"].to_numpy(), meeting["n_copies"].to_numpy()
+    tally, nodes, facing = _Tally(meeting, cosine), meeting["node"].to_numpy(), sides(meeting)
     lists = meeting["cells"].combine_chunks()
     cells, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
     owners, homes = owners_of(lengths), cells[offsets_of(lengths)[:-1]]
-    n_links, roots, facing = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), sides(meeting)
     for cell in np.unique(homes[homes // tile_cells == meeting["tile"][0].as_py()]):
         callers = owners[cells == cell]
         for may_visit, may_host in facing:
-            visitors = callers[may_visit[callers]]
             hosts = np.flatnonzero(may_host & (homes == cell))
-            for start in range(0, len(visitors), ROWS_AT_ONCE):
-                guests = visitors[start : start + ROWS_AT_ONCE]
+            for guests in _few_at_once(callers[may_visit[callers]]):
                 is_due = (homes[guests, None] != cell) | (nodes[guests, None] < nodes[hosts])
-                is_link = is_due & (units[guests] @ units[hosts].T >= cosine)
-                if is_link.any():
-                    n_links[guests] += is_link @ n_copies[hosts]
-                    n_links[hosts] += n_copies[guests] @ is_link
-                    guest, host = np.nonzero(is_link)
-                    roots = local_roots(len(nodes), roots[guests[guest]], roots[hosts[host]])[roots]
-    return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
+                tally.compare(guests, hosts, is_due)
+    return tally.table()
+
+
+def _few_at_once(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + ROWS_AT_ONCE] for start in range(0, len(rows), ROWS_AT_ONCE))
+
+
+class _Tally:
+    """The verified links of one meeting, kept as counts and a spanning forest."""
+
+    def __init__(self, meeting: pa.Table, cosine: float):
+        self._units = unit_rows(meeting["embedding"].combine_chunks(), meeting["width"][0].as_py())
+        self._nodes, self._n_copies = meeting["node"].to_numpy(), meeting["n_copies"].to_numpy()
+        self._n_links, self._roots = np.zeros(len(meeting), np.int64), np.arange(len(meeting))
+        self._cosine = cosine
+
+    def compare(self, guests: np.ndarray, hosts: np.ndarray, is_due: np.ndarray | bool = True):
+        is_link = is_due & (self._units[guests] @ self._units[hosts].T >= self._cosine)
+        if is_link.any():
+            self._n_links[guests] += is_link @ self._n_copies[hosts]
+            self._n_links[hosts] += self._n_copies[guests] @ is_link
+            (guest, host), roots = np.nonzero(is_link), self._roots
+            self._roots = local_roots(len(roots), roots[guests[guest]], roots[hosts[host]])[roots]
+
+    def table(self) -> pa.Table:
+        found = {"node": self._nodes, "n_links": self._n_links, "root": self._nodes[self._roots]}
+        return pa.table(found).filter(self._n_links > 0)

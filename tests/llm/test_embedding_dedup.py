@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from lexweave.llm.crowds import Crowds
 from lexweave.llm.embedding_dedup import Closeness, embedding_duplicates, plan_search
 from lexweave.llm.multi_index import MultiIndex, borderline_partners
 from tests.brute_force import smallest_reachable
-from tests.compare import assert_rows
+from tests.compare import assert_rows, shuffled_bytes
 from tests.llm.corpus import table, with_clashes
 
 VECTORS = pa.schema(
@@ -70,6 +71,46 @@ def test_a_higher_recall_visits_more_cells_but_far_from_all(spark):
     assert loose.n_visits < strict.n_visits < strict.index.side**2 / 8
 
 
+def test_cores_are_cliques_and_all_their_other_partners_are_in_the_rim():
+    centres = np.vstack([units(3, 3), borderline_partners(units(3, 1), 0.97)])
+    vectors = centres.repeat(300, axis=0) + np.resize([0.02, 0.1, 0.2], (1200, 1)) * units(4, 1200)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    kinds = np.arange(1200) % 2
+    crowds = Crowds.find(vectors, kinds, 0.98, n_seeds=1200)
+    in_core, is_near = crowds.place(vectors, kinds)
+    is_link = (vectors @ vectors.T >= 0.98) & (kinds[:, None] == kinds)
+    assert len(crowds) == 6
+    for near in is_near.T:
+        core = near & in_core
+        assert core.sum() >= 50 and is_link[core][:, core].all()
+        assert not is_link[core][:, ~near].any()
+
+
+def test_a_crowd_with_a_rim_and_copies_matches_brute_force(spark, at_both_sizes):
+    spread = np.resize([0.02, 0.05, 0.19], (900, 1))
+    crowd = units(5, 1) + spread * units(6, 900)
+    vectors = np.vstack([crowd, crowd[:30], units(7, 300)])
+    labels = (np.arange(len(vectors)) % 5 == 0).astype(int)
+    rows = [(n, *row) for n, row in enumerate(zip(vectors.tolist(), labels.tolist()))]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
+    smallest = smallest_reachable(range(len(rows)), np.argwhere(np.triu(is_link, 1)).tolist())
+    assert_rows(
+        embedding_duplicates(table(spark, rows, VECTORS)),
+        [(n, int(is_link[n].sum()) - 1, first, n == first) for n, first in smallest.items()],
+    )
+
+
+def test_the_vectors_of_a_core_are_shuffled_only_once(spark):
+    crowd = units(8, 1) + 0.05 * units(9, 20_000)
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(crowd.tolist())], VECTORS)
+    before = shuffled_bytes(spark)
+    # The sample is shuffled too, and by default it would be all of so small a table.
+    found = embedding_duplicates(rows, Closeness(max_sample_values=crowd.size // 20))
+    assert_rows(found.groupBy("n_links", "component_id").count(), [(19_999, 0, 20_000)])
+    assert shuffled_bytes(spark) - before < 2 * crowd.nbytes
+
+
 def test_odd_vectors_link_with_nothing(spark, as_if_large):
     useless = [
         None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]
