@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -95,6 +96,10 @@ class WindowTable:
         n_windows = -(-words.counts[members] // walks.size)
         items = np.repeat(members, n_windows)
         places = np.minimum(ranges(0, n_windows) * walks.size, words.counts[items] - walks.size)
+        return cls.at(words, items, places, walks)
+
+    @classmethod
+    def at(cls, words: Words, items: np.ndarray, places: np.ndarray, walks: Walks) -> WindowTable:
         parts = walks.keys(words.hashes, words.offsets[items] + places, words.offsets[items + 1])
         keys, windows = map(np.concatenate, zip(*parts))
         order = np.argsort(keys)
@@ -118,12 +123,13 @@ class PassageIndex:
 
     For each window size, walks are added until a share ``recall`` of randomly edited items is
     found, each with all the edits allowed. Fewer edits are found more surely, and none always.
+    The share is one for all items, or one for each.
     """
 
-    def __init__(self, items: Words, min_words: int, edit_share: float, recall: float):
+    def __init__(self, items: Words, min_words: int, edit_share: float | np.ndarray, recall: float):
         self._items = items
         self._allowed = np.floor(items.counts * edit_share + 1e-9).astype(int)
-        self._pair_bits = (64 * len(items.hashes) + 1).bit_length()
+        self._pair_bits = (64 * len(np.unique(_pairs(items))) + 1).bit_length()
         self._known_pairs = np.zeros(2**self._pair_bits, bool)
         self._known_pairs[self._pair_slots(items)] = True
 
@@ -168,8 +174,7 @@ class PassageIndex:
         return np.column_stack([text, item, start, end]).tolist()
 
     def _pair_slots(self, words: Words) -> np.ndarray:
-        pairs = words.hashes[:-1] * GOLDEN + words.hashes[1:]
-        return (pairs >> (64 - self._pair_bits)).view(np.int64)
+        return (_pairs(words) >> (64 - self._pair_bits)).view(np.int64)
 
     def _enough_walks(self, members: np.ndarray, size: int, recall: float) -> tuple[Walks, float]:
         random = np.random.default_rng(size)
@@ -189,6 +194,61 @@ class PassageIndex:
         raise ValueError(f"a recall of {recall} is out of reach with so many edits")
 
 
+class PartIndex(PassageIndex):
+    """Finds the items of which a text holds only a part.
+
+    Items are cut into overlapping windows, just so long that ``part_words`` are left after all the
+    edits allowed. Any ``part_words`` consecutive words lie in one of them and are always found.
+    So are the shorter ``lines`` that have ``line_words`` or more; ``line_items`` has their items.
+    """
+
+    def __init__(
+        self,
+        items: Words,
+        lines: Words,
+        line_items: np.ndarray,
+        part_words: int,
+        line_words: int,
+        edit_share: float,
+        recall: float,
+    ):
+        width = int(part_words / (1 - edit_share))
+        stride = width - part_words + 1
+        widths = np.minimum(items.counts, width)
+        last_places = items.counts - widths
+        n_windows = np.where(items.counts > part_words, -(-last_places // stride) + 1, 0)
+        owners = owners_of(n_windows)
+        places = np.minimum(ranges(0, n_windows) * stride, last_places[owners])
+        short = np.flatnonzero((lines.counts >= line_words) & (lines.counts < part_words))
+        hashes = np.r_[
+            items.hashes[ranges(items.offsets[owners] + places, widths[owners])],
+            lines.hashes[ranges(lines.offsets[short], lines.counts[short])],
+        ]
+        counts = np.r_[widths[owners], lines.counts[short]]
+        shares = np.maximum(counts - part_words, 0) / counts
+        super().__init__(Words(hashes, offsets_of(counts)), 1, shares, recall)
+        self._wholes, self._owners = items, np.r_[owners, line_items[short]]
+
+        # A window that has only lost words at its ends still has its middle, and so these keys.
+        if len(loose := np.flatnonzero(self._allowed)):
+            walks = Walks.draw(2 * part_words - width, 1)
+            middles = WindowTable.at(self._items, loose, self._allowed[loose], walks)
+            self._tables.append((middles, 0))
+
+    def further_matches(self, texts: Words, known: Sequence[Match]) -> list[Match]:
+        """Each item not ``known`` in a text, compared as a whole around its closest part there."""
+        seen, found = {(match.text, match.item) for match in known}, []
+        for text, part, _, end in sorted(self.search(texts), key=attrgetter("distance", "end")):
+            if (text, item := int(self._owners[part])) not in seen:
+                seen.add((text, item))
+                pattern = self._wholes.of(item).tolist()
+                start = max(end - 2 * len(pattern), 0)
+                region = texts.of(text)[start : end + 2 * len(pattern)].tolist()
+                distance, length = closest_substring(pattern, region)
+                found.append(Match(text, item, distance, start + length))
+        return found
+
+
 def closest_substring(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     """The least edit distance from ``pattern`` to a stretch of ``text``, and where that first ends.
 
@@ -226,6 +286,10 @@ def _possible_starts(texts: Words, n_known: np.ndarray, size: int, n_edits: int)
     return starts[n_known[np.minimum(starts + size, text_ends) - 1] - n_known[starts] >= needed]
 
 
+def _pairs(words: Words) -> np.ndarray:
+    return words.hashes[:-1] * GOLDEN + words.hashes[1:]
+
+
 def _distinct_rows(rows: np.ndarray) -> np.ndarray:
     rows = rows[np.lexsort(rows.T[::-1])]
     return rows[np.diff(rows, axis=0, prepend=-1).any(axis=1)]

@@ -1,4 +1,4 @@
-"""Finding the documents that hold a benchmark item, verbatim or with a few words edited."""
+"""Finding the documents that hold a benchmark item or a part of one, verbatim or edited."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_sized
-from lexweave.llm.cgk import PassageIndex
+from lexweave.llm.cgk import PartIndex, PassageIndex
 from lexweave.llm.documents import attach_by_row, map_texts, row_key, unused_name, whole_text
 from lexweave.llm.words import plain_words
 from lexweave.operators.joins import union_all
@@ -27,12 +28,18 @@ class Leakage:
     Items of fewer than ``min_words`` words occur by chance and are not looked for. ``recall`` is
     the target for passages with all the edits allowed. An index covers about ``block_bytes`` of
     the benchmark, which bounds what is sent to tasks; each further block costs a pass.
+
+    Quoting, and the removal of repeated lines, leave only parts of an item. It has also leaked if
+    a text has ``part_words`` of its words in a row, or as many from a stretch with that share of
+    edits, or, verbatim, one of its lines of at least ``line_words`` words.
     """
 
     edit_share: float = 0.2
     min_words: int = 5
     recall: float = 0.99
     block_bytes: int = 2 * 2**20
+    part_words: int = 13
+    line_words: int = 8
 
 
 def find_leaks(
@@ -44,10 +51,13 @@ def find_leaks(
     edit ``distance``, and ``end_word``, the number of the document's words up to the passage's
     end. Entries are sorted, and repeated items give one. Case, punctuation and spacing do not
     count. A null or empty text holds nothing and leaks nowhere; ids may be null or repeated.
-    With a benchmark of one block, there is no shuffle.
+    Where only a part of an item is there, the distance includes the missing words. With a
+    benchmark of one block, there is no shuffle.
     """
     if not 0 <= leakage.edit_share < 0.5:
         raise ValueError("edit_share must be at least 0 and below 0.5")
+    if min(leakage.part_words, leakage.line_words) < 1:
+        raise ValueError("part_words and line_words must be at least 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     *earlier, last = _blocks(items.distinct(), leakage.block_bytes)
     if not earlier:
@@ -80,10 +90,21 @@ def _leaks_of(block: DataFrame, leakage: Leakage) -> Column:
     items = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
     item_ids, words = items["item_id"].to_pylist(), plain_words(items["text"].combine_chunks())
     index = PassageIndex(words, leakage.min_words, leakage.edit_share, leakage.recall)
+    lines = pc.split_pattern(items["text"].combine_chunks(), "\n")
+    parts = PartIndex(
+        words,
+        plain_words(lines.flatten()),
+        pc.list_parent_indices(lines).to_numpy(),
+        max(leakage.part_words, leakage.min_words),
+        max(leakage.line_words, leakage.min_words),
+        leakage.edit_share,
+        leakage.recall,
+    )
 
     def search(texts: pa.Array) -> pa.Array:
-        leaks = [[] for _ in range(len(texts))]
-        for match in index.search(plain_words(texts)):
+        leaks, searched = [[] for _ in range(len(texts))], plain_words(texts)
+        whole = index.search(searched)
+        for match in whole + parts.further_matches(searched, whole):
             leaks[match.text].append((item_ids[match.item], match.distance, match.end))
         return pa.array(leaks, pa.list_(pa.struct(LEAK_FIELDS)))
 

@@ -103,3 +103,27 @@ def test_clean_documents_stay_where_they_are(spark):
     assert_rows(kept, rows[1:])
     assert "Exchange" not in final_plan(kept)
     assert_rows(drop_contaminated(table(spark, rows), table(spark, [], ITEMS)), rows)
+
+
+@pytest.mark.parametrize("edit_share", [0, 0.2])
+def test_any_thirteen_consecutive_words_of_an_item_are_found(spark, edit_share):
+    item = prose(73, 54).split()
+    rows = [
+        (100 * n + start, f"{prose(1, 9)} {' '.join(item[start : start + n])} {prose(2, 9)}")
+        for n in (12, 13, 33)
+        for start in range(len(item) - n + 1)
+    ]
+    benchmark = table(spark, [(73, " ".join(item))], ITEMS)
+    found = find_leaks(table(spark, rows), benchmark, Leakage(edit_share))
+    assert_rows(
+        found.selectExpr("doc_id", "inline(leaks)").drop("end_word"),
+        [(n, 73, min(distance_table(item, text.split()))) for n, text in rows if n >= 1300],
+    )
+
+
+def test_an_edited_part_of_an_item_is_found(spark):
+    part = prose(73, 90).split()[20:55]
+    part[7::8] = ["changed"] * 4
+    rows = [(1, f"{prose(1, 20)} {' '.join(part)} {prose(2, 20)}"), (2, prose(2, 50))]
+    kept = drop_contaminated(table(spark, rows), table(spark, [(73, prose(73, 90))], ITEMS))
+    assert_rows(kept, rows[1:])

@@ -107,6 +107,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, planted_tables):
     assert_rows(corpus_pipeline.run(spark, planted_tables).drop("sequence_id", "offset"), expected)
 
 
+def test_what_line_dedup_leaves_of_an_item_is_not_packed(spark, tmp_path):
+    lengths = {1: (33, 18, 3), 2: (4, 30, 9)}
+    items = {n: "\n".join(prose(100 * n + k, k) for k in each) for n, each in lengths.items()}
+    holders = [(n, f"{prose(n, 40)} {items[n % 2 + 1]} {prose(n + 50, 40)}") for n in range(6)]
+    documents = [*holders, (9, prose(9, 80))]
+    tables = write_tables(tmp_path, documents=documents, benchmark=items.items())
+    assert_rows(corpus_pipeline.run(spark, tables).select("doc_id"), [(9,)])
+
+
 def test_stages_pass_odd_rows_and_extra_columns_on(spark, planted_tables, tmp_path):
     rows = odd_documents()
     documents = with_clashes(table(spark, rows)).withColumn("n_chars", F.lit(None).cast("long"))
