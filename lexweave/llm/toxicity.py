@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_observed
-from lexweave.llm.arrays import as_binaries, list_sums, sorted_sets
+from lexweave.llm.arrays import (
+    as_binaries,
+    list_sums,
+    offsets_of,
+    owners_of,
+    ranges,
+    slices,
+    sorted_sets,
+)
 from lexweave.llm.documents import bounded_sample, map_texts
 from lexweave.llm.words import words_and_stems
 
@@ -30,6 +38,9 @@ PAIR_SHAPES = ((0, 1), (0, 2))
 VALUES = np.array([1.0, 0.4, 0.3, 0.3])
 # A text with more features than this is scaled down to the same Euclidean length.
 FULL_FEATURES = 600
+# About the most words whose features are not scaled down. Longer texts are also scored in windows
+# of this length, each of which shares half its words with the next.
+WINDOW_WORDS = 128
 MAX_LOGIT = 35.0
 TRANSFER_BYTES = 8 * 2**20
 
@@ -54,12 +65,16 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero weights of at most ``2 ** hash_bits`` features."""
+    """The non-zero weights of at most ``2 ** hash_bits`` features.
+
+    ``clean_deviation`` is how much the sum of weights varies between windows of clean text.
+    """
 
     hash_bits: int
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    clean_deviation: float = 0.0
 
     @cached_property
     def _table(self) -> np.ndarray:
@@ -68,9 +83,36 @@ class ToxicityModel:
         return table
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        features, offsets = hashed_grams(texts, self.hash_bits)
+        """Each text's score as a whole or by its worst window, whichever is higher."""
+        grams, offsets = _grams_by_word(texts, self.hash_bits)
+        # Windows come first, because making sets of the whole texts sorts the features in place.
+        worst = self._worst_windows(grams, offsets)
+        whole = self._evidence(*_feature_sets(grams, offsets))
+        return pa.array(_sigmoid(self.intercept + np.maximum(whole, worst)))
+
+    def _evidence(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         sums = list_sums(self._table[features].astype(np.float64), offsets)
-        return pa.array(_sigmoid(self.intercept + sums * _damping(np.diff(offsets))))
+        return sums * _damping(np.diff(offsets))
+
+    def _worst_windows(self, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The most evidence in a window of each long text, less what clean text reaches by chance.
+
+        The largest of n noisy sums lies about ``sqrt(2 * log(n))`` deviations above their mean.
+        Without that allowance, clean texts would be rejected for their length. The mean is the
+        text's own, but at most 0, so that abuse throughout a text is no excuse.
+        """
+        counts, stride = np.diff(offsets), WINDOW_WORDS // 2
+        last_places = counts - WINDOW_WORDS
+        n_windows = np.where(last_places > 0, -(-last_places // stride) + 1, 0)
+        owners = owners_of(n_windows)
+        starts = offsets[owners] + np.minimum(ranges(0, n_windows) * stride, last_places[owners])
+        sizes = np.full(len(starts), WINDOW_WORDS)
+        evidence = self._evidence(*_feature_sets(grams[ranges(starts, sizes)], offsets_of(sizes)))
+        means = np.minimum(np.bincount(owners, evidence)[owners] / n_windows[owners], 0)
+        chance = means + self.clean_deviation * np.sqrt(2 * np.log(n_windows[owners]))
+        worst = np.full(len(counts), -np.inf)
+        np.maximum.at(worst, owners, evidence - np.maximum(chance, 0))
+        return worst
 
 
 def train_toxicity_model(
@@ -90,14 +132,15 @@ def train_toxicity_model(
     features = np.flatnonzero(weights[:-1])
     # The sample may favour the rare class, so its odds give way to those of all labels.
     intercept = float(weights[-1]) + math.log(n_labelled[True] / n_labelled[False])
-    return ToxicityModel(settings.hash_bits, features, weights[features], intercept)
+    model = ToxicityModel(settings.hash_bits, features, weights[features], intercept)
+    return _calibrated(model, [examples[number] for number in np.flatnonzero(~toxic)])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with a ``score`` from 0 to 1, which replaces any column of that name.
 
-    The score depends on the whole text and on nothing else. Null and empty texts score at most
-    the share of toxic labels. There is no shuffle.
+    The score depends on the whole text and on nothing else, and a toxic passage counts amid clean
+    text too. Null and empty texts score at most the share of toxic labels. There is no shuffle.
     """
     return documents.withColumn("score", map_texts(model.scores, "double"))
 
@@ -109,12 +152,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
 
 def hashed_grams(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features. The range of hashes is shared out as in ``VALUES``."""
-    words, stems = words_and_stems(texts, STEM_LENGTHS)
-    quarter, shift = 2 ** (hash_bits - 2), 66 - hash_bits
-    singles = [words.hashes >> shift, *((hashes >> shift) + quarter for hashes in stems)]
-    pairs = [(words.grams(shape) >> (shift - 1)) + 2 * quarter for shape in PAIR_SHAPES]
-    features = np.stack([*singles, *pairs], axis=1).astype(np.int32)
-    return sorted_sets(features.ravel(), words.offsets * features.shape[1])
+    return _feature_sets(*_grams_by_word(texts, hash_bits))
 
 
 def fit_ftrl(
@@ -175,6 +213,30 @@ def _sample_examples(
     return examples, np.array([row.toxic for row in rows], bool), n_labelled
 
 
+def _calibrated(model: ToxicityModel, clean: Sequence[np.ndarray]) -> ToxicityModel:
+    """Take a clean window to be ``FULL_FEATURES`` independent features of the clean examples.
+
+    Short examples are joined first, because a feature that they share counts once in a window.
+    """
+    groups = slices(np.array([len(grams) for grams in clean]), FULL_FEATURES)
+    joined = (np.unique(np.concatenate(clean[group])) for group in groups)
+    squares = [np.square(model._table[grams]).mean() for grams in joined if len(grams)]
+    return replace(model, clean_deviation=math.sqrt(FULL_FEATURES * np.mean(squares or [0])))
+
+
+def _grams_by_word(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of features for each word, and the row at which each text starts."""
+    words, stems = words_and_stems(texts, STEM_LENGTHS)
+    quarter, shift = 2 ** (hash_bits - 2), 66 - hash_bits
+    singles = [words.hashes >> shift, *((hashes >> shift) + quarter for hashes in stems)]
+    pairs = [(words.grams(shape) >> (shift - 1)) + 2 * quarter for shape in PAIR_SHAPES]
+    return np.stack([*singles, *pairs], axis=1).astype(np.int32), words.offsets
+
+
+def _feature_sets(grams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return sorted_sets(grams.ravel(), offsets * grams.shape[1])
+
+
 def _values(features: np.ndarray, hash_bits: int) -> np.ndarray:
     return VALUES[features >> (hash_bits - 2)]
 

@@ -75,6 +75,20 @@ def test_unseen_forms_of_an_insult_are_recognized(model):
     assert (scores.to_numpy() >= 0.3).tolist() == [True, True, False, False]
 
 
+@pytest.mark.parametrize("n_words", [2_000, 5_000, 200_000])
+def test_clean_words_do_not_drown_a_toxic_passage(model, n_words):
+    clean, abuse = prose(7, n_words).split(), ["grumbit", prose(8, 10), "snarlop"]
+    texts = [clean[:place] + abuse + clean[place:] for place in (0, 1023, n_words)]
+    scores = model.scores(pa.array(map(" ".join, [*texts, clean])))
+    assert (scores.to_numpy() >= 0.3).tolist() == [True, True, True, False]
+
+
+def test_a_long_varied_text_with_insults_throughout_is_toxic(model):
+    words = prose(7, 200_000).split()
+    words[::64] = [("grumbit", "snarlop")[n % 2] for n in range(len(words) // 64)]
+    assert model.scores(pa.array([" ".join(words)]))[0].as_py() >= 0.9
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 200}, {"max_sample_bytes": 50_000}])
 def test_the_sample_is_bounded_and_independent_of_partitions(training, bound, monkeypatch):
     seen, fit = [], toxicity.fit_ftrl
