@@ -37,11 +37,15 @@ UNITS_PER_BIT = 2**24
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An ASCII alphabet, and the ``bits`` per character from which a ``window`` of it is random."""
+    """An ASCII alphabet, and the ``bits`` per character from which a ``window`` of it is random.
+
+    The window must also hold ``of_each_case`` capitals and as many small letters.
+    """
 
     alphabet: str
     window: int
     bits: float
+    of_each_case: int = 0
 
 
 # Each limit is reached by at least 98 in 100 random windows.
@@ -51,6 +55,10 @@ CLASSES = (
     CharacterClass(string.ascii_lowercase + string.digits, window=24, bits=3.65),
     CharacterClass(string.ascii_letters + string.digits, window=20, bits=3.65),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=32, bits=4.25),
+    # In so short a window, paths and names with underscores are as varied as keys, but of one case.
+    CharacterClass(
+        string.ascii_letters + string.digits + "+/_-", window=20, bits=3.65, of_each_case=2
+    ),
 )
 
 
@@ -143,13 +151,21 @@ def _random_candidates(
     owners = owners_of(ends - starts + 1)
     is_random = np.zeros(len(starts), bool)
     for each in classes:
-        strangers = offsets_of(~_is_in(each.alphabet, symbols))
-        is_pure = strangers[each.window :] == strangers[: -each.window]
-        windows = np.flatnonzero(is_pure & (sliding_entropy(symbols, each.window) >= each.bits))
+        fits = _window_counts(each.alphabet, symbols, each.window) == each.window
+        if each.of_each_case:
+            for letters in (string.ascii_uppercase, string.ascii_lowercase):
+                fits &= _window_counts(letters, symbols, each.window) >= each.of_each_case
+        windows = np.flatnonzero(fits & (sliding_entropy(symbols, each.window) >= each.bits))
         is_random[owners[windows]] = True
     return starts[is_random], ends[is_random]
 
 
+def _window_counts(alphabet: str, codes: np.ndarray, window: int) -> np.ndarray:
+    """How many characters of each full window belong to the alphabet."""
+    running = offsets_of(_is_in(alphabet, codes))
+    return running[window:] - running[:-window]
+
+
 def _is_in(alphabet: str, codes: np.ndarray) -> np.ndarray:
     members = np.zeros(256, bool)
     members[list(alphabet.encode("ascii"))] = True

@@ -67,12 +67,24 @@ def test_random_keys_of_each_class_are_found(alphabet):
     assert sum(scan(f"🙂 see {key}.") == [("entropy", 6, 46)] for key in keys) >= 198
 
 
+@pytest.mark.parametrize("marks", ["+/", "-_"])
+@pytest.mark.parametrize("length", range(20, 32))
+def test_short_base64_keys_are_found(marks, length):
+    alphabet = string.ascii_letters + string.digits + marks
+    keys = ["".join(random.Random(seed).choices(alphabet, k=length)) for seed in range(2000)]
+    found = scan_texts(pa.array([f"see {key}." for key in keys]), CLASSES, AllowList()).to_pylist()
+    places = [[(span["start"], span["end"]) for span in spans] for spans in found]
+    assert places.count([(4, 4 + length)]) >= 0.98 * len(keys)
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
         "thequickbrownfoxjumpsoverthelazydog",
         "AbstractSingletonProxyFactoryBean2",
         "/usr/local/share/doc/python3-numpy/changelog_2024",
+        "is_saved_by_python_writer",
+        "BINARY_OP_MULTIPLY_FLOAT",
         "3f2b8c1e-9d4a-4e7b-a6c5-0f1d2e3c4b5a",
         f"sha384-{KEY}",
         f"data:image/png;base64,{KEY}",
