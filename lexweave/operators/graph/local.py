@@ -53,7 +53,8 @@ class LocalWalks:
     """Independent walks, told apart by the columns ``run``, on the links that they have reached.
 
     ``mass`` bounds the sum of a run's absolute residuals. A node with more than ``mass / epsilon``
-    edges can never push, so its links are not kept.
+    edges can never push, so its links are not kept. A run from a single start has a mass of 1, and
+    so a size that the walk's settings bound. Only such a run is left to one task.
     """
 
     def __init__(self, adjacency: DataFrame, walk: Walk, mass: float, run: Sequence[str] = ()):
@@ -61,6 +62,7 @@ class LocalWalks:
             raise ValueError("a personalized walk needs an epsilon above 0")
         self._adjacency, self._walk, self._run = adjacency, walk, list(run)
         self._max_degree = math.ceil(mass / walk.epsilon) + 1
+        self._run_fits_task = bool(run) and mass <= 1
         self._home, self._session = adjacency.sparkSession, loop_session(adjacency.sparkSession, 1)
         self._part_edges = hot_key_rows(self._home)
         self._degrees = self._nothing("node string, degree long")
@@ -136,13 +138,17 @@ class LocalWalks:
         return self._links.is_small and self._degrees.is_small
 
     def _advance(self, state: DataFrame, n_steps: int, hot: HotKeys) -> DataFrame:
-        """With broadcast links, a run stays in its partition. Else only restless rows move."""
+        """With broadcast links, a run from one start stays in its partition.
+
+        Wider runs shuffle their messages by run and node. Without broadcast links, only restless
+        rows move to them.
+        """
         state = state.withColumns(self._blank_notes)
         tables = [self._degrees, self._links]
         tables = [table.hinted() if self._is_small else hot.copy(table.frame) for table in tables]
         tables = [table.withColumnRenamed("node", "sender") for table in tables]
         if self._is_small:
-            state = state.repartition(*self._run) if self._run else state
+            state = state.repartition(*self._run) if self._run_fits_task else state
             for _ in range(n_steps):
                 state = self._push(state, *tables, ["sender"])
             return state

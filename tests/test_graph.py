@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexweave.operators.graph import communities, components, pagerank
 from lexweave.operators.graph.links import Links
+from lexweave.operators.graph.local import LocalWalks
 from lexweave.operators.graph.push import NotConverged, Pusher, Walk
 from lexweave.operators.graph.structure import edges
 from lexweave.operators.skew import SALT, HotKeys
@@ -115,6 +116,24 @@ def test_a_page_behind_a_hub_is_salted_by_the_runs_that_reach_it(spark, monkeypa
     assert max(loads["hub"]) <= 100 and max(loads["x"]) <= 100
 
 
+def test_the_walk_of_one_label_is_spread_over_tasks(spark, monkeypatch):
+    loads, settle = [], LocalWalks.settle
+
+    def record(walks, state):
+        settled = settle(walks, state)
+        loads.extend(n for _, n in settled.groupBy(F.spark_partition_id()).count().collect())
+        return settled
+
+    monkeypatch.setattr(LocalWalks, "settle", record)
+    ring = spark.range(20_000).selectExpr(
+        "string(id) AS src", "array(string((id + 1) % 20000)) AS targets"
+    )
+    pages = ring.selectExpr("src AS doc_id", "array('A') AS labels")
+    labelled = pagerank.propagate_labels(ring, pages, "A", Walk(epsilon=0.3))
+    assert_rows(labelled.select("label", F.round("p", 9)).distinct(), [("A", 0.7599)])
+    assert sum(loads) == 20_000 and max(loads) < 10_000
+
+
 def test_what_a_walk_never_reaches_is_never_shuffled(spark):
     near = adjacency_of(spark, BARBELL)
     far = spark.range(100, 200_000).selectExpr("string(id)", "array(string(id + 1), uuid())")
