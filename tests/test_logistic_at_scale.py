@@ -29,3 +29,8 @@ def assert_no_broadcast(plans):
 def test_ordered_steps_never_broadcast_the_model(documents, plans):
     trainer(documents, training.OrderedSgd()).train()
     assert_no_broadcast(plans)
+
+
+def test_shuffled_steps_never_broadcast_the_model(documents, plans):
+    trainer(documents, training.ShuffledSgd()).train()
+    assert_no_broadcast(plans)
