@@ -39,3 +39,8 @@ def test_shuffled_steps_never_broadcast_the_model(documents, plans):
 def test_a_likelihood_trace_never_broadcasts_the_model(documents, plans):
     trainer(documents, training.BatchGradient()).trace()
     assert_no_broadcast(plans)
+
+
+def test_traced_training_never_broadcasts_the_model(documents, plans):
+    trainer(documents, training.OrderedSgd()).train_traced()
+    assert_no_broadcast(plans)
