@@ -44,3 +44,9 @@ def test_a_likelihood_trace_never_broadcasts_the_model(documents, plans):
 def test_traced_training_never_broadcasts_the_model(documents, plans):
     trainer(documents, training.OrderedSgd()).train_traced()
     assert_no_broadcast(plans)
+
+
+def test_a_further_epoch_never_broadcasts_the_model(documents, plans):
+    learner = trainer(documents, training.OrderedSgd())
+    learner.update(learner.train().weights, epoch=3)
+    assert_no_broadcast(plans)
