@@ -1,7 +1,8 @@
 """PageRank from some pages, at a cost that follows the part of the graph which they reach.
 
 The graph itself is only ever scanned and filtered. Steps run on the links fetched so far, and
-go back for more when a walk is about to leave them.
+go back for more when a walk is about to leave them. Walks from many pages that come to cover much
+of the graph go on as ``BlockWalks``.
 """
 
 import math
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from lexweave.functions.numeric import sum_or_zero
 from lexweave.lineage import Sized, pin_afresh, pin_measured, pin_sized
-from lexweave.operators.graph.links import MESSAGES_PER_TASK, short_rows
+from lexweave.operators.graph.blocks import BlockWalks
+from lexweave.operators.graph.links import MESSAGES_PER_ROW, MESSAGES_PER_TASK, short_rows
 from lexweave.operators.graph.push import NotConverged, Walk, steps_to_plan
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.skew import KEY_WEIGHT, SALT, HotKeys
@@ -27,8 +29,6 @@ from lexweave.session import (
     partitions_for,
 )
 
-# A row of state typically sends or becomes this many in the next steps.
-MESSAGES_PER_ROW = 10
 # A new node with this many times the pressure to push will soon make further new nodes push.
 SPREADING_PRESSURE = 4
 # Walks that have reached over a few nodes and this share of the graph get all of it, which spares
@@ -54,7 +54,8 @@ class LocalWalks:
 
     ``mass`` bounds the sum of a run's absolute residuals. A node with more than ``mass / epsilon``
     edges can never push, so its links are not kept. A run from a single start has a mass of 1, and
-    so a size that the walk's settings bound. Only such a run is left to one task.
+    so a size that the walk's settings bound. Only such a run is left to one task. Wider runs are
+    told apart by one integer column at most.
     """
 
     def __init__(self, adjacency: DataFrame, walk: Walk, mass: float, run: Sequence[str] = ()):
@@ -98,9 +99,11 @@ class LocalWalks:
         start = pin_sized(state)
         self._resize(start.n_rows)
         state, done, planned = moved_to(self._session, start.frame), 0, 1
-        outlook = self._look_around(state.withColumns(self._blank_notes))
+        outlook, n_rows = self._look_around(state.withColumns(self._blank_notes)), start.n_rows
         highest_notes = {name: F.max(name) for name in self._blank_notes}
         while True:
+            if self._needs_blocks:
+                return self._settle_in_blocks(state, n_rows, done)
             # The last step may be one that only shows that nothing moves any more.
             planned = min(planned if self._is_small else 1, self._walk.max_steps + 1 - done)
             store = pin_measured if self._is_small else pin_afresh
@@ -111,7 +114,7 @@ class LocalWalks:
             after = self._look_around(trial.frame) if is_due else Outlook(outlook.hot, 0, 0)
             if after.missed > limit:
                 continue
-            state, outlook, done = trial.frame, after, done + planned
+            state, n_rows, outlook, done = trial.frame, trial.n_rows, after, done + planned
             if (seen["pressure"] or 0) <= limit:
                 return moved_to(self._home, state.drop(*self._blank_notes))
             if done > self._walk.max_steps:
@@ -121,6 +124,8 @@ class LocalWalks:
 
     def with_targets(self, pushed: DataFrame) -> DataFrame:
         """Each row whose ``node`` has pushed, beside every row of that node's ``targets``."""
+        if self._needs_blocks:
+            return pushed.join(short_rows(self._adjacency).hint("merge"), "node")
         degrees, links = (
             table.view(lambda rows: moved_to(self._home, rows))
             for table in (self._degrees, self._links)
@@ -137,6 +142,17 @@ class LocalWalks:
     def _is_small(self) -> bool:
         return self._links.is_small and self._degrees.is_small
 
+    @property
+    def _needs_blocks(self) -> bool:
+        return self._has_all_links and not self._run_fits_task
+
+    def _settle_in_blocks(self, state: DataFrame, n_rows: int, done: int) -> DataFrame:
+        limit, run = self._walk.threshold, F.col(*self._run) if self._run else F.lit(0)
+        walks = BlockWalks.of(self._adjacency, state.withColumn("run", run), n_rows)
+        settled = walks.settle(self._walk, lambda n_steps, p, r, pressure: pressure / limit, done)
+        keys = [F.col("run").alias(name) for name in self._run]
+        return moved_to(self._home, settled.select(*keys, "node", "p", "r"))
+
     def _advance(self, state: DataFrame, n_steps: int, hot: HotKeys) -> DataFrame:
         """With broadcast links, a run from one start stays in its partition.
 
@@ -194,11 +210,16 @@ class LocalWalks:
         return Outlook(hot, *self._fetch(new))
 
     def _fetch(self, new: Sized) -> tuple[float, float]:
-        """Add the links of new nodes. Returns their highest pressure ``before`` and ``now``."""
+        """Add the links of new nodes. Returns their highest pressure ``before`` and ``now``.
+
+        Walks that go on in blocks fetch nothing, so that any pressure must be assumed.
+        """
         adjacency, known = self._adjacency, moved_to(self._home, self._links.frame)
         n_reached = self._degrees.n_rows + new.n_rows
         if n_reached > FEW_NODES and n_reached > WHOLE_GRAPH_SHARE * self._n_graph_rows:
             self._has_all_links, known = True, known.limit(0)
+            if self._needs_blocks:
+                return math.inf, math.inf
         else:
             sources = new.view(lambda rows: moved_to(self._home, rows.select("node").toDF("src")))
             adjacency = lookup_join(adjacency, sources, ["src"], "left_semi")
