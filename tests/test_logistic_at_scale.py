@@ -55,3 +55,8 @@ def test_a_further_epoch_never_broadcasts_the_model(documents, plans):
 def test_models_side_by_side_are_never_broadcast(documents, plans):
     trainer(documents, training.ShuffledSgd()).train_each([0.01, 1.0])
     assert_no_broadcast(plans)
+
+
+def test_batch_steps_never_broadcast_the_model(documents, plans):
+    trainer(documents, training.BatchGradient()).train()
+    assert_no_broadcast(plans)
