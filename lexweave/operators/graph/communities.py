@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexweave.functions.hints import once
 from lexweave.lineage import pin
-from lexweave.operators.graph.pagerank import by_descending_score, personalized_runs
+from lexweave.operators.graph.pagerank import personalized_runs
 from lexweave.operators.graph.push import Walk
 from lexweave.operators.joins import lookup_join
 
@@ -21,24 +21,10 @@ def sweep(adjacency: DataFrame, starts: DataFrame, walk: Walk) -> DataFrame:
     adds its degree to the volume. To the boundary it adds -1 for each edge to an earlier node and
     +1 for each other edge, which counts the edges that leave the prefix if links go both ways.
     """
-    of_run = Window.partitionBy("start_node")
-    ranking = of_run.orderBy(F.col("node") != F.col("start_node"), *by_descending_score())
-    # Every node also lists itself, in first place, which tells the edges into it what rank it has.
-    end = F.posexplode(F.array_prepend("targets", F.col("node"))).alias("place", "end")
-    is_edge, rank = F.col("place") > 0, F.col("rank")
-    end_rank = F.max(F.when(~is_edge, rank)).over(Window.partitionBy("start_node", "end"))
-    so_far = of_run.orderBy("rank")
-    state, walks = personalized_runs(adjacency, starts, walk)
+    so_far = Window.partitionBy("start_node").orderBy("rank")
     return pin(
-        walks.with_targets(state.where(F.col("p") > 0))
-        .withColumn("rank", F.dense_rank().over(ranking))
-        .select("start_node", "rank", "node", "p", end)
-        .withColumn("end_rank", end_rank)
-        .groupBy("start_node", "rank", "node", "p")
-        .agg(
-            F.count_if(is_edge).alias("degree"),
-            F.count_if(F.col("end_rank") < rank).alias("n_back"),
-        )
+        personalized_runs(adjacency, starts, walk)
+        .rankings()
         .select(
             "start_node",
             "rank",

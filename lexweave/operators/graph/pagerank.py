@@ -3,21 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_observed, pin_sized
+from lexweave.operators.graph.batches import BatchedWalks
 from lexweave.operators.graph.links import Links
 from lexweave.operators.graph.local import LocalWalks
-from lexweave.operators.graph.push import Pusher, Walk
+from lexweave.operators.graph.push import SCORE_DECIMALS, Pusher, Walk
 from lexweave.operators.graph.structure import edges
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import label_array
 from lexweave.operators.ranking import top_rows
 from lexweave.session import moved_to
 
-# Scores are compared at this many decimals, so that symmetric nodes tie despite rounding.
-SCORE_DECIMALS = 12
+# The scores of different labels are compared at this many decimals.
 LABEL_SCORE_DECIMALS = 9
 
 
@@ -28,23 +28,57 @@ def push_once(adjacency: DataFrame, state: DataFrame, walk: Walk) -> DataFrame:
     return moved_to(state.sparkSession, pin(pushed))
 
 
+class FewWalks:
+    """What ``BatchedWalks`` gives, for walks that are too few or too large for batches."""
+
+    def __init__(self, adjacency: DataFrame, starts: DataFrame, walk: Walk):
+        self._runs = starts.select("start_node", F.col("start_node").alias("node"))
+        self._walks = LocalWalks(adjacency, walk, mass=1, run=["start_node"])
+
+    def states(self, pushed_only: bool) -> DataFrame:
+        settled = self._walks.settle(_unsettled(self._runs))
+        return settled.where(F.col("p") > 0) if pushed_only else settled
+
+    def rankings(self) -> DataFrame:
+        of_run = Window.partitionBy("start_node")
+        ranking = of_run.orderBy(F.col("node") != F.col("start_node"), *by_descending_score())
+        # Every node also lists itself, in first place, which tells the edges into it its rank.
+        end = F.posexplode(F.array_prepend("targets", F.col("node"))).alias("place", "end")
+        is_edge, rank = F.col("place") > 0, F.col("rank")
+        end_rank = F.max(F.when(~is_edge, rank)).over(Window.partitionBy("start_node", "end"))
+        return (
+            self._walks.with_targets(self.states(pushed_only=True))
+            .withColumn("rank", F.dense_rank().over(ranking))
+            .select("start_node", "rank", "node", "p", end)
+            .withColumn("end_rank", end_rank)
+            .groupBy("start_node", "rank", "node", "p")
+            .agg(
+                F.count_if(is_edge).alias("degree"),
+                F.count_if(F.col("end_rank") < rank).alias("n_back"),
+            )
+        )
+
+
 def personalized_runs(
     adjacency: DataFrame, starts: DataFrame, walk: Walk
-) -> tuple[DataFrame, LocalWalks]:
-    """The result of ``personalized``, together with the links that it has fetched."""
-    runs = starts.select("start_node", F.col("start_node").alias("node")).distinct()
-    walks = LocalWalks(adjacency, walk, mass=1, run=["start_node"])
-    return walks.settle(_unsettled(runs)), walks
+) -> BatchedWalks | FewWalks:
+    """A walk from each distinct ``start_node``, in the form that suits their number and size."""
+    distinct = pin_sized(starts.select("start_node").distinct())
+    batched = BatchedWalks.if_worthwhile(adjacency, distinct, walk)
+    return batched or FewWalks(adjacency, distinct.frame, walk)
 
 
-def personalized(adjacency: DataFrame, starts: DataFrame, walk: Walk) -> DataFrame:
+def personalized(
+    adjacency: DataFrame, starts: DataFrame, walk: Walk, pushed_only: bool = False
+) -> DataFrame:
     """``p`` and ``r`` of every ``node`` that each distinct ``start_node`` reaches.
 
     ``p`` is 0 where a node never pushed. All starts advance in the same Spark stages. The nodes
     that push for one start have fewer than ``1 / (alpha * epsilon)`` edges in all, so the rows
     per start are bounded by the walk's settings, whatever the size of the graph.
+    ``pushed_only`` leaves out the far more numerous nodes that only received something.
     """
-    return personalized_runs(adjacency, starts, walk)[0]
+    return personalized_runs(adjacency, starts, walk).states(pushed_only)
 
 
 def sample_around(
@@ -69,7 +103,7 @@ def by_descending_score() -> list:
 
 def related_pages(adjacency: DataFrame, requests: DataFrame, walk: Walk, k: int) -> DataFrame:
     """For each ``request_id``, the ``k`` best scored pages other than its ``start_node``."""
-    scored = personalized(adjacency, requests, walk).where("p > 0 AND node != start_node")
+    scored = personalized(adjacency, requests, walk, pushed_only=True).where("node != start_node")
     best = top_rows(scored.drop("r"), by_descending_score(), k, ["start_node"])
     return lookup_join(requests, best, ["start_node"]).select("request_id", "rank", "node", "p")
 

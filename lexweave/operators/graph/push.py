@@ -19,6 +19,9 @@ from lexweave.operators.graph.links import Links
 # Keeps a residual that equals the threshold, but for rounding, from pushing.
 THRESHOLD_SLACK = 1e-15
 
+# Scores are compared at this many decimals, so that symmetric nodes tie despite rounding.
+SCORE_DECIMALS = 12
+
 MIN_STEPS_PER_CHECKPOINT = 3
 MAX_STEPS_PER_CHECKPOINT = 8
 
@@ -59,6 +62,11 @@ class Walk:
     def threshold(self) -> float:
         return self.epsilon + THRESHOLD_SLACK if self.epsilon else 0.0
 
+    @property
+    def max_edges(self) -> float:
+        """A bound on the edges of all nodes that push in a walk from one start."""
+        return 1 / (self.alpha * self.epsilon) if self.epsilon else math.inf
+
     @property
     def pressure(self) -> Column:
         """The residual per edge of a row with ``r`` and ``degree``; null without edges."""

@@ -5,8 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from lexweave.operators.graph import blocks, local, pagerank
-from lexweave.operators.graph.push import Walk
+from lexweave.operators.graph import batches, blocks, communities, local, pagerank
+from lexweave.operators.graph.push import NotConverged, Walk
 from tests import brute_force, test_graph
 from tests.compare import assert_rows, rows_of, shuffled_bytes
 from tests.test_graph import BARBELL, adjacency_of
@@ -64,3 +64,27 @@ def test_label_walks_in_blocks_equal_plain_pushing(spark, in_many_blocks, at_bot
                 best[node] = (node, label, p)
     labelled = pagerank.propagate_labels(adjacency_of(spark, targets), documents, "AB", walk)
     assert_rows(labelled, best.values())
+
+
+def test_batches_of_walks_equal_plain_pushing(spark, at_both_sizes):
+    targets, walk = random_graph(40), Walk(epsilon=0.004)
+    starts = [*targets, "leaf", "unknown"]
+    expected = [
+        (start, node, *amounts)
+        for start in starts
+        for node, amounts in pushed(targets, [start], walk).items()
+    ]
+    adjacency, requests = adjacency_of(spark, targets), requests_for(spark, starts * 2)
+    assert_rows(pagerank.personalized(adjacency, requests, walk), expected)
+
+
+def test_batches_fail_only_if_the_step_limit_comes_before_convergence(spark):
+    adjacency, requests = adjacency_of(spark, BARBELL), requests_for(spark, "05")
+    assert pagerank.personalized(adjacency, requests, Walk(epsilon=0.01, max_steps=7)).count() == 12
+    with pytest.raises(NotConverged):
+        pagerank.personalized(adjacency, requests, Walk(epsilon=0.01, max_steps=6))
+
+
+def test_walks_too_large_for_a_batch_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(batches, "EDGES_PER_BATCH", 1)
+    test_graph.test_a_page_behind_a_hub_is_salted_by_the_runs_that_reach_it(spark, monkeypatch)
