@@ -88,3 +88,18 @@ def test_batches_fail_only_if_the_step_limit_comes_before_convergence(spark):
 def test_walks_too_large_for_a_batch_are_salted(spark, monkeypatch):
     monkeypatch.setattr(batches, "EDGES_PER_BATCH", 1)
     test_graph.test_a_page_behind_a_hub_is_salted_by_the_runs_that_reach_it(spark, monkeypatch)
+
+
+def test_sweeps_are_the_same_in_batches_and_shuffle_far_less(spark, as_if_large, monkeypatch):
+    targets = random_graph(60)
+    adjacency, requests = adjacency_of(spark, targets), requests_for(spark, targets)
+    sweeps = []
+
+    def sweep():
+        sweeps.append(communities.sweep(adjacency, requests, Walk(epsilon=0.015)))
+        return sweeps[-1]
+
+    in_batches = shuffle_of(spark, sweep)
+    monkeypatch.setattr(batches, "EDGES_PER_BATCH", 1)
+    assert in_batches < shuffle_of(spark, sweep) / 2
+    assert_rows(sweeps[0], rows_of(sweeps[1]))
