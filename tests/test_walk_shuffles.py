@@ -31,3 +31,12 @@ def test_label_walks(spark, ring):
         return pagerank.propagate_labels(ring, pages, "A", walk)
 
     assert times_names_are_shuffled(spark, run) < 18
+
+
+def test_many_single_walks(spark, ring, as_if_large):
+    requests = ring.selectExpr("xxhash64(src) AS request_id", "src AS start_node")
+
+    def run():
+        return pagerank.related_pages(ring, requests, Walk(epsilon=0.1), k=1)
+
+    assert times_names_are_shuffled(spark, run) < 36
