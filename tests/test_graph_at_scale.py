@@ -103,3 +103,14 @@ def test_sweeps_are_the_same_in_batches_and_shuffle_far_less(spark, as_if_large,
     monkeypatch.setattr(batches, "EDGES_PER_BATCH", 1)
     assert in_batches < shuffle_of(spark, sweep) / 2
     assert_rows(sweeps[0], rows_of(sweeps[1]))
+
+
+def test_a_joint_walk_goes_on_in_blocks_where_it_stood(spark, in_many_blocks):
+    targets, starts, walk = random_graph(40), ["page1", "page2"], Walk(epsilon=0.004)
+    adjacency, requests = adjacency_of(spark, targets), requests_for(spark, starts)
+    expected = {node: p for node, (p, _) in pushed(targets, starts, walk).items() if p}
+    scores, inside = pagerank.sample_around(adjacency, requests, walk)
+    assert_rows(scores, expected.items())
+    assert_rows(inside, [(src, dst) for src in expected for dst in targets[src] if dst in expected])
+    with pytest.raises(NotConverged):
+        pagerank.sample_around(adjacency, requests, Walk(epsilon=0.004, max_steps=3))

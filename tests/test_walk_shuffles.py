@@ -40,3 +40,10 @@ def test_many_single_walks(spark, ring, as_if_large):
         return pagerank.related_pages(ring, requests, Walk(epsilon=0.1), k=1)
 
     assert times_names_are_shuffled(spark, run) < 36
+
+
+def test_a_joint_walk(spark, ring):
+    def run():
+        return pagerank.sample_around(ring, ring.selectExpr("src AS start_node"), Walk())[0]
+
+    assert times_names_are_shuffled(spark, run) < 18
