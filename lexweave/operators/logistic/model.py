@@ -12,15 +12,19 @@ from lexweave.functions.numeric import sigmoid, sum_vectors
 from lexweave.lineage import pin_sized
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import label_array
+from lexweave.operators.logistic.scoring import summed_weights
 from lexweave.operators.ranking import top_rows
-from lexweave.operators.skew import sample_before
 from lexweave.operators.vocabulary import count_tokens
+from lexweave.session import broadcast_bytes
 
 WEIGHTS_SCHEMA = "feature int, weights array<double>"
 
 # Weights and margins are compared at this many decimals, which is above the noise of summation.
 COMPARED_DECIMALS = 9
 
+# The share of the session's broadcast limit that a model may take.
+BROADCAST_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -43,14 +47,16 @@ class LogisticModel:
         """Each document's summed weights, as the array ``margins`` in label order.
 
         ``keys`` are the columns to keep, and together they must identify a document.
+        Only a very small model is broadcast, because a stream applies one to every micro-batch.
         """
-        feature = F.explode_outer(hashed_features("text", self.n_buckets)).alias("feature")
-        sample = sample_before(documents, lambda rows: rows.select(feature))
-        return (
-            lookup_join(documents.select(*keys, feature), self.weights, ["feature"], "left", sample)
-            .groupBy(*keys)
-            .agg(sum_vectors("weights", len(self.labels)).alias("margins"))
-        )
+        weights, width = pin_sized(self.weights), len(self.labels)
+        hashed = documents.select(*keys, hashed_features("text", self.n_buckets).alias("features"))
+        if weights.n_bytes <= BROADCAST_SHARE * broadcast_bytes(weights.frame.sparkSession):
+            entries = hashed.select(*keys, F.explode_outer("features").alias("feature"))
+            terms = lookup_join(entries, weights, ["feature"], "left")
+        else:
+            terms = summed_weights(hashed, weights.frame, width)
+        return terms.groupBy(*keys).agg(sum_vectors("weights", width).alias("margins"))
 
     def scores(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A row per document and ``label``, with the label's ``place``, ``margin`` and ``p``."""

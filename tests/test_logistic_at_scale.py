@@ -3,8 +3,10 @@
 import pytest
 
 from lexweave.operators.logistic import training
+from lexweave.operators.logistic.model import LogisticModel
+from lexweave.session import BROADCAST_BYTES, settings_changed
 from tests.brute_force import DOCUMENT_SCHEMA, Document
-from tests.compare import pinned_plans
+from tests.compare import assert_rows, final_plan, pinned_plans
 
 
 @pytest.fixture
@@ -60,3 +62,11 @@ def test_models_side_by_side_are_never_broadcast(documents, plans):
 def test_batch_steps_never_broadcast_the_model(documents, plans):
     trainer(documents, training.BatchGradient()).train()
     assert_no_broadcast(plans)
+
+
+def test_a_model_near_the_broadcast_limit_is_applied_without_one(spark, documents):
+    weights = spark.range(99).selectExpr("int(id) AS feature", "array(double(id), 1D) AS weights")
+    with settings_changed(spark, {BROADCAST_BYTES: "10000"}):
+        margins = LogisticModel("yz", 10**6, weights).margins(documents, ["line_id"])
+    assert_no_broadcast([final_plan(margins)])
+    assert_rows(margins, [(1, [195.0, 2.0]), (2, [98.0, 1.0]), (3, [0.0, 0.0])])
