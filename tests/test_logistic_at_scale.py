@@ -70,3 +70,9 @@ def test_a_model_near_the_broadcast_limit_is_applied_without_one(spark, document
         margins = LogisticModel("yz", 10**6, weights).margins(documents, ["line_id"])
     assert_no_broadcast([final_plan(margins)])
     assert_rows(margins, [(1, [195.0, 2.0]), (2, [98.0, 1.0]), (3, [0.0, 0.0])])
+
+
+def test_testing_before_learning_never_broadcasts_the_model(documents, plans):
+    learner = trainer(documents, training.ShuffledSgd())
+    learner.update(learner.train().weights, epoch=3, test_first=True)
+    assert_no_broadcast(plans)
