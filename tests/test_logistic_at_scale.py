@@ -76,3 +76,9 @@ def test_testing_before_learning_never_broadcasts_the_model(documents, plans):
     learner = trainer(documents, training.ShuffledSgd())
     learner.update(learner.train().weights, epoch=3, test_first=True)
     assert_no_broadcast(plans)
+
+
+def test_a_further_batch_step_never_broadcasts_the_model(documents, plans):
+    learner = trainer(documents, training.BatchGradient())
+    learner.update(learner.train().weights, epoch=3)
+    assert_no_broadcast(plans)
