@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexweave.lineage import pin, pin_observed, pin_sized
 from lexweave.operators.graph.batches import BatchedWalks
+from lexweave.operators.graph.blocks import BlockWalks
 from lexweave.operators.graph.links import Links
 from lexweave.operators.graph.local import LocalWalks
 from lexweave.operators.graph.push import SCORE_DECIMALS, Pusher, Walk
-from lexweave.operators.graph.structure import edges
+from lexweave.operators.graph.structure import edges, out_degrees
 from lexweave.operators.joins import lookup_join
 from lexweave.operators.labels import label_array
 from lexweave.operators.ranking import top_rows
@@ -151,15 +153,14 @@ def global_pagerank(adjacency: DataFrame, walk: Walk, tolerance: float = 1e-3) -
     restart = walk.alpha / (1 - walk.stays)
     brisk = replace(walk, alpha=restart, epsilon=0.0, laziness=0.0)
 
-    def excess(n_steps: int):
+    def excess(n_steps: int, p: np.ndarray, r: np.ndarray, _: np.ndarray) -> np.ndarray:
         # If no score would grow by more than a share x in the next step, then none is short of
         # its limit by more than a share x * n_steps.
-        return F.try_divide(n_steps * restart * F.col("r"), tolerance * F.col("p"))
+        return n_steps * restart * r[p > 0] / (tolerance * p[p > 0])
 
-    links = Links.of(adjacency)
-    start = _unsettled(links.rows.where("is_head").select("node"))
-    settled = Pusher(links, brisk).settle(start, excess)
-    scored = moved_to(adjacency.sparkSession, settled.where(F.col("p") > 0))
+    nodes = pin_sized(out_degrees(adjacency).select(F.lit(0).alias("run"), "node"))
+    settled = BlockWalks.of(adjacency, _unsettled(nodes.frame), nodes.n_rows).settle(brisk, excess)
+    scored = moved_to(adjacency.sparkSession, pin(settled.where("p > 0").select("node", "p")))
     return scored.select("node", (F.col("p") / scored.agg(F.count("*")).scalar()).alias("p"))
 
 

@@ -1,4 +1,4 @@
-"""The push step that all PageRank variants share, and repeating it until it is done.
+"""The push step that all PageRank variants share.
 
 Each node holds a score ``p`` and a residual ``r`` of mass that is not yet settled. In one step,
 all nodes whose residual per edge is large enough push at once. A step is one join with the links
@@ -7,13 +7,11 @@ between two checkpoints.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexweave.lineage import pin_observed
 from lexweave.operators.graph.links import Links
 
 # Keeps a residual that equals the threshold, but for rounding, from pushing.
@@ -99,7 +97,7 @@ class Pusher:
     """Advances tables of ``node``, ``p`` and ``r`` over a whole graph, in the links' session."""
 
     def __init__(self, links: Links, walk: Walk):
-        self._links, self._max_steps = links, walk.max_steps
+        self._links = links
         # A node's own new amounts travel as a message to the null target.
         itself = F.when(links.is_original, F.array(F.lit(None))).otherwise(F.array())
         others = F.coalesce(F.when(walk.pushes, F.col("targets")), F.array())
@@ -112,20 +110,3 @@ class Pusher:
         """The state after one step."""
         messages = self._links.attach(state).select("*", self._recipients).select(self._message)
         return messages.groupBy("node").agg(*self._sums)
-
-    def settle(self, state: DataFrame, excess: Callable[[int], Column]) -> DataFrame:
-        """The pinned state once it is final, or ``NotConverged`` at the step limit.
-
-        Given the number of steps so far, ``excess`` tells by what factor a row misses its goal.
-        The state is final when no factor is above 1.
-        """
-        done, planned = 0, MAX_STEPS_PER_CHECKPOINT
-        while True:
-            for _ in range(min(planned, self._max_steps - done)):
-                state, done = self.step(state), done + 1
-            state, seen = pin_observed(state, worst=F.max(excess(done)))
-            if (seen["worst"] or 0) <= 1:
-                return state
-            if done >= self._max_steps:
-                raise NotConverged(f"PageRank has not converged after {done} steps")
-            planned = steps_to_plan(seen["worst"])

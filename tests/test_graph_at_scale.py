@@ -114,3 +114,11 @@ def test_a_joint_walk_goes_on_in_blocks_where_it_stood(spark, in_many_blocks):
     assert_rows(inside, [(src, dst) for src in expected for dst in targets[src] if dst in expected])
     with pytest.raises(NotConverged):
         pagerank.sample_around(adjacency, requests, Walk(epsilon=0.004, max_steps=3))
+
+
+def test_global_scores_in_blocks_keep_numbers_as_names(spark, in_many_blocks, as_if_large):
+    targets = {0: list(range(1, 21)), **{node: [0, node + 1] for node in range(1, 20)}}
+    adjacency = spark.createDataFrame(list(targets.items()), "src long, targets array<long>")
+    exact = brute_force.exact_pagerank(targets, dict.fromkeys(targets, 1 / len(targets)))
+    scores = pagerank.global_pagerank(adjacency, Walk())
+    assert dict(scores.collect()) == pytest.approx(exact, rel=1e-3)

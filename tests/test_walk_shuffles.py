@@ -47,3 +47,10 @@ def test_a_joint_walk(spark, ring):
         return pagerank.sample_around(ring, ring.selectExpr("src AS start_node"), Walk())[0]
 
     assert times_names_are_shuffled(spark, run) < 18
+
+
+def test_the_global_walk(spark, ring):
+    def run():
+        return pagerank.global_pagerank(ring, Walk(), tolerance=1e-6)
+
+    assert times_names_are_shuffled(spark, run) < 18
