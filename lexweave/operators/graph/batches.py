@@ -84,7 +84,7 @@ class BatchedWalks:
             return _take_turn(rows, walk, report)
 
         schema = (
-            "batch int, is_stuck boolean, waiting array<string>, "
+            "batch int, is_stuck boolean, n_waiting long, finished array<long>, "
             f"settled array<struct<{fields}>>, "
             "wanted array<struct<node: string, r: double>>"
         )
@@ -92,16 +92,16 @@ class BatchedWalks:
         requests = moved_to(session, self.starts.frame).select(batch, "start_node", F.lit(1.0))
         requests = requests.toDF("batch", "node", "r")
         requests = requests.withColumn("node", F.col("node").cast("string"))
-        waiting = requests.select("batch", F.array("node").alias("waiting"))
-        fetched, settled = [], []
+        starts = pin(requests.select("batch", F.array("node").alias("starts")).repartition("batch"))
+        known = starts.withColumn("finished", F.lit(None).cast("array<long>"))
+        progress, settled = None, []
         while True:
-            answers = pin(directory.answer(requests))
-            fetched.append(answers.withColumn("waiting", F.lit(None).cast("array<string>")))
-            waiting = waiting.repartition("batch").withColumn("links", F.lit(None).cast(_LINKS))
+            known = known.unionByName(pin(directory.answer(requests)), allowMissingColumns=True)
+            rows = known.unionByName(progress, allowMissingColumns=True) if settled else known
             outcome, seen = pin_observed(
-                union_all([waiting, *fetched]).groupBy("batch").applyInArrow(turn, schema),
+                rows.groupBy("batch").applyInArrow(turn, schema),
                 is_stuck=F.bool_or("is_stuck"),
-                n_waiting=F.sum(F.array_size("waiting")),
+                n_waiting=F.sum("n_waiting"),
             )
             if seen["is_stuck"]:
                 raise NotConverged(f"PageRank has not converged after {walk.max_steps} steps")
@@ -109,7 +109,7 @@ class BatchedWalks:
             if not seen["n_waiting"]:
                 return moved_to(home, union_all(settled))
             requests = outcome.select("batch", F.inline("wanted"))
-            waiting = outcome.where(F.array_size("waiting") > 0).select("batch", "waiting")
+            progress = outcome.select("batch", "finished").dropna().repartition("batch")
 
 
 @dataclass(frozen=True)
@@ -144,8 +144,8 @@ class _Directory:
         capacity = hot_key_rows(spark)
         load = F.least(size, F.lit(capacity)).cast("long") * n_batches
         hot = count_hot_keys(rows.where(size > capacity / n_batches), ["node"], load, capacity)
-        copies = pin(hot.copy(rows).where(F.col(SALT) > 0)) if hot else None
-        return cls(rows, hot, copies, walk.threshold)
+        copies = hot.copy(rows).where(F.col(SALT) > 0).repartition("node", SALT)
+        return cls(rows, hot, pin(copies) if hot else None, walk.threshold)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Lists of ``links`` for each ``batch``. Nodes far from pushing tell only their degree."""
@@ -272,8 +272,11 @@ class _Batch:
 
 
 def _take_turn(rows: pa.Table, walk: Walk, report: Callable) -> pa.Table:
-    """The ``settled`` walks of a batch, those still ``waiting``, and the nodes ``wanted``."""
-    starts = pc.list_flatten(rows["waiting"])
+    """The ``settled`` walks of this turn, the places of all ``finished``, and nodes ``wanted``."""
+    everyone = pc.list_flatten(rows["starts"]).sort()
+    places = np.arange(len(everyone))
+    running = np.setdiff1d(places, pc.list_flatten(rows["finished"]).to_numpy())
+    starts = everyone.take(running)
     links = pc.list_flatten(rows["links"])
     batch = _Batch(starts, links if len(starts) else links[:0])
     still_pushing = batch.run(walk)
@@ -287,11 +290,12 @@ def _take_turn(rows: pa.Table, walk: Walk, report: Callable) -> pa.Table:
     highest = np.zeros(len(batch.names))
     np.maximum.at(highest, batch.nodes[asking], batch.r[asking])
     wanted = np.flatnonzero(highest)
-    waiting = batch.names.take(batch.nodes[: batch.n_walks][is_waiting])
+    over = np.setdiff1d(places, running[is_waiting])
     parts = [
         {
             "is_stuck": [not is_waiting[still_pushing].all()],
-            "waiting": pa.ListArray.from_arrays([0, len(waiting)], waiting),
+            "n_waiting": [int(is_waiting.sum())],
+            "finished": pa.ListArray.from_arrays([0, len(over)], over),
         },
         {"settled": _lists(report(batch, finished))},
         {"wanted": _lists({"node": batch.names.take(wanted), "r": highest[wanted]})},
