@@ -1,8 +1,11 @@
 """Logistic weights stay on the executors, however often they are used."""
 
+import re
+
+import numpy as np
 import pytest
 
-from lexweave.operators.logistic import training
+from lexweave.operators.logistic import parcels, training
 from lexweave.operators.logistic.model import LogisticModel
 from lexweave.session import BROADCAST_BYTES, settings_changed
 from tests.brute_force import DOCUMENT_SCHEMA, Document
@@ -82,3 +85,26 @@ def test_a_further_batch_step_never_broadcasts_the_model(documents, plans):
     learner = trainer(documents, training.BatchGradient())
     learner.update(learner.train().weights, epoch=3)
     assert_no_broadcast(plans)
+
+
+def epoch_plans(plans, run):
+    """The plans of the epochs that ``run`` trains, without the numbers in them."""
+    plans.clear()
+    run()
+    return [re.sub(r"\d+", "", plan) for plan in plans if "log_likelihood" in plan]
+
+
+def test_more_strengths_do_not_enlarge_the_plans(documents, plans):
+    learner = trainer(documents, training.ShuffledSgd())
+    few = epoch_plans(plans, lambda: learner.train_each([0.01]))
+    assert few and few == epoch_plans(plans, lambda: learner.train_each([0.01, 0.1, 1.0]))
+
+
+def test_a_large_parcel_travels_in_rows_of_a_bounded_size(monkeypatch):
+    monkeypatch.setattr(parcels, "WEIGHTS_PER_ROW", 6)
+    features, weights = np.arange(5), np.arange(15.0).reshape(5, 3)
+    large = parcels.Parcel(4, 2, features, weights, features % 2 == 0)
+    rows = parcels.to_rows([large, parcels.Parcel(4, 1, features[:0], weights[:0])])
+    receivers, senders, *arrays = zip(*parcels.from_rows(rows, 3))
+    assert (receivers, senders) == ((4, 4, 4), (2, 2, 2))
+    assert [np.concatenate(each).tolist() for each in arrays] == [a.tolist() for a in large[2:]]
