@@ -108,3 +108,17 @@ def test_a_large_parcel_travels_in_rows_of_a_bounded_size(monkeypatch):
     receivers, senders, *arrays = zip(*parcels.from_rows(rows, 3))
     assert (receivers, senders) == ((4, 4, 4), (2, 2, 2))
     assert [np.concatenate(each).tolist() for each in arrays] == [a.tolist() for a in large[2:]]
+
+
+def assert_labels_do_not_enlarge(plans, documents, method, run):
+    def of(labels):
+        learner = training.Trainer(documents, labels, method, training.Settings(epochs=2))
+        return epoch_plans(plans, lambda: run(learner))
+
+    few = of("y")
+    assert few and few == of("uvwxyz")
+
+
+def test_more_labels_do_not_enlarge_the_plans_of_traced_training(documents, plans):
+    method, run = training.OrderedSgd(), training.Trainer.train_traced
+    assert_labels_do_not_enlarge(plans, documents, method, run)
