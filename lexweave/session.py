@@ -23,8 +23,10 @@ TUNING = {
 
 # In a loop the plan is known, and the same in every step. Adaptive execution would forget the
 # partitioning at each checkpoint and plan every stage anew. A broadcast may wait for whole steps.
+# A stream starts loop after loop. Isolated, each would load generated code and start Python anew.
 LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.broadcastTimeout": "-1",
     "spark.sql.constraintPropagation.enabled": "false",

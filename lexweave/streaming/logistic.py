@@ -149,16 +149,20 @@ class LineTrainer(Learner):
         known = documents.select(stored.columns).union(stored)
 
         def unlearned() -> DataFrame:
-            return known.where(F.col("line_id") >= len(self._epochs.versions()) * length)
+            learned = [int(each.tag.removeprefix("epoch")) for each in self._epochs.versions()]
+            return known.where(F.col("line_id") >= max(learned, default=0) * length)
 
         number, place = F.expr(f"line_id div {length:d} + 1"), F.col("line_id") % length
         placed = unlearned().withColumns({"epoch": number, "line_id": place})
-        weights = self._epochs.read()
+        weights, last_complete = self._epochs.read(), None
         for epoch, rows in each_part(placed, "epoch"):
             trainer = Trainer(rows, self._labels, self._method, self._settings)
             weights = trainer.update(weights, epoch).weights
             if trainer.n_docs == length:
-                self._epochs.replace(f"epoch{epoch}", weights)
+                last_complete = f"epoch{epoch}", weights
+        # Only this epoch is ever resumed from, so a backlog does not store a model for each.
+        if last_complete:
+            self._epochs.replace(*last_complete)
         self.weights.replace(tag, weights)
         self._unfinished.replace(tag, unlearned())
 

@@ -1,11 +1,14 @@
 """Logistic weights stay on the executors, however often they are used."""
 
+import os
 import re
 
 import numpy as np
 import pytest
 
 from lexweave.operators.logistic import parcels, training
+from lexweave.operators.logistic.bundles import Fit
+from lexweave.operators.logistic.epochs import Epoch, no_weights
 from lexweave.operators.logistic.model import LogisticModel
 from lexweave.session import BROADCAST_BYTES, settings_changed
 from tests.brute_force import DOCUMENT_SCHEMA, Document
@@ -88,10 +91,10 @@ def test_a_further_batch_step_never_broadcasts_the_model(documents, plans):
 
 
 def epoch_plans(plans, run):
-    """The plans of the epochs that ``run`` trains, without the numbers in them."""
+    """The plans of the epochs that ``run`` trains, without the ids and numbers in them."""
     plans.clear()
     run()
-    return [re.sub(r"\d+", "", plan) for plan in plans if "log_likelihood" in plan]
+    return [re.sub(r"[0-9a-f-]{36}|\d+", "", plan) for plan in plans if "log_likelihood" in plan]
 
 
 def test_more_strengths_do_not_enlarge_the_plans(documents, plans):
@@ -122,3 +125,14 @@ def assert_labels_do_not_enlarge(plans, documents, method, run):
 def test_more_labels_do_not_enlarge_the_plans_of_traced_training(documents, plans):
     method, run = training.OrderedSgd(), training.Trainer.train_traced
     assert_labels_do_not_enlarge(plans, documents, method, run)
+
+
+def test_further_epochs_share_their_python_workers(spark, documents):
+    class NamingItsDaemon(training.OrderedSgd):
+        def epoch(self, census, number, rate, decay):
+            return Epoch(lambda bundle, weights: (weights, Fit(float(os.getppid()))), decay)
+
+    learner = trainer(documents, NamingItsDaemon())
+    with settings_changed(spark, {"spark.sql.artifact.isolation.enabled": "true"}):
+        first, second = (learner.update(no_weights(spark), epoch).fits for epoch in (1, 2))
+    assert first == second

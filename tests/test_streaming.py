@@ -181,6 +181,19 @@ def test_plain_lines_form_epochs_across_deliveries_and_stops(spark, plain_landin
     assert_rows(model.weight_rows().drop("label"), weights.items())
 
 
+def test_a_backlog_stores_only_its_last_complete_epoch(spark, tmp_path):
+    numbered = [each._replace(line_id=place) for place, each in enumerate(DOCUMENTS)]
+    lines = spark.createDataFrame(numbered, DOCUMENT_SCHEMA)
+    at_once, in_two = (
+        LineTrainer(spark, f"{tmp_path}/{name}", ["A"], documents_per_epoch=2) for name in "ab"
+    )
+    at_once.apply(lines, "all")
+    in_two.apply(lines.where("line_id < 5"), "most")
+    in_two.apply(lines.where("line_id = 5"), "rest")
+    assert [version.tag for version in in_two._epochs.versions()] == ["epoch2", "epoch3"]
+    assert_rows(in_two.weights.read(), rows_of(at_once.weights.read()))
+
+
 def test_plain_lines_keep_their_numbers_in_a_replay(spark, plain_landing, state, documents):
     model = bayes.train(documents)
     labeller = run_with_a_stop(
