@@ -136,3 +136,7 @@ def test_further_epochs_share_their_python_workers(spark, documents):
     with settings_changed(spark, {"spark.sql.artifact.isolation.enabled": "true"}):
         first, second = (learner.update(no_weights(spark), epoch).fits for epoch in (1, 2))
     assert first == second
+
+
+def test_more_labels_do_not_enlarge_the_plans_of_ordered_steps(documents, plans):
+    assert_labels_do_not_enlarge(plans, documents, training.OrderedSgd(), training.Trainer.train)
