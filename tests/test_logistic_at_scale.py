@@ -140,3 +140,7 @@ def test_further_epochs_share_their_python_workers(spark, documents):
 
 def test_more_labels_do_not_enlarge_the_plans_of_ordered_steps(documents, plans):
     assert_labels_do_not_enlarge(plans, documents, training.OrderedSgd(), training.Trainer.train)
+
+
+def test_more_labels_do_not_enlarge_the_plans_of_shuffled_steps(documents, plans):
+    assert_labels_do_not_enlarge(plans, documents, training.ShuffledSgd(), training.Trainer.train)
