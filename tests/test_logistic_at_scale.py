@@ -144,3 +144,7 @@ def test_more_labels_do_not_enlarge_the_plans_of_ordered_steps(documents, plans)
 
 def test_more_labels_do_not_enlarge_the_plans_of_shuffled_steps(documents, plans):
     assert_labels_do_not_enlarge(plans, documents, training.ShuffledSgd(), training.Trainer.train)
+
+
+def test_more_labels_do_not_enlarge_the_plans_of_a_likelihood_trace(documents, plans):
+    assert_labels_do_not_enlarge(plans, documents, training.BatchGradient(), training.Trainer.trace)
