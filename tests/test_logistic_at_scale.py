@@ -148,3 +148,7 @@ def test_more_labels_do_not_enlarge_the_plans_of_shuffled_steps(documents, plans
 
 def test_more_labels_do_not_enlarge_the_plans_of_a_likelihood_trace(documents, plans):
     assert_labels_do_not_enlarge(plans, documents, training.BatchGradient(), training.Trainer.trace)
+
+
+def test_more_labels_do_not_enlarge_the_plans_of_batch_steps(documents, plans):
+    assert_labels_do_not_enlarge(plans, documents, training.BatchGradient(), training.Trainer.train)
